@@ -1,0 +1,33 @@
+"""The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on the file system that Spark itself would use for it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self.path = path
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def is_file(self) -> bool:
+        """Whether a plain file lies here."""
+        return self.file_system.isFile(self.hadoop_path)
+
+    def make_folder(self) -> None:
+        """Create a folder here, and any that are missing above it."""
+        self.file_system.mkdirs(self.hadoop_path)
+
+    def touch(self) -> None:
+        """Create an empty file here."""
+        self.file_system.create(self.hadoop_path, False).close()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern; none if the folder is missing."""
+        literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)
+        wanted = self._spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+        return sorted(status.getPath().toString() for status in self.file_system.globStatus(wanted) or ())

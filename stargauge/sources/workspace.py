@@ -1,0 +1,65 @@
+"""Intermediate tables in the cluster's shared folder.
+
+A result that is used twice, or whose row numbers must not change when a task is retried, is written to
+the folder named by ``spark.checkpoint.dir``. It survives the loss of any executor, and Spark plans later
+joins from its real size rather than from an estimate.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stargauge.sources.files import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[list[Location] | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="stargauge-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used before."""
+    return f"{shared_folder(spark)}/stargauge/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows now, into a scratch table, and return that table (in another session, if given).
+
+    The table is removed when the enclosing ``scratch_scope`` ends, or else with the application.
+    """
+    spark = spark or rows.sparkSession
+    scratch = Location(spark, new_folder(spark, "scratch"))
+    rows.write.mode("errorifexists").parquet(scratch.path)
+    if (made_here := _scope.get()) is not None:
+        made_here.append(scratch)
+    else:
+        scratch.file_system.deleteOnExit(scratch.hadoop_path)
+    return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends; long-running jobs need this."""
+    made_here: list[Location] = []
+    token = _scope.set(made_here)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for scratch in made_here:
+            scratch.file_system.delete(scratch.hadoop_path, True)
