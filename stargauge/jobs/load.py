@@ -5,26 +5,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.jobs.options import JobOptions
 from stargauge.operators.profiles import BUSINESSES, USERS
 from stargauge.session import in_parallel
-from stargauge.sources.delivery import FileNames, take_in
 from stargauge.sources.store import Table
 
 
 def load_folder(
-    spark: SparkSession,
-    folder: str,
-    test_file: str,
-    output: str,
-    names: FileNames = FileNames(),
-    strict: bool = False,
+    spark: SparkSession, folder: str, test_file: str, output: str, options: JobOptions = JobOptions()
 ) -> DataFrame:
-    """Replace the tables ``train``, ``test``, ``user``, ``business`` and ``rejected`` below ``output``.
+    """Replace the tables ``train``, ``test``, ``user`` and ``business`` below ``output``.
 
     Ratings and pairs keep every accepted line, and profiles the last one per id. Returns, per file, how its
     lines divide into headers, accepted and rejected ones, and how many rows were stored.
     """
-    delivery = take_in(spark, f"{output}/rejected", strict, test=test_file, **names.paths(folder))
+    delivery = options.take_in(spark, output, test=test_file, **options.names.paths(folder))
     contents = {role: delivery.accepted(role) for role in delivery.parsed}
     contents |= {kind.name: kind.current(contents[kind.name]) for kind in (USERS, BUSINESSES)}
 

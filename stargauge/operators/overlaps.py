@@ -32,7 +32,7 @@ def overlap_sums(matrix: RatingMatrix, settings: CfSettings, focus: DataFrame |
     if matrix.longest_history <= settings.page_size:
         sums = _summed(_paired_by_user(cells))
     elif settings.min_overlap == 1:
-        sums = _summed(_paired_by_tile(cells, settings))
+        sums = _summed(_paired_by_tile(cells, settings.page_size))
     else:
         sums = _summed_holding_back(cells, settings)
     return sums.where(F.col("n_common") >= settings.min_overlap)
@@ -80,13 +80,10 @@ def _paired_by_user(cells: DataFrame) -> DataFrame:
     return _paired(cells, cells, ["user"])
 
 
-def _paired_by_tile(cells: DataFrame, settings: CfSettings) -> DataFrame:
-    own_page = page_of("business", settings.page_size)
-    left, right = cells.withColumn("row", own_page), cells.withColumn("column", own_page)
-    other_page = every_page(settings.page_size) if settings.pair_across_pages else own_page
-    return _paired(
-        left.withColumn("column", other_page), right.withColumn("row", other_page), ["user", "row", "column"]
-    )
+def _paired_by_tile(cells: DataFrame, page_size: int) -> DataFrame:
+    left = cells.withColumn("row", page_of("business", page_size)).withColumn("column", every_page(page_size))
+    right = cells.withColumn("column", page_of("business", page_size)).withColumn("row", every_page(page_size))
+    return _paired(left, right, ["user", "row", "column"])
 
 
 def _paired(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -119,7 +116,8 @@ def _summed_holding_back(cells: DataFrame, settings: CfSettings) -> DataFrame:
 
     # Every business ranks users alike, so all uncounted common raters are held back by one of the two.
     uncounted = F.least("x.n_held", "y.n_held").alias("uncounted")
-    found = _summed(_paired_by_tile(_without(cells, held, settings.page_size), settings), uncounted)
+    proposing = _without(cells, held, settings.page_size)
+    found = _summed(_paired_by_tile(proposing, settings.page_size), uncounted)
     found = materialize(found.where(F.col("n_common") + F.col("uncounted") >= settings.min_overlap))
 
     ends = found.where(F.col("uncounted") > 0).select("a", "b", F.explode(F.array("a", "b")).alias("business"))

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs import predict
 from stargauge.jobs.load import load_folder
+from stargauge.jobs.options import JobOptions
 from stargauge.operators.profiles import BUSINESSES, USERS
 from stargauge.sources.delivery import FileNames, take_in
 from stargauge.sources.store import Table
 from stargauge.sources.tables import table_file, table_path
 from stargauge.sources.workspace import new_folder
 
-_NAMES = FileNames(*map(table_file, ["train_lines", "user_lines", "business_lines"]))
-_OPTIONS = predict.JobOptions(names=_NAMES)
+_OPTIONS = JobOptions(names=FileNames(*map(table_file, ["train_lines", "user_lines", "business_lines"])))
 
 
 def item_cf_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -49,7 +49,8 @@ def hybrid_rmse_job(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def load_data_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the folder's four files into typed tables, and account for every line."""
-    return load_folder(spark, data_dir, _file(data_dir, "test"), output or new_folder(spark, "loaded"), _NAMES)
+    output = output or new_folder(spark, "loaded")
+    return load_folder(spark, data_dir, _file(data_dir, "test"), output, _OPTIONS)
 
 
 def read_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

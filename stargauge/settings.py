@@ -32,8 +32,6 @@ class CfSettings:
         user_weight: The share of a user's own mean in their fallback score; the rest is the default.
         cold_start: ``flat`` gives new users and businesses the default; ``tiered`` uses the known side.
         page_size: The most ratings of one user that are handled together. It affects cost only.
-        pair_across_pages: If false, some ratings on different pages of a long history are never paired.
-            That bounds the cost per rating and makes correlations approximate.
     """
 
     neighbors: int = 18
@@ -44,7 +42,6 @@ class CfSettings:
     user_weight: float = 0.8
     cold_start: str = "flat"
     page_size: int = 1000
-    pair_across_pages: bool = True
 
     def __post_init__(self) -> None:
         _require(self.neighbors >= 1, "neighbors must be at least 1")

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stargauge.sources.files import Location
 from stargauge.sources.layouts import ACCEPTED, PREDICTIONS_CSV
 
-# Ids go out exactly as they came in: not quoted, escaped or trimmed, even if empty.
+# Ids go out exactly as they came in: not quoted, escaped or trimmed, even if empty. The writer would
+# also quote an id that starts with the comment mark, so that is set to something no id can start with.
 _VERBATIM = {
     "quote": "",
+    "comment": "\n",
     "escapeQuotes": False,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
