@@ -28,7 +28,7 @@ def snap(value: Column, decimals: int) -> Column:
     """
     scale = 10.0**decimals
     size = F.abs(value) * scale
-    steps = F.signum(value).cast("long") * F.floor(size + 0.5)
+    steps = F.signum(value).try_cast("long") * F.floor(size + 0.5)
     return F.when(size < _WHOLE_DOUBLES, steps / scale).otherwise(value)
 
 

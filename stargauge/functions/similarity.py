@@ -17,10 +17,14 @@ def pair_key(one: Column, other: Column) -> dict[str, Column]:
     return {"a": F.least(one, other), "b": F.greatest(one, other)}
 
 
-def rating_sums(x: Column, y: Column) -> list[Column]:
-    """Aggregate common raters' ratings ``x`` and ``y`` of two businesses into the additive ``SUMS``."""
-    totals = [F.count("*"), F.sum(x), F.sum(y), F.sum(x * x), F.sum(y * y), F.sum(x * y)]
-    return [total.alias(name) for total, name in zip(totals, SUMS, strict=True)]
+def rating_terms(x: Column, y: Column) -> dict[str, Column]:
+    """What one common rater's ratings ``x`` and ``y`` of two businesses add to each of the ``SUMS``."""
+    return dict(zip(SUMS, [F.lit(1), x, y, x * x, y * y, x * y], strict=True))
+
+
+def rating_sums() -> list[Column]:
+    """Add up ``rating_terms``, or sums of them."""
+    return [F.sum(name).alias(name) for name in SUMS]
 
 
 def pearson() -> Column:

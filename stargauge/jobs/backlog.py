@@ -1,13 +1,15 @@
 """Scoring a backlog of requests day by day, so that a stopped run can be taken up again."""
 
 from datetime import date
-from itertools import islice
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.jobs.saved import saved_item_cf
+from stargauge.operators.item_cf import ItemCf
 from stargauge.operators.ratings import PAIR
+from stargauge.session import in_parallel
 from stargauge.settings import CfSettings
 from stargauge.sources.files import Location
 from stargauge.sources.store import Parts
@@ -41,26 +43,33 @@ class Backlog:
     def run(self, max_days: int | None = None, days_per_pass: int = 16) -> list[date | None]:
         """Complete the open days, or the first ``max_days`` of them, and return the days that were done.
 
-        A pass reads the fitted predictor once for several days, which are then written one after the other.
+        A pass reads the fitted predictor once for several days, which are then completed in order.
         """
         if not (open_days := self.open_days()):
             return []
         run_no, days = self._record_run(), open_days[:max_days]
-        cf = saved_item_cf(self._output, self._ratings, self._settings, only_for=self._requests)
-        request_day, waiting = F.col("request_day"), iter(days)
-        while in_pass := list(islice(waiting, days_per_pass)):
-            due = request_day.isin(in_pass) | (request_day.isNull() & F.lit(None in in_pass))
+        cf = saved_item_cf(self._output, self._ratings, self._settings)
+        for start in range(0, len(days), days_per_pass):
             with scratch_scope():
-                scored = cf.predict(self._requests.where(due)).withColumn("run_no", F.lit(run_no))
-                scored = materialize(scored.sortWithinPartitions(request_day))
-                for day in in_pass:
-                    self._days.add(_folder_name(day), scored.where(request_day.eqNullSafe(day)).write.parquet)
+                self._complete(days[start : start + days_per_pass], cf, run_no)
         return days
 
     def predictions(self) -> DataFrame:
         """The rows of all completed days, with the ``run_no`` that wrote each."""
         return self._days.read(_SCHEMA)
 
+    def _complete(self, days: list[date | None], cf: ItemCf, run_no: int) -> None:
+        request_day = F.col("request_day")
+        due = materialize(self._requests.where(request_day.isin(days) | (request_day.isNull() & F.lit(None in days))))
+        scored = cf.for_batch(due).predict(due).withColumn("run_no", F.lit(run_no))
+        scored = materialize(scored.hint("rebalance", "request_day").sortWithinPartitions(request_day))
+
+        def stage(day: date | None) -> str:
+            return self._days.stage(_folder_name(day), scored.where(request_day.eqNullSafe(day)).write.parquet)
+
+        for staged in in_parallel(due.sparkSession, *[partial(stage, day) for day in days]):
+            self._days.complete(staged)
+
     def _record_run(self) -> int:
         spark, folder = self._requests.sparkSession, f"{self._output}/runs"
         run_no = len(Location(spark, folder).glob("run-*")) + 1

@@ -57,9 +57,7 @@ def score_with_saved(folder: str, requests: DataFrame, features: ProfileFeatures
     return model.score(features.scoring_set(requests)).select("line_no", *PAIR, "prediction")
 
 
-def saved_item_cf(
-    folder: str, ratings: DataFrame, settings: CfSettings = CfSettings(), only_for: DataFrame | None = None
-) -> ItemCf:
+def saved_item_cf(folder: str, ratings: DataFrame, settings: CfSettings = CfSettings()) -> ItemCf:
     """The collaborative predictor kept below a folder; it is fitted and saved on first use.
 
     Correlations depend on ``min_overlap``, so one predictor is kept for each value of it.
@@ -68,7 +66,7 @@ def saved_item_cf(
 
     def fit_into(path: str) -> None:
         with scratch_scope():
-            cf = ItemCf.fit(ratings, settings, only_for)
+            cf = ItemCf.fit(ratings, settings)
             tables = (cf.matrix.users, cf.matrix.businesses, cf.matrix.cells, cf.correlations)
             named = zip(_CF_TABLES, tables, strict=True)
             in_parallel(spark, *[partial(rows.write.parquet, f"{path}/{name}") for name, rows in named])

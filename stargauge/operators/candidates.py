@@ -12,9 +12,8 @@ that gap alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.grouping import explode_range, lookup, running_totals, spread
-from stargauge.operators.matrix import RatingMatrix
-from stargauge.operators.overlaps import every_page, page_of
+from stargauge.operators.grouping import explode_range, lookup, restrict, running_totals, spread
+from stargauge.operators.matrix import RatingMatrix, every_page, is_long, page_of
 from stargauge.operators.similarity import both_ways
 from stargauge.settings import SIMILARITY_DECIMALS, CfSettings
 from stargauge.sources.workspace import materialize
@@ -48,8 +47,7 @@ def neighbor_candidates(
     shortlisted = requests.where("shortlisted").select(*_REQUEST)
     if shortlisted.isEmpty():
         return compared
-    long_histories = _histories(matrix).where(F.col("history_size") > settings.page_size)
-    history = lookup(long_histories, shortlisted.select("user").distinct(), "user", "left_semi")
+    history = restrict(_histories(matrix).where(is_long(settings.page_size)), shortlisted, "user")
     return compared.unionByName(_shortlists(shortlisted, history.select("user", *_RATED), links, settings))
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import clamp, ratio
 from stargauge.operators.grouping import lookup, running_totals, spread, top_k
-from stargauge.operators.item_cf import CODES
-from stargauge.operators.matrix import RatingMatrix
+from stargauge.operators.matrix import CODES, RatingMatrix
 from stargauge.operators.offsets import Offsets
 from stargauge.session import in_parallel
 from stargauge.settings import DEFAULT_RATING, FactorSettings

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import clamp, ratio
 from stargauge.operators.grids import grid
-from stargauge.operators.grouping import lookup, running_totals
+from stargauge.operators.grouping import lookup, restrict, running_totals
 from stargauge.operators.profiles import BUSINESSES, USERS
 from stargauge.operators.ratings import PAIR, usable
 from stargauge.sources.workspace import materialize
@@ -32,6 +32,10 @@ class ProfileFeatures:
         businesses = BUSINESSES.current(business_profiles).drop("line_no")
         return cls(users, businesses.toDF(BUSINESSES.key, *BUSINESS_FEATURES))
 
+    def for_batch(self, pairs: DataFrame) -> "ProfileFeatures":
+        """The features that a few pairs need, so the other profiles are scanned but not shuffled."""
+        return ProfileFeatures(restrict(self.users, pairs, USERS.key), restrict(self.businesses, pairs, BUSINESSES.key))
+
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` to every row; a user or business without a profile gets zeros."""
         joined = lookup(lookup(pairs, self.users, USERS.key), self.businesses, BUSINESSES.key)

@@ -25,6 +25,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def restrict(table: DataFrame, rows: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The part of a table whose keys occur in the rows.
+
+    Where the rows are few, Spark broadcasts their keys and only scans the table. Doing this ahead of a
+    left ``lookup`` saves a small batch from shuffling a large table.
+    """
+    keys = [keys] if isinstance(keys, str) else keys
+    return lookup(table, rows.select(*keys).distinct(), keys, "left_semi")
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over all shuffle partitions, ahead of a step that multiplies them.
 

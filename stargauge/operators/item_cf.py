@@ -1,6 +1,7 @@
 """Item-based collaborative filtering: a user will rate a business as they rated businesses like it."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +10,15 @@ from stargauge.functions.numbers import snap
 from stargauge.functions.scoring import cf_prediction, fallback_score
 from stargauge.functions.similarity import gap_similarity, pair_key, pearson
 from stargauge.operators.candidates import neighbor_candidates, whole_histories
-from stargauge.operators.grouping import lookup, top_k
-from stargauge.operators.matrix import RatingMatrix
+from stargauge.operators.grouping import lookup, restrict, top_k
+from stargauge.operators.matrix import CODES, RatingMatrix
 from stargauge.operators.overlaps import with_overlap_sums
 from stargauge.operators.ratings import PAIR
 from stargauge.operators.similarity import BUSINESS_PAIR, correlations
+from stargauge.session import in_parallel
 from stargauge.settings import SCORE_DECIMALS, CfSettings
 from stargauge.sources.workspace import materialize
 
-CODES = ("user", "business")
-
 
 @dataclass(frozen=True)
 class ItemCf:
@@ -47,6 +47,20 @@ class ItemCf:
         focus = None if only_for is None else matrix.business_codes(only_for)
         return cls(matrix, materialize(correlations(matrix, settings, focus)), settings)
 
+    def for_batch(self, requests: DataFrame) -> "ItemCf":
+        """The part of the predictor that scoring a few requests needs, so the rest is scanned but not shuffled."""
+        users, businesses = in_parallel(
+            requests.sparkSession,
+            partial(materialize, restrict(self.matrix.users, requests, "user_id")),
+            partial(materialize, restrict(self.matrix.businesses, requests, "business_id")),
+        )
+        pairs = self.correlations
+        for end in "ab":
+            pairs = lookup(pairs, businesses.select("business", F.lit(True)).toDF(end, f"{end}_asked"), end)
+        pairs = pairs.where(F.col("a_asked") | F.col("b_asked")).select(self.correlations.columns)
+        cells = restrict(self.matrix.cells, users, "user")
+        return ItemCf(RatingMatrix(users, businesses, cells), pairs, self.settings)
+
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``branch``, ``n_neighbors``, the unrounded ``score`` and the whole-star ``prediction``.
 

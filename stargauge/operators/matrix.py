@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.grouping import lookup
+from stargauge.operators.grouping import lookup, restrict
 from stargauge.operators.ratings import business_means, current_ratings, user_means
 from stargauge.session import in_parallel
 from stargauge.sources.workspace import materialize
 
+CODES = ("user", "business")
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -52,8 +54,7 @@ class RatingMatrix:
 
     def business_codes(self, rows: DataFrame) -> DataFrame:
         """The ``business`` code of every rated ``business_id`` that occurs in the rows."""
-        named = rows.select("business_id").distinct()
-        return self.businesses.join(named, "business_id", "left_semi").select("business")
+        return restrict(self.businesses, rows, "business_id").select("business")
 
     def with_user_id(self, rows: DataFrame) -> DataFrame:
         """Add ``user_id`` for the code in ``user``."""
@@ -66,5 +67,24 @@ class RatingMatrix:
         return rows
 
 
+def is_long(page_size: int) -> Column:
+    """Whether a row's ``history_size`` fills more than one page."""
+    return F.col("history_size") > page_size
+
+
+def page_of(business: str, page_size: int) -> Column:
+    """The page of its user's history on which a rated business stands."""
+    return F.pmod(F.xxhash64(business), _page_count(page_size))
+
+
+def every_page(page_size: int) -> Column:
+    """Repeat a row for each page of its user's history."""
+    return F.explode(F.sequence(F.lit(0), _page_count(page_size) - 1))
+
+
+def _page_count(page_size: int) -> Column:
+    return F.ceil(F.col("history_size") / page_size)
+
+
 def _coded(entities: DataFrame, kind: str) -> DataFrame:
     return materialize(entities.orderBy(f"{kind}_id").withColumn(kind, F.monotonically_increasing_id()))

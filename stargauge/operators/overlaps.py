@@ -16,12 +16,14 @@ own. No task meets more than about a page of one user's ratings on either side o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.similarity import SUMS, pair_key, rating_sums
+from stargauge.functions.similarity import pair_key, rating_sums, rating_terms
 from stargauge.operators.grouping import lookup, spread, top_k
-from stargauge.operators.matrix import RatingMatrix
+from stargauge.operators.matrix import RatingMatrix, every_page, is_long, page_of
 from stargauge.settings import CfSettings
 from stargauge.sources.workspace import materialize
 
+_PAIR = ["a", "b"]
+
 
 def overlap_sums(matrix: RatingMatrix, settings: CfSettings, focus: DataFrame | None = None) -> DataFrame:
     """The ``SUMS`` of all pairs of business codes ``a <= b`` with at least ``min_overlap`` common raters.
@@ -30,9 +32,9 @@ def overlap_sums(matrix: RatingMatrix, settings: CfSettings, focus: DataFrame |
     """
     cells = _with_focus(matrix.cells.where(F.col("n_ratings") >= settings.min_overlap), focus)
     if matrix.longest_history <= settings.page_size:
-        sums = _summed(_paired_by_user(cells))
+        sums = _summed(_terms(_paired_by_user(cells)))
     elif settings.min_overlap == 1:
-        sums = _summed(_paired_by_tile(cells, settings.page_size))
+        sums = _summed(_terms(_paired_by_tile(cells, settings.page_size)))
     else:
         sums = _summed_holding_back(cells, settings)
     return sums.where(F.col("n_common") >= settings.min_overlap)
@@ -44,30 +46,15 @@ def with_overlap_sums(pairs: DataFrame, matrix: RatingMatrix, focus: DataFrame,
     Every pair must hold a business in ``focus``. Long histories propose no pairs here: they are looked up
     for the given ones, from whichever business has fewer such raters.
     """
-    is_long = F.col("history_size") > page_size
-    sums = _summed(_paired_by_user(_with_focus(matrix.cells.where(~is_long), focus)))
+    terms = _terms(_paired_by_user(_with_focus(matrix.cells.where(~is_long(page_size)), focus)))
     if matrix.longest_history > page_size:
-        pairs, long_cells = materialize(pairs), matrix.cells.where(is_long)
-        counts = long_cells.groupBy("business").count()
-        sized = lookup(lookup(pairs, counts.toDF("a", "n_a"), "a", "inner"), counts.toDF("b", "n_b"), "b", "inner")
+        pairs, long_cells = materialize(pairs), matrix.cells.where(is_long(page_size))
+        sized = pairs
+        for end in _PAIR:
+            sized = lookup(sized, long_cells.groupBy("business").count().toDF(end, f"n_{end}"), end, "inner")
         rarer = F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b"))
-        sums = _added(sums, _summed(_probed(sized.withColumn("business", rarer), long_cells, long_cells)))
-    return pairs.join(sums, ["a", "b"], "left")
-
-
-def page_count(page_size: int) -> Column:
-    """The number of pages that a row's ``history_size`` calls for."""
-    return F.ceil(F.col("history_size") / page_size)
-
-
-def page_of(business: str, page_size: int) -> Column:
-    """The page of its user's history on which a rated business stands."""
-    return F.pmod(F.xxhash64(business), page_count(page_size))
-
-
-def every_page(page_size: int) -> Column:
-    """Repeat a row for each page of its user's history."""
-    return F.explode(F.sequence(F.lit(0), page_count(page_size) - 1))
+        terms = terms.unionByName(_terms(_probed(sized, rarer, long_cells, long_cells)))
+    return pairs.join(_summed(terms), _PAIR, "left")
 
 
 def _with_focus(cells: DataFrame, focus: DataFrame | None) -> DataFrame:
@@ -89,65 +76,63 @@ def _paired_by_tile(cells: DataFrame, page_size: int) -> DataFrame:
 def _paired(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Join cells ``x`` in focus to cells ``y`` with the same keys, meeting each pair of businesses once."""
     same_keys = [F.col(f"x.{key}") == F.col(f"y.{key}") for key in keys]
-    once = (F.col("x.business") <= F.col("y.business")) | ~F.col("y.in_focus")
     x = spread(left.where("in_focus"), *keys).alias("x")
-    return x.join(spread(right, *keys).alias("y").hint("merge"), [*same_keys, once])
+    return x.join(spread(right, *keys).alias("y").hint("merge"), [*same_keys, _in_order() | ~F.col("y.in_focus")])
 
 
-def _summed(paired: DataFrame, *more_keys: Column) -> DataFrame:
-    key = pair_key(F.col("x.business"), F.col("y.business"))
-    in_order = F.col("x.business") <= F.col("y.business")
-    rating_of_a = F.when(in_order, F.col("x.rating")).otherwise(F.col("y.rating"))
-    rating_of_b = F.when(in_order, F.col("y.rating")).otherwise(F.col("x.rating"))
-    return paired.groupBy(key["a"].alias("a"), key["b"].alias("b"), *more_keys).agg(
-        *rating_sums(rating_of_a, rating_of_b)
-    )
+def _probed(pairs: DataFrame, near_end: Column, near_cells: DataFrame, far_cells: DataFrame) -> DataFrame:
+    """Cells ``x`` of one end of each pair, beside the same users' cells ``y`` of its other end."""
+
+    def keyed(cells: DataFrame, name: str) -> DataFrame:
+        return cells.select("user", "business", F.struct("*").alias(name))
 
+    far_end = F.when(F.col("business") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    near = lookup(pairs.select(*_PAIR, near_end.alias("business")), keyed(near_cells, "x"), "business", "inner")
+    return lookup(near.withColumn("business", far_end), keyed(far_cells, "y"), ["user", "business"], "inner")
 
-def _added(sums: DataFrame, more_sums: DataFrame) -> DataFrame:
-    return sums.unionByName(more_sums).groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in SUMS])
+
+def _in_order() -> Column:
+    return F.col("x.business") <= F.col("y.business")
+
+
+def _terms(paired: DataFrame, *more: Column) -> DataFrame:
+    """For each two cells ``x`` and ``y`` of one user, their pair and what they add to its sums."""
+    rating_of_a = F.when(_in_order(), F.col("x.rating")).otherwise(F.col("y.rating"))
+    rating_of_b = F.when(_in_order(), F.col("y.rating")).otherwise(F.col("x.rating"))
+    columns = pair_key(F.col("x.business"), F.col("y.business")) | rating_terms(rating_of_a, rating_of_b)
+    return paired.select(*[value.alias(name) for name, value in columns.items()], *more)
+
+
+def _summed(terms: DataFrame, *more_keys: str) -> DataFrame:
+    return terms.groupBy(*_PAIR, *more_keys).agg(*rating_sums())
 
 
 def _summed_holding_back(cells: DataFrame, settings: CfSettings) -> DataFrame:
-    long_cells = cells.where(F.col("history_size") > settings.page_size)
-    by_history = [F.desc("history_size"), "user"]
-    held = top_k(long_cells, ["business"], by_history, settings.min_overlap - 1)
-    held = materialize(held.select("user", "business", "rating"))
+    cells = _with_held_back(cells, settings)
+    proposed = _paired_by_tile(cells.where(~F.col("is_held")), settings.page_size)
 
     # Every business ranks users alike, so all uncounted common raters are held back by one of the two.
-    uncounted = F.least("x.n_held", "y.n_held").alias("uncounted")
-    proposing = _without(cells, held, settings.page_size)
-    found = _summed(_paired_by_tile(proposing, settings.page_size), uncounted)
+    found = _summed(_terms(proposed, F.least("x.n_held", "y.n_held").alias("uncounted")), "uncounted")
     found = materialize(found.where(F.col("n_common") + F.col("uncounted") >= settings.min_overlap))
-
-    ends = found.where(F.col("uncounted") > 0).select("a", "b", F.explode(F.array("a", "b")).alias("business"))
-    return _added(found.drop("uncounted"), _summed(_probed(ends, held, long_cells).distinct()))
-
-
-def _without(cells: DataFrame, held: DataFrame, page_size: int) -> DataFrame:
-    """The cells not held back, with their business's ``n_held`` and what remains of ``history_size``."""
-    held_users = held.groupBy("business").agg(F.collect_list("user").alias("held_users"))
-    marked = lookup(cells, held_users, "business").withColumn("held_users", F.coalesce("held_users", F.array()))
-    kept = marked.where(~F.array_contains("held_users", F.col("user")))
-    remaining = kept.where(F.col("history_size") > page_size).groupBy("user").count()
-    return materialize(
-        lookup(kept, remaining, "user").select(
-            "user",
-            "business",
-            "rating",
-            "in_focus",
-            F.size("held_users").alias("n_held"),
-            F.coalesce("count", "history_size").alias("history_size"),
-        )
+    complete = found.where(F.col("uncounted") == 0).drop("uncounted")
+    incomplete = found.where(F.col("uncounted") > 0).drop("uncounted")
+
+    # A rater whom both businesses hold back is met from either end, and must count once.
+    either_end = F.explode(F.array_distinct(F.array(*_PAIR)))
+    met = _probed(incomplete, either_end, cells.where("is_held"), cells.where("is_long"))
+    rest = _terms(met.where(_in_order() | ~F.col("y.is_held")))
+    return complete.unionByName(_summed(incomplete.unionByName(rest)))
+
+
+def _with_held_back(cells: DataFrame, settings: CfSettings) -> DataFrame:
+    """Add ``is_long``, ``is_held`` and the business's ``n_held``; ``history_size`` becomes what is not held."""
+    cells = cells.withColumn("is_long", is_long(settings.page_size))
+    held = top_k(cells.where("is_long"), ["business"], [F.desc("history_size"), "user"], settings.min_overlap - 1)
+    held = materialize(held.groupBy("business").agg(F.collect_list("user").alias("held_users")))
+    held_users = F.coalesce("held_users", F.array())
+    marked = lookup(cells, held, "business").withColumns(
+        {"is_held": F.array_contains(held_users, F.col("user")), "n_held": F.size(held_users)}
     )
-
-
-def _probed(ends: DataFrame, near_cells: DataFrame, far_cells: DataFrame) -> DataFrame:
-    """Cells ``x`` and ``y`` of each user who rated ``business``, one end of a pair, and its other end too."""
-    columns = ["user", "business", "rating"]
-    cell = F.struct("business", "rating")
-    other_end = F.when(F.col("business") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    probes = lookup(ends, near_cells.select(columns), "business", "inner")
-    probes = probes.select("user", cell.alias("near"), other_end.alias("business"))
-    hits = lookup(probes, far_cells.select(columns), ["user", "business"], "inner")
-    return hits.select("user", F.least("near", cell).alias("x"), F.greatest("near", cell).alias("y"))
+    remaining = marked.where(F.col("is_long") & ~F.col("is_held")).groupBy("user").count()
+    resized = lookup(marked, remaining, "user").withColumn("history_size", F.coalesce("count", "history_size"))
+    return materialize(resized.drop("held_users", "count", "n_ratings", "business_mean"))

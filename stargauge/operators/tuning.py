@@ -13,8 +13,9 @@ from stargauge.functions.scoring import cf_prediction, fallback_score, mix
 from stargauge.operators.features import FEATURES, ProfileFeatures
 from stargauge.operators.grids import each_setting, error_by_setting, grid, mark_best
 from stargauge.operators.grouping import lookup
-from stargauge.operators.item_cf import CODES, ItemCf, best_neighbors, score_requests
+from stargauge.operators.item_cf import ItemCf, best_neighbors, score_requests
 from stargauge.operators.matching import match_count, pooled_matches, pooled_rmse, pooled_squared_error
+from stargauge.operators.matrix import CODES
 from stargauge.operators.ratings import PAIR, labelled, rated_pairs
 from stargauge.operators.trees import TrainingCells
 from stargauge.session import in_parallel

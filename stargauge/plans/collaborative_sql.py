@@ -52,6 +52,9 @@ REQUEST_NEIGHBORS = item_cf(
 
 ITEM_CF_SCORES = item_cf(USABLE_RATINGS, REQUESTED_PAIRS)
 
+FLAGGED_CF_PREDICTIONS = f"""
+    SELECT line_no, user_id, business_id, branch = 'cold' AS is_cold, prediction FROM {ITEM_CF_SCORES}"""
+
 TIERED_COLD_START = f"""
     SELECT line_no, user_id, business_id,
            CASE WHEN b.mean_rating IS NOT NULL THEN 'new_user'

@@ -66,7 +66,7 @@ class TreeSettings:
         seed: Seeds the tree learner.
     """
 
-    n_trees: int = 12
+    n_trees: int = 8
     max_depth: int = 4
     learning_rate: float = 0.3
     n_bins: int = 24

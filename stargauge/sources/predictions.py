@@ -18,7 +18,9 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITER_FILES = ("part-*.csv*", "_SUCCESS", "_temporary", ".*.crc")
+_HEADER = ",".join(PREDICTIONS_CSV.schema.names)
+_PART = "part-*.csv*"
+_BOOKKEEPING = ("_SUCCESS", "_temporary", ".*.crc")
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
@@ -38,9 +40,11 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse an output path that holds anything but CSV parts, such as a data folder named by mistake."""
+    """Refuse an output path that holds anything but earlier predictions, such as input named by mistake."""
     target = Location(spark, path)
     names = [basename(entry) for entry in target.glob("*")]
-    foreign = [name for name in names if not any(fnmatch(name, pattern) for pattern in _WRITER_FILES)]
-    if target.is_file() or foreign:
+    is_ours = all(any(fnmatch(name, pattern) for pattern in (_PART, *_BOOKKEEPING)) for name in names)
+    if is_ours and (target.is_file() or any(fnmatch(name, _PART) for name in names)):
+        is_ours = all(line == _HEADER for (line,) in spark.read.text(path).take(1))
+    if not is_ours:
         raise FileExistsError(f"{path} holds something other than an earlier prediction output.")

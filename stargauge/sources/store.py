@@ -1,7 +1,8 @@
 """Durable output that a stopped job can safely write again.
 
 Every write goes to a folder of its own and counts only once a marker file stands in it. Nothing is
-renamed, overwritten or deleted, so readers never see half a write, on object stores either.
+renamed, overwritten or deleted, so readers never see half a write, on object stores either. A folder may
+have many readers, but one writer at a time.
 """
 
 import uuid
@@ -31,16 +32,20 @@ class Parts:
         attempts = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {attempt.split("/")[-2]: attempt for attempt in attempts}
 
-    def add(self, name: str, write: Callable[[str], object]) -> str:
-        """Let ``write`` fill a new folder, record it as the part ``name`` and return its path."""
+    def stage(self, name: str, write: Callable[[str], object]) -> str:
+        """Let ``write`` fill a new folder for the part ``name``, and return its path. It does not count yet."""
         attempt = f"{self.folder}/{name}/{uuid.uuid4().hex}"
         write(attempt)
+        return attempt
+
+    def complete(self, attempt: str) -> str:
+        """Make a staged folder count, and return its path."""
         Location(self.spark, f"{attempt}/{_MARKER}").touch()
         return attempt
 
     def ensure(self, name: str, write: Callable[[str], object]) -> str:
         """The path of a part, which is written first unless it is already complete."""
-        return self.completed().get(name) or self.add(name, write)
+        return self.completed().get(name) or self.complete(self.stage(name, write))
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The rows of all completed Parquet parts. Without a schema there must be at least one."""
@@ -127,7 +132,7 @@ class Table:
         return [path for name, path in parts.items() if name >= snapshots[-1]]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        return self._parts.add(numbered(version, kind), rows.write.parquet)
+        return self._parts.ensure(numbered(version, kind), rows.write.parquet)
 
     def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         changed_keys = changes.select(self.keys)

@@ -37,19 +37,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/stargauge/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows now, into a scratch table, and return that table (in another session, if given).
-
-    The table is removed when the enclosing ``scratch_scope`` ends, or else with the application.
-    """
-    spark = spark or rows.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder that is removed when the enclosing ``scratch_scope`` ends, or else with the application."""
     scratch = Location(spark, new_folder(spark, "scratch"))
-    rows.write.mode("errorifexists").parquet(scratch.path)
+    scratch.make_folder()
     if (made_here := _scope.get()) is not None:
         made_here.append(scratch)
     else:
         scratch.file_system.deleteOnExit(scratch.hadoop_path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    return scratch.path
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows now, into a ``scratch_folder``, and return them from there (in another session, if given)."""
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.cold_start import flag_known
 from stargauge.operators.grids import each_setting
-from stargauge.operators.grouping import lookup, running_totals
+from stargauge.operators.grouping import restrict, running_totals
 from stargauge.operators.ratings import PAIR, is_usable, usable
 from stargauge.sources.store import Parts, Table
 from stargauge.streaming.base import StreamJob, accumulate, append
@@ -38,8 +38,7 @@ class DailyError(StreamJob):
         append(self.events, batch.withColumn("version", F.lit(version)), version)
         time, day = F.col("time"), F.expr(_ONE_DAY)
         first, last = (batch.agg(edge).scalar() for edge in (F.min(time) - day, F.max(time) + day))
-        nearby = self.events.read().where(time.between(first, last))
-        nearby = lookup(nearby, batch.select(*PAIR).distinct(), PAIR, "left_semi")
+        nearby = restrict(self.events.read().where(time.between(first, last)), batch, PAIR)
         rmse = F.sqrt(F.greatest("squared_error_sum", F.lit(0.0)) / F.col("n"))
         accumulate(self.errors, _new_matches(nearby, F.col("version") == version), {"rmse": rmse}, version)
 
@@ -70,10 +69,11 @@ class ColdStartRate(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         """Count the batch by day, and add each day to all windows that cover it."""
+        flagged = batch
         for key, table in self._known.items():
-            batch = flag_known(batch, table.read(), f"{key}_known")
+            flagged = flag_known(flagged, restrict(table.read(), batch, key), f"{key}_known")
         new_user, new_business = (~F.col(f"{key}_known") for key in PAIR)
-        days = batch.groupBy("day").agg(
+        days = flagged.groupBy("day").agg(
             F.count("*").alias("n_requests"),
             F.count_if(new_user).alias("n_new_user"),
             F.count_if(new_business).alias("n_new_business"),

@@ -55,7 +55,7 @@ class CfScoring(Scoring):
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add the whole-star ``prediction``."""
-        return self._cf.predict(requests)
+        return self._cf.for_batch(requests).predict(requests)
 
 
 class HybridScoring(Scoring):
@@ -82,7 +82,7 @@ class HybridScoring(Scoring):
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``cf_score``, ``model_score`` and their blend, ``prediction``."""
-        return self._hybrid.score(requests)
+        return self._hybrid.for_batch(requests).score(requests)
 
     def _saved_model(self) -> RatingModel:
         folder = f"{self.output}/models"
@@ -105,7 +105,7 @@ class NewestModelScoring(Scoring):
         """Add the raw ``prediction`` and the ``model_version`` that made it."""
         if (newest := self._shelf.version()) != self._model_version:
             self._model, self._model_version = self._shelf.load(newest), newest
-        scored = self._model.score(self._features.attach(requests))
+        scored = self._model.score(self._features.for_batch(requests).attach(requests))
         return scored.select(*requests.columns, "prediction", F.lit(newest).alias("model_version"))
 
 
@@ -128,12 +128,15 @@ class ModelTraining(StreamJob):
 
     def set_up(self) -> None:
         """Publish version 0 from the stored ratings on the first start."""
-        if self.shelf.version() >= 0:
-            self._binner = self.shelf.load(0).binner
-            return
-        first = TrainingCells.of(self._features.training_set(self._ratings), settings=self._settings)
+        training = self._features.training_set(self._ratings)
+        if self.shelf.version() < 0:
+            first = TrainingCells.of(training, settings=self._settings)
+            self.shelf.publish(first.fit(self._settings), version=0)
+        else:
+            binner = self.shelf.load(0).binner
+            first = TrainingCells(binner, to_cells(training, binner))
+        # The cells are stored after the model that fixes their bins, so a stop in between cannot part the two.
         self.cells.merge(first.cells, version=0)
-        self.shelf.publish(first.fit(self._settings), version=0)
         self._binner = first.binner
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -144,7 +147,8 @@ class ModelTraining(StreamJob):
         """Add the batch to the cells and refit, unless it brought nothing new."""
         if self.shelf.version() >= version or batch.isEmpty():
             return
-        accumulate(self.cells, to_cells(self._features.attach(batch), self._binner), {}, version)
+        training = self._features.for_batch(batch).attach(batch)
+        accumulate(self.cells, to_cells(training, self._binner), {}, version)
         self.shelf.publish(TrainingCells(self._binner, self.cells.read()).fit(self._settings), version)
 
     def result(self) -> DataFrame:

@@ -42,7 +42,8 @@ def test_cold_requests_get_the_default_and_others_beat_the_mean(spark, tasteful_
     assert all(1 <= row.prediction <= 5 for row in rows)
 
     truth = dict(run_sql("SELECT line_no, rating FROM requests WHERE isfinite(rating)", tasteful_dir))
-    judged = np.array([(row.prediction, truth[row.line_no]) for row in rows if row.line_no in truth and not row.is_cold])
+    warm = [row for row in rows if row.line_no in truth and not row.is_cold]
+    judged = np.array([(row.prediction, truth[row.line_no]) for row in warm])
     assert math.dist(*judged.T) / math.sqrt(len(judged)) <= 0.95 * judged[:, 1].std()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import clamp, is_finite, round_exactly, snap, whole_stars
 from stargauge.functions.scoring import hybrid_prediction
-from stargauge.functions.similarity import pearson, rating_sums
+from stargauge.functions.similarity import pearson, rating_sums, rating_terms
 from stargauge.settings import BlendSettings, CfSettings, FactorSettings, TreeSettings
 from tests.building import frame, in_order
 
@@ -55,8 +55,8 @@ def test_the_blend_is_limited_before_it_is_rounded(spark):
 
 def correlated(spark, samples):
     rows = [(number, x, y) for number, (xs, ys) in enumerate(samples) for x, y in zip(xs, ys, strict=True)]
-    sums = frame(spark, "line_no bigint, x double, y double", rows).groupBy("line_no")
-    return in_order(sums.agg(*rating_sums(F.col("x"), F.col("y"))).withColumn("r", pearson()), "r")
+    terms = frame(spark, "line_no bigint, x double, y double", rows).withColumns(rating_terms(F.col("x"), F.col("y")))
+    return in_order(terms.groupBy("line_no").agg(*rating_sums()).withColumn("r", pearson()), "r")
 
 
 def test_pearson_agrees_with_the_standard_library(spark):

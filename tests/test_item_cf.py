@@ -182,10 +182,3 @@ def test_the_approximation_stays_close_to_the_exact_stars(spark, tmp_path):
     misses = [abs(row.prediction - exact[row.line_no][-1]) for row in approximate if not row.is_cold]
     assert misses.count(0) >= 0.95 * len(misses)
     assert sum(miss <= 1 for miss in misses) >= 0.995 * len(misses)
-
-
-def test_the_approximation_is_exact_without_long_histories(spark, awkward_dir):
-    statement = f"""
-        SELECT line_no, user_id, business_id, branch = 'cold' AS is_cold, prediction
-        FROM {collaborative_sql.ITEM_CF_SCORES}"""
-    assert_matches_sql(collaborative.approx_item_cf(spark, awkward_dir), statement, awkward_dir)

@@ -23,7 +23,7 @@ from stargauge.plans import (
     streams,
     tuning,
 )
-from stargauge.plans.common_sql import USABLE_RATINGS, item_cf
+from stargauge.plans.common_sql import REQUESTED_PAIRS, USABLE_RATINGS, item_cf
 from stargauge.settings import TreeSettings
 from stargauge.sources.tables import read_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -131,7 +131,8 @@ def test_stacking_does_not_learn_from_a_rating_that_predicts_itself(spark, empty
         (user % 7).cast("string").alias("business_id"),
         (F.pmod(F.hash(user), 5) + 1.0).alias("rating"),
     )
-    scored = stacked_scores(ratings, ratings.drop("rating"), models.profile_features(spark, empty_dir), trees=SMALL_TREES)
+    no_profiles = models.profile_features(spark, empty_dir)
+    scored = stacked_scores(ratings, ratings.drop("rating"), no_profiles, trees=SMALL_TREES)
     cf_deviation, deviation = scored.agg(F.stddev("cf_score"), F.stddev("prediction")).first()
     assert cf_deviation > 1
     assert deviation < 0.01
@@ -180,11 +181,13 @@ def test_ablation_finds_the_features_that_matter(spark, tasteful_dir):
 
 def test_a_running_stream_switches_to_each_retrained_model(spark, tasteful_dir):
     rows = streams.stream_model_refresh(spark, tasteful_dir).collect()
-    assert_same_rows([row[:3] for row in rows], run_sql("SELECT line_no, user_id, business_id FROM requests", tasteful_dir))
+    assert_same_rows([row[:3] for row in rows], run_sql(REQUESTED_PAIRS, tasteful_dir))
     versions = [row.model_version for row in sorted(rows, key=lambda row: row.line_no)]
     assert versions == sorted(versions)
 
     # The feed holds one-star ratings only, so every version must be harsher than the last.
-    first, second, third = (fmean(row.prediction for row in rows if row.model_version == each) for each in sorted(set(versions)))
+    first, second, third = (
+        fmean(row.prediction for row in rows if row.model_version == version) for version in sorted(set(versions))
+    )
     assert first - second > 0.1
     assert second - third > 0.1

@@ -129,9 +129,9 @@ def test_predictions_are_written_verbatim_and_in_line_order(spark, tmp_path, con
     assert written_lines(path) == [header]
 
 
-@pytest.mark.parametrize("target", [".", "train.csv"])
-def test_only_an_earlier_output_is_overwritten(spark, tmp_path, target):
-    (tmp_path / "train.csv").write_text("u,b,4")
+@pytest.mark.parametrize(("name", "target"), [("train.csv", "."), ("train.csv", "train.csv"), ("part-0.csv", ".")])
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path, name, target):
+    (tmp_path / name).write_text("u,b,4")
     with pytest.raises(FileExistsError):
         write_predictions(frame(spark, PREDICTIONS, []), str(tmp_path / target))
-    assert (tmp_path / "train.csv").read_text() == "u,b,4"
+    assert (tmp_path / name).read_text() == "u,b,4"
