@@ -1,16 +1,30 @@
 """Predict the stars that users would give businesses, and measure predictions."""
 
 import argparse
+import inspect
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
+from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs import predict
 from stargauge.jobs.load import load_folder
 from stargauge.jobs.options import JobOptions
+from stargauge.plans import (
+    collaborative,
+    delivery,
+    evaluation,
+    models,
+    ratings,
+    recommendations,
+    streams,
+    tuning,
+    upkeep,
+)
 from stargauge.session import build_session
 from stargauge.settings import BlendSettings, CfSettings, TreeSettings
 from stargauge.sources.delivery import FileNames, RejectedLinesError
@@ -24,23 +38,87 @@ _GROUPS = {
     "blend": (BlendSettings, ""),
 }
 
+_QUERIES = {
+    f"{module.__name__.rpartition('.')[2]}.{name}": query
+    for module in (collaborative, delivery, evaluation, models, ratings, recommendations, streams, tuning, upkeep)
+    for name, query in inspect.getmembers(module, inspect.isfunction)
+    if query.__module__ == module.__name__ and not name.startswith("_")
+}
+
+Job = Callable[[SparkSession], object]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, print what it measured as JSON lines, and return the exit status."""
-    parser = _parser()
+    parser = argparse.ArgumentParser(prog="stargauge", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _add_file_commands(commands.add_parser)
+    _add_query_command(commands.add_parser)
     arguments = parser.parse_args(argv)
     try:
-        options = _options(arguments)
+        job = arguments.make_job(arguments)
     except ValueError as error:
         parser.error(str(error))
     try:
-        arguments.run(build_session(), *(getattr(arguments, path) for path in arguments.paths), options)
-    except (RejectedLinesError, FileExistsError, FileNotFoundError) as error:
+        job(build_session())
+    except (RejectedLinesError, FileExistsError, FileNotFoundError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
 
 
+def _add_file_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    on_folder = ["folder", "test_file", "output"]
+    for name, run, paths, groups, purpose in [
+        ("item-cf", predict.run_item_cf, ["train_file", "test_file", "output"], ["cf"], "predict from ratings"),
+        ("model", predict.run_model, on_folder, ["names", "trees"], "predict from profiles"),
+        ("hybrid", _hybrid, on_folder, _GROUPS, "blend both predictors and report the error"),
+        ("compare", _compare, on_folder, _GROUPS, "write and measure all three prediction files"),
+        ("train", predict.run_training, ["folder", "models"], ["names", "trees"], "train and save the model"),
+        ("score", predict.run_saved_model, ["models", *on_folder], ["names"], "predict with a saved model"),
+        ("rmse", _rmse, ["prediction_file", "truth_file"], [], "measure a prediction file"),
+        ("load", _load, on_folder, ["names"], "load a data folder into typed tables"),
+    ]:
+        command = add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(make_job=partial(_file_job, run, paths, groups))
+        for path in paths:
+            command.add_argument(path)
+        command.add_argument("--strict", action="store_true", help="fail if any line is rejected")
+        command.add_argument("--quarantine", metavar="PATH", help="where to keep rejected lines")
+        for kind, ending in map(_GROUPS.get, groups):
+            for field in fields(kind):
+                flag, hint = f"--{field.name.replace('_', '-')}{ending}", f"default: {field.default}"
+                command.add_argument(flag, dest=field.name, type=field.type, default=field.default, help=hint)
+
+
+def _file_job(run: Callable, paths: Sequence[str], groups: Sequence[str], arguments: argparse.Namespace) -> Job:
+    given = vars(arguments)
+    settings = {}
+    for group in groups:
+        kind, _ = _GROUPS[group]
+        settings[group] = kind(**{field.name: given[field.name] for field in fields(kind)})
+    options = JobOptions(strict=arguments.strict, quarantine=arguments.quarantine, **settings)
+    return partial(run, options=options, **{path: given[path] for path in paths})
+
+
+def _add_query_command(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    listing = "\n".join(f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in _QUERIES.items())
+    command = add_parser(
+        "query",
+        help="run a ready-made query on a folder of tables",
+        epilog=f"queries:\n{listing}",
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.set_defaults(make_job=_query_job)
+    command.add_argument("name", choices=_QUERIES, metavar="name")
+    command.add_argument("data_dir")
+    command.add_argument("output", help="a new folder for the result, as Parquet")
+
+
+def _query_job(arguments: argparse.Namespace) -> Job:
+    return lambda spark: _QUERIES[arguments.name](spark, arguments.data_dir).write.parquet(arguments.output)
+
+
 def _hybrid(spark: SparkSession, folder: str, test_file: str, output: str, options: JobOptions) -> None:
     run = predict.run_hybrid(spark, folder, test_file, output, options)
     print(json.dumps({"n": run.n, "rmse": run.rmse}))
@@ -60,41 +138,6 @@ def _load(spark: SparkSession, folder: str, test_file: str, output: str, options
 
 
 def _print(report: DataFrame) -> None:
+    """Print a report of a few rows."""
     for row in report.collect():
         print(json.dumps(row.asDict()))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stargauge", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-    on_folder = ["folder", "test_file", "output"]
-    for name, run, paths, groups, purpose in [
-        ("item-cf", predict.run_item_cf, ["train_file", "test_file", "output"], ["cf"], "predict from ratings"),
-        ("model", predict.run_model, on_folder, ["names", "trees"], "predict from profiles"),
-        ("hybrid", _hybrid, on_folder, _GROUPS, "blend both predictors and report the error"),
-        ("compare", _compare, on_folder, _GROUPS, "write and measure all three prediction files"),
-        ("train", predict.run_training, ["folder", "models"], ["names", "trees"], "train and save the model"),
-        ("score", predict.run_saved_model, ["models", *on_folder], ["names"], "predict with a saved model"),
-        ("rmse", _rmse, ["prediction_file", "truth_file"], [], "measure a prediction file"),
-        ("load", _load, on_folder, ["names"], "load a data folder into typed tables"),
-    ]:
-        command = commands.add_parser(name, help=purpose, description=purpose)
-        command.set_defaults(run=run, paths=paths, groups=groups)
-        for path in paths:
-            command.add_argument(path)
-        command.add_argument("--strict", action="store_true", help="fail if any line is rejected")
-        command.add_argument("--quarantine", metavar="PATH", help="where to keep rejected lines")
-        for kind, ending in map(_GROUPS.get, groups):
-            for field in fields(kind):
-                how = {"action": argparse.BooleanOptionalAction} if field.type is bool else {"type": field.type}
-                flag = f"--{field.name.replace('_', '-')}{ending}"
-                command.add_argument(flag, dest=field.name, default=field.default, help="default: %(default)s", **how)
-    return parser
-
-
-def _options(arguments: argparse.Namespace) -> JobOptions:
-    chosen = {}
-    for group in arguments.groups:
-        kind, _ = _GROUPS[group]
-        chosen[group] = kind(**{field.name: getattr(arguments, field.name) for field in fields(kind)})
-    return JobOptions(strict=arguments.strict, quarantine=arguments.quarantine, **chosen)

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import clamp, round_exactly, whole_stars
-from stargauge.settings import BlendSettings
+from stargauge.settings import BlendSettings, CfSettings
 
 
 def mix(weight: Column | float, first: Column, second: Column | float) -> Column:
@@ -33,14 +33,15 @@ def fallback_score(
     )
 
 
-def cf_prediction(neighbor_score: Column, fallback: Column) -> Column:
+def cf_prediction(neighbor_score: Column, fallback: Column, settings: CfSettings) -> Column:
     """Whole stars from the neighbors' score, or from the fallback where that score is null.
 
     Only the neighbors' score is limited to the star scale.
     """
-    return F.coalesce(whole_stars(clamp(neighbor_score)), whole_stars(fallback))
+    return whole_stars(F.coalesce(clamp(neighbor_score, settings.lowest_stars, settings.highest_stars), fallback))
 
 
 def hybrid_prediction(cf_score: Column, model_score: Column, settings: BlendSettings) -> Column:
     """Blend the two predictors' scores, limit the blend to the star scale, then round it."""
-    return round_exactly(clamp(mix(settings.cf_weight, cf_score, model_score)), settings.decimals)
+    blend = mix(settings.cf_weight, cf_score, model_score)
+    return round_exactly(clamp(blend, settings.lowest_blend, settings.highest_blend), settings.decimals)

@@ -36,6 +36,7 @@ class Backlog:
 
     def open_days(self) -> list[date | None]:
         """The days that are not complete yet, in the order in which they will be done."""
+        # The calendar bounds this list, whatever the number of requests.
         days = [day for (day,) in self._requests.select("request_day").distinct().collect()]
         completed = self._days.completed()
         return sorted((day for day in days if _folder_name(day) not in completed), key=_folder_name)

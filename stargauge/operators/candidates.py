@@ -12,8 +12,8 @@ that gap alone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.grouping import explode_range, lookup, restrict, running_totals, spread
-from stargauge.operators.matrix import RatingMatrix, every_page, is_long, page_of
+from stargauge.operators.grouping import explode_range, lookup, paged, restrict, running_totals, spread
+from stargauge.operators.matrix import RatingMatrix, is_long
 from stargauge.operators.similarity import both_ways
 from stargauge.settings import SIMILARITY_DECIMALS, CfSettings
 from stargauge.sources.workspace import materialize
@@ -23,12 +23,17 @@ _RATED = ("neighbor", "neighbor_mean", "rating")
 
 
 def whole_histories(requests: DataFrame, matrix: RatingMatrix, page_size: int) -> DataFrame:
-    """Pair each request with all that its user rated. Tasks share out a long history by pages."""
+    """Pair each request with all that its user rated. A user's requests and history are both paged if long."""
     history, keys = _histories(matrix), ["user"]
+    busy = requests.groupBy("user").agg(F.count("*").alias("n_requests")).where(F.col("n_requests") > page_size)
+    if not busy.isEmpty():
+        busy = materialize(busy)
+        sized = lookup(requests, busy, "user"), lookup(history, busy, "user")
+        requests, history = paged(*sized, "business", F.coalesce("n_requests", F.lit(1)), page_size, "request_page")
+        keys.append("request_page")
     if matrix.longest_history > page_size:
-        history = history.withColumn("page", page_of("neighbor", page_size))
-        requests = requests.withColumn("page", every_page(page_size))
-        keys.append("page")
+        history, requests = paged(history, requests, "neighbor", F.col("history_size"), page_size, "history_page")
+        keys.append("history_page")
     return spread(requests, *keys).join(spread(history, *keys).hint("merge"), keys).select(*_REQUEST, *_RATED)
 
 

@@ -33,6 +33,7 @@ def leaderboard(scores: DataFrame, truth: DataFrame) -> DataFrame:
     )
     scorers = scores.groupBy("scorer").agg(F.count("*").alias("n_scores")).join(errors, "scorer", "left")
     has_matches = F.col("n") > 0
+    # By now there is one row per scorer, so a plain window will do.
     standings = Window.partitionBy(has_matches).orderBy(snap(F.col("rmse"), SCORE_DECIMALS), "scorer")
     return scorers.fillna(0).withColumn("place", F.when(has_matches, F.row_number().over(standings)))
 

@@ -1,5 +1,6 @@
 """A low-rank factor model: collaborative filtering that needs no pairs of businesses."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,9 @@ from stargauge.sources.workspace import materialize
 
 _SIZE_COLUMN = {"user": "history_size", "business": "n_ratings"}
 _LARGEST_SHARD_ID = 2**31 - 1
-_RATINGS_PER_BLOCK = 100_000
+
+# The solver gets a block of ratings per core, as far as these sizes allow; a block must fit in memory.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 100_000, 20_000_000
 
 # The search for recommendations divides businesses by offset and by vector length, into this many steps each.
 _GRID_STEPS = 32
@@ -166,7 +169,8 @@ def _solve(residuals: DataFrame, settings: FactorSettings) -> tuple[DataFrame, D
     if n_ratings == 0:
         nothing = residuals.select(F.lit(0).alias("id"), F.array(F.lit(0.0)).alias("features"))
         return nothing, nothing
-    n_blocks = min(n_ratings // _RATINGS_PER_BLOCK + 1, spark.sparkContext.defaultParallelism)
+    block_size = min(max(n_ratings / spark.sparkContext.defaultParallelism, _SMALLEST_BLOCK), _LARGEST_BLOCK)
+    n_blocks = math.ceil(n_ratings / block_size)
     model = ALS(
         userCol="user_shard",
         itemCol="business_shard",

@@ -24,22 +24,26 @@ class ProfileFeatures:
 
     users: DataFrame
     businesses: DataFrame
+    missing: float = MISSING_FEATURE
 
     @classmethod
-    def of(cls, user_profiles: DataFrame, business_profiles: DataFrame) -> "ProfileFeatures":
+    def of(
+        cls, user_profiles: DataFrame, business_profiles: DataFrame, missing: float = MISSING_FEATURE
+    ) -> "ProfileFeatures":
         """Take the features from profile tables, in which ids may repeat."""
         users = USERS.current(user_profiles).drop("line_no").toDF(USERS.key, *USER_FEATURES)
         businesses = BUSINESSES.current(business_profiles).drop("line_no")
-        return cls(users, businesses.toDF(BUSINESSES.key, *BUSINESS_FEATURES))
+        return cls(users, businesses.toDF(BUSINESSES.key, *BUSINESS_FEATURES), missing)
 
     def for_batch(self, pairs: DataFrame) -> "ProfileFeatures":
         """The features that a few pairs need, so the other profiles are scanned but not shuffled."""
-        return ProfileFeatures(restrict(self.users, pairs, USERS.key), restrict(self.businesses, pairs, BUSINESSES.key))
+        users, businesses = restrict(self.users, pairs, USERS.key), restrict(self.businesses, pairs, BUSINESSES.key)
+        return ProfileFeatures(users, businesses, self.missing)
 
     def attach(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``FEATURES`` to every row; a user or business without a profile gets zeros."""
+        """Add the ``FEATURES`` to every row; a user or business without a profile gets the ``missing`` value."""
         joined = lookup(lookup(pairs, self.users, USERS.key), self.businesses, BUSINESSES.key)
-        return joined.fillna(MISSING_FEATURE, subset=FEATURES)
+        return joined.fillna(self.missing, subset=FEATURES)
 
     def training_set(self, ratings: DataFrame) -> DataFrame:
         """One labelled row per usable rating, repeats included."""

@@ -33,7 +33,7 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
         F.when(from_user, "business").otherwise("user").alias("kind"),
         F.when(from_user, F.col("business_id")).otherwise(F.col("user_id")).alias("entity_id"),
     ]
-    while not (weak := nodes.where(is_weak).select(_NODE)).isEmpty():
+    while not (weak := materialize(nodes.where(is_weak).select(_NODE))).isEmpty():
         losses = lookup(ends, weak, _NODE, "left_semi").groupBy(far_end).agg(F.count("*").alias("n_lost"))
         remaining = nodes.where(~is_weak).join(losses, _NODE, "left").fillna({"n_lost": 0})
         remaining = remaining.withColumn("core_degree", F.col("core_degree") - F.col("n_lost"))

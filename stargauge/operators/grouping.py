@@ -36,11 +36,28 @@ def restrict(table: DataFrame, rows: DataFrame, keys: str | Sequence[str]) -> Da
 
 
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that multiplies them.
+    """Hash rows over the shuffle partitions, or if these are not set over all cores, before multiplying them.
 
     Adaptive execution sizes tasks by their input and would merge these partitions, but for the fixed count.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    count = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return rows.repartition(int(count), *keys)
+
+
+def paged(
+    dealt: DataFrame, repeated: DataFrame, member: str, group_size: Column, page_size: int, page: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give two sides of a join the further key ``page``, which shares out each large group of the first.
+
+    A group is dealt by its ``member`` column into pages of about ``page_size`` rows, and the other side's rows
+    are repeated for every page. Both sides must know ``group_size``.
+    """
+    n_pages = F.ceil(group_size / page_size)
+    return (
+        dealt.withColumn(page, F.pmod(F.xxhash64(member), n_pages)),
+        repeated.withColumn(page, F.explode(F.sequence(F.lit(0), n_pages - 1))),
+    )
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:

@@ -67,9 +67,9 @@ class ItemCf:
         The branch is ``cold`` if the user or business has no ratings, ``no_neighbor`` if nothing that the
         user rated is similar to the business, and ``neighbors`` otherwise. Every request row is kept.
         """
-        similarity = F.col("similarity")
+        encoded, similarity = materialize(self.matrix.encode(requests)), F.col("similarity")
         votes = (
-            self._nearest(requests)
+            self._nearest(encoded)
             .groupBy(*CODES)
             .agg(
                 F.count("*").alias("n_votes"),
@@ -78,12 +78,12 @@ class ItemCf:
         )
         is_cold = F.col("user").isNull() | F.col("business").isNull()
         branch = F.when(is_cold, "cold").when(F.col("vote").isNull(), "no_neighbor").otherwise("neighbors")
-        return lookup(self.matrix.encode(requests), votes, CODES).select(
+        return lookup(encoded, votes, CODES).select(
             *requests.columns,
             branch.alias("branch"),
             F.coalesce("n_votes", F.lit(0)).cast("int").alias("n_neighbors"),
             snap(F.coalesce("vote", self.fallback()), SCORE_DECIMALS).alias("score"),
-            cf_prediction(F.col("vote"), self.fallback()).alias("prediction"),
+            cf_prediction(F.col("vote"), self.fallback(), self.settings).alias("prediction"),
         )
 
     def predict(self, requests: DataFrame, name: str = "prediction") -> DataFrame:
@@ -92,15 +92,13 @@ class ItemCf:
 
     def neighbors(self, requests: DataFrame) -> DataFrame:
         """The rated businesses that vote on each distinct request, best first."""
-        named = self.matrix.with_business_ids(
-            self.matrix.with_user_id(self._nearest(requests)), business_id="business", neighbor_id="neighbor"
-        )
+        nearest = self.matrix.with_user_id(self._nearest(_encoded_pairs(self.matrix, requests)))
+        named = self.matrix.with_business_ids(nearest, business_id="business", neighbor_id="neighbor")
         return named.select(*PAIR, "neighbor_rank", "neighbor_id", "similarity", "rating")
 
-    def candidates(self, requests: DataFrame) -> DataFrame:
-        """Each distinct request's possible neighbors with their ``gap`` and, if any, ``correlation``."""
-        warm = _warm(self.matrix, requests)
-        found = neighbor_candidates(warm, self.matrix, self.correlations, self.settings)
+    def candidates(self, encoded: DataFrame) -> DataFrame:
+        """Each distinct encoded request's possible neighbors with their ``gap`` and, if any, ``correlation``."""
+        found = neighbor_candidates(_warm(encoded), self.matrix, self.correlations, self.settings)
         keyed = found.select(*CODES, "neighbor", "rating", _gap(self.settings))
         keyed = keyed.withColumns(pair_key(F.col("business"), F.col("neighbor")))
         return lookup(keyed, self.correlations, ["a", "b"]).drop("a", "b")
@@ -111,8 +109,8 @@ class ItemCf:
         means = F.col("user_mean"), F.col("business_mean")
         return fallback_score(*means, settings.cold_start, settings.default_rating, settings.user_weight)
 
-    def _nearest(self, requests: DataFrame) -> DataFrame:
-        scored = self.candidates(requests).withColumn("similarity", F.coalesce("correlation", "gap"))
+    def _nearest(self, encoded: DataFrame) -> DataFrame:
+        scored = self.candidates(encoded).withColumn("similarity", F.coalesce("correlation", "gap"))
         return best_neighbors(scored, CODES, self.settings)
 
 
@@ -150,7 +148,7 @@ def requested_similarities(
     scoring, this lists every such pair, so the result grows with requests times history.
     """
     matrix = RatingMatrix.build(ratings)
-    compared = whole_histories(_warm(matrix, requests), matrix, settings.page_size)
+    compared = whole_histories(_warm(_encoded_pairs(matrix, requests)), matrix, settings.page_size)
     needed = compared.withColumns(pair_key(F.col("business"), F.col("neighbor")))
     needed = needed.select("a", "b", _gap(settings)).distinct()
     pairs = with_overlap_sums(needed, matrix, matrix.business_codes(requests), settings.page_size)
@@ -163,9 +161,12 @@ def requested_similarities(
     )
 
 
-def _warm(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
+def _encoded_pairs(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
+    return materialize(matrix.encode(requests.select(*PAIR)))
+
+
+def _warm(encoded: DataFrame) -> DataFrame:
     """The distinct encoded requests whose user and business both have ratings."""
-    encoded = matrix.encode(requests.select(*PAIR))
     known = encoded.where(F.col("user").isNotNull() & F.col("business").isNotNull())
     return known.select(*CODES, "history_size", "business_mean").distinct()
 

@@ -46,7 +46,8 @@ class RatingMatrix:
     @cached_property
     def longest_history(self) -> int:
         """The most businesses that any one user has rated."""
-        return self.users.agg(F.max("history_size")).first()[0] or 0
+        longest = self.users.select("history_size").orderBy(F.desc("history_size")).first()
+        return longest.history_size if longest else 0
 
     def encode(self, pairs: DataFrame) -> DataFrame:
         """Add the columns of ``users`` and ``businesses``; they are null for ids without ratings."""
@@ -72,19 +73,5 @@ def is_long(page_size: int) -> Column:
     return F.col("history_size") > page_size
 
 
-def page_of(business: str, page_size: int) -> Column:
-    """The page of its user's history on which a rated business stands."""
-    return F.pmod(F.xxhash64(business), _page_count(page_size))
-
-
-def every_page(page_size: int) -> Column:
-    """Repeat a row for each page of its user's history."""
-    return F.explode(F.sequence(F.lit(0), _page_count(page_size) - 1))
-
-
-def _page_count(page_size: int) -> Column:
-    return F.ceil(F.col("history_size") / page_size)
-
-
 def _coded(entities: DataFrame, kind: str) -> DataFrame:
     return materialize(entities.orderBy(f"{kind}_id").withColumn(kind, F.monotonically_increasing_id()))

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.similarity import pair_key, rating_sums, rating_terms
-from stargauge.operators.grouping import lookup, spread, top_k
-from stargauge.operators.matrix import RatingMatrix, every_page, is_long, page_of
+from stargauge.operators.grouping import lookup, paged, spread, top_k
+from stargauge.operators.matrix import RatingMatrix, is_long
 from stargauge.settings import CfSettings
 from stargauge.sources.workspace import materialize
 
@@ -68,8 +68,8 @@ def _paired_by_user(cells: DataFrame) -> DataFrame:
 
 
 def _paired_by_tile(cells: DataFrame, page_size: int) -> DataFrame:
-    left = cells.withColumn("row", page_of("business", page_size)).withColumn("column", every_page(page_size))
-    right = cells.withColumn("column", page_of("business", page_size)).withColumn("row", every_page(page_size))
+    left, right = paged(cells, cells, "business", F.col("history_size"), page_size, "row")
+    right, left = paged(right, left, "business", F.col("history_size"), page_size, "column")
     return _paired(left, right, ["user", "row", "column"])
 
 

@@ -44,9 +44,10 @@ def tune_item_cf(
     loosest = replace(settings, neighbors=max(neighbor_counts), min_overlap=min(min_overlaps))
     asked = labelled(requests).select(*PAIR, "rating")
     cf = ItemCf.fit(ratings, loosest, only_for=asked)
+    encoded = materialize(cf.matrix.encode(asked))
 
     similarity = F.when(F.col("n_common") >= F.col("min_overlap"), F.col("correlation")).otherwise(F.col("gap"))
-    scored = cf.candidates(asked).select("*", each_setting(min_overlap=min_overlaps))
+    scored = cf.candidates(encoded).select("*", each_setting(min_overlap=min_overlaps))
     keys = (*CODES, "min_overlap")
     nearest = best_neighbors(scored.withColumn("similarity", similarity), keys, loosest)
 
@@ -55,9 +56,9 @@ def tune_item_cf(
         return F.sum(weight * F.col("rating")) / F.sum(weight)
 
     votes = nearest.groupBy(*keys).agg(F.array(*map(vote, neighbor_counts)).alias("votes"))
-    rows = lookup(cf.matrix.encode(asked).select("*", each_setting(min_overlap=min_overlaps)), votes, keys)
+    rows = lookup(encoded.select("*", each_setting(min_overlap=min_overlaps)), votes, keys)
     rows = rows.select("*", F.posexplode(F.lit(list(neighbor_counts))).alias("position", "k"))
-    prediction = cf_prediction(F.get("votes", "position"), cf.fallback())
+    prediction = cf_prediction(F.get("votes", "position"), cf.fallback(), settings)
     choices = grid(ratings.sparkSession, k=neighbor_counts, min_overlap=min_overlaps)
     results = error_by_setting(rows, choices, squared_error(prediction, F.col("rating")))
     return mark_best(results, _comparable_rmse(), "k", "min_overlap")

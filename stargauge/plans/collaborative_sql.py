@@ -38,10 +38,9 @@ SIMILARITY_CLUSTERS = f"""
 REQUESTED_SIMILARITIES = item_cf(
     USABLE_RATINGS,
     REQUESTED_PAIRS,
-    """SELECT DISTINCT least(business_id, neighbor_id) AS business_a,
-              greatest(business_id, neighbor_id) AS business_b,
-              n_common, if(n_common >= 3, 'pearson', 'gap') AS method, similarity
-       FROM candidates""",
+    """SELECT least(business_id, neighbor_id) AS business_a, greatest(business_id, neighbor_id) AS business_b,
+              n_common, if(n_common >= 3, 'pearson', 'gap') AS method, min(similarity) AS similarity
+       FROM candidates GROUP BY ALL""",
 )
 
 REQUEST_NEIGHBORS = item_cf(

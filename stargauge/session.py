@@ -13,6 +13,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Automatic broadcasts go by file size, and Parquet is several times smaller than its rows in memory.
+    "spark.sql.sources.fileCompressionFactor": "3",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

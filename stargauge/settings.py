@@ -31,6 +31,7 @@ class CfSettings:
         default_rating: The score when nothing is known.
         user_weight: The share of a user's own mean in their fallback score; the rest is the default.
         cold_start: ``flat`` gives new users and businesses the default; ``tiered`` uses the known side.
+        lowest_stars, highest_stars: The range that the neighbors' score is limited to.
         page_size: The most ratings of one user that are handled together. It affects cost only.
     """
 
@@ -41,6 +42,8 @@ class CfSettings:
     default_rating: float = DEFAULT_RATING
     user_weight: float = 0.8
     cold_start: str = "flat"
+    lowest_stars: float = LOWEST_STARS
+    highest_stars: float = HIGHEST_STARS
     page_size: int = 1000
 
     def __post_init__(self) -> None:
@@ -50,6 +53,7 @@ class CfSettings:
         _require(self.gap_scale > 0, "gap_scale must be positive")
         _require(0 <= self.user_weight <= 1, "user_weight must lie between 0 and 1")
         _require(self.cold_start in COLD_START_POLICIES, f"cold_start must be one of {COLD_START_POLICIES}")
+        _require(self.lowest_stars <= self.highest_stars, "lowest_stars must not exceed highest_stars")
         _require(self.page_size >= 1, "page_size must be at least 1")
 
 
@@ -87,15 +91,19 @@ class BlendSettings:
     Attributes:
         cf_weight: The share of collaborative filtering; the model has the rest.
         missing_cf_score: Stands in where collaborative filtering gave a pair no score.
+        lowest_blend, highest_blend: The range that the blend is limited to.
         decimals: The decimals of the final prediction.
     """
 
     cf_weight: float = 0.01
     missing_cf_score: float = DEFAULT_RATING
+    lowest_blend: float = LOWEST_STARS
+    highest_blend: float = HIGHEST_STARS
     decimals: int = 2
 
     def __post_init__(self) -> None:
         _require(0 <= self.cf_weight <= 1, "cf_weight must lie between 0 and 1")
+        _require(self.lowest_blend <= self.highest_blend, "lowest_blend must not exceed highest_blend")
         _require(self.decimals >= 0, "decimals must not be negative")
 
 

@@ -37,7 +37,7 @@ class CsvLayout:
     schema: StructType
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the declared fields and the ``verdict`` to numbered lines."""
+        """Add the declared fields and the ``verdict`` to rows with a ``line``."""
         line, fields = F.col("line"), F.col("_fields")
         values = {}
         for position, field in enumerate(self.schema):
@@ -65,7 +65,7 @@ class JsonLayout:
     schema: StructType
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add the declared fields and the ``verdict`` to numbered lines."""
+        """Add the declared fields and the ``verdict`` to rows with a ``line``."""
         line, record = F.col("line"), F.col("_record")
         numbers = [field.name for field in self.schema if field.dataType == DoubleType()]
         ids = [name for name in self.schema.names if name not in numbers]

@@ -1,23 +1,31 @@
 """Text files as tables of numbered lines. The numbers let later lines win and keep output in order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargauge.operators.grouping import lookup, running_totals
+from stargauge.operators.grouping import running_totals
 from stargauge.sources.tables import LINES_SCHEMA
 from stargauge.sources.workspace import materialize
 
-_SPLIT = ("file", "block")
+_SPLIT = ["file", "block"]
+
+# At Spark's usual split size, this many splits are over 100 TB of text.
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` and ``line`` of a text file, folder or pattern.
+def read_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Read a text file, folder or pattern once, as ``line_no``, ``line`` and what ``parse`` adds to each row.
 
-    A path that ends in ``.parquet`` is taken as a table that already has these two columns.
+    A path that ends in ``.parquet`` is taken as a table that already has the two columns.
     """
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return numbered_lines(materialize(with_arrival(with_split(spark.read.schema("line string").text(path)))))
+        return materialize(parse(spark.read.schema(LINES_SCHEMA).parquet(path)))
+    text = with_arrival(with_split(spark.read.schema("line string").text(path)))
+    return numbered_lines(materialize(parse(text)))
 
 
 def with_split(text: DataFrame) -> DataFrame:
@@ -33,6 +41,9 @@ def with_arrival(text: DataFrame) -> DataFrame:
 def numbered_lines(text: DataFrame) -> DataFrame:
     """Number stored lines that know their split and arrival from 1, through files in order of their paths."""
     splits = text.groupBy(*_SPLIT).agg(F.count("*").alias("n_lines"), F.max("arrival").alias("last_arrival"))
-    splits = running_totals(splits, [], _SPLIT, {"last_line_no": F.col("n_lines")})
-    line_no = F.col("last_line_no") - (F.col("last_arrival") - F.col("arrival"))
-    return lookup(text, splits, _SPLIT).select(line_no.alias("line_no"), "line")
+    counted = running_totals(splits, [], _SPLIT, {"last_line_no": F.col("n_lines")})
+    shifts = materialize(counted.select(*_SPLIT, (F.col("last_line_no") - F.col("last_arrival")).alias("shift")))
+    if shifts.count() <= _MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    line_no = (F.col("arrival") + F.col("shift")).alias("line_no")
+    return text.join(shifts, _SPLIT).select(line_no, *text.drop(*_SPLIT, "arrival").columns)

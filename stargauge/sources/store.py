@@ -26,9 +26,9 @@ class Parts:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
-    def completed(self) -> dict[str, str]:
-        """The path of every completed part, by name and in the order of the names."""
-        markers = Location(self.spark, self.folder).glob(f"*/*/{_MARKER}")
+    def completed(self, names: str = "*") -> dict[str, str]:
+        """The path of every completed part that matches a pattern, by name and in the order of the names."""
+        markers = Location(self.spark, self.folder).glob(f"{names}/*/{_MARKER}")
         attempts = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {attempt.split("/")[-2]: attempt for attempt in attempts}
 
@@ -45,7 +45,7 @@ class Parts:
 
     def ensure(self, name: str, write: Callable[[str], object]) -> str:
         """The path of a part, which is written first unless it is already complete."""
-        return self.completed().get(name) or self.complete(self.stage(name, write))
+        return self.completed(name).get(name) or self.complete(self.stage(name, write))
 
     def read(self, schema: str | None = None) -> DataFrame:
         """The rows of all completed Parquet parts. Without a schema there must be at least one."""

@@ -5,6 +5,8 @@ import json
 import pytest
 
 from stargauge.cli import main
+from stargauge.plans.ratings_sql import BUSINESS_MEANS
+from tests.comparing import assert_matches_sql
 from tests.tastes import tasteful_tables
 from tests.test_item_cf import RATINGS, REQUESTS
 
@@ -67,6 +69,16 @@ def test_a_strict_load_fails_before_it_writes_tables(run, folder, tmp_path):
     assert {row["file_name"]: row["n_rejected"] for row in counts} == {"train": 1, "test": 1, "user": 0, "business": 0}
 
 
+def test_a_ready_made_query_is_run_by_name(spark, run, awkward_dir, tmp_path):
+    run("query", "ratings.business_means", awkward_dir, tmp_path / "means")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "means")), BUSINESS_MEANS, awkward_dir)
+    run("query", "ratings.business_means", awkward_dir, tmp_path / "means", status=1)
+
+
+def test_a_missing_file_is_reported_plainly(run, tmp_path):
+    run("rmse", tmp_path / "nothing.csv", tmp_path / "nothing.csv", status=1)
+
+
 def test_a_senseless_setting_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["item-cf", "train.csv", "test.csv", "out", "--neighbors", "0"])

@@ -1,6 +1,7 @@
 """The factor model: what it learns, and that its pruned search misses nothing."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -64,5 +65,15 @@ def test_recommendations_equal_a_search_of_the_whole_catalogue(spark, request, f
     assert_same_rows(model.recommend(), expected)
 
 
+def test_every_user_gets_a_full_list_of_unrated_businesses(spark, awkward_dir):
+    rows = recommendations.factor_model_recommendations(spark, awkward_dir).collect()
+    rated = set(run_sql(f"SELECT user_id, business_id FROM ({ratings_sql.LATEST_RATINGS})", awkward_dir))
+    assert not rated & {(row.user_id, row.business_id) for row in rows}
+    n_businesses = len({business for _, business in rated})
+    open_places = {user: min(10, n_businesses - n) for user, n in Counter(user for user, _ in rated).items()}
+    places = [(user, place + 1) for user, n in open_places.items() for place in range(n)]
+    assert_same_rows([(row.user_id, row.list_rank) for row in rows], places)
+
+
 def test_without_ratings_nothing_is_recommended(spark, empty_dir):
     assert recommendations.factor_model_recommendations(spark, empty_dir).collect() == []

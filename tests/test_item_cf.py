@@ -163,7 +163,17 @@ def test_two_users_who_rated_a_large_catalogue_cost_linear_work(spark):
     cf = ItemCf.fit(ratings)
     # Each light user completes the overlap of four businesses with each other and with themselves.
     assert cf.correlations.where("n_common = 3").count() == cf.correlations.count() == size // 4 * 10
-    assert size * 18 <= cf.candidates(requests).count() <= size * (4 + 2 * (18 + 4))
+    assert size * 18 <= cf.candidates(cf.matrix.encode(requests)).count() <= size * (4 + 2 * (18 + 4))
+
+
+def test_one_users_many_requests_are_shared_out(spark):
+    catalogue = [f"b{number}" for number in range(800)]
+    ratings = [(f"u{business}", business, 3.0) for business in catalogue] + [("busy", "b1", 5.0), ("busy", "b2", 1.0)]
+    cf = ItemCf.fit(rating_log(spark, ratings), CfSettings(page_size=10))
+    requests = cf.matrix.encode(request_list(spark, [("busy", business) for business in catalogue]))
+    per_task = [n for _, n in cf.candidates(requests).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1600
+    assert max(per_task) < 500
 
 
 def test_the_approximation_stays_close_to_the_exact_stars(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from statistics import fmean
+from statistics import fmean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from stargauge.plans import (
     streams,
     tuning,
 )
+from stargauge.plans.common import profile_features
 from stargauge.plans.common_sql import REQUESTED_PAIRS, USABLE_RATINGS, item_cf
 from stargauge.settings import TreeSettings
 from stargauge.sources.tables import read_tables
@@ -131,7 +132,7 @@ def test_stacking_does_not_learn_from_a_rating_that_predicts_itself(spark, empty
         (user % 7).cast("string").alias("business_id"),
         (F.pmod(F.hash(user), 5) + 1.0).alias("rating"),
     )
-    no_profiles = models.profile_features(spark, empty_dir)
+    no_profiles = profile_features(spark, empty_dir)
     scored = stacked_scores(ratings, ratings.drop("rating"), no_profiles, trees=SMALL_TREES)
     cf_deviation, deviation = scored.agg(F.stddev("cf_score"), F.stddev("prediction")).first()
     assert cf_deviation > 1
@@ -184,6 +185,9 @@ def test_a_running_stream_switches_to_each_retrained_model(spark, tasteful_dir):
     assert_same_rows([row[:3] for row in rows], run_sql(REQUESTED_PAIRS, tasteful_dir))
     versions = [row.model_version for row in sorted(rows, key=lambda row: row.line_no)]
     assert versions == sorted(versions)
+    truth = dict(run_sql("SELECT line_no, rating FROM requests", tasteful_dir))
+    judged = [(row.prediction, truth[row.line_no]) for row in rows if row.model_version == 0]
+    assert rmse(score - rating for score, rating in judged) <= 0.95 * pstdev(rating for _, rating in judged)
 
     # The feed holds one-star ratings only, so every version must be harsher than the last.
     first, second, third = (
