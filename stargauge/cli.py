@@ -28,7 +28,7 @@ from stargauge.plans import (
 from stargauge.session import build_session
 from stargauge.settings import BlendSettings, CfSettings, TreeSettings
 from stargauge.sources.delivery import FileNames, RejectedLinesError
-from stargauge.sources.workspace import new_folder
+from stargauge.workspace import new_folder
 
 # The groups of options: the field of ``JobOptions`` that each fills, its type, and the ending of its flags.
 _GROUPS = {

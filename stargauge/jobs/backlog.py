@@ -1,25 +1,25 @@
 """Scoring a backlog of requests day by day, so that a stopped run can be taken up again."""
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.files import Location
 from stargauge.jobs.saved import saved_item_cf
 from stargauge.operators.item_cf import ItemCf
 from stargauge.operators.ratings import PAIR
 from stargauge.session import in_parallel
 from stargauge.settings import CfSettings
-from stargauge.sources.files import Location
 from stargauge.sources.store import Parts
-from stargauge.sources.workspace import materialize, scratch_scope
+from stargauge.workspace import materialize, scratch_scope
 
+UNDATED = "undated"
 _SCHEMA = "line_no bigint, user_id string, business_id string, request_day date, prediction double, run_no int"
 
 
 class Backlog:
-    """Requests in batches by the day of ``requested_at``; those without a time form the last batch.
+    """Requests in batches by the day of ``requested_at``; those without a time form a last, ``undated`` one.
 
     Below ``output`` lie one folder per day and the fitted predictor, which the first run saves so that
     later runs neither refit it nor see other ratings. A day counts only once it is wholly written.
@@ -28,20 +28,22 @@ class Backlog:
     def __init__(
         self, ratings: DataFrame, requests: DataFrame, output: str, settings: CfSettings = CfSettings()
     ) -> None:
+        self._spark = requests.sparkSession
         self._ratings = ratings
         self._requests = requests.select("line_no", *PAIR, F.to_date("requested_at").alias("request_day"))
         self._output = output
         self._settings = settings
-        self._days = Parts(requests.sparkSession, f"{output}/days")
+        self._days = Parts(self._spark, f"{output}/days")
 
-    def open_days(self) -> list[date | None]:
-        """The days that are not complete yet, in the order in which they will be done."""
+    def open_days(self) -> list[str]:
+        """The days that are not complete yet, such as ``2025-01-31``, in the order in which they will be done."""
         # The calendar bounds this list, whatever the number of requests.
-        days = [day for (day,) in self._requests.select("request_day").distinct().collect()]
+        days = self._requests.select(_day_name().alias("name"), F.unix_date("request_day").alias("number")).distinct()
+        in_order = sorted(days.collect(), key=lambda day: (day.name == UNDATED, day.number))
         completed = self._days.completed()
-        return sorted((day for day in days if _folder_name(day) not in completed), key=_folder_name)
+        return [day.name for day in in_order if day.name not in completed]
 
-    def run(self, max_days: int | None = None, days_per_pass: int = 16) -> list[date | None]:
+    def run(self, max_days: int | None = None, days_per_pass: int = 16) -> list[str]:
         """Complete the open days, or the first ``max_days`` of them, and return the days that were done.
 
         A pass reads the fitted predictor once for several days, which are then completed in order.
@@ -59,24 +61,23 @@ class Backlog:
         """The rows of all completed days, with the ``run_no`` that wrote each."""
         return self._days.read(_SCHEMA)
 
-    def _complete(self, days: list[date | None], cf: ItemCf, run_no: int) -> None:
-        request_day = F.col("request_day")
-        due = materialize(self._requests.where(request_day.isin(days) | (request_day.isNull() & F.lit(None in days))))
+    def _complete(self, days: list[str], cf: ItemCf, run_no: int) -> None:
+        due = materialize(self._requests.where(_day_name().isin(days)))
         scored = cf.for_batch(due).predict(due).withColumn("run_no", F.lit(run_no))
-        scored = materialize(scored.hint("rebalance", "request_day").sortWithinPartitions(request_day))
+        scored = materialize(scored.withColumn("day", _day_name()).hint("rebalance", "day").sortWithinPartitions("day"))
 
-        def stage(day: date | None) -> str:
-            return self._days.stage(_folder_name(day), scored.where(request_day.eqNullSafe(day)).write.parquet)
+        def stage(day: str) -> str:
+            return self._days.stage(day, scored.where(F.col("day") == day).drop("day").write.parquet)
 
-        for staged in in_parallel(due.sparkSession, *[partial(stage, day) for day in days]):
+        for staged in in_parallel(self._spark, *[partial(stage, day) for day in days]):
             self._days.complete(staged)
 
     def _record_run(self) -> int:
-        spark, folder = self._requests.sparkSession, f"{self._output}/runs"
-        run_no = len(Location(spark, folder).glob("run-*")) + 1
-        Location(spark, f"{folder}/run-{run_no}").touch()
+        folder = f"{self._output}/runs"
+        run_no = len(Location(self._spark, folder).glob("run-*")) + 1
+        Location(self._spark, f"{folder}/run-{run_no}").touch()
         return run_no
 
 
-def _folder_name(day: date | None) -> str:
-    return day.isoformat() if day else "undated"
+def _day_name() -> Column:
+    return F.coalesce(F.col("request_day").cast("string"), F.lit(UNDATED))

@@ -12,7 +12,7 @@ from stargauge.operators.trees import RatingModel
 from stargauge.session import in_parallel
 from stargauge.settings import CfSettings, TreeSettings
 from stargauge.sources.store import Parts, number_of, numbered
-from stargauge.sources.workspace import scratch_scope
+from stargauge.workspace import scratch_scope
 
 _CF_TABLES = ("users", "businesses", "cells", "correlations")
 

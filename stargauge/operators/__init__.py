@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames; they know nothing about where data is kept."""
+"""Transformations from DataFrames to DataFrames. They write nothing but scratch tables."""

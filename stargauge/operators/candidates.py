@@ -16,7 +16,7 @@ from stargauge.operators.grouping import explode_range, lookup, paged, restrict,
 from stargauge.operators.matrix import RatingMatrix, is_long
 from stargauge.operators.similarity import both_ways
 from stargauge.settings import SIMILARITY_DECIMALS, CfSettings
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 _REQUEST = ("user", "business", "business_mean")
 _RATED = ("neighbor", "neighbor_mean", "rating")

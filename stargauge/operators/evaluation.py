@@ -15,7 +15,7 @@ from stargauge.operators.grouping import lookup, running_totals, top_k
 from stargauge.operators.matching import match_count, matches_by_rating, pooled_matches, pooled_rmse
 from stargauge.operators.ratings import PAIR, rated_pairs, usable
 from stargauge.settings import SCORE_DECIMALS, CfSettings
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 
 def leaderboard(scores: DataFrame, truth: DataFrame) -> DataFrame:

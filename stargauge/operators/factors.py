@@ -14,7 +14,7 @@ from stargauge.operators.matrix import CODES, RatingMatrix
 from stargauge.operators.offsets import Offsets
 from stargauge.session import in_parallel
 from stargauge.settings import DEFAULT_RATING, FactorSettings
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 _SIZE_COLUMN = {"user": "history_size", "business": "n_ratings"}
 _LARGEST_SHARD_ID = 2**31 - 1

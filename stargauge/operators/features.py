@@ -10,7 +10,7 @@ from stargauge.operators.grids import grid
 from stargauge.operators.grouping import lookup, restrict, running_totals
 from stargauge.operators.profiles import BUSINESSES, USERS
 from stargauge.operators.ratings import PAIR, usable
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 USER_FEATURES = ("user_avg_stars", "user_review_count", "user_fans")
 BUSINESS_FEATURES = ("business_stars", "business_review_count")

@@ -14,7 +14,7 @@ from stargauge.operators.matrix import RatingMatrix
 from stargauge.operators.ratings import by_side, rated_pairs
 from stargauge.operators.similarity import correlations, of_different_businesses
 from stargauge.settings import CfSettings
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 _NODE = ["kind", "entity_id"]
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 _RANGE_CHUNK = 10_000
 
@@ -88,6 +88,9 @@ def running_totals(
     slice is summed on its own, and then gets what its group gathered in earlier slices. Keys must not be
     null, and ``order`` should tell a group's rows apart.
     """
+    if not keys:
+        # As a group of its own, the table is spared Spark's warning about the small window over its slices.
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     carried = {name: f"_carried_{name}" for name in amounts}

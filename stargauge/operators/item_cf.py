@@ -17,7 +17,7 @@ from stargauge.operators.ratings import PAIR
 from stargauge.operators.similarity import BUSINESS_PAIR, correlations
 from stargauge.session import in_parallel
 from stargauge.settings import SCORE_DECIMALS, CfSettings
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stargauge.operators.grouping import lookup, restrict
 from stargauge.operators.ratings import business_means, current_ratings, user_means
 from stargauge.session import in_parallel
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 CODES = ("user", "business")
 

@@ -9,7 +9,7 @@ from stargauge.functions.numbers import clamp
 from stargauge.operators.grouping import lookup
 from stargauge.operators.matrix import RatingMatrix
 from stargauge.settings import DEFAULT_RATING
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 # Sweeps within one plan share their shuffles of the ratings, but long plans are slow to optimize.
 _SWEEPS_PER_PLAN = 2

@@ -20,7 +20,7 @@ from stargauge.functions.similarity import pair_key, rating_sums, rating_terms
 from stargauge.operators.grouping import lookup, paged, spread, top_k
 from stargauge.operators.matrix import RatingMatrix, is_long
 from stargauge.settings import CfSettings
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 _PAIR = ["a", "b"]
 

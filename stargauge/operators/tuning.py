@@ -27,7 +27,7 @@ from stargauge.settings import (
     CfSettings,
     TreeSettings,
 )
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 
 def tune_item_cf(

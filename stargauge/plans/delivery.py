@@ -12,7 +12,7 @@ from stargauge.operators.profiles import BUSINESSES, USERS
 from stargauge.sources.delivery import FileNames, take_in
 from stargauge.sources.store import Table
 from stargauge.sources.tables import table_file, table_path
-from stargauge.sources.workspace import new_folder
+from stargauge.workspace import new_folder
 
 _OPTIONS = JobOptions(names=FileNames(*map(table_file, ["train_lines", "user_lines", "business_lines"])))
 

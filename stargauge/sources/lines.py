@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stargauge.operators.grouping import running_totals
 from stargauge.sources.tables import LINES_SCHEMA
-from stargauge.sources.workspace import materialize
+from stargauge.workspace import materialize
 
 _SPLIT = ["file", "block"]
 

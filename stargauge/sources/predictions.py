@@ -5,7 +5,7 @@ from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.sources.files import Location
+from stargauge.files import Location
 from stargauge.sources.layouts import ACCEPTED, PREDICTIONS_CSV
 
 # Ids go out exactly as they came in: not quoted, escaped or trimmed, even if empty. The writer would

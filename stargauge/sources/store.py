@@ -11,8 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.files import Location
 from stargauge.operators.grouping import latest
-from stargauge.sources.files import Location
 
 _MARKER = "_COMPLETE"
 _SNAPSHOT, _CHANGES = "snapshot", "changes"

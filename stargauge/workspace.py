@@ -13,7 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.sources.files import Location
+from stargauge.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

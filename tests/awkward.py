@@ -128,6 +128,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ]
     ] + [("contrarian", "opposite", 10.0, None), ("generous", "chain0", 10.0, None)]
     asked = [("contrarian", "chain1", 4.0, None), ("generous", "chain1", 4.0, None), ("u2", "flat", 3.0, None)]
+    asked += [("u1", "b1", 2.0, datetime(*day)) for day in [(1, 1, 9), (1582, 10, 10), (9999, 12, 30)]]
 
     feed = numbered((*dirty_pair(["newcomer"]), stars(), moment("2025-01-01", 3)) for _ in range(60))
     return {

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from stargauge.session import build_session
-from stargauge.sources.workspace import scratch_scope
+from stargauge.workspace import scratch_scope
 from tests.awkward import awkward_tables, write_tables
 from tests.tastes import tasteful_tables
 

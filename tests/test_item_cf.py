@@ -2,13 +2,15 @@
 
 import random
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from stargauge.operators import similarity, tuning
 from stargauge.operators.item_cf import ItemCf, requested_similarities, score_requests
-from stargauge.plans import collaborative, collaborative_sql, tuning_sql
+from stargauge.operators.recommendations import Recommender
+from stargauge.plans import collaborative, collaborative_sql, recommendations_sql, tuning_sql
 from stargauge.plans.common_sql import REQUESTED_PAIRS, USABLE_RATINGS, item_cf
 from stargauge.settings import CfSettings
 from stargauge.sources.tables import read_tables
@@ -129,10 +131,30 @@ def test_small_pages_change_no_result(spark, request, folder):
         (similarity.pearson_similarities(ratings, paged), collaborative_sql.PEARSON_SIMILARITIES),
         (requested_similarities(ratings, pairs, paged), collaborative_sql.REQUESTED_SIMILARITIES),
         (score_requests(ratings, pairs, paged), collaborative_sql.ITEM_CF_SCORES),
+        (Recommender.fit(ratings, paged).for_users(), recommendations_sql.RECOMMENDATIONS),
     ]:
         assert_matches_sql(result, statement, data_dir)
 
 
+@pytest.mark.parametrize(("page_size", "k", "min_overlap"), [(1, 1, 2), (4, 2, 3)])
+def test_hundreds_of_tiny_random_matrices_get_exact_scores(spark, tmp_path, page_size, k, min_overlap):
+    dice = random.Random(page_size)
+    ratings, requests = [], []
+    for world in range(300):
+        users, businesses = ([f"{world}/{member}" for member in range(dice.randint(1, most))] for most in (7, 12))
+        pairs, stars = list(product(users, businesses)), dice.sample([0.0, 1.0, 2.0, 3.5, 3.7, 5.0, 10.0], 3)
+        ratings += [(*pair, dice.choice(stars)) for pair in dice.choices(pairs, k=dice.randint(1, len(pairs)))]
+        requests += [(*pair, None) for pair in pairs]
+    tables = {"ratings": ratings, "requests": requests}
+    numbered = {name: [(at, *row, None) for at, row in enumerate(rows)] for name, rows in tables.items()}
+    data_dir = write_tables(tmp_path, **numbered)
+
+    log, asked = read_tables(spark, data_dir, *tables)
+    settings = CfSettings(neighbors=k, min_overlap=min_overlap, page_size=page_size)
+    scored = score_requests(log, asked.select("line_no", "user_id", "business_id"), settings)
+    assert_matches_sql(scored, item_cf(USABLE_RATINGS, REQUESTED_PAIRS, k=k, min_overlap=min_overlap), data_dir)
+
+
 def test_one_shortlist_serves_a_whole_tuning_grid(spark, long_history_dir):
     tables = read_tables(spark, long_history_dir, "ratings", "requests")
     errors = tuning.tune_item_cf(*tables, settings=CfSettings(page_size=10))

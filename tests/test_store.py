@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stargauge.session import in_parallel
 from stargauge.sources.store import Table
-from stargauge.sources.workspace import materialize, scratch_scope, shared_folder
+from stargauge.workspace import materialize, scratch_scope, shared_folder
 from tests.building import frame
 from tests.comparing import assert_same_rows
 
