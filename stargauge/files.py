@@ -9,9 +9,10 @@ class Location:
     """A path on the file system that Spark itself would use for it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
         self.path = path
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.hadoop_path = self._hadoop.Path(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def is_file(self) -> bool:
@@ -22,12 +23,19 @@ class Location:
         """Create a folder here, and any that are missing above it."""
         self.file_system.mkdirs(self.hadoop_path)
 
-    def touch(self) -> None:
-        """Create an empty file here."""
-        self.file_system.create(self.hadoop_path, False).close()
+    def write_empty(self) -> None:
+        """Make this an empty file."""
+        self.file_system.create(self.hadoop_path).close()
+
+    def publish_as(self, path: str) -> None:
+        """Make this file the content of another path on the same file system, in one step."""
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+        context.rename(*map(self.file_system.makeQualified, [self.hadoop_path, self._hadoop.Path(path)]), options)
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern; none if the folder is missing."""
         literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)
-        wanted = self._spark._jvm.org.apache.hadoop.fs.Path(f"{literal}/{pattern}")
+        wanted = self._hadoop.Path(f"{literal}/{pattern}")
         return sorted(status.getPath().toString() for status in self.file_system.globStatus(wanted) or ())

@@ -75,7 +75,7 @@ class Backlog:
     def _record_run(self) -> int:
         folder = f"{self._output}/runs"
         run_no = len(Location(self._spark, folder).glob("run-*")) + 1
-        Location(self._spark, f"{folder}/run-{run_no}").touch()
+        Location(self._spark, f"{folder}/run-{run_no}").write_empty()
         return run_no
 
 

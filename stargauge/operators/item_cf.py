@@ -150,7 +150,7 @@ def requested_similarities(
     matrix = RatingMatrix.build(ratings)
     compared = whole_histories(_warm(_encoded_pairs(matrix, requests)), matrix, settings.page_size)
     needed = compared.withColumns(pair_key(F.col("business"), F.col("neighbor")))
-    needed = needed.select("a", "b", _gap(settings)).distinct()
+    needed = needed.select("a", "b", _gap(settings)).groupBy("a", "b").agg(F.max("gap").alias("gap"))
     pairs = with_overlap_sums(needed, matrix, matrix.business_codes(requests), settings.page_size)
     enough = F.col("n_common") >= settings.min_overlap
     return matrix.with_business_ids(pairs, business_a="a", business_b="b").select(

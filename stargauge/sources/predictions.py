@@ -1,12 +1,10 @@
 """The prediction file: unquoted CSV headed ``user_id,business_id,prediction``."""
 
-from fnmatch import fnmatch
-from posixpath import basename
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.files import Location
 from stargauge.sources.layouts import ACCEPTED, PREDICTIONS_CSV
+from stargauge.workspace import scratch_folder, scratch_scope
 
 # Ids go out exactly as they came in: not quoted, escaped or trimmed, even if empty. The writer would
 # also quote an id that starts with the comment mark, so that is set to something no id can start with.
@@ -19,18 +17,29 @@ _VERBATIM = {
     "ignoreTrailingWhiteSpace": False,
 }
 _HEADER = ",".join(PREDICTIONS_CSV.schema.names)
-_PART = "part-*.csv*"
-_BOOKKEEPING = ("_SUCCESS", "_temporary", ".*.crc")
+_PART = "part-*.csv"
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts in place of an earlier one. In name order they follow ``line_no``.
+    """Write a folder of CSV parts over an earlier one. In name order they follow ``line_no``.
 
     Each part has the header, which all readers here skip, so the parts can simply be concatenated.
+
+    Spark's overwrite mode would delete the folder before it writes. Here the earlier parts stay until all new
+    ones are ready, and are then overwritten; any that the new output does not need are left empty.
     """
-    require_replaceable(predictions.sparkSession, path)
+    spark = predictions.sparkSession
+    require_replaceable(spark, path)
     in_order = predictions.orderBy("line_no").select(PREDICTIONS_CSV.schema.names)
-    in_order.write.options(**_VERBATIM).csv(path, mode="overwrite", header=True)
+    with scratch_scope():
+        staging = scratch_folder(spark, hidden_in=path)
+        in_order.write.options(**_VERBATIM).csv(staging, mode="append", header=True)
+        # Spark's part numbers outgrow their padding, so shorter names come first.
+        parts = sorted(Location(spark, staging).glob(_PART), key=len)
+        for number, part in enumerate(parts):
+            Location(spark, part).publish_as(f"{path}/{_part_name(number)}")
+    for unneeded in Location(spark, path).glob(_PART)[len(parts) :]:
+        Location(spark, unneeded).write_empty()
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
@@ -42,9 +51,11 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but earlier predictions, such as input named by mistake."""
     target = Location(spark, path)
-    names = [basename(entry) for entry in target.glob("*")]
-    is_ours = all(any(fnmatch(name, pattern) for pattern in (_PART, *_BOOKKEEPING)) for name in names)
-    if is_ours and (target.is_file() or any(fnmatch(name, _PART) for name in names)):
-        is_ours = all(line == _HEADER for (line,) in spark.read.text(path).take(1))
-    if not is_ours:
+    visible = target.glob("[!_.]*")
+    only_parts = all(entry.endswith(f"/{_part_name(number)}") for number, entry in enumerate(visible))
+    if target.is_file() or not only_parts or (visible and spark.read.text(visible[0]).first() != (_HEADER,)):
         raise FileExistsError(f"{path} holds something other than an earlier prediction output.")
+
+
+def _part_name(number: int) -> str:
+    return f"part-{number:07d}.csv"

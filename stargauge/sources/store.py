@@ -40,7 +40,7 @@ class Parts:
 
     def complete(self, attempt: str) -> str:
         """Make a staged folder count, and return its path."""
-        Location(self.spark, f"{attempt}/{_MARKER}").touch()
+        Location(self.spark, f"{attempt}/{_MARKER}").write_empty()
         return attempt
 
     def ensure(self, name: str, write: Callable[[str], object]) -> str:

@@ -37,9 +37,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/stargauge/{label}-{uuid.uuid4().hex}"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that is removed when the enclosing ``scratch_scope`` ends, or else with the application."""
-    scratch = Location(spark, new_folder(spark, "scratch"))
+def scratch_folder(spark: SparkSession, hidden_in: str | None = None) -> str:
+    """Make a new folder that is removed when the enclosing ``scratch_scope`` ends, or else with the application.
+
+    It lies in the shared folder, or in ``hidden_in`` under a name that Spark's readers skip.
+    """
+    path = f"{hidden_in}/_scratch-{uuid.uuid4().hex}" if hidden_in else new_folder(spark, "scratch")
+    scratch = Location(spark, path)
     scratch.make_folder()
     if (made_here := _scope.get()) is not None:
         made_here.append(scratch)

@@ -13,6 +13,8 @@ _CONFIG = {
     "spark.sql.shuffle.partitions": "8",
     # A zone with daylight saving shows up any result that depends on the session's zone.
     "spark.sql.session.timeZone": "America/Los_Angeles",
+    # Some tests lose shuffle output far more often than any cluster would.
+    "spark.stage.maxConsecutiveAttempts": "100",
     # Tiny tables spend most of their time on clearing large memory pages and on compiling.
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "2000",

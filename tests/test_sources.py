@@ -7,6 +7,8 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from stargauge.sources.delivery import RejectedLinesError, take_in
 from stargauge.sources.layouts import BUSINESSES_JSON, PAIRS_CSV, RATINGS_CSV
@@ -127,9 +129,26 @@ def test_predictions_are_written_verbatim_and_in_line_order(spark, tmp_path, con
 
     write_predictions(frame(spark, PREDICTIONS, []), path)
     assert written_lines(path) == [header]
+    assert read_predictions(spark, path).isEmpty()
 
+    write_predictions(frame(spark, PREDICTIONS, rows[:5]), path)
+    assert_same_rows(read_predictions(spark, path), [row[1:] for row in rows[:5]])
 
-@pytest.mark.parametrize(("name", "target"), [("train.csv", "."), ("train.csv", "train.csv"), ("part-0.csv", ".")])
+
+def test_a_failed_write_keeps_the_earlier_predictions(spark, tmp_path):
+    earlier = frame(spark, PREDICTIONS, [(1, "u", "b", 4.0)])
+    write_predictions(earlier, str(tmp_path))
+    files = set(tmp_path.iterdir())
+    with pytest.raises(PySparkException, match="the disk is full"):
+        failing = earlier.withColumn("prediction", F.raise_error("the disk is full").cast("double"))
+        write_predictions(failing, str(tmp_path))
+    assert set(tmp_path.iterdir()) == files
+    assert_same_rows(read_predictions(spark, str(tmp_path)), [("u", "b", 4.0)])
+
+
+@pytest.mark.parametrize(
+    ("name", "target"), [("train.csv", "."), ("train.csv", "train.csv"), ("part-0.csv", "."), ("part-0000000.csv", ".")]
+)
 def test_only_an_earlier_output_is_overwritten(spark, tmp_path, name, target):
     (tmp_path / name).write_text("u,b,4")
     with pytest.raises(FileExistsError):
