@@ -32,7 +32,7 @@ class CfSettings:
         user_weight: The share of a user's own mean in their fallback score; the rest is the default.
         cold_start: ``flat`` gives new users and businesses the default; ``tiered`` uses the known side.
         lowest_stars, highest_stars: The range that the neighbors' score is limited to.
-        page_size: The most ratings of one user that are handled together. It affects cost only.
+        page_size: About the most ratings or requests of one user that are handled together. It affects cost only.
     """
 
     neighbors: int = 18
