@@ -7,7 +7,7 @@ joins from its real size rather than from an estimate.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -55,7 +55,17 @@ def scratch_folder(spark: SparkSession, hidden_in: str | None = None) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows now, into a ``scratch_folder``, and return them from there (in another session, if given)."""
     spark = spark or rows.sparkSession
+    return _written(spark, rows, scratch_folder(spark))
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the rows that a function builds, and remove the scratch tables that it made on the way."""
     folder = scratch_folder(spark)
+    with scratch_scope():
+        return _written(spark, build(), folder)
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
