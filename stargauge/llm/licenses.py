@@ -22,7 +22,7 @@ from stargauge.workspace import materialize
 # Up to this many known digests are sent to every executor; a longer catalogue is joined by a shuffle.
 MAX_BROADCAST_DIGESTS = 200_000
 
-# Variant spellings, and the word that stands for each.
+# Variant spellings, and what stands for each.
 _SPELLINGS = {
     "&": "and",
     "acknowledgement": "acknowledgment",
@@ -40,6 +40,8 @@ _SPELLINGS = {
     "licence": "license",
     "licenced": "licensed",
     "licences": "licenses",
+    "noncommercial": "non commercial",
+    "noninfringement": "non infringement",
     "offence": "offense",
     "organisation": "organization",
     "owner": "holder",
@@ -47,17 +49,18 @@ _SPELLINGS = {
     "practise": "practice",
     "programme": "program",
     "recognise": "recognize",
-    "sublicence": "sublicense",
+    "sublicence": "sub license",
+    "sublicense": "sub license",
     "utilisation": "utilization",
     "whilst": "while",
     "wilful": "willful",
 }
 
-_TERM = re.compile(r"[^\W_]+|&")
-_LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-z])[.)]\s+(?=\S)")
+_TERM = re.compile(r"[^\W\d_]+|\d+|&")
+_LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-h])[.)]\s+(?=\S)")
 # A wrapped line of a license may begin with the word copyright too, but not with a sign or a year after it.
 _COPYRIGHT_LINE = re.compile(r"[^\w©(]*+(?:copyright[\s:]*+(?:\(c\)|©|[<\[]?(?:\d{4}|year|yyyy))|©|\(c\)\s*+\d{4})")
-_RESERVATION = b"allrightsreserved"
+_RESERVATION = b"all rights reserved "
 
 _UNITS = "array<struct<scope: string, first_line: int, last_line: int, digest: binary>>"
 
@@ -69,7 +72,7 @@ def canonical_lines(text: bytes) -> list[bytes]:
         is_copyright = bool(_COPYRIGHT_LINE.match(line))
         marker = _LIST_MARKER.match(line)
         terms = [] if is_copyright else _TERM.findall(line, marker.end() if marker else 0)
-        form = "".join(map(_SPELLINGS.get, terms, terms)).encode()
+        form = " ".join([*map(_SPELLINGS.get, terms, terms), ""]).encode()
         forms.append(b"" if follows_copyright and form == _RESERVATION else form)
         follows_copyright = is_copyright or (follows_copyright and not form)
     return forms
