@@ -1,11 +1,9 @@
 """Judging scorers beyond their plain error: ordering, head-to-head tests and confidence intervals."""
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.functions.draws import poisson
 from stargauge.functions.metrics import root_mean, squared_error
 from stargauge.functions.numbers import clamp
 from stargauge.operators.grids import each_setting
@@ -16,12 +14,6 @@ from stargauge.operators.ratings import PAIR, last_per_pair
 # Differences in squared error below this are noise.
 _TIE = 1e-9
 
-# The cumulative Poisson distribution with mean 1; what lies beyond twelve terms is below 1e-9.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
-
-# From this mean on, a normal draw stands in for a Poisson draw.
-_NORMAL_FROM = 30
-
 
 def ranking_quality(scores: DataFrame, truth: DataFrame, depth: int = 10) -> DataFrame:
     """Per scorer, the mean NDCG of its order of each user's businesses, and how often it puts a best first.
@@ -84,21 +76,11 @@ def rmse_interval(
         .groupBy("scorer", squared_error(F.col("score"), F.col("rating")).alias("squares"))
         .agg(F.sum(weight).alias("weight"))
     )
-    # Small groups of equal matches are drawn one by one, large ones at once.
-    is_small = weight < _NORMAL_FROM
-    copies = groups.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(is_small, weight).otherwise(1))))
-    units = copies.select(
-        "scorer",
-        "squares",
-        F.when(is_small, 1).otherwise(weight).alias("weight"),
-        F.xxhash64(F.lit(seed), "scorer", "squares", "copy").alias("unit"),
-    )
-    # Resample 0 is the data as it is.
+    # Equal matches are drawn together, since Poisson draws add up to one. Resample 0 is the data as it is.
     drawn = (
-        spread(units, "unit")
+        spread(groups.withColumn("group", F.xxhash64(F.lit(seed), "scorer", "squares")), "group")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
-        .withColumn("chance", _uniform("unit", "resample"))
-        .withColumn("times", F.when(resample == 0, weight).otherwise(_poisson(weight, F.col("chance"))))
+        .withColumn("times", F.when(resample == 0, weight).otherwise(poisson(weight, "group", "resample")))
     )
     errors = drawn.groupBy("scorer", "resample").agg(
         F.sum("times").alias("n"), root_mean(F.col("squares"), F.col("times")).alias("rmse")
@@ -116,16 +98,3 @@ def rmse_interval(
 def _last_scores(scores: DataFrame, truth: DataFrame) -> DataFrame:
     """Each scorer's last ``score`` of a pair beside the pair's last ``rating``."""
     return last_per_pair(scores, "score", "scorer").join(last_per_pair(truth, "rating"), list(PAIR))
-
-
-def _uniform(*sources: str | Column) -> Column:
-    """A number strictly between 0 and 1 that is fixed by the sources but looks random."""
-    return (F.shiftrightunsigned(F.xxhash64(*sources), 12) + 0.5) / 2.0**52
-
-
-def _poisson(expected: Column, chance: Column) -> Column:
-    """A Poisson draw from a uniform ``chance``, for a mean that is either 1 or large."""
-    single = sum((chance > step).cast("long") for step in _POISSON_CDF)
-    normal = F.sqrt(-2 * F.log(chance)) * F.cos(2 * math.pi * _uniform(chance))
-    many = F.greatest(F.floor(expected + F.sqrt(expected) * normal + 0.5), F.lit(0))
-    return F.when(expected == 1, single).otherwise(many)

@@ -4,24 +4,19 @@ import math
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.functions.draws import uniform
 from stargauge.functions.numbers import clamp, ratio
-from stargauge.operators.grouping import lookup, running_totals, spread, top_k
+from stargauge.operators.grouping import lookup, spread, top_k
+from stargauge.operators.least_squares import ridge_solutions
 from stargauge.operators.matrix import CODES, RatingMatrix
 from stargauge.operators.offsets import Offsets
 from stargauge.session import in_parallel
 from stargauge.settings import DEFAULT_RATING, FactorSettings
 from stargauge.workspace import materialize
 
-_SIZE_COLUMN = {"user": "history_size", "business": "n_ratings"}
-_LARGEST_SHARD_ID = 2**31 - 1
-
-# The solver gets a block of ratings per core, as far as these sizes allow; a block must fit in memory.
-_SMALLEST_BLOCK, _LARGEST_BLOCK = 100_000, 20_000_000
-
 # The search for recommendations divides businesses by offset and by vector length, into this many steps each.
 _GRID_STEPS = 32
 _SEEDS_PER_PLACE = 3
@@ -48,27 +43,29 @@ class FactorModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> "FactorModel":
-        """Fit offsets to all current ratings, then vectors to what remains, by MLlib's least squares.
+        """Fit offsets to all current ratings, then vectors to what remains, by alternating least squares.
 
-        MLlib solves each id in one task. So an id with very many ratings is dealt into shards that it takes
-        for different ids, and gets the mean of their vectors.
+        The starting vectors are hashes of the ids, so the model depends on the ratings and settings alone.
         """
-        spark = ratings.sparkSession
         matrix = RatingMatrix.build(ratings)
-        offsets, user_shards, business_shards = in_parallel(
-            spark,
-            partial(Offsets.fit, matrix, settings.offset_sweeps),
-            partial(_shards, matrix.users, "user", settings),
-            partial(_shards, matrix.businesses, "business", settings),
-        )
-        rows = _with_shard(offsets.attach(matrix.cells), user_shards, "user", settings)
-        rows = _with_shard(rows, business_shards, "business", settings)
-        residual = (F.col("rating") - F.col("baseline")).alias("residual")
-        user_vectors, business_vectors = _solve(rows.select("user_shard", "business_shard", residual), settings)
+        offsets = Offsets.fit(matrix, settings.offset_sweeps)
+        residuals = materialize(offsets.attach(matrix.cells).selectExpr(*CODES, "rating - baseline as residual"))
+
+        def refit(side: str, other: str, other_vectors: DataFrame) -> DataFrame:
+            rows = lookup(residuals, other_vectors, other, "inner")
+            solved = ridge_solutions(rows, side, f"{other}_vector", "residual", settings.rank, settings.regularization)
+            return materialize(solved.toDF(side, f"{side}_vector"))
+
+        start = [uniform(F.lit(settings.seed), "business_id", F.lit(axis)) - 0.5 for axis in range(settings.rank)]
+        unit_length = math.sqrt(12 / settings.rank)
+        businesses = matrix.businesses.withColumn("business_vector", F.array(*[unit_length * x for x in start]))
+        for _ in range(settings.n_sweeps):
+            users = refit("user", "business", businesses)
+            businesses = refit("business", "user", users)
         users, businesses = in_parallel(
-            spark,
-            partial(_pooled, offsets.users, user_shards, user_vectors, "user", settings),
-            partial(_pooled, offsets.businesses, business_shards, business_vectors, "business", settings),
+            ratings.sparkSession,
+            partial(materialize, offsets.users.join(users, "user")),
+            partial(materialize, offsets.businesses.join(businesses, "business")),
         )
         return cls(matrix, offsets.mean, users, businesses, settings.rank)
 
@@ -141,53 +138,3 @@ class FactorModel:
 def _as_array(rows: DataFrame) -> Column:
     """A table whose size is bounded by a constant, as one array value."""
     return rows.agg(F.collect_list(F.struct(*rows.columns))).scalar()
-
-
-def _shard_count(side: str, settings: FactorSettings) -> Column:
-    return F.ceil(F.col(_SIZE_COLUMN[side]) / settings.shard_size)
-
-
-def _shards(entities: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
-    """One row per code and ``part`` of its ratings, with the dense 32-bit id that MLlib needs."""
-    parts = entities.select(side, F.explode(F.sequence(F.lit(0), _shard_count(side, settings) - 1)).alias("part"))
-    counted = running_totals(parts, [], [side, "part"], {"number": F.lit(1)})
-    too_many = F.raise_error(f"The factor model holds at most {_LARGEST_SHARD_ID} ids on the {side} side.")
-    shard = F.when(F.col("number") <= _LARGEST_SHARD_ID, F.col("number").cast("int")).otherwise(too_many)
-    return materialize(counted.select(side, "part", shard.alias(f"{side}_shard")))
-
-
-def _with_shard(cells: DataFrame, shards: DataFrame, side: str, settings: FactorSettings) -> DataFrame:
-    dealt = cells.withColumn("part", F.pmod(F.xxhash64(*CODES), _shard_count(side, settings)))
-    return lookup(dealt, shards, [side, "part"]).drop("part")
-
-
-def _solve(residuals: DataFrame, settings: FactorSettings) -> tuple[DataFrame, DataFrame]:
-    """The ``id`` and ``features`` of all user shards and of all business shards."""
-    spark = residuals.sparkSession
-    residuals = materialize(residuals)
-    n_ratings = residuals.count()
-    if n_ratings == 0:
-        nothing = residuals.select(F.lit(0).alias("id"), F.array(F.lit(0.0)).alias("features"))
-        return nothing, nothing
-    block_size = min(max(n_ratings / spark.sparkContext.defaultParallelism, _SMALLEST_BLOCK), _LARGEST_BLOCK)
-    n_blocks = math.ceil(n_ratings / block_size)
-    model = ALS(
-        userCol="user_shard",
-        itemCol="business_shard",
-        ratingCol="residual",
-        rank=settings.rank,
-        maxIter=settings.n_sweeps,
-        regParam=settings.regularization,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=settings.seed,
-    ).fit(residuals)
-    return model.userFactors, model.itemFactors
-
-
-def _pooled(
-    offsets: DataFrame, shards: DataFrame, vectors: DataFrame, side: str, settings: FactorSettings
-) -> DataFrame:
-    mean_vector = F.array(*[F.avg(F.get("features", axis)) for axis in range(settings.rank)])
-    solved = shards.join(vectors.withColumnRenamed("id", f"{side}_shard"), f"{side}_shard")
-    return materialize(offsets.join(solved.groupBy(side).agg(mean_vector.alias(f"{side}_vector")), side))

@@ -70,10 +70,10 @@ class TreeSettings:
         seed: Seeds the tree learner.
     """
 
-    n_trees: int = 8
-    max_depth: int = 4
+    n_trees: int = 20
+    max_depth: int = 5
     learning_rate: float = 0.3
-    n_bins: int = 24
+    n_bins: int = 32
     min_leaf_share: float = 0.005
     seed: int = 42
 
@@ -116,7 +116,6 @@ class FactorSettings:
         n_sweeps: How often the two sides' vectors are refitted in turn.
         regularization: The penalty on vector length, per rating.
         offset_sweeps: How often the offsets beneath the vectors are refitted in turn.
-        shard_size: About the most ratings of one user or business that are solved in one task.
         seed: Seeds the starting vectors.
     """
 
@@ -124,10 +123,9 @@ class FactorSettings:
     n_sweeps: int = 5
     regularization: float = 0.3
     offset_sweeps: int = 3
-    shard_size: int = 50_000
     seed: int = 42
 
     def __post_init__(self) -> None:
         _require(self.rank >= 1, "rank must be at least 1")
         _require(self.regularization > 0, "regularization must be positive")
-        _require(self.shard_size >= 1, "shard_size must be at least 1")
+        _require(self.n_sweeps >= 1, "n_sweeps must be at least 1")

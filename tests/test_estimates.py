@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from stargauge.functions.draws import poisson
 from stargauge.operators import comparison, evaluation
 from stargauge.operators.matching import prediction_rmse
 from stargauge.plans import evaluation as evaluation_plans
@@ -51,6 +52,21 @@ def test_the_bootstrap_agrees_with_the_normal_interval(spark, tmp_path, decimals
     assert [rmse - row.rmse_low, row.rmse_high - rmse] == pytest.approx([half_width] * 2, rel=0.3)
 
 
+@pytest.mark.parametrize("mean", [1, 2, 30, 400])
+def test_draws_follow_the_poisson_distribution_at_every_mean(spark, mean):
+    n = 200_000
+    drawn = dict(spark.range(n).groupBy(poisson(F.lit(mean), "id")).count().collect())
+    expected = {k: n * math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(3 * mean + 10)}
+    misfits = [(drawn.get(k, 0) - count) ** 2 / count for k, count in expected.items() if count > 5]
+    assert sum(misfits) < len(misfits) + 4 * math.sqrt(2 * len(misfits))
+
+
+def test_draws_keep_their_spread_at_a_huge_mean(spark):
+    mean = 4 * 10**10
+    standardized = spark.range(20_000).select(((poisson(F.lit(mean), "id") - mean) / math.sqrt(mean)).alias("z"))
+    assert standardized.select(F.avg("z"), F.stddev("z")).first() == pytest.approx((0, 1), abs=0.03)
+
+
 def test_the_bootstrap_does_not_depend_on_partitioning(spark, awkward_dir):
     scores, truth = read_tables(spark, awkward_dir, "outside_scores", "requests")
     rows = comparison.rmse_interval(scores, truth).collect()

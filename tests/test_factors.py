@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.metrics import rmse
 from stargauge.operators.factors import FactorModel
+from stargauge.operators.least_squares import ridge_solutions
 from stargauge.operators.offsets import offset_predictions
 from stargauge.operators.ratings import labelled
 from stargauge.plans import collaborative, ratings_sql, recommendations
@@ -18,8 +19,8 @@ from tests.awkward import write_tables
 from tests.comparing import assert_same_rows, run_sql
 from tests.tastes import tasteful_tables
 
-# Weak regularization gives long vectors, and small shards split the popular ids.
-SHARDED = FactorSettings(rank=3, regularization=0.05, shard_size=100)
+# Weak regularization gives long vectors.
+LOOSE = FactorSettings(rank=3, regularization=0.05)
 
 
 @pytest.fixture(scope="module")
@@ -30,11 +31,29 @@ def two_tastes_dir(tmp_path_factory):
 def test_vectors_find_a_taste_that_offsets_cannot(spark, two_tastes_dir):
     ratings, requests = read_tables(spark, two_tastes_dir, "ratings", "requests")
     error = rmse(F.col("prediction"), F.col("rating"))
-    (with_vectors,) = FactorModel.fit(ratings, SHARDED).predict(labelled(requests)).agg(error).first()
+    (with_vectors,) = FactorModel.fit(ratings, LOOSE).predict(labelled(requests)).agg(error).first()
     (offsets_only,) = offset_predictions(ratings, labelled(requests), n_sweeps=3).agg(error).first()
     assert with_vectors < 0.8 * offsets_only
 
 
+@pytest.mark.parametrize("length", [1, 8])
+def test_a_key_spread_over_all_tasks_gets_its_least_squares_solution(spark, length):
+    vector = F.array(*[F.randn(axis) for axis in range(length)]).alias("vector")
+    rows = spark.range(600, numPartitions=7).select(F.least("id", F.lit(2)).alias("key"), vector, F.rand(9).alias("y"))
+    for key, solution in ridge_solutions(rows, "key", "vector", "y", length, 0.1).collect():
+        own = rows.where(F.col("key") == key).collect()
+        x, y = np.array([row.vector for row in own]), np.array([row.y for row in own])
+        assert solution == pytest.approx(np.linalg.solve(x.T @ x + 0.1 * len(x) * np.eye(length), x.T @ y))
+
+
+def test_the_model_is_the_same_however_the_work_is_split(spark, two_tastes_dir, configure):
+    ratings, requests = read_tables(spark, two_tastes_dir, "ratings", "requests")
+    settings = FactorSettings(rank=3, n_sweeps=2, regularization=0.05, offset_sweeps=1)
+    in_one_task = FactorModel.fit(ratings, settings).predict(requests.drop("rating")).collect()
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"})
+    assert_same_rows(FactorModel.fit(ratings.repartition(7), settings).predict(requests.drop("rating")), in_one_task)
+
+
 def test_cold_requests_get_the_default_and_others_beat_the_mean(spark, tasteful_dir):
     rows = collaborative.factor_model_scores(spark, tasteful_dir).collect()
     cold = f"SELECT line_no, NOT (user_known AND business_known) FROM ({ratings_sql.COLD_START_FLAGS})"
@@ -50,7 +69,7 @@ def test_cold_requests_get_the_default_and_others_beat_the_mean(spark, tasteful_
 
 @pytest.mark.parametrize("folder", ["two_tastes_dir", "awkward_dir"])
 def test_recommendations_equal_a_search_of_the_whole_catalogue(spark, request, folder):
-    model = FactorModel.fit(*read_tables(spark, request.getfixturevalue(folder), "ratings"), SHARDED)
+    model = FactorModel.fit(*read_tables(spark, request.getfixturevalue(folder), "ratings"), LOOSE)
     businesses = model.businesses.join(model.matrix.businesses, "business").collect()
     rated = {(cell.user, cell.business) for cell in model.matrix.cells.collect()}
     expected = []
