@@ -1,6 +1,6 @@
 """Item-based collaborative filtering: a user will rate a business as they rated businesses like it."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from stargauge.functions.scoring import cf_prediction, fallback_score
 from stargauge.functions.similarity import gap_similarity, pair_key, pearson
 from stargauge.operators.candidates import neighbor_candidates, whole_histories
 from stargauge.operators.grouping import lookup, restrict, top_k
-from stargauge.operators.matrix import CODES, RatingMatrix
+from stargauge.operators.matrix import CODES, RatingMatrix, is_long
 from stargauge.operators.overlaps import with_overlap_sums
 from stargauge.operators.ratings import PAIR
 from stargauge.operators.similarity import BUSINESS_PAIR, correlations
@@ -42,10 +42,10 @@ class ItemCf:
     def fit(
         cls, ratings: DataFrame, settings: CfSettings = CfSettings(), only_for: DataFrame | None = None
     ) -> "ItemCf":
-        """Fit on a rating log. With ``only_for``, the result can answer only those rows' businesses."""
+        """Fit on a rating log. With ``only_for``, the result can answer only those requests."""
         matrix = RatingMatrix.build(ratings)
-        focus = None if only_for is None else matrix.business_codes(only_for)
-        return cls(matrix, materialize(correlations(matrix, settings, focus)), settings)
+        pairs = correlations(matrix, settings) if only_for is None else _needed_correlations(matrix, only_for, settings)
+        return cls(matrix, materialize(pairs), settings)
 
     def for_batch(self, requests: DataFrame) -> "ItemCf":
         """The part of the predictor that scoring a few requests needs, so the rest is scanned but not shuffled."""
@@ -161,6 +161,33 @@ def requested_similarities(
     )
 
 
+def _needed_correlations(matrix: RatingMatrix, requests: DataFrame, settings: CfSettings) -> DataFrame:
+    """The correlations that scoring some requests can ask for. No long history proposes a pair that they cannot.
+
+    A request needs the pairs of its business with its user's history. These are listed, and long histories are only
+    looked up for them. Listing would be quadratic for a user with both a long history and many requests. Among such
+    users' businesses the correlated pairs are searched for instead, and their requests get shortlists.
+    """
+    page_size = settings.page_size
+    if matrix.longest_history <= page_size:
+        return correlations(matrix, settings, matrix.business_codes(requests))
+    asked = _warm(matrix.encode(requests.select(*PAIR)))
+    counted = lookup(asked, asked.groupBy("user").count(), "user")
+    asked = materialize(counted.withColumn("is_heavy", is_long(page_size) & (F.col("count") > page_size)))
+    light, heavy = asked.where(~F.col("is_heavy")), asked.where("is_heavy")
+
+    listed = whole_histories(light, matrix, page_size).withColumns(pair_key(F.col("business"), F.col("neighbor")))
+    sums = with_overlap_sums(listed.select("a", "b").distinct(), matrix, light.select("business").distinct(), page_size)
+    enough = sums.where(F.col("n_common") >= settings.min_overlap)
+    needed = enough.select("a", "b", "n_common", pearson().alias("correlation"))
+    if heavy.isEmpty():
+        return needed
+    targets = heavy.select("business").distinct()
+    involved = targets.union(restrict(matrix.cells, heavy, "user").select("business"))
+    nearby = replace(matrix, cells=materialize(restrict(matrix.cells, involved, "business")))
+    return needed.union(correlations(nearby, settings, targets)).dropDuplicates(["a", "b"])
+
+
 def _encoded_pairs(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     return materialize(matrix.encode(requests.select(*PAIR)))
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.operators.grouping import lookup, restrict
-from stargauge.operators.ratings import business_means, current_ratings, user_means
+from stargauge.operators.ratings import business_means, current_ratings
 from stargauge.session import in_parallel
 from stargauge.workspace import materialize
 
@@ -33,15 +33,24 @@ class RatingMatrix:
 
     @classmethod
     def build(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Clean, deduplicate and encode a rating log."""
-        users = user_means(ratings).toDF("user_id", "history_size", "user_mean")
-        businesses = business_means(ratings).toDF("business_id", "n_ratings", "business_mean")
+        """Clean, deduplicate and encode a rating log, which is read once."""
+        current = materialize(current_ratings(ratings, rating_sum=F.sum("rating")).drop("line_no"))
+        businesses = current.groupBy("business_id").agg(
+            F.sum("n_versions").alias("n_ratings"), (F.sum("rating_sum") / F.sum("n_versions")).alias("business_mean")
+        )
         users, businesses = in_parallel(
-            ratings.sparkSession, partial(_coded, users, "user"), partial(_coded, businesses, "business")
+            ratings.sparkSession, partial(_coded, _users(current), "user"), partial(_coded, businesses, "business")
         )
-        cells = lookup(lookup(current_ratings(ratings), users, "user_id"), businesses, "business_id")
-        cells = cells.select("user", "business", "rating", "history_size", "n_ratings", "business_mean")
-        return cls(users, businesses, materialize(cells))
+        return cls(users, businesses, _cells(current, users, businesses))
+
+    @classmethod
+    def of_users(cls, ratings: DataFrame, rows: DataFrame) -> "RatingMatrix":
+        """Just the histories of the users in some rows, and all business means. Ids serve as their own codes."""
+        current = materialize(current_ratings(restrict(ratings, rows, "user_id")))
+        users = materialize(_users(current).withColumn("user", F.col("user_id")))
+        businesses = business_means(ratings).toDF("business_id", "n_ratings", "business_mean")
+        businesses = materialize(businesses.withColumn("business", F.col("business_id")))
+        return cls(users, businesses, _cells(current, users, businesses))
 
     @cached_property
     def longest_history(self) -> int:
@@ -73,5 +82,14 @@ def is_long(page_size: int) -> Column:
     return F.col("history_size") > page_size
 
 
+def _users(current: DataFrame) -> DataFrame:
+    return current.groupBy("user_id").agg(F.count("*").alias("history_size"), F.avg("rating").alias("user_mean"))
+
+
+def _cells(current: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    cells = lookup(lookup(current, users, "user_id"), businesses, "business_id")
+    return materialize(cells.select(*CODES, "rating", "history_size", "n_ratings", "business_mean"))
+
+
 def _coded(entities: DataFrame, kind: str) -> DataFrame:
     return materialize(entities.orderBy(f"{kind}_id").withColumn(kind, F.monotonically_increasing_id()))

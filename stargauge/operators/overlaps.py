@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.similarity import pair_key, rating_sums, rating_terms
-from stargauge.operators.grouping import lookup, paged, spread, top_k
+from stargauge.operators.grouping import lookup, paged, restrict, spread, top_k
 from stargauge.operators.matrix import RatingMatrix, is_long
 from stargauge.settings import CfSettings
 from stargauge.workspace import materialize
@@ -48,15 +48,22 @@ def with_overlap_sums(pairs: DataFrame, matrix: RatingMatrix, focus: DataFrame,
     """
     terms = _terms(_paired_by_user(_with_focus(matrix.cells.where(~is_long(page_size)), focus)))
     if matrix.longest_history > page_size:
-        pairs, long_cells = materialize(pairs), matrix.cells.where(is_long(page_size))
-        sized = pairs
-        for end in _PAIR:
-            sized = lookup(sized, long_cells.groupBy("business").count().toDF(end, f"n_{end}"), end, "inner")
-        rarer = F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b"))
-        terms = terms.unionByName(_terms(_probed(sized, rarer, long_cells, long_cells)))
+        pairs = materialize(pairs)
+        terms = terms.unionByName(probed_sums(pairs, matrix.cells.where(is_long(page_size))))
     return pairs.join(_summed(terms), _PAIR, "left")
 
 
+def probed_sums(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """The ``SUMS`` over some cells of those given pairs that overlap there, from the raters of the rarer business."""
+    sized, counts = pairs, materialize(cells.groupBy("business").count())
+    for end in _PAIR:
+        sized = lookup(sized, counts.toDF(end, f"n_{end}"), end, "inner")
+    rarer = F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b"))
+    sized = materialize(sized.select(*_PAIR, rarer.alias("business")))
+    near_cells = materialize(restrict(cells, sized, "business").select("user", "business", "rating"))
+    return _summed(_terms(_probed(sized, F.col("business"), near_cells, restrict(cells, near_cells, "user"))))
+
+
 def _with_focus(cells: DataFrame, focus: DataFrame | None) -> DataFrame:
     if focus is None:
         return cells.withColumn("in_focus", F.lit(True))

@@ -31,8 +31,8 @@ def labelled(requests: DataFrame) -> DataFrame:
     return requests.where(is_finite(F.col("rating")))
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per user and business: the last usable ``rating``, its ``line_no``, and ``n_versions``."""
+def current_ratings(ratings: DataFrame, **more: Column) -> DataFrame:
+    """One row per user and business: the last usable ``rating``, its ``line_no``, ``n_versions`` and ``more``."""
     return (
         usable(ratings)
         .groupBy(*PAIR)
@@ -40,6 +40,7 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
             F.max_by("rating", "line_no").alias("rating"),
             F.max("line_no").alias("line_no"),
             F.count("*").alias("n_versions"),
+            *[aggregate.alias(name) for name, aggregate in more.items()],
         )
     )
 

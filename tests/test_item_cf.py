@@ -188,6 +188,30 @@ def test_two_users_who_rated_a_large_catalogue_cost_linear_work(spark):
     assert size * 18 <= cf.candidates(cf.matrix.encode(requests)).count() <= size * (4 + 2 * (18 + 4))
 
 
+@pytest.mark.parametrize(("n_heavy", "heavy_users_ask"), [(3, False), (10, False), (5, True)])
+def test_whole_catalogue_users_add_only_the_pairs_that_requests_need(spark, tmp_path, n_heavy, heavy_users_ask):
+    def fitted(size):
+        dice = random.Random(size)
+        rated = [(f"heavy{user}", business) for user in range(n_heavy) for business in range(size)]
+        rated += [(f"light{business // 4}", business) for business in range(size)]
+        asked = [(f"light{user}", dice.randrange(size)) for user in range(size // 4)]
+        asked += [(f"heavy{user}", dice.randrange(size)) for user in range(n_heavy) if heavy_users_ask]
+        tables = {
+            name: [(at, user, f"b{business}", dice.randint(1, 5), None) for at, (user, business) in enumerate(pairs)]
+            for name, pairs in {"ratings": rated, "requests": asked}.items()
+        }
+        (folder := tmp_path / str(size)).mkdir()
+        ratings, requests = read_tables(spark, write_tables(folder, **tables), *tables)
+        return ItemCf.fit(ratings, CfSettings(page_size=100), only_for=requests), requests
+
+    # Every two businesses have a correlation here: 32 million pairs in the larger catalogue.
+    for size in (8000, 200):
+        cf, requests = fitted(size)
+        assert 0.9 * size <= cf.correlations.count() / (1 + n_heavy * heavy_users_ask) <= size
+    scored = cf.score(requests.select("line_no", "user_id", "business_id"))
+    assert_matches_sql(scored, collaborative_sql.ITEM_CF_SCORES, str(tmp_path / "200"))
+
+
 def test_one_users_many_requests_are_shared_out(spark):
     catalogue = [f"b{number}" for number in range(800)]
     ratings = [(f"u{business}", business, 3.0) for business in catalogue] + [("busy", "b1", 5.0), ("busy", "b2", 1.0)]
