@@ -22,8 +22,8 @@ _NODE = ["kind", "entity_id"]
 def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     """The users and businesses of the largest set of ratings in which each has at least ``min_degree``.
 
-    The ratings are never rewritten. A step removes the ids that have become too weak, and lowers the
-    ``core_degree`` of those they were linked to.
+    A step removes the ids that have become too weak, and lowers the ``core_degree`` of those they were linked to.
+    Whenever half of the ids have gone, their links are dropped, so later steps read less and less.
     """
     ends = by_side(materialize(rated_pairs(ratings)))
     degrees = ends.groupBy(_NODE).agg(F.count("*").alias("core_degree"), F.count("*").alias("full_degree"))
@@ -33,8 +33,12 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
         F.when(from_user, "business").otherwise("user").alias("kind"),
         F.when(from_user, F.col("business_id")).otherwise(F.col("user_id")).alias("entity_id"),
     ]
-    while not (weak := materialize(nodes.where(is_weak).select(_NODE))).isEmpty():
-        losses = lookup(ends, weak, _NODE, "left_semi").groupBy(far_end).agg(F.count("*").alias("n_lost"))
+    n_with_links = nodes.count()
+    while (census := nodes.select(F.count("*").alias("n"), F.count_if(is_weak).alias("n_weak")).first()).n_weak:
+        if 2 * census.n <= n_with_links:
+            ends, n_with_links = materialize(lookup(ends, nodes, _NODE, "left_semi")), census.n
+        lost = lookup(ends, materialize(nodes.where(is_weak).select(_NODE)), _NODE, "left_semi")
+        losses = lost.groupBy(far_end).agg(F.count("*").alias("n_lost"))
         remaining = nodes.where(~is_weak).join(losses, _NODE, "left").fillna({"n_lost": 0})
         remaining = remaining.withColumn("core_degree", F.col("core_degree") - F.col("n_lost"))
         nodes = materialize(remaining.drop("n_lost"))
