@@ -27,7 +27,7 @@ from stargauge.plans import (
 )
 from stargauge.session import build_session
 from stargauge.settings import BlendSettings, CfSettings, TreeSettings
-from stargauge.sources.delivery import FileNames, RejectedLinesError
+from stargauge.sources.delivery import AmbiguousFileError, FileNames, RejectedLinesError
 from stargauge.workspace import new_folder
 
 # The groups of options: the field of ``JobOptions`` that each fills, its type, and the ending of its flags.
@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     try:
         job(build_session())
-    except (RejectedLinesError, FileExistsError, FileNotFoundError, AnalysisException) as error:
+    except (RejectedLinesError, AmbiguousFileError, OSError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system Hadoop can reach."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +26,21 @@ class Location:
 
     def write_empty(self) -> None:
         """Make this an empty file."""
-        self.file_system.create(self.hadoop_path).close()
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        """Make this a small file with the given content."""
+        with closing(self.file_system.create(self.hadoop_path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of this small file."""
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def publish_as(self, path: str) -> None:
         """Make this file the content of another path on the same file system, in one step."""

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.jobs.merge import profile_table
 from stargauge.jobs.options import JobOptions
 from stargauge.operators.profiles import BUSINESSES, USERS
 from stargauge.session import in_parallel
@@ -19,12 +20,14 @@ def load_folder(
     Ratings and pairs keep every accepted line, and profiles the last one per id. Returns, per file, how its
     lines divide into headers, accepted and rejected ones, and how many rows were stored.
     """
-    delivery = options.take_in(spark, output, test=test_file, **options.names.paths(folder))
+    delivery = options.take_in(spark, output, test=test_file, **options.names.paths(spark, folder))
     contents = {role: delivery.accepted(role) for role in delivery.parsed}
-    contents |= {kind.name: kind.current(contents[kind.name]) for kind in (USERS, BUSINESSES)}
+    tables = {role: Table(spark, f"{output}/{role}") for role in contents}
+    for kind in (USERS, BUSINESSES):
+        contents[kind.name], tables[kind.name] = kind.current(contents[kind.name]), profile_table(spark, output, kind)
 
     def store(role: str) -> Column:
-        n_stored = Table(spark, f"{output}/{role}").replace(contents[role]).count()
+        n_stored = tables[role].replace(contents[role]).count()
         return F.when(F.col("file_name") == role, n_stored)
 
     n_stored = F.coalesce(*in_parallel(spark, *[partial(store, role) for role in contents]))

@@ -2,6 +2,9 @@
 
 from stargauge.plans.common_sql import item_cf, last_per
 
+# DuckDB's parser lets these through, although JSON has no such values.
+_HAS_BARE_NAN_OR_INFINITY = r"""regexp_matches(regexp_replace(line, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')"""
+
 
 def _number(text: str) -> str:
     decimal = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
@@ -25,7 +28,7 @@ def _json(table: str, key: str, *figures: str) -> str:
     return f"""(
         SELECT *, if(json_type(doc, '{key}') = 'VARCHAR', doc ->> '{key}', NULL) AS {key}, {numbers},
                CASE WHEN trim(line, ' ') = '' THEN 'blank'
-                    WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+                    WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' OR {_HAS_BARE_NAN_OR_INFINITY} THEN 'malformed'
                     WHEN {key} IS NULL THEN 'bad_id'
                     WHEN {" OR ".join(f"{name} IS NULL" for name in figures)} THEN 'bad_number'
                     ELSE 'accepted' END AS verdict

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.files import Location
 from stargauge.operators.grouping import running_totals
 from stargauge.sources.tables import LINES_SCHEMA
 from stargauge.workspace import materialize
@@ -14,6 +15,21 @@ _SPLIT = ["file", "block"]
 # At Spark's usual split size, this many splits are over 100 TB of text.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
+# While this file in a folder holds any text, the folder's parts are being replaced.
+PROGRESS_NOTE = "_PROGRESS"
+
+
+class UnfinishedOutputError(OSError):
+    """A folder holds a mixture of old and new parts."""
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line``s of a text file, folder or pattern, unless it is a folder whose writer has not finished."""
+    note = Location(spark, f"{path}/{PROGRESS_NOTE}")
+    if note.is_file() and note.size():
+        raise UnfinishedOutputError(f"{path} is being replaced, or its writer was stopped and must be run again.")
+    return spark.read.schema("line string").text(path)
+
 
 def read_lines(
     spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
@@ -24,7 +40,7 @@ def read_lines(
     """
     if path.rstrip("/").endswith(".parquet"):
         return materialize(parse(spark.read.schema(LINES_SCHEMA).parquet(path)))
-    text = with_arrival(with_split(spark.read.schema("line string").text(path)))
+    text = with_arrival(with_split(read_text(spark, path)))
     return numbered_lines(materialize(parse(text)))
 
 

@@ -1,4 +1,4 @@
-"""Building small DataFrames in tests."""
+"""Building small DataFrames, and mishaps, in tests."""
 
 from collections.abc import Iterable
 
@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
+    "int": pa.int32(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "double": pa.float64(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
 
+class PowerCut(Exception):
+    """Stands for a job that is killed."""
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows as an Arrow table with a schema such as ``"a bigint, b string"``."""
     fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))])

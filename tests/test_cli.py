@@ -1,6 +1,7 @@
 """The command line, on real text files."""
 
 import json
+import re
 
 import pytest
 
@@ -62,6 +63,15 @@ def test_a_saved_model_needs_neither_training_ratings_nor_labels(run, folder, tm
     assert text_of(tmp_path / "later") == text_of(tmp_path / "direct")
 
 
+@pytest.mark.parametrize("command", ["model", "hybrid"])
+def test_the_test_files_ratings_never_influence_its_predictions(run, folder, tmp_path, command):
+    labelled, relabelled = folder / "test.csv", tmp_path / "one-star.csv"
+    relabelled.write_text(re.sub(r",[\d.]+\n", ",1\n", labelled.read_text()))
+    for test_file in (labelled, relabelled):
+        run(command, folder, test_file, tmp_path / test_file.stem, *SMALL_TREES)
+    assert text_of(tmp_path / relabelled.stem) == text_of(tmp_path / labelled.stem)
+
+
 def test_a_strict_load_fails_before_it_writes_tables(run, folder, tmp_path):
     run("load", folder, folder / "test.csv", tmp_path / "out", "--strict", status=1)
     assert not (tmp_path / "out").exists()

@@ -10,13 +10,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from stargauge.sources.delivery import RejectedLinesError, take_in
+from stargauge.files import Location
+from stargauge.sources.delivery import AmbiguousFileError, FileNames, RejectedLinesError, take_in
 from stargauge.sources.layouts import BUSINESSES_JSON, PAIRS_CSV, RATINGS_CSV
-from stargauge.sources.lines import read_lines
+from stargauge.sources.lines import UnfinishedOutputError, read_lines
 from stargauge.sources.predictions import read_predictions, write_predictions
 from stargauge.sources.store import Table
 from tests.awkward import ODD_IDS
-from tests.building import frame, in_order
+from tests.building import PowerCut, frame, in_order
 from tests.comparing import assert_same_rows
 
 PREDICTIONS = "line_no bigint, user_id string, business_id string, prediction double"
@@ -56,10 +57,13 @@ def judged_by_python(line):
         except ValueError:
             return math.nan
 
+    def refuse(token):
+        raise ValueError(f"{token} is not JSON.")
+
     if not line.strip(" "):
         return "blank"
     try:
-        record = json.loads(line)
+        record = json.loads(line, parse_constant=refuse)
     except ValueError:
         return "malformed"
     if not isinstance(record, dict):
@@ -93,6 +97,22 @@ def test_json_lines_are_read_as_python_reads_them(spark, lines):
         assert outcome == judged_by_python(row.line), row.line
 
 
+def test_a_bare_infinity_or_nan_makes_a_json_line_malformed(spark):
+    # Made up for the test: sound profiles with one more key, whose value is deliberately not JSON but for the last.
+    tokens = ["+INF", "-INF", "Infinity", "-Infinity", "NaN", '"NaN"']
+    lines = [f'{{"business_id":"b","stars":4,"review_count":1,"x":{token}}}' for token in tokens]
+    assert in_order(parsed(spark, BUSINESSES_JSON, lines), "verdict") == ["malformed"] * 5 + ["accepted"]
+
+
+def test_a_stray_training_file_is_read_only_on_request(spark, tmp_path):
+    (tmp_path / "train.csv").write_text("u,b,4")
+    assert read_lines(spark, FileNames().paths(spark, str(tmp_path))["train"]).count() == 1
+    (tmp_path / "zz_old_train.csv").write_text("u,b,1")
+    with pytest.raises(AmbiguousFileError, match="zz_old_train.csv"):
+        FileNames().paths(spark, str(tmp_path))
+    assert read_lines(spark, FileNames(train="*.csv").paths(spark, str(tmp_path))["train"]).count() == 2
+
+
 def test_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     lines = ["" if number % 50 == 0 else f"line {number}" for number in range(1, 901)]
@@ -146,6 +166,28 @@ def test_a_failed_write_keeps_the_earlier_predictions(spark, tmp_path):
     assert_same_rows(read_predictions(spark, str(tmp_path)), [("u", "b", 4.0)])
 
 
+def test_a_stop_between_two_parts_is_noticed_by_every_reader(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    old, new = (frame(spark, PREDICTIONS, [(at, f"u{at}", "b", stars) for at in range(9)]) for stars in (1.0, 5.0))
+    write_predictions(old, str(tmp_path))
+    publish = Location.publish_as
+
+    def publish_first_only(part, path):
+        if not path.endswith("0.csv"):
+            raise PowerCut(path)
+        publish(part, path)
+
+    with monkeypatch.context() as patch, pytest.raises(PowerCut):
+        patch.setattr(Location, "publish_as", publish_first_only)
+        write_predictions(new, str(tmp_path))
+    for read in (read_predictions, read_lines):
+        with pytest.raises(UnfinishedOutputError):
+            read(spark, str(tmp_path))
+
+    write_predictions(new, str(tmp_path))
+    assert_same_rows(read_predictions(spark, str(tmp_path)), new.drop("line_no"))
+
+
 @pytest.mark.parametrize(
     ("name", "target"), [("train.csv", "."), ("train.csv", "train.csv"), ("part-0.csv", "."), ("part-0000000.csv", ".")]
 )
