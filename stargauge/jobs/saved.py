@@ -11,7 +11,7 @@ from stargauge.operators.ratings import PAIR
 from stargauge.operators.trees import RatingModel
 from stargauge.session import in_parallel
 from stargauge.settings import CfSettings, TreeSettings
-from stargauge.sources.store import Parts, number_of, numbered
+from stargauge.sources.store import Batch, Parts, number_of, numbered
 from stargauge.workspace import scratch_scope
 
 _CF_TABLES = ("users", "businesses", "cells", "correlations")
@@ -27,19 +27,26 @@ class ModelShelf:
         """The newest version, counted from 0; -1 if the shelf is empty."""
         return max(map(number_of, self._parts.completed()), default=-1)
 
-    def publish(self, model: RatingModel, version: int | None = None) -> int:
-        """Save a model under the given version, by default the next, and return that version."""
-        version = self.version() + 1 if version is None else version
-        self._parts.ensure(numbered(version, "model"), model.save)
+    def version_of(self, batch: Batch) -> int:
+        """The version that was published for a batch; -1 if none was."""
+        return max(map(number_of, self._parts.completed(f"*-{_label(batch)}")), default=-1)
+
+    def publish(self, model: RatingModel, batch: Batch | None = None) -> int:
+        """Save a model as the next version, noting the batch that it stems from, and return that version."""
+        version = self.version() + 1
+        self._parts.ensure(numbered(version, _label(batch)), model.save)
         return version
 
     def load(self, version: int | None = None) -> RatingModel:
         """Read a version, by default the newest."""
         version = self.version() if version is None else version
-        path = self._parts.completed().get(numbered(version, "model"))
-        if path is None:
-            raise FileNotFoundError(f"No such model has been saved to {self._parts.folder}.")
-        return RatingModel.load(path)
+        for path in self._parts.completed(numbered(version, "*")).values():
+            return RatingModel.load(path)
+        raise FileNotFoundError(f"No such model has been saved to {self._parts.folder}.")
+
+
+def _label(batch: Batch | None) -> str:
+    return f"model-{batch.sender}-{batch.number}" if batch else "model"
 
 
 def train_and_save(

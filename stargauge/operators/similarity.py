@@ -49,16 +49,10 @@ def corating_stats(ratings: DataFrame, settings: CfSettings = CfSettings()) -> D
     return _named(matrix, overlap_sums(matrix, replace(settings, min_overlap=1)), *SUMS)
 
 
-def pearson_similarities(
-    ratings: DataFrame, settings: CfSettings = CfSettings(), touching: DataFrame | None = None
-) -> DataFrame:
-    """``n_common`` and ``similarity`` of every two businesses with enough common raters.
-
-    With ``touching``, only pairs that hold one of its ``business_id`` values are computed.
-    """
+def pearson_similarities(ratings: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
+    """``n_common`` and ``similarity`` of every two businesses with enough common raters."""
     matrix = RatingMatrix.build(ratings)
-    focus = None if touching is None else matrix.business_codes(touching)
-    pairs = correlations(matrix, settings, focus).withColumnRenamed("correlation", "similarity")
+    pairs = correlations(matrix, settings).withColumnRenamed("correlation", "similarity")
     return _named(matrix, pairs, "n_common", "similarity")
 
 

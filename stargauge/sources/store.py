@@ -5,19 +5,37 @@ renamed, overwritten or deleted, so readers never see half a write, on object st
 have many readers, but one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stargauge.files import Location
-from stargauge.operators.grouping import latest
+from stargauge.operators.grouping import latest, restrict
 
 _MARKER = "_COMPLETE"
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MANIFEST = "_manifest.json"
 _VERSION = "_version"
 
+# A snapshot is written anew once the changes laid over it have grown to this share of its size.
+_REWRITE_SHARE = 0.25
+
+
+class TableMismatchError(ValueError):
+    """A table was opened with other keys, or given other columns, than it was written with."""
+
+
+class Batch(NamedTuple):
+    """What identifies a write that may be repeated: its sender, and a number that the sender only ever raises."""
+
+    sender: str
+    number: int
+
 
 class Parts:
     """A folder of named parts, such as days or stream batches, each completed at most once."""
@@ -63,12 +81,30 @@ def number_of(name: str) -> int:
     return int(name.partition("-")[0])
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """All about one version of a table. ``parts`` are its snapshot and the changes since, oldest first."""
+
+    version: int
+    schema: dict
+    keys: list[str]
+    order: str | None
+    parts: list[str]
+    last_batches: dict[str, int]
+
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.last_batches.get(batch.sender, -1)
+
+
 class Table:
     """A Parquet table that is replaced whole or, if it has keys, merged into.
 
-    A merge writes only the changed rows, and reading lays them over the last snapshot. Per key the row
-    with the highest ``order`` column wins, or without one the row merged last. Once ``max_pending`` merges
-    have piled up, the next one writes a new snapshot.
+    A merge writes only the changed rows, and reading lays them over the last snapshot. Per key the row with the
+    highest ``order`` column wins, or without one the row merged last. Once ``max_pending`` merges have piled up,
+    the next one joins them into one, or into a new snapshot if they have grown large.
+
+    The first write fixes keys and order, and with keys also the columns. A table that is opened without keys
+    takes the stored ones.
     """
 
     def __init__(
@@ -84,60 +120,133 @@ class Table:
         self.keys = list(keys)
         self._order = order
         self._max_pending = max_pending
+        self._newest_seen = -1
 
     def version(self) -> int:
-        """The number of the last completed write, counted from 0; -1 before the first."""
-        return max(map(number_of, self._parts.completed()), default=-1)
+        """The number of the last completed write, counted from 0; -1 before the first.
+
+        All versions are listed only at first. Later ones follow without gaps, and are looked for by their names.
+        """
+        if self._newest_seen < 0 or not self._folder_of(self._newest_seen):
+            self._newest_seen = max(map(number_of, self._parts.completed()), default=-1)
+        else:
+            while self._folder_of(self._newest_seen + 1):
+                self._newest_seen += 1
+        return self._newest_seen
 
     def exists(self) -> bool:
         """Whether a write has been completed."""
         return self.version() >= 0
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
-        path = self._write(rows, self.version() + 1, _SNAPSHOT)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def last_batch(self, sender: str) -> int:
+        """The number of a sender's last completed write; -1 before its first."""
+        return self._base().last_batches.get(sender, -1)
 
-    def merge(self, changes: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, given one per key.
+    def holds(self, batch: Batch) -> bool:
+        """Whether a batch has been written already."""
+        return self._base().holds(batch)
 
-        A stream passes its batch number as ``version``; a version that is already there is skipped.
-        """
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Make ``rows`` the table's whole content, unless it ``holds`` the batch, and return it as stored."""
+        base = self._base()
+        return self._rows(base if base.holds(batch) else self._commit(base, self._conforming(rows, base), [], batch))
+
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Insert or replace rows, given one per key, unless the table ``holds`` the batch."""
         if not self.keys:
             raise ValueError("Only a table with keys can be merged into.")
-        stored = self.version()
-        version = stored + 1 if version is None else version
-        if version <= stored:
+        base = self._base()
+        if base.holds(batch):
             return
-        stamped = changes.withColumn(_VERSION, F.lit(version).cast("long"))
-        if stored < 0:
-            self._write(changes, version, _SNAPSHOT)
-        elif len(self.live_paths()) > self._max_pending:
-            self._write(self._overlay(self.read(), stamped), version, _SNAPSHOT)
-        else:
-            self._write(stamped, version, _CHANGES)
-
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
-        snapshot, *pending = self.live_paths()
-        rows = self.spark.read.parquet(snapshot)
-        return self._overlay(rows, self.spark.read.parquet(*pending)) if pending else rows
-
-    def live_paths(self) -> list[str]:
-        """The last snapshot and the merges since. All other folders of the table may be cleared away."""
-        parts = self._parts.completed()
-        snapshots = [name for name in parts if name.endswith(_SNAPSHOT)]
-        if not snapshots:
-            raise FileNotFoundError(f"No table has been written to {self._parts.folder}.")
-        return [path for name, path in parts.items() if name >= snapshots[-1]]
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        return self._parts.ensure(numbered(version, kind), rows.write.parquet)
-
-    def _overlay(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_keys = changes.select(self.keys)
-        if self._order:
-            rivals = snapshot.join(changed_keys, self.keys, "left_semi")
-            changes = changes.drop(_VERSION).unionByName(rivals)
-        winners = latest(changes, self.keys, self._order or _VERSION).select(snapshot.columns)
-        return winners.unionByName(snapshot.join(changed_keys, self.keys, "left_anti"))
+        rows, beneath = self._conforming(changes, base), base.parts
+        if beneath:
+            rows = rows.withColumn(_VERSION, F.lit(base.version + 1).cast("long"))
+        if len(beneath) > self._max_pending:
+            pending = self._changes(base, beneath[1:]).union(rows)
+            snapshot_size, *pending_sizes = (Location(self.spark, path).size() for path in self._paths(beneath))
+            if sum(pending_sizes) >= _REWRITE_SHARE * snapshot_size:
+                rows, beneath = _overlay(self._snapshot(base), pending, base), []
+            else:
+                rows, beneath = latest(pending, self.keys, self._order or _VERSION), beneath[:1]
+        self._commit(base, rows, beneath, batch)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was at some version; later writes do not change the returned rows."""
+        return self._rows(self._manifest(version))
+
+    def differing(self, one: int, other: int) -> list[DataFrame]:
+        """The rows of two versions. If they rest on one snapshot, only those whose keys were merged in between."""
+        first, second = self._manifest(one), self._manifest(other)
+        versions = [self._rows(first), self._rows(second)]
+        if first.parts[0] != second.parts[0]:
+            return versions
+        merged = self._changes(first, sorted(set(first.parts) ^ set(second.parts)))
+        return [restrict(rows, merged, first.keys) for rows in versions]
+
+    def live_paths(self, version: int | None = None) -> list[str]:
+        """The folders that a version, by default the last, is read from. Those of no wanted version may go."""
+        return self._paths(self._manifest(version).parts)
+
+    def _paths(self, parts: list[str]) -> list[str]:
+        return [f"{self._parts.folder}/{part}" for part in parts]
+
+    def _folder_of(self, version: int) -> str | None:
+        name = numbered(version, "version")
+        return self._parts.completed(name).get(name)
+
+    def _manifest(self, version: int | None = None) -> _Manifest:
+        folder = self._folder_of(self.version() if version is None else version)
+        if not folder:
+            raise FileNotFoundError(f"No such table has been written to {self._parts.folder}.")
+        stored = _Manifest(**json.loads(Location(self.spark, f"{folder}/{_MANIFEST}").read_text()))
+        if self.keys and (self.keys, self._order) != (stored.keys, stored.order):
+            raise TableMismatchError(
+                f"{self._parts.folder} has the keys {stored.keys} and the order {stored.order},"
+                f" not {self.keys} and {self._order}."
+            )
+        return stored
+
+    def _base(self) -> _Manifest:
+        """What the next write builds on."""
+        version = self.version()
+        return self._manifest(version) if version >= 0 else _Manifest(version, {}, self.keys, self._order, [], {})
+
+    def _rows(self, stored: _Manifest) -> DataFrame:
+        snapshot, pending = self._snapshot(stored), stored.parts[1:]
+        return _overlay(snapshot, self._changes(stored, pending), stored) if pending else snapshot
+
+    def _snapshot(self, stored: _Manifest) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(stored.schema)).parquet(*self._paths(stored.parts[:1]))
+
+    def _changes(self, stored: _Manifest, parts: list[str]) -> DataFrame:
+        schema = StructType.fromJson(stored.schema).add(_VERSION, "long")
+        return self.spark.read.schema(schema).parquet(*self._paths(parts))
+
+    def _conforming(self, rows: DataFrame, base: _Manifest) -> DataFrame:
+        if missing := {*base.keys, base.order} - {*rows.columns, None}:
+            raise TableMismatchError(f"The rows for {self._parts.folder} lack {sorted(missing)}.")
+        if not (base.keys and base.parts):
+            return rows
+        types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(base.schema)}
+        if dict(rows.dtypes) != types:
+            raise TableMismatchError(f"{self._parts.folder} has the columns {types}, not {dict(rows.dtypes)}.")
+        return rows.select(*types)
+
+    def _commit(self, base: _Manifest, rows: DataFrame, beneath: list[str], batch: Batch | None) -> _Manifest:
+        """Write the next version as some rows laid over the parts ``beneath``."""
+        folder = self._parts.stage(numbered(base.version + 1, "version"), rows.write.parquet)
+        schema, parts = rows.drop(_VERSION).schema, [*beneath, folder.removeprefix(f"{self._parts.folder}/")]
+        last_batches = base.last_batches | dict([batch] if batch else [])
+        manifest = _Manifest(base.version + 1, schema.jsonValue(), base.keys, base.order, parts, last_batches)
+        Location(self.spark, f"{folder}/{_MANIFEST}").write_text(json.dumps(asdict(manifest)))
+        self._parts.complete(folder)
+        return manifest
+
+
+def _overlay(snapshot: DataFrame, changes: DataFrame, stored: _Manifest) -> DataFrame:
+    changed_keys = changes.select(stored.keys)
+    if stored.order:
+        rivals = snapshot.join(changed_keys, stored.keys, "left_semi")
+        changes = changes.drop(_VERSION).unionByName(rivals)
+    winners = latest(changes, stored.keys, stored.order or _VERSION).select(snapshot.columns)
+    return winners.unionByName(snapshot.join(changed_keys, stored.keys, "left_anti"))

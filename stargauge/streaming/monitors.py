@@ -1,16 +1,14 @@
 """Watching live traffic: how wrong the scorers are, and how many requests are cold."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.operators.cold_start import flag_known
 from stargauge.operators.grids import each_setting
 from stargauge.operators.grouping import restrict, running_totals
 from stargauge.operators.ratings import PAIR, is_usable, usable
-from stargauge.sources.store import Parts, Table
-from stargauge.streaming.base import StreamJob, accumulate, append
-
-_ONE_DAY = "interval 1 day"
+from stargauge.sources.store import Batch, Parts, Table, numbered
+from stargauge.streaming.base import StreamJob, accumulate
 
 
 class DailyError(StreamJob):
@@ -18,12 +16,14 @@ class DailyError(StreamJob):
 
     A score matches the requests for its pair from the 24 hours up to it, both ends included. Either may
     arrive first, however late. A stream-stream join would have to hold both streams in its state for good
-    and would spell out the matches of a hot pair in one task, so the events are kept in files instead.
+    and would spell out the matches of a hot pair in one task, so the events are kept in files instead: a folder for
+    each batch and day, and a table that lists these folders by day.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.events = Parts(spark, f"{output}/events")
+        self._folders = Table(spark, f"{output}/event-folders", ["day", "part"])
         self.errors = Table(spark, f"{output}/errors", ["scorer", "request_day"])
 
     def transform(self, scores: DataFrame, requests: DataFrame) -> DataFrame:
@@ -33,14 +33,20 @@ class DailyError(StreamJob):
         events = scores.unionByName(requests, allowMissingColumns=True)
         return events.where(is_usable("stars") & F.col("time").isNotNull())
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        """Add the matches in which the batch has a part. Only events near it in time are read back."""
-        append(self.events, batch.withColumn("version", F.lit(version)), version)
-        time, day = F.col("time"), F.expr(_ONE_DAY)
-        first, last = (batch.agg(edge).scalar() for edge in (F.min(time) - day, F.max(time) + day))
-        nearby = restrict(self.events.read().where(time.between(first, last)), batch, PAIR)
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        """Add the matches in which the batch has a part. Only the events of its days and their neighbors are read."""
+        name, dated = numbered(batch.number, batch.sender), rows.withColumn("day", F.unix_date(F.to_date("time")))
+        folder = self.events.ensure(name, dated.hint("rebalance", "day").write.partitionBy("day").parquet)
+        part, days = f"{name}/{folder.rpartition('/')[2]}", dated.select("day").distinct()
+        self._folders.merge(days.withColumn("part", F.lit(part)), batch)
+
+        near_days = days.select(F.explode(F.sequence(F.col("day") - 1, F.col("day") + 1)).alias("day"))
+        listed = restrict(self._folders.read(), near_days, "day").where(F.col("part") != part).collect()
+        paths = [f"{self.events.folder}/{entry.part}/day={entry.day}" for entry in listed]
+        earlier = restrict(self.spark.read.schema(rows.schema).parquet(*paths), rows, PAIR)
+        events = rows.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
         rmse = F.sqrt(F.greatest("squared_error_sum", F.lit(0.0)) / F.col("n"))
-        accumulate(self.errors, _new_matches(nearby, F.col("version") == version), {"rmse": rmse}, version)
+        accumulate(self.errors, _new_matches(events), {"rmse": rmse}, batch)
 
     def result(self) -> DataFrame:
         """``n`` matches and ``rmse`` per scorer and ``request_day``."""
@@ -67,11 +73,11 @@ class ColdStartRate(StreamJob):
         """Keep the requests that have a time."""
         return stream.select(*PAIR, F.to_date("requested_at").alias("day")).where(F.col("day").isNotNull())
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Count the batch by day, and add each day to all windows that cover it."""
-        flagged = batch
+        flagged = rows
         for key, table in self._known.items():
-            flagged = flag_known(flagged, restrict(table.read(), batch, key), f"{key}_known")
+            flagged = flag_known(flagged, restrict(table.read(), rows, key), f"{key}_known")
         new_user, new_business = (~F.col(f"{key}_known") for key in PAIR)
         days = flagged.groupBy("day").agg(
             F.count("*").alias("n_requests"),
@@ -81,14 +87,14 @@ class ColdStartRate(StreamJob):
         )
         starts = F.explode(F.sequence(F.date_sub("day", self._window_days - 1), "day"))
         increments = days.withColumn("window_start", starts).drop("day")
-        accumulate(self.windows, increments, {"cold_share": F.col("n_cold") / F.col("n_requests")}, version)
+        accumulate(self.windows, increments, {"cold_share": F.col("n_cold") / F.col("n_requests")}, batch)
 
     def result(self) -> DataFrame:
         """The counts and ``cold_share`` of every window that holds a request."""
         return self.windows.read().drop("n_cold")
 
 
-def _new_matches(events: DataFrame, is_new: Column) -> DataFrame:
+def _new_matches(events: DataFrame) -> DataFrame:
     """``n`` and ``squared_error_sum`` of the matches with at least one new event, by scorer and request day.
 
     A score matches requests of its own day up to its time of day, and requests of the day before from that
@@ -103,7 +109,7 @@ def _new_matches(events: DataFrame, is_new: Column) -> DataFrame:
         "scorer",
         "stars",
         "days_back",
-        is_new.alias("is_new"),
+        "is_new",
         F.when(is_score, F.date_sub(day, days_back)).otherwise(day).alias("request_day"),
         F.when(days_back == 0, time_of_day).otherwise(-time_of_day).alias("place"),
     )

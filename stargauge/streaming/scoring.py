@@ -13,8 +13,8 @@ from stargauge.operators.ratings import PAIR, usable
 from stargauge.operators.trees import RatingModel, TrainingCells, bin_column, to_cells
 from stargauge.session import in_parallel
 from stargauge.settings import BlendSettings, CfSettings, TreeSettings
-from stargauge.sources.store import Parts, Table
-from stargauge.streaming.base import StreamJob, accumulate, append
+from stargauge.sources.store import Batch, Parts, Table
+from stargauge.streaming.base import STARTING_STATE, SeenNumbers, StreamJob, accumulate, append
 
 
 class Scoring(StreamJob):
@@ -32,9 +32,9 @@ class Scoring(StreamJob):
         """Keep only what identifies a request."""
         return stream.select("line_no", *PAIR)
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Score the batch and append it."""
-        append(self.predictions, self.score(batch), version)
+        append(self.predictions, self.score(rows), batch)
 
     def result(self) -> DataFrame:
         """Every request that has been answered."""
@@ -113,7 +113,7 @@ class ModelTraining(StreamJob):
     """Publish a new version of the rating model for every batch of new ratings in an at-least-once feed.
 
     Each version learns from the stored ratings and the whole feed so far, but reads neither again: a batch is
-    only added to the stored training cells. The bins and the profiles stay those of version 0.
+    only added to the stored training cells. The bins and the profiles stay those of the first version.
     """
 
     def __init__(
@@ -125,31 +125,32 @@ class ModelTraining(StreamJob):
         self._settings = settings
         self.shelf = ModelShelf(self.spark, f"{output}/models")
         self.cells = Table(self.spark, f"{output}/cells", list(map(bin_column, FEATURES)))
+        self._seen = SeenNumbers(self.spark, f"{output}/seen")
 
     def set_up(self) -> None:
-        """Publish version 0 from the stored ratings on the first start."""
+        """Publish a version from the stored ratings on the first start."""
         training = self._features.training_set(self._ratings)
-        if self.shelf.version() < 0:
+        if (first_version := self.shelf.version_of(STARTING_STATE)) < 0:
             first = TrainingCells.of(training, settings=self._settings)
-            self.shelf.publish(first.fit(self._settings), version=0)
+            self.shelf.publish(first.fit(self._settings), STARTING_STATE)
         else:
-            binner = self.shelf.load(0).binner
+            binner = self.shelf.load(first_version).binner
             first = TrainingCells(binner, to_cells(training, binner))
         # The cells are stored after the model that fixes their bins, so a stop in between cannot part the two.
-        self.cells.merge(first.cells, version=0)
+        self.cells.merge(first.cells, STARTING_STATE)
         self._binner = first.binner
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Keep each usable ``seq_no`` once."""
-        return usable(stream).dropDuplicates(["seq_no"])
+        """Keep the usable ratings."""
+        return usable(stream).select("seq_no", *PAIR, "rating")
 
-    def apply(self, batch: DataFrame, version: int) -> None:
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Add the batch to the cells and refit, unless it brought nothing new."""
-        if self.shelf.version() >= version or batch.isEmpty():
-            return
-        training = self._features.for_batch(batch).attach(batch)
-        accumulate(self.cells, to_cells(training, self._binner), {}, version)
-        self.shelf.publish(TrainingCells(self._binner, self.cells.read()).fit(self._settings), version)
+        news = self._seen.unseen(rows)
+        if not news.isEmpty() and self.shelf.version_of(batch) < 0:
+            accumulate(self.cells, to_cells(self._features.for_batch(news).attach(news), self._binner), {}, batch)
+            self.shelf.publish(TrainingCells(self._binner, self.cells.read()).fit(self._settings), batch)
+        self._seen.note(news, batch)
 
     def result(self) -> DataFrame:
         """The training cells behind the newest version."""

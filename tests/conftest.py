@@ -1,12 +1,15 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+import threading
 
 import pytest
 
+from stargauge.files import Location
 from stargauge.session import build_session
 from stargauge.workspace import scratch_scope
 from tests.awkward import awkward_tables, write_tables
+from tests.building import PowerCut
 from tests.tastes import tasteful_tables
 
 _CONFIG = {
@@ -23,8 +26,8 @@ _CONFIG = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", _CONFIG)
+def spark(tmp_path_factory):
+    session = build_session("local[*]", {**_CONFIG, "spark.checkpoint.dir": tmp_path_factory.mktemp("shared").as_uri()})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -51,8 +54,43 @@ def configure(spark):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@pytest.fixture
+def cut_power(monkeypatch):
+    """Stop the job once, when data below the named folder is written but not yet marked complete."""
+    write_marker, armed = Location.write_empty, []
+
+    def failing_write(location):
+        if armed and f"/{armed[0]}/" in location.path:
+            raise PowerCut(armed.pop())
+        write_marker(location)
+
+    monkeypatch.setattr(Location, "write_empty", failing_write)
+    return armed.append
+
+
+@pytest.fixture
+def unreliable_executor(spark):
+    """Forget all shuffle output again and again, as Spark does for a lost executor; the pauses grow."""
+    shuffle_outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    done = threading.Event()
+
+    def lose_repeatedly():
+        pause = 0.2
+        while not done.wait(pause):
+            shuffle_outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.1
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    yield
+    done.set()
+    saboteur.join()
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,7 +1,5 @@
 """Results stay exact when shuffle output is lost in mid-run and Spark has to compute it again."""
 
-import threading
-
 import pytest
 
 from stargauge.operators.item_cf import score_requests
@@ -10,24 +8,7 @@ from stargauge.settings import CfSettings
 from stargauge.sources.tables import read_tables
 from tests.comparing import assert_matches_sql
 
-
-@pytest.fixture(autouse=True)
-def unreliable_executor(spark):
-    """Forget all shuffle output again and again, as Spark does for a lost executor; the pauses grow."""
-    shuffle_outputs = spark.sparkContext._jsc.sc().env().mapOutputTracker()
-    done = threading.Event()
-
-    def lose_repeatedly():
-        pause = 0.2
-        while not done.wait(pause):
-            shuffle_outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
-            pause *= 1.1
-
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    yield
-    done.set()
-    saboteur.join()
+pytestmark = pytest.mark.usefixtures("unreliable_executor")
 
 
 def test_codes_and_shortlists_survive(spark, awkward_dir):

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stargauge.files import Location
 from stargauge.session import in_parallel
-from stargauge.sources.store import Table
+from stargauge.sources.store import Batch, Table, TableMismatchError
 from stargauge.workspace import materialize, scratch_scope, shared_folder
 from tests.building import frame
 from tests.comparing import assert_same_rows
@@ -37,11 +38,55 @@ def test_an_order_column_outranks_the_order_of_merging(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 9), ("b", 5)])
 
 
-def test_a_version_is_written_once(spark, tmp_path):
+def test_a_batch_is_written_once_whatever_else_is_written(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["key"])
-    table.merge(entries(spark, ("a", 1)), version=1)
-    table.merge(entries(spark, ("a", 2)), version=1)
-    assert_same_rows(table.read(), [("a", 1)])
+    table.merge(entries(spark, ("a", 1)), Batch("stream", 0))
+    table.merge(entries(spark, ("a", 2)), Batch("stream", 0))
+    table.replace(table.read())
+    table.merge(entries(spark, ("b", 1)), Batch("other", 0))
+    table.merge(entries(spark, ("a", 3)), Batch("stream", 0))
+    table.merge(entries(spark, ("c", 1)), Batch("stream", 1))
+    assert_same_rows(table.read(), [("a", 1), ("b", 1), ("c", 1)])
+
+
+def test_other_keys_or_columns_are_refused_before_anything_is_written(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), ["key"], "line_no"), entries(spark, ("a", 2))
+    table.merge(rows)
+    for attempt in [
+        lambda: table.merge(rows.withColumn("line_no", F.lit("1"))),
+        lambda: table.merge(rows.withColumn("more", F.lit(1))),
+        lambda: table.replace(rows.drop("key")),
+        lambda: Table(spark, str(tmp_path), ["key"]).merge(rows),
+        lambda: Table(spark, str(tmp_path), ["line_no"], "line_no").read(),
+    ]:
+        with pytest.raises(TableMismatchError):
+            attempt()
+    assert len(list(tmp_path.iterdir())) == 1
+
+    table.merge(entries(spark, ("a", 1), ("b", 1)).select("line_no", "key"))
+    assert_same_rows(Table(spark, str(tmp_path)).read(), [("a", 2), ("b", 1)])
+
+
+def test_small_merges_neither_rewrite_a_large_table_nor_cost_more_as_they_pile_up(spark, tmp_path, monkeypatch):
+    glob, listed = Location.glob, []
+
+    def counting_glob(location, pattern):
+        listed[-1] += len(found := glob(location, pattern))
+        return found
+
+    table = Table(spark, str(tmp_path), ["key"], max_pending=2)
+    table.replace(spark.range(50_000).selectExpr("string(id) as key", "id as line_no"))
+    (snapshot,) = table.live_paths()
+    monkeypatch.setattr(Location, "glob", counting_glob)
+    for step in range(12):
+        listed.append(0)
+        table.merge(entries(spark, ("0", -step), (f"new{step}", -1)), Batch("stream", step))
+    assert max(listed[-3:]) <= max(listed[:3])
+    assert table.live_paths()[0] == snapshot
+    assert len(table.live_paths()) <= 3
+    assert_same_rows(table.read().where("line_no < 0"), [("0", -11), *((f"new{step}", -1) for step in range(12))])
+    before, after = table.differing(10, 12)
+    assert_same_rows(after.subtract(before), [("0", -11), ("new10", -1), ("new11", -1)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
