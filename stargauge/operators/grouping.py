@@ -1,6 +1,6 @@
 """Joins, rankings and running sums that hold up when one key owns a large share of all rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,28 +88,56 @@ def running_totals(
     slice is summed on its own, and then gets what its group gathered in earlier slices. Keys must not be
     null, and ``order`` should tell a group's rows apart.
     """
+    return _running(rows, keys, order, amounts, F.sum, _added, Window.currentRow)
+
+
+def totals_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """As ``running_totals``, but without the row itself; a group's first row gets 0."""
+    return _running(rows, keys, order, amounts, F.sum, _added, -1)
+
+
+def maxima_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Mapping[str, Column]
+) -> DataFrame:
+    """As ``totals_before``, but the greatest of the earlier values; a group's first row gets null."""
+    return _running(rows, keys, order, values, F.max, F.greatest, -1)
+
+
+def _added(one: Column, other: Column) -> Column:
+    return F.coalesce(one, F.lit(0)) + F.coalesce(other, F.lit(0))
+
+
+def _running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    amounts: Mapping[str, Column],
+    aggregate: Callable[[str | Column], Column],
+    combine: Callable[[Column, Column], Column],
+    last_row: int,
+) -> DataFrame:
     if not keys:
         # As a group of its own, the table is spared Spark's warning about the small window over its slices.
-        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, amounts).drop("_all")
+        whole = rows.withColumn("_all", F.lit(0))
+        return _running(whole, ["_all"], order, amounts, aggregate, combine, last_row).drop("_all")
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*keys, "_slice"]
     carried = {name: f"_carried_{name}" for name in amounts}
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         sliced.groupBy(*piece)
-        .agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        .agg(*[aggregate(amount).alias(name) for name, amount in amounts.items()])
         .select(
             *piece,
             F.count("*").over(earlier).alias("_earlier_slices"),
-            *[F.sum(name).over(earlier).alias(carried[name]) for name in amounts],
+            *[aggregate(name).over(earlier).alias(carried[name]) for name in amounts],
         )
         .where(F.col("_earlier_slices") > 0)
     )
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        name: F.sum(amount).over(so_far) + F.coalesce(carried[name], F.lit(0))
-        for name, amount in amounts.items()
-    }
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
+    totals = {name: combine(aggregate(amount).over(so_far), F.col(carried[name])) for name, amount in amounts.items()}
     # Only one group can cross each border between slices, so the carry has fewer rows than there are slices.
     return (
         sliced.join(F.broadcast(carry), piece, "left")

@@ -65,3 +65,17 @@ BLENDED_SCORES = f"""
     FROM sent m
     LEFT JOIN {last_per("user_id, business_id", "(FROM sent WHERE scorer = 'knn')")} c USING (user_id, business_id)
     WHERE m.scorer = 'trees'"""
+
+POINT_IN_TIME_FEATURES = f"""
+    WITH timed AS (FROM {USABLE_RATINGS} WHERE rated_at IS NOT NULL),
+    of_business AS (
+        SELECT r.line_no, count(*) AS n, avg(p.rating) AS mean
+        FROM timed r JOIN timed p ON p.business_id = r.business_id AND p.rated_at < r.rated_at GROUP BY ALL),
+    of_user AS (
+        SELECT line_no, count(*) AS n, avg(stars) AS mean FROM (
+            SELECT r.line_no, p.business_id, arg_max(p.rating, p.line_no) AS stars
+            FROM timed r JOIN timed p ON p.user_id = r.user_id AND p.rated_at < r.rated_at GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT line_no, user_id, business_id, coalesce(u.n, 0) AS user_n, coalesce(u.mean, 0) AS user_mean,
+           coalesce(b.n, 0) AS business_n, coalesce(b.mean, 0) AS business_mean, rating
+    FROM timed LEFT JOIN of_user u USING (line_no) LEFT JOIN of_business b USING (line_no)"""

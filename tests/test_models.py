@@ -2,12 +2,14 @@
 
 import math
 from collections import defaultdict
-from statistics import fmean, pstdev
+from itertools import permutations, product
+from statistics import fmean, median_low, pstdev
 
 import pytest
 from pyspark.sql import functions as F
 
 from stargauge.jobs.saved import ModelShelf
+from stargauge.operators.explanations import explain_scores, typical_features
 from stargauge.operators.features import FEATURES
 from stargauge.operators.hybrid import stacked_scores
 from stargauge.operators.ratings import labelled
@@ -27,6 +29,7 @@ from stargauge.plans.common import profile_features
 from stargauge.plans.common_sql import REQUESTED_PAIRS, USABLE_RATINGS, item_cf
 from stargauge.settings import TreeSettings
 from stargauge.sources.tables import read_tables
+from tests.building import frame
 from tests.comparing import assert_same_rows, run_sql
 
 TYPED = {"train": USABLE_RATINGS, "test": "requests", "cf": collaborative_sql.ITEM_CF_SCORES}
@@ -115,6 +118,33 @@ def test_without_training_rows_the_model_gives_the_default(spark, empty_dir, awk
     assert_same_rows(scored.select("prediction").distinct(), [(3.0,)])
 
 
+def test_effects_are_the_mean_gains_over_all_orders_of_the_features(spark, tasteful_dir):
+    training = models.training_features(spark, tasteful_dir)
+    model, typical = RatingModel.fit(training, settings=SMALL_TREES), typical_features(training)
+    assert typical == {name: median_low(row[name] for row in training.select(name).collect()) for name in FEATURES}
+
+    own, schema = dict(zip(FEATURES, (4.4, 3.0, 0.0, 2.0, 400.0), strict=True)), " double, ".join(FEATURES) + " double"
+    variants = frame(spark, schema, product(*[(typical[name], own[name]) for name in FEATURES]))
+    scores = {row[:-1]: row.prediction for row in model.score(variants).collect()}
+
+    def worth(names):
+        return scores[tuple(own[name] if name in names else typical[name] for name in FEATURES)]
+
+    def effect(name):
+        predecessors = [order[: order.index(name)] for order in permutations(FEATURES)]
+        return fmean(worth([*names, name]) - worth(names) for names in predecessors)
+
+    explained = explain_scores(model, frame(spark, schema, [own.values()]), typical)
+    assert_same_rows(explained, [(worth(FEATURES), worth([]), *map(effect, FEATURES))])
+
+
+def test_every_requests_effects_add_up_to_its_score(spark, tasteful_dir):
+    rows = models.explain_model_scores(spark, tasteful_dir).collect()
+    assert_answers_well(rows, TYPED, tasteful_dir, "model_score")
+    assert len({row.base_score for row in rows}) == 1
+    assert all(sum(row[4:]) == pytest.approx(row.model_score) for row in rows)
+
+
 def test_stacking_uses_the_exact_collaborative_scores(spark, tasteful_dir):
     rows = models.stacked_hybrid_scores(spark, tasteful_dir).collect()
     assert_answers_well(rows, TYPED, tasteful_dir)
