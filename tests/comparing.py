@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from stargauge.sources.tables import SCHEMAS, table_path
+from stargauge.sources.tables import table_file
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -24,9 +24,8 @@ _SPARK_TYPES = {
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     """The rows of a DuckDB statement over a folder's tables."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if Path(path := table_path(data_dir, name)).exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path}'")
+        for path in Path(data_dir).glob(table_file("*")):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return database.execute(sql).fetchall()
 
 
