@@ -9,6 +9,7 @@ third. A null language or source is a group of its own. Texts of any length coun
 through to the packing whatever their names, and no documents give no rows.
 """
 
+import argparse
 from dataclasses import replace
 from functools import partial
 
@@ -22,6 +23,7 @@ from stargauge.llm.quality_rules import drop_low_quality
 from stargauge.llm.queries import MIXTURE, packing_list
 from stargauge.llm.rows import with_own_columns
 from stargauge.llm.tables import read_corpus
+from stargauge.session import build_session
 from stargauge.workspace import materialize_only
 
 # Repeats would undo the deduplication, so the weights are reached by leaving out a fifth of the words.
@@ -69,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
