@@ -3,25 +3,31 @@
 Only the connected groups are wanted, so most pairs that share a bucket never need a look:
 
 1. Equal texts become one node.
-2. Each bucket compares its members with its pivot, the smallest set in it. That joins a group of near copies
-   with as many comparisons as it has members.
-3. Where a bucket still holds several groups, each member counts the shingles that it shares with any other
-   group. That bounds its overlap with them, and rules out those that merely hold a common passage.
+2. Each bucket compares its members with its pivot, the one that meets the most nodes in all its buckets. That one
+   lies in the middle of its near copies, so they are joined by a few comparisons each.
+3. Where a bucket still holds several groups, its members are filed anew under their rarest shingles, of which
+   similar sets must share one (Xiao et al., 2008). That rules out those that merely hold a common passage.
 4. Whatever pairs between groups remain are compared, in pages.
 
-No step loses a link that would have joined two groups, so the result is that of comparing all pairs in all buckets.
+No step loses a link that would have joined two groups, so all that comparing all pairs in all buckets finds is found.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.minhash import CirculantMinHash, MinHashSettings
-from stargauge.llm.rows import digest, filter_by_key, row_key
+from stargauge.llm.rows import broadcast_if_few, digest, filter_by_key, row_key
 from stargauge.llm.text import per_text, text_or_empty
 from stargauge.operators.graphs import component_roots
 from stargauge.operators.grouping import lookup, paged, spread
 from stargauge.workspace import materialize, materialize_only
 
+# While more pairs than this remain for each member of a bucket, step 2 is repeated for as long as it joins groups.
+_PAIRS_PER_MEMBER = 8
+
 
 def duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``doc_id, text``; other columns are ignored.
@@ -61,9 +67,10 @@ def _judged(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
             .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        members = materialize(_bucket_members(nodes))
+        members = materialize(_with_centrality(nodes.select(F.explode("buckets").alias("bucket"), "node", "size")))
         sets = materialize(_shingle_sets(texts, nodes.join(members, "node", "left_semi"), settings))
-        grouped = materialize(_with_group(nodes.select("digest", "doc_id", "node"), _roots(members, sets, settings)))
+        singletons = nodes.select("digest", "doc_id", F.col("node").alias("group"))
+        grouped = materialize(reduce(_regrouped, _mergers(members, sets, settings), singletons))
         first_ids = grouped.groupBy("group").agg(F.min("doc_id").alias("first_id"))
         component_id = F.coalesce("first_id", "doc_id")
         return lookup(sketches, lookup(grouped, first_ids, "group").select("digest", "first_id"), "digest").select(
@@ -77,86 +84,114 @@ def _judged(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     return materialize_only(docs.sparkSession, build)
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket, node, size`` for the buckets that hold more than one node."""
-    entries = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    return lookup(entries, shared, "bucket", "left_semi")
+def _with_centrality(entries: DataFrame) -> DataFrame:
+    """The entries of buckets that hold several, with the total size of their node's buckets."""
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+    centrality = F.sum("count").over(Window.partitionBy("node"))
+    return lookup(entries, sizes, "bucket", "inner").withColumn("centrality", centrality).drop("count")
 
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Shingle some nodes' texts again, which costs far less than storing the sets of all."""
-    key = _key(F.col("digest"))
-    wanted = materialize(nodes.select(key.alias("key"), "node"))
-    found = filter_by_key(texts, key, wanted.select("key"), "left_semi").select(key.alias("key"), "text")
+    key = _key(F.col("digest")).alias("key")
+    found = texts.select(key, "text").join(broadcast_if_few(nodes.select(key, "node")), "key")
     shingles = per_text(F.col("text"), CirculantMinHash(settings).shingles, "array<bigint>")
-    return found.dropDuplicates(["key"]).join(wanted, "key").select("node", shingles.alias("shingles"))
+    return found.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
+
 
+def _mergers(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> Iterator[DataFrame]:
+    """Tables, to be applied in turn, that each let groups ``b`` become part of groups ``a``."""
+    others = _beside_pivots(members.withColumn("group", F.col("node")))
+    yield (merger := component_roots(_links(_pairs_with_pivots(others, settings), sets, settings)))
 
-def _roots(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """An edge from the smallest node ``a`` of each group to each other member ``b``."""
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("size", "node")).alias("pivot"))
-    others = materialize(lookup(members, pivots, "bucket", "inner").where(F.col("node") != F.col("pivot.node")))
-    may_fit = _similar(F.col("pivot.size"), F.col("pivot.size"), F.col("size"), settings)
-    roots = component_roots(_verified(others.where(may_fit).select("pivot.node", "node"), sets, settings))
+    others = materialize(_regrouped(others.select("bucket", "node", "group"), merger))
+    mixed = others.groupBy("bucket").agg(_is_mixed()).where("is_mixed")
+    sets = materialize(sets.join(lookup(others, mixed, "bucket", "left_semi").drop("bucket").distinct(), "node"))
+    members = _under_rarest_shingles(sets, settings)
+    while _is_crowded(buckets := materialize(_census(members))):
+        others = _beside_pivots(_with_centrality(lookup(members, buckets, "bucket", "left_semi")))
+        yield (merger := component_roots(_links(_pairs_with_pivots(others, settings), sets, settings)))
+        if merger.isEmpty():
+            break
+        members = materialize(_regrouped(members, merger))
+    yield component_roots(_links(_pairs_between_groups(members, buckets, settings), sets, settings))
 
-    unsettled = materialize(_in_mixed_buckets(materialize(_with_group(others.drop("pivot"), roots))))
-    pairs = _pairs_between_groups(_able_to_link(unsettled, sets, settings), settings)
-    links = materialize(_verified(pairs, sets, settings))
-    return roots if links.isEmpty() else component_roots(roots.unionByName(links))
+
+def _regrouped(rows: DataFrame, merger: DataFrame) -> DataFrame:
+    merged = lookup(rows, merger.toDF("root", "group"), "group")
+    return merged.withColumn("group", F.coalesce("root", "group")).drop("root")
 
 
 def _similar(overlap: Column, size: Column, other_size: Column, settings: MinHashSettings) -> Column:
     return 100 * overlap >= settings.min_percent * (size + other_size - overlap)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Those pairs of nodes whose full sets are similar, as distinct edges ``a < b``."""
-    pairs = pairs.toDF("x", "y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-    pairs = with_sets = materialize(pairs)
-    for end in ("a", "b"):
-        needed = sets.toDF(end, f"set_{end}").join(pairs.select(end).distinct(), end, "left_semi")
-        with_sets = lookup(with_sets, needed.hint("merge"), end, "inner")
-    overlap, *sizes = (F.size(one).cast("bigint") for one in (F.array_intersect("set_a", "set_b"), "set_a", "set_b"))
-    return with_sets.where(_similar(overlap, *sizes, settings)).select("a", "b")
+def _is_mixed() -> Column:
+    return (F.min("group") < F.max("group")).alias("is_mixed")
+
 
+def _beside_pivots(members: DataFrame) -> DataFrame:
+    """All members but the pivots, each with its bucket's ``pivot``."""
+    pivot = F.max_by(F.struct("node", "group", "size"), F.struct("centrality", -F.col("size"), "node"))
+    beside = lookup(members, members.groupBy("bucket").agg(pivot.alias("pivot")), "bucket", "inner")
+    return materialize(beside.where(F.col("node") != F.col("pivot.node")))
 
-def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return lookup(rows, roots.toDF("group", "node"), "node").withColumn("group", F.coalesce("group", "node"))
 
+def _pairs_with_pivots(others: DataFrame, settings: MinHashSettings) -> DataFrame:
+    may_fit = _similar(F.least("pivot.size", "size"), F.col("pivot.size"), F.col("size"), settings)
+    apart = others.where((F.col("pivot.group") != F.col("group")) & may_fit)
+    return apart.select("pivot.node", "pivot.group", "node", "group")
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    return lookup(members, _held_by_several_groups(members, "bucket"), "bucket", "left_semi")
 
+def _links(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """From pairs of nodes with their groups, the distinct groups ``a < b`` of those whose full sets are similar."""
+    pairs = materialize(pairs.toDF("x", "x_group", "y", "y_group").distinct())
+    for end in ("x", "y"):
+        pairs = lookup(pairs, sets.select("node", "shingles").toDF(end, f"{end}_set"), end, "inner")
+    overlap, *sizes = (F.size(one).cast("bigint") for one in (F.array_intersect("x_set", "y_set"), "x_set", "y_set"))
+    linked = pairs.where(_similar(overlap, *sizes, settings))
+    return linked.selectExpr("least(x_group, y_group) as a", "greatest(x_group, y_group) as b").distinct()
 
-def _held_by_several_groups(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed").select(key)
 
+def _under_rarest_shingles(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """File each node in a ``bucket`` for each shingle that could be the rarest it shares with a similar outsider.
 
-def _able_to_link(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The members whose ``reach``, the shingles that other groups hold too, could link them within their bucket."""
-    nodes = members.select("node", "group").distinct()
-    held = sets.join(nodes, "node").select("node", "group", F.explode("shingles").alias("shingle"))
-    shared = lookup(held, _held_by_several_groups(held, "shingle"), "shingle", "left_semi")
+    Their overlap is then at most its ``reach``: its shingles from this one on that other groups hold too.
+    """
+    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
+    held = sized.select("node", "group", "size", F.explode("shingles").alias("bucket"))
+    shared = held.groupBy("bucket").agg(F.count("*").alias("n_holders"), _is_mixed()).where("is_mixed")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "bucket")
+    ranked = lookup(held, shared, "bucket", "inner").select(
+        *held.columns, F.row_number().over(commonest_first).cast("bigint").alias("reach")
+    )
     reach, size = F.col("reach"), F.col("size")
-    reaching = members.join(shared.groupBy("node").agg(F.count("*").alias("reach")), "node")
-    reaching = materialize(reaching.where(_similar(reach, size, reach, settings)))
-    smallest = reaching.groupBy("bucket").agg(F.min("size").alias("smallest"))
-    able = lookup(reaching, smallest, "bucket", "inner").where(_similar(reach, size, F.col("smallest"), settings))
-    return materialize(able.drop("smallest"))
+    filed = materialize(ranked.where(_similar(reach, size, reach, settings)))
+    beside = lookup(filed, filed.groupBy("bucket").agg(F.min("size").alias("smallest")), "bucket", "inner")
+    return materialize(beside.where(_similar(reach, size, F.col("smallest"), settings)).drop("smallest"))
+
+
+def _census(members: DataFrame) -> DataFrame:
+    """Each bucket that holds several groups, with its ``largest`` group and how many members are outside it."""
+    groups = members.groupBy("bucket", "group").count()
+    buckets = groups.groupBy("bucket").agg(
+        F.sum("count").alias("n_members"),
+        (F.sum("count") - F.max("count")).alias("n_outsiders"),
+        F.max_by("group", "count").alias("largest"),
+    )
+    return buckets.where(F.col("n_outsiders") > 0)
+
 
+def _is_crowded(buckets: DataFrame) -> bool:
+    return bool(buckets.selectExpr(f"sum(double(n_members) * (n_outsiders - {_PAIRS_PER_MEMBER})) > 0").first()[0])
 
-def _pairs_between_groups(members: DataFrame, settings: MinHashSettings) -> DataFrame:
+
+def _pairs_between_groups(members: DataFrame, buckets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Pair the members outside a bucket's largest group with those of other groups, as far as their reach allows."""
-    buckets = (
-        members.groupBy("bucket", "group")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n_members"), F.max_by("group", F.struct("count", "group")).alias("largest"))
-    )
     members = lookup(members, buckets, "bucket", "inner")
     outsiders = members.where(F.col("group") != F.col("largest"))
     dealt, repeated = paged(members, outsiders, "node", F.col("n_members"), settings.page_size, "page")
     meeting = spread(dealt, "bucket", "page").alias("x").join(repeated.alias("y"), ["bucket", "page"])
+    once = (F.col("x.group") == F.col("x.largest")) | (F.col("x.group") < F.col("y.group"))
     may_fit = _similar(F.least("x.reach", "y.reach"), F.col("x.size"), F.col("y.size"), settings)
-    return meeting.where((F.col("x.group") != F.col("y.group")) & may_fit).select("x.node", "y.node")
+    return meeting.where(once & may_fit).select("x.node", "x.group", "y.node", "y.group")

@@ -41,12 +41,15 @@ def row_key(*values: Column) -> Column:
     return digest(F.to_json(F.struct(*[value.alias(str(place)) for place, value in enumerate(values)])))
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Store a narrow table for a join. It is counted, and broadcast only if it is small; else both sides shuffle."""
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def filter_by_key(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """The rows whose ``key`` is (``left_semi``) or is not (``left_anti``) in a one-column table."""
-    keys = materialize(keys.toDF("key").distinct())
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return unpacked(packed(rows, key=key).join(keys, "key", how))
+    return unpacked(packed(rows, key=key).join(broadcast_if_few(keys.toDF("key")), "key", how))
 
 
 def count_at_most(ascending: Column, value: Column) -> Column:
