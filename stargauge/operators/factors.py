@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.draws import uniform
 from stargauge.functions.numbers import clamp, ratio
-from stargauge.operators.grouping import lookup, spread, top_k
+from stargauge.operators.grouping import lookup, running_totals, spread, top_k
 from stargauge.operators.least_squares import ridge_solutions
 from stargauge.operators.matrix import CODES, RatingMatrix
 from stargauge.operators.offsets import Offsets
@@ -17,9 +17,14 @@ from stargauge.session import in_parallel
 from stargauge.settings import DEFAULT_RATING, FactorSettings
 from stargauge.workspace import materialize
 
-# The search for recommendations divides businesses by offset and by vector length, into this many steps each.
-_GRID_STEPS = 32
-_SEEDS_PER_PLACE = 3
+# The search for recommendations ranks businesses by offset. Its first round takes this many for each place on a
+# list, and each further round reaches this many times as far down.
+_FIRST_ROUND_PER_PLACE = 3
+_ROUND_GROWTH = 16
+
+# Blocks divide each doubling of the rank, and the range of vector lengths, into so many parts.
+_TIERS_PER_DOUBLING = 4
+_LENGTH_STEPS = 16
 _BOUND_SLACK = 1e-9
 
 
@@ -79,46 +84,55 @@ class FactorModel:
     def recommend(self, list_size: int = 10) -> DataFrame:
         """Each user's highest-scoring unrated businesses in the whole catalogue, with the unlimited score.
 
-        The answer is exact, yet users are not scored against every business. Businesses are grouped into
-        blocks of like offset and vector length. No business can score above its block's top offset plus the
-        product of the vector lengths, so a user visits only the blocks that could beat their ``_bars``.
+        The answer is exact, yet users are not scored against every business. The catalogue is searched in rounds
+        from the highest offsets down, and a user's last place so far is the bar for the next round.
         """
         catalogue = materialize(self._in_blocks())
+        n_businesses, rank = catalogue.count(), F.col("rank")
+        users, depth = self.users.withColumn("bar", F.lit(None).cast("double")), _FIRST_ROUND_PER_PLACE * list_size
+        lists = self._best_unrated(self._contenders(users, catalogue.where(rank <= depth)), list_size)
+        while depth < n_businesses:
+            lists = materialize(lists)
+            bars = lists.where(F.col("list_rank") == list_size).select("user", F.col("score").alias("bar"))
+            further = catalogue.where(rank.between(depth + 1, depth * _ROUND_GROWTH))
+            contenders = self._contenders(self.users.join(bars, "user", "left"), further)
+            lists = self._best_unrated(lists.select(contenders.columns).union(contenders), list_size)
+            depth *= _ROUND_GROWTH
+        named = self.matrix.with_business_ids(self.matrix.with_user_id(lists), business_id="business")
+        return named.select("user_id", "list_rank", "business_id", "score")
+
+    def _contenders(self, users: DataFrame, catalogue: DataFrame) -> DataFrame:
+        scored = self._visits(users, catalogue).withColumn("score", self._score())
+        return scored.where(F.col("bar").isNull() | (F.col("score") >= F.col("bar"))).select(*CODES, "score")
+
+    def _visits(self, users: DataFrame, catalogue: DataFrame) -> DataFrame:
+        """Pair users with the businesses of those blocks that could reach their ``bar``.
+
+        No business can score above its block's top offset plus the product of the vector lengths.
+        """
         blocks = catalogue.groupBy("block").agg(
             F.max("business_offset").alias("offset"), F.max("length").alias("length")
         )
-        users = self._bars(list_size).withColumn("user_length", self._length("user_vector"))
 
         def within_reach(block: Column) -> Column:
             ceiling = self.mean + F.col("user_offset") + block["offset"] + F.col("user_length") * block["length"]
             return F.col("bar").isNull() | (ceiling + _BOUND_SLACK >= F.col("bar"))
 
         visits = (
-            spread(users, "user")
+            spread(users.withColumn("user_length", self._length("user_vector")), "user")
             .withColumn("blocks", _as_array(blocks))
             .select(*self.users.columns, "bar", F.explode(F.filter("blocks", within_reach)["block"]).alias("block"))
         )
-        scored = lookup(visits, catalogue, "block", "inner").withColumn("score", self._score())
-        contenders = scored.where(F.col("bar").isNull() | (F.col("score") >= F.col("bar")))
-        lists = self._best_unrated(contenders, list_size)
-        named = self.matrix.with_business_ids(self.matrix.with_user_id(lists), business_id="business")
-        return named.select("user_id", "list_rank", "business_id", "score")
-
-    def _bars(self, list_size: int) -> DataFrame:
-        """Users with the ``bar`` that their last place reaches among a few well-liked businesses, if any."""
-        seeds = self.businesses.orderBy(F.desc("business_offset"), "business").limit(_SEEDS_PER_PLACE * list_size)
-        tried = spread(self.users, "user").withColumn("seeds", _as_array(seeds)).select("*", F.inline("seeds"))
-        lists = self._best_unrated(tried.withColumn("score", self._score()), list_size)
-        bars = lists.where(F.col("list_rank") == list_size).select("user", F.col("score").alias("bar"))
-        return self.users.join(bars, "user", "left")
+        return lookup(visits, catalogue, "block", "inner")
 
     def _in_blocks(self) -> DataFrame:
-        catalogue = self.businesses.withColumn("length", self._length("business_vector"))
-        block = F.lit(0)
-        for name in ("business_offset", "length"):
-            low, high = (F.lit(end) for end in catalogue.agg(F.min(name), F.max(name)).first())
-            block = block * (_GRID_STEPS + 1) + F.floor(_GRID_STEPS * ratio(F.col(name) - low, high - low))
-        return catalogue.withColumn("block", block)
+        """Businesses with their ``rank`` by offset. A ``block`` is small beside its rank, whatever the catalogue."""
+        measured = self.businesses.withColumn("length", self._length("business_vector"))
+        longest = F.lit(measured.agg(F.max("length")).first()[0])
+        ranked = running_totals(measured, [], [F.desc("business_offset"), "business"], {"rank": F.lit(1)})
+        tier = F.floor(_TIERS_PER_DOUBLING * F.log2("rank"))
+        step = F.floor(_LENGTH_STEPS * ratio(F.col("length"), longest))
+        return ranked.withColumn("block", tier * (_LENGTH_STEPS + 1) + step)
 
     def _best_unrated(self, scored: DataFrame, list_size: int) -> DataFrame:
         unrated = scored.select(*CODES, "score").join(self.matrix.cells.select(*CODES), list(CODES), "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stargauge.functions.metrics import rmse
 from stargauge.operators.factors import FactorModel
 from stargauge.operators.least_squares import ridge_solutions
+from stargauge.operators.matrix import RatingMatrix
 from stargauge.operators.offsets import offset_predictions
 from stargauge.operators.ratings import labelled
 from stargauge.plans import collaborative, ratings_sql, recommendations
@@ -84,6 +85,26 @@ def test_recommendations_equal_a_search_of_the_whole_catalogue(spark, request, f
     assert_same_rows(model.recommend(), expected)
 
 
+def test_a_larger_catalogue_costs_a_user_few_more_scores(spark, monkeypatch):
+    visits, scored = FactorModel._visits, Counter()
+
+    def entities(side, count):
+        vector = F.array(*[0.1 * F.randn(axis) for axis in range(3)])
+        rows = spark.range(count).select("id", "id", 0.5 * F.randn(9), vector)
+        return rows.toDF(side, f"{side}_id", f"{side}_offset", f"{side}_vector")
+
+    def counting(model, *tables):
+        scored[model.businesses.count()] += (pairs := visits(model, *tables)).count()
+        return pairs
+
+    monkeypatch.setattr(FactorModel, "_visits", counting)
+    for size in (400, 40_000):
+        users, businesses = entities("user", 100), entities("business", size)
+        matrix = RatingMatrix(users, businesses, spark.range(0).selectExpr("id as user", "id as business"))
+        assert FactorModel(matrix, 3.0, users, businesses, 3).recommend().count() == 1000
+    assert scored[40_000] < 1.5 * scored[400] < 100 * 60
+
+
 def test_every_user_gets_a_full_list_of_unrated_businesses(spark, awkward_dir):
     rows = recommendations.factor_model_recommendations(spark, awkward_dir).collect()
     rated = set(run_sql(f"SELECT user_id, business_id FROM ({ratings_sql.LATEST_RATINGS})", awkward_dir))
