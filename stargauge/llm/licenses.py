@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargauge.llm.batches import per_text
 from stargauge.llm.license_texts import known_texts
-from stargauge.llm.text import per_text
 from stargauge.operators.grouping import lookup
 from stargauge.workspace import materialize
 
@@ -103,7 +103,7 @@ def find_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
 
     The ``scope`` is the entire ``text``, an entire ``paragraph`` or an entire ``line``; lines count from 1. Null and
     empty texts match nothing. Each row of ``doc_id, text`` is scanned whole and on its own, repeats included, and
-    other columns are ignored. A text that the catalogue gives to several licenses matches each.
+    other columns are ignored. A text that the catalogue gives to several licenses matches each. No rows give no rows.
     """
     found = _looked_up(docs, catalogue).where(F.col("license").isNotNull())
     return found.select("doc_id", "scope", "first_line", "last_line", "license", "terms")

@@ -52,7 +52,8 @@ def strip_boilerplate(
     Lines end at ``\\n`` and are compared without the white space around them. A page counts once for a line
     however often it holds it, and a repeated row is another page. Blank lines stay. Every row is returned: a null
     text stays null and has no lines, a page of nothing but boilerplate becomes empty, and a page without a site
-    is unchanged. The results replace columns of their names.
+    is unchanged. Texts of any length count whole, and no rows give no rows. The results replace columns of their
+    names.
     """
     # However many pages a site has, its list is shorter than its mean number of lines a page over the ratio.
     lists = boilerplate_lines(pages, site, settings).groupBy("site").agg(

@@ -48,12 +48,12 @@ class Mixture:
 def mix(docs: DataFrame, mixture: Mixture, n_tokens: Column | None = None) -> DataFrame:
     """The chosen rows of ``doc_id, text, lang, source`` with their ``domain``, once for each ``epoch`` from 0.
 
-    Tokens are words unless ``n_tokens`` says otherwise. Documents are never cut: a leaf ends with the one that
-    meets its budget. If the corpus cannot supply the whole budget, all of it is used ``max_epochs`` times.
+    Tokens are words unless ``n_tokens`` says otherwise. However long, a document is never cut: a leaf ends with
+    the one that meets its budget. If the corpus cannot supply the whole budget, all is used ``max_epochs`` times.
 
     Rows without tokens, such as null texts, are never chosen. A null language or source is a node of the default
     weight. Rows that are equal in id and text count each and are chosen together. The choice does not depend on
-    how the input is partitioned. The results replace columns of their names.
+    how the input is partitioned, and no rows give no rows. The results replace columns of their names.
     """
     domain = F.coalesce(_value_of(mixture.domains, F.col("source"), "string"), F.lit(mixture.default_domain))
     rows = packed(

@@ -18,9 +18,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stargauge.llm.batches import per_text
 from stargauge.llm.minhash import CirculantMinHash, MinHashSettings
 from stargauge.llm.rows import broadcast_if_few, digest, filter_by_key, row_key
-from stargauge.llm.text import per_text, text_or_empty
+from stargauge.llm.text import text_or_empty
 from stargauge.operators.graphs import component_roots
 from stargauge.operators.grouping import lookup, paged, spread
 from stargauge.workspace import materialize, materialize_only
@@ -35,7 +36,7 @@ def duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSetting
     A document's set is its distinct shingles of words, with A-Z lowered. Two are linked if their sets' Jaccard
     similarity reaches the threshold. ``component_id`` is the smallest id that links lead to, and the document
     with that id is ``kept``. A null or blank text is linked with nothing. Texts of any length count whole. Each
-    row is judged by its own text, repeated ids too. A row without an id is never kept.
+    row is judged by its own text, repeated ids too. A row without an id is never kept. No rows give no rows.
     """
     return _judged(docs, settings).drop("key")
 

@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.llm.batches import per_text
 from stargauge.llm.ordinal import fit_ordinal, telling_features
 from stargauge.llm.rows import packed, unpacked
-from stargauge.llm.text import per_text
 from stargauge.operators.grouping import running_totals
 from stargauge.workspace import materialize
 
@@ -98,7 +98,8 @@ class GradeModel:
 
         A row is kept if that probability reaches ``min_probability``. A null text is graded as an empty one, and
         equal texts get equal results. A model that saw a single grade gives it to all. One that saw none gives
-        nulls and keeps every row. The results replace columns of their names.
+        nulls and keeps every row. Texts of any length count whole, and no rows give no rows. The results replace
+        columns of their names.
         """
         above = [(1 + F.tanh((F.col("score") - threshold) / 2)) / 2 for threshold in self.thresholds]
         expected = tail = F.lit(None).cast("double")

@@ -50,7 +50,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     whole corpus; if that has too few as well, ``distance`` is null and the base rules alone decide.
 
     Texts of any length count whole. A null text is empty and fails. A null language or source makes a group like
-    any other value. Every row is judged, repeats included, and the results replace columns of their names.
+    any other value. Every row is judged, repeats included, and no rows give no rows. The results replace
+    columns of their names.
     """
     group = F.to_json(F.array(*[F.col(name).cast("string") for name in rules.group_by]))
     counted = materialize(with_statistics(packed(docs, without=["text"], text=text_or_empty(), group=group)))

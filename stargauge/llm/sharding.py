@@ -34,8 +34,9 @@ def shuffle_into_shards(docs: DataFrame, settings: ShardSettings = ShardSettings
     """Give each row of ``doc_id, text`` a ``shard`` and a ``slot`` there, gapless from 0.
 
     Shards differ by one row at most. The order depends on the rows and the settings alone, not on how the input
-    is partitioned. Every row gets a slot of its own, whatever is null, empty or repeated; rows that are equal in
-    id and text share a bucket, which spills if it outgrows memory. The results replace columns of their names.
+    is partitioned. Every row gets a slot of its own, whatever is null, empty, long or repeated; rows that are equal
+    in id and text share a bucket, which spills if it outgrows memory. No rows give no rows. The results replace
+    columns of their names.
     """
     # The marker tells a null id from a null text, which the hash would both skip.
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", F.lit("text"), "text")

@@ -44,12 +44,12 @@ class HammingSearch:
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by its 64-bit ``fingerprint``, which depends on nothing but that whole text.
+    """Replace ``text`` by its 64-bit ``fingerprint``, which depends on nothing but that whole text, however long.
 
     Each distinct word, in lower case, votes for the set bits of its hash and against the others. Its weight grows
     with the logarithm of its count, and with its length, which stands in for rarity without a pass over the corpus.
-    A tied bit is 0, so null and blank texts get 0. Rows that are equal in all columns give one row. The result
-    replaces a column of its name.
+    A tied bit is 0, so null and blank texts get 0. Rows that are equal in all columns give one row, and no rows
+    give none. The result replaces a column of its name.
     """
     text = text_or_empty()
     ordered, starts = F.col("ordered"), F.col("starts")

@@ -94,7 +94,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     A ``listed`` rule fits its host and all subdomains if the path starts with its own. The longest that fits is
     named in ``rule`` and gives the verdict; otherwise ``mined_rule``, the most confident of the ``mined`` rules
     that match, gives it. Ties go to blocking. A null or malformed URL has an empty host and path and is allowed.
-    Every row is judged on its own, repeats included, and the results replace columns of their names.
+    A URL of any length counts whole. Every row is judged on its own, repeats included, and no rows give no rows.
+    The results replace columns of their names.
     """
     url = F.col("url")
     urls = packed(pages, host=url_host(url), path=url_path(url), tokens=url_tokens(url))
