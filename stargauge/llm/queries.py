@@ -42,7 +42,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract(url_path(F.col("url")), r"/(\d++)\D*+$", 1).try_cast("bigint")
     labelled = lookup(pages.withColumn("doc_id", number), _grades(spark, data_dir), "doc_id", "inner")
     mined = mine_rules(labelled.withColumn("blocked", F.col("grade") < CLEAN))
-    return judge_urls(pages, rule_list(spark, URL_RULES), mined)
+    return judge_urls(pages, rule_list(spark, URL_RULES), mined).drop("url")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

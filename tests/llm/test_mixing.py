@@ -26,7 +26,7 @@ def test_a_shortage_goes_to_siblings_before_it_goes_to_ancestors(spark):
     assert budgets(spark, supplies, mixture) == expected
 
 
-def test_budgets_equal_those_of_handing_shortages_on_round_by_round(spark, scattered):
+def test_budgets_equal_those_of_handing_shortages_on_step_by_step(spark, scattered):
     dice = random.Random(1)
     supplies = {"/".join(dice.choices("abcde", k=3)): int(10 ** dice.uniform(1, 5)) for _ in range(60)}
     weights = {level: {name: dice.uniform(0.1, 5) for name in "abcd"} for level in LEVELS}
