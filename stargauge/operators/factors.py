@@ -17,10 +17,10 @@ from stargauge.session import in_parallel
 from stargauge.settings import DEFAULT_RATING, FactorSettings
 from stargauge.workspace import materialize
 
-# The search for recommendations ranks businesses by offset. Its first round takes this many for each place on a
-# list, and each further round reaches this many times as far down.
-_FIRST_ROUND_PER_PLACE = 3
-_ROUND_GROWTH = 16
+# The search for recommendations ranks businesses by offset. Its first pass takes this many for each place on a
+# list, and each further pass reaches this many times as far down.
+_FIRST_PASS_PER_PLACE = 3
+_PASS_GROWTH = 16
 
 # Blocks divide each doubling of the rank, and the range of vector lengths, into so many parts.
 _TIERS_PER_DOUBLING = 4
@@ -84,20 +84,20 @@ class FactorModel:
     def recommend(self, list_size: int = 10) -> DataFrame:
         """Each user's highest-scoring unrated businesses in the whole catalogue, with the unlimited score.
 
-        The answer is exact, yet users are not scored against every business. The catalogue is searched in rounds
-        from the highest offsets down, and a user's last place so far is the bar for the next round.
+        The answer is exact, yet users are not scored against every business. The catalogue is searched in passes
+        from the highest offsets down, and a user's last place so far is the bar for the next pass.
         """
         catalogue = materialize(self._in_blocks())
         n_businesses, rank = catalogue.count(), F.col("rank")
-        users, depth = self.users.withColumn("bar", F.lit(None).cast("double")), _FIRST_ROUND_PER_PLACE * list_size
+        users, depth = self.users.withColumn("bar", F.lit(None).cast("double")), _FIRST_PASS_PER_PLACE * list_size
         lists = self._best_unrated(self._contenders(users, catalogue.where(rank <= depth)), list_size)
         while depth < n_businesses:
             lists = materialize(lists)
             bars = lists.where(F.col("list_rank") == list_size).select("user", F.col("score").alias("bar"))
-            further = catalogue.where(rank.between(depth + 1, depth * _ROUND_GROWTH))
+            further = catalogue.where(rank.between(depth + 1, depth * _PASS_GROWTH))
             contenders = self._contenders(self.users.join(bars, "user", "left"), further)
             lists = self._best_unrated(lists.select(contenders.columns).union(contenders), list_size)
-            depth *= _ROUND_GROWTH
+            depth *= _PASS_GROWTH
         named = self.matrix.with_business_ids(self.matrix.with_user_id(lists), business_id="business")
         return named.select("user_id", "list_rank", "business_id", "score")
 
