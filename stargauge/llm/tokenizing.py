@@ -1,6 +1,8 @@
 """Token ids for a batch of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import math
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,9 @@ _ID_LISTS = pa.list_(pa.uint32())
 _TEXTS_AT_ONCE = 256
 _RUNS_AT_ONCE = 500
 
+# Words are shared among about this much text, which bounds the memory that a task needs for them.
+_BYTES_AT_ONCE = 16 << 20
+
 # A plain word is a run of Latin-1 letters and then a run of marks. Normalizing it can only lower its case.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = '!"#$%&()*,.:;?'
@@ -21,7 +26,7 @@ class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     If the vocabulary marks word ends and drops white space and case, a word's ids do not depend on its neighbors.
-    Each distinct word of a batch is then encoded once, and plain ones go straight to the tokenizer's merges. That
+    Each distinct word of many texts is then encoded once, and plain ones go straight to the tokenizer's merges. That
     is several times faster. Any other vocabulary encodes text by text.
     """
 
@@ -38,37 +43,35 @@ class Encoder:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         probe = pa.array([f" {_LETTERS}{_MARKS}\t\r\n{' '.join(_LETTERS)}  Word{' word'.join(_MARKS)}"])
-        self.works_by_word = bool(suffix) and next(self._by_word(probe)).equals(self._whole(probe))
+        self.works_by_word = bool(suffix) and next(self._by_word([probe])).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of non-null texts, in their order, for a few texts at a time."""
-        if self.works_by_word:
-            return self._by_word(texts)
-        return (self._whole(texts[at : at + _TEXTS_AT_ONCE]) for at in range(0, len(texts), _TEXTS_AT_ONCE))
+        portions = [texts[at : at + _TEXTS_AT_ONCE] for at in range(0, len(texts), _TEXTS_AT_ONCE)]
+        if not (self.works_by_word and portions):
+            return map(self._whole, portions)
+        n_spans = math.ceil(texts.nbytes / _BYTES_AT_ONCE)
+        return chain.from_iterable(map(self._by_word, _evenly(portions, n_spans)))
 
     def _whole(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode
         return pa.array([encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _ID_LISTS)
 
-    def _by_word(self, texts: pa.Array) -> Iterator[pa.ListArray]:
-        split = pc.ascii_split_whitespace(texts)
-        borders, words = split.offsets.to_numpy(), split.flatten().dictionary_encode()
-        del split
-        word_ids = self._word_ids(words.dictionary)
-        for at in range(0, len(texts), _TEXTS_AT_ONCE):
-            own = borders[at : at + _TEXTS_AT_ONCE + 1]
-            yield _joined(word_ids.take(words.indices[own[0] : own[-1]]), own - own[0])
+    def _by_word(self, portions: list[pa.Array]) -> Iterator[pa.ListArray]:
+        """Only one portion's words are ever held as strings; the others wait as numbers."""
+        borders, words = zip(*map(_numbered_words, portions), strict=True)
+        words = pa.chunked_array(words).unify_dictionaries().chunks
+        word_ids = self._word_ids(words[0].dictionary)
+        for own_borders, own_words in zip(borders, words, strict=True):
+            yield _joined(word_ids.take(own_words.indices), own_borders)
 
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
-        plain = pc.extract_regex(words, _PLAIN_WORD)
-        letters, marks = (part.fill_null("") for part in plain.flatten())
-        parts = [
-            _once_each(self._runs, pc.utf8_lower(letters)),
-            _once_each(self._whole, marks),
-            _once_each(self._whole, pc.if_else(plain.is_valid(), "", words)),
-        ]
-        word_by_word = np.arange(len(parts) * len(words)).reshape(len(parts), -1).T.ravel()
-        return _joined(pa.concat_arrays(parts).take(word_by_word), np.arange(len(words) + 1) * len(parts))
+        letters, marks, others = _plain_parts(words)
+        parts = pa.concat_arrays(
+            [_once_each(self._runs, letters), _once_each(self._whole, marks), _once_each(self._whole, others)]
+        )
+        places = np.arange(len(parts) + 1, dtype=np.int32)
+        return _joined(parts.take(places[:-1].reshape(3, -1).T.ravel()), places[::3])
 
     def _runs(self, runs: pa.Array) -> pa.ListArray:
         """Encode runs of lower-case letters many at a time, and part the ids again at their word ends."""
@@ -82,8 +85,27 @@ class Encoder:
         return pa.ListArray.from_arrays(ends.take(n_filled, mode="clip"), ids)
 
 
+def _evenly(items: list, n_parts: int) -> list[list]:
+    size = math.ceil(len(items) / n_parts)
+    return [items[at : at + size] for at in range(0, len(items), size)]
+
+
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    split = pc.ascii_split_whitespace(texts)
+    return split.offsets.to_numpy(), split.flatten().dictionary_encode()
+
+
+def _plain_parts(words: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """The lower-case letters and the marks of plain words, and the other words whole; elsewhere empty strings."""
+    plain = pc.extract_regex(words, _PLAIN_WORD)
+    letters, marks = (part.fill_null("") for part in plain.flatten())
+    return pc.utf8_lower(letters), marks, pc.if_else(plain.is_valid(), "", words)
+
+
 def _once_each(encode: Callable[[pa.Array], pa.ListArray], strings: pa.Array) -> pa.ListArray:
     distinct = strings.dictionary_encode()
+    # Arrow would keep the memory of its hash tables, which the tokenizer cannot reuse.
+    pa.default_memory_pool().release_unused()
     return encode(distinct.dictionary).take(distinct.indices)
 
 
