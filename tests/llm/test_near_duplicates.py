@@ -83,7 +83,10 @@ def test_masses_of_copies_and_a_common_passage_cost_few_comparisons(spark, monke
     assert sum(compared) < 15 * len(texts)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+@pytest.mark.usefixtures("unreliable_executor")
+def test_one_row_of_each_group_stays_also_without_broadcasts_and_with_lost_shuffles(spark, monkeypatch, scattered):
+    monkeypatch.setattr("stargauge.llm.rows.MAX_BROADCAST_KEYS", 0)
+    scattered()
     rows = ODD_DOCUMENTS + numbered(["a b c", "A b c", "a b"])
     kept = drop_near_duplicates(documents(spark, rows, "key", "row", "kept", "a.`b")).collect()
     assert sorted(row.doc_id for row in kept) == [-(2**63), -7, -6, -6, -5, -4, -3, -2, -1, 0, 2, 2**63 - 1]
