@@ -27,7 +27,7 @@ class MinHashSettings:
     band_size: int = 4
     universe_bits: int = 22
     seed: int = 42
-    page_size: int = 500
+    page_size: int = 64
 
 
 class CirculantMinHash:
