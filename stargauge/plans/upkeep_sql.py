@@ -7,8 +7,11 @@ from stargauge.plans.common_sql import (
     MERGED_RATINGS,
     RATINGS_THEN_FEED,
     REQUESTED_PAIRS,
+    USABLE_RATINGS,
     USER_PROFILES,
+    coratings,
     item_cf,
+    last_per,
     pearson_pairs,
 )
 from stargauge.plans.delivery_sql import DELIVERED_BUSINESSES, DELIVERED_USERS
@@ -51,3 +54,17 @@ BACKLOG_PREDICTIONS = f"""
                dense_rank() OVER (ORDER BY requested_at::DATE NULLS LAST) AS batch
         FROM requests r JOIN {ITEM_CF_SCORES} USING (line_no))
     SELECT * EXCLUDE (batch), if(batch <= max(batch) OVER () // 2, 1, 2) AS run_no FROM batched"""
+
+_OF_OPEN_ACCOUNTS = f"(FROM {USABLE_RATINGS} SEMI JOIN user_profiles USING (user_id))"
+
+FIGURES_TOUCHED_BY_ERASURE = f"""
+    SELECT 'mean' AS kind, business_id AS business_a, business_id AS business_b,
+           count(*) AS old_n, avg(was.rating) AS old_value, count(kept.rating) AS n, avg(kept.rating) AS value
+    FROM {USABLE_RATINGS} was LEFT JOIN {_OF_OPEN_ACCOUNTS} kept USING (line_no, business_id)
+    GROUP BY business_id HAVING n < old_n
+    UNION ALL
+    SELECT 'similarity', business_a, business_b, was.n_common, was.similarity,
+           coalesce(kept.n_common, 0), if(kept.n_common >= 3, kept.pearson, NULL)
+    FROM {PEARSON_SIMILARITIES} was
+    LEFT JOIN {coratings(last_per("user_id, business_id", _OF_OPEN_ACCOUNTS))} kept USING (business_a, business_b)
+    WHERE coalesce(kept.n_common, 0) < was.n_common"""

@@ -1,13 +1,13 @@
 """Durable output that a stopped job can safely write again.
 
 Every write goes to a folder of its own and counts only once a marker file stands in it. Nothing is
-renamed, overwritten or deleted, so readers never see half a write, on object stores either. A folder may
-have many readers, but one writer at a time.
+renamed or overwritten, so readers never see half a write, on object stores either. A writer can be asked to
+destroy what it wrote itself; nothing else is ever deleted. A folder may have many readers, but one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -43,6 +43,7 @@ class Parts:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._staged_here: set[str] = set()
 
     def completed(self, names: str = "*") -> dict[str, str]:
         """The path of every completed part that matches a pattern, by name and in the order of the names."""
@@ -53,6 +54,7 @@ class Parts:
     def stage(self, name: str, write: Callable[[str], object]) -> str:
         """Let ``write`` fill a new folder for the part ``name``, and return its path. It does not count yet."""
         attempt = f"{self.folder}/{name}/{uuid.uuid4().hex}"
+        self._staged_here.add(attempt)
         write(attempt)
         return attempt
 
@@ -70,6 +72,21 @@ class Parts:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*self.completed().values())
 
+    def destroy_own(self, but: Collection[str]) -> list[str]:
+        """Empty the folders that this object staged, ``but`` for some; return the others that still hold anything.
+
+        Markers stay, so that numbered parts have no gaps.
+        """
+        for attempt in self._staged_here.difference(but):
+            for path in Location(self.spark, attempt).glob("*"):
+                if not path.endswith(f"/{_MARKER}"):
+                    own = Location(self.spark, path)
+                    own.file_system.delete(own.hadoop_path, True)
+            self._staged_here.remove(attempt)
+        found = Location(self.spark, self.folder).glob("*/*")
+        attempts = ["/".join([self.folder, *path.split("/")[-2:]]) for path in found]
+        return [attempt for attempt in attempts if attempt not in but and Location(self.spark, attempt).size()]
+
 
 def numbered(number: int, label: str) -> str:
     """A part name that sorts by its number."""
@@ -187,6 +204,10 @@ class Table:
         """The folders that a version, by default the last, is read from. Those of no wanted version may go."""
         return self._paths(self._manifest(version).parts)
 
+    def destroy_old_versions(self) -> list[str]:
+        """Destroy what this object wrote and the last version does not need. Return such folders of other writers."""
+        return self._parts.destroy_own(but=self.live_paths())
+
     def _paths(self, parts: list[str]) -> list[str]:
         return [f"{self._parts.folder}/{part}" for part in parts]
 
@@ -198,7 +219,10 @@ class Table:
         folder = self._folder_of(self.version() if version is None else version)
         if not folder:
             raise FileNotFoundError(f"No such table has been written to {self._parts.folder}.")
-        stored = _Manifest(**json.loads(Location(self.spark, f"{folder}/{_MANIFEST}").read_text()))
+        manifest = Location(self.spark, f"{folder}/{_MANIFEST}")
+        if not manifest.is_file():
+            raise FileNotFoundError(f"The version in {folder} has been destroyed.")
+        stored = _Manifest(**json.loads(manifest.read_text()))
         if self.keys and (self.keys, self._order) != (stored.keys, stored.order):
             raise TableMismatchError(
                 f"{self._parts.folder} has the keys {stored.keys} and the order {stored.order},"
