@@ -5,12 +5,13 @@ Fisher-Yates shuffle. The buckets, laid end to end, are then a uniform permutati
 and the shards are equal stretches of it. Rows cross the network once, and there is no global sort.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.llm.rows import packed, unpacked
+from stargauge.llm.rows import broadcast_if_few, packed, unpacked
 from stargauge.llm.text import text_or_empty
 from stargauge.operators.grouping import running_totals
 from stargauge.workspace import materialize
@@ -18,10 +19,11 @@ from stargauge.workspace import materialize
 
 @dataclass(frozen=True)
 class ShardSettings:
-    """How many shards there are, and how much text one task shuffles in memory on average."""
+    """How many shards there are, and how much text and how many rows one task shuffles in memory on average."""
 
     n_shards: int = 8
     bucket_bytes: int = 32 << 20
+    bucket_rows: int = 1 << 20
     seed: int = 42
 
 
@@ -34,18 +36,16 @@ def shuffle_into_shards(docs: DataFrame, settings: ShardSettings = ShardSettings
     """Give each row of ``doc_id, text`` a ``shard`` and a ``slot`` there, gapless from 0.
 
     Shards differ by one row at most. The order depends on the rows and the settings alone, not on how the input
-    is partitioned. Every row gets a slot of its own, whatever is null, empty, long or repeated; rows that are equal
-    in id and text share a bucket, which spills if it outgrows memory. No rows give no rows. The results replace
-    columns of their names.
+    is partitioned. Every row gets a slot of its own, whatever is null, empty, long or repeated, and the copies of
+    a row are scattered like any other rows. No rows give no rows. The results replace columns of their names.
     """
-    # The marker tells a null id from a null text, which the hash would both skip.
-    draw = F.xxhash64(F.lit(settings.seed), "doc_id", F.lit("text"), "text")
-    ledger = materialize(docs.select(draw.alias("draw"), record_size().alias("size")))
+    rows = packed(docs, size=record_size())
+    rows, ledger = _with_own_draws(rows.withColumn("draw", _row_hash(rows, settings.seed)))
     n_rows, n_bytes = ledger.select(F.count("*"), F.sum("size")).first()
-    n_buckets = (n_bytes or 0) // settings.bucket_bytes + 1
+    n_buckets = max((n_bytes or 0) // settings.bucket_bytes, n_rows // settings.bucket_rows) + 1
     bucket = F.pmod("draw", F.lit(n_buckets)).cast("int")
 
-    scattered = packed(docs, draw=draw).withColumn("bucket", bucket).repartitionById(n_buckets, "bucket")
+    scattered = rows.select("row", "draw", bucket.alias("bucket")).repartitionById(n_buckets, "bucket")
     # Rows reach their bucket in no fixed order, so they are ranked before they are permuted.
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("draw", "row.doc_id"))
     orders = _bucket_orders(ledger.groupBy(bucket.alias("bucket")).count(), n_buckets, settings.seed)
@@ -60,6 +60,36 @@ def shuffle_into_shards(docs: DataFrame, settings: ShardSettings = ShardSettings
     return unpacked(sharded, "shard", "slot")
 
 
+def _row_hash(rows: DataFrame, seed: int) -> Column:
+    """A seeded hash of all columns in ``row``. Maps and variants, which Spark does not hash, count as their text."""
+    parts = [F.lit(seed)]
+    for place, field in enumerate(rows.schema["row"].dataType):
+        value, unhashable = F.col("row")[field.name], re.search("map<|variant", field.dataType.simpleString())
+        # The hash skips nulls, so the place tells which column a value stands in.
+        parts += [F.lit(place), value.cast("string") if unhashable else value]
+    return F.xxhash64(*parts)
+
+
+def _with_own_draws(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a ``draw`` of their own each, and a stored ledger of just ``draw`` and ``size``.
+
+    Equal rows have equal hashes and would crowd one bucket, so they are numbered, in even slices, and draw again.
+    Which of them gets which number makes no difference.
+    """
+    ledger = materialize(rows.select("draw", "size"))
+    repeated = broadcast_if_few(ledger.groupBy("draw").count().where(F.col("count") > 1).select("draw"))
+    if repeated.isEmpty():
+        return rows, ledger
+    copies = materialize(rows.join(repeated, "draw", "left_semi").withColumn("tie", F.monotonically_increasing_id()))
+    numbered = running_totals(copies, ["draw"], ["tie"], {"copy": F.lit(1)})
+    redrawn = materialize(numbered.withColumn("draw", F.xxhash64("draw", "copy")).select(rows.columns))
+
+    def renewed(table: DataFrame) -> DataFrame:
+        return table.join(repeated, "draw", "left_anti").unionByName(redrawn.select(table.columns))
+
+    return renewed(rows), renewed(ledger)
+
+
 def _bucket_orders(counts: DataFrame, n_buckets: int, seed: int) -> DataFrame:
     """Each bucket's ``first`` position in the corpus, and the ``order`` of its rows from there.
 

@@ -7,6 +7,7 @@ from statistics import correlation
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from stargauge.llm.sharding import ShardSettings, shuffle_into_shards, write_shards
 from tests.comparing import assert_same_rows
@@ -50,6 +51,25 @@ def test_the_order_is_well_mixed_and_follows_from_the_seed_alone(spark, scattere
     assert order(docs.repartition(5, "text"), SMALL_BUCKETS) == ids
 
 
+def test_a_third_of_equal_rows_is_spread_over_all_buckets(spark, natively):
+    rows = [(None,) * 5] * 1000 + ROWS[1000:3000]
+    docs, settings = documents(spark, rows), ShardSettings(bucket_rows=300)
+    placed = natively(shuffle_into_shards(docs, settings)).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:5] for row in placed], rows)
+    assert_even_and_gapless(placed)
+    assert max(Counter(row.task for row in placed).values()) < 350
+    copies = Counter(row.shard for row in placed if row.doc_id is None)
+    assert all(95 < copies[shard] < 155 for shard in range(8))
+    assert_same_rows(shuffle_into_shards(docs.repartition(7), settings), [row[:-1] for row in placed])
+
+
+def test_the_epochs_of_a_document_do_not_stay_together(spark):
+    epochs = documents(spark, ROWS[1000:]).withColumn("epoch", F.explode(F.lit([0, 1])))
+    placed = shuffle_into_shards(epochs.withColumn("tags", F.create_map("epoch", "lang")), SMALL_BUCKETS)
+    together = placed.groupBy("doc_id", "shard").count().where("count = 2").count()
+    assert together == pytest.approx(2003 / 8, rel=0.2)
+
+
 @pytest.mark.parametrize("n_shards", [3, 20])
 def test_odd_rows_each_get_a_slot(spark, n_shards):
     docs = documents(spark, ODD_DOCUMENTS, "bucket", "rank", "SHARD")
