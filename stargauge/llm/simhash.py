@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from stargauge.llm.rows import packed, unpacked
 from stargauge.llm.text import text_or_empty, words
 from stargauge.operators.graphs import component_roots
-from stargauge.operators.grouping import lookup, paged, spread
+from stargauge.operators.grouping import explode_range, lookup, paged, spread
 from stargauge.workspace import materialize
 
 BITS = 64
-_HALF = BITS // 2
 _FULL_WEIGHT_LENGTH = 16
 
 
@@ -48,8 +47,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     Each distinct word, in lower case, votes for the set bits of its hash and against the others. Its weight grows
     with the logarithm of its count, and with its length, which stands in for rarity without a pass over the corpus.
-    A tied bit is 0, so null and blank texts get 0. Rows that are equal in all columns give one row, and no rows
-    give none. The result replaces a column of its name.
+    A tied bit is 0, so null and blank texts get 0. Every row is returned, repeats included, and no rows give none.
+    The result replaces a column of its name.
     """
     text = text_or_empty()
     ordered, starts = F.col("ordered"), F.col("starts")
@@ -58,28 +57,27 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     def term(start: Column, run: Column) -> Column:
         count = F.coalesce(F.get(starts, run + 1), F.size(ordered)) - start
         weight = F.least(F.length(ordered[start]), F.lit(_FULL_WEIGHT_LENGTH)) * (1 + F.ln(count))
-        return F.struct(F.xxhash64(ordered[start]).alias("hash"), weight.cast("bigint").alias("weight"))
+        hashed = F.xxhash64(ordered[start])
+        return F.struct(hashed.alias("hash"), weight.cast("bigint").alias("weight"), run.alias("place"))
 
     terms = (
         packed(docs, without=["text"], text_hash=F.xxhash64(text), ordered=F.sort_array(words(F.lower(text))))
         .withColumn("starts", F.array_compact(run_starts))
         .select("row", "text_hash", F.inline_outer(F.transform(starts, term)))
     )
-    # A text's weights add up to less than 2**31, so each half of a sum can count the votes for one bit.
-    two_bits = [F.shiftrightunsigned("hash", bit).bitwiseAND(1 << _HALF | 1) for bit in range(_HALF)]
+    # Equal rows vote together, which changes no majority. Each has one first term, or none at all.
+    n_copies = F.count_if(F.coalesce("place", F.lit(0)) == 0)
+    ayes = [F.sum(F.shiftright(F.shiftleft("hash", bit), BITS - 1).bitwiseAND(F.col("weight"))) for bit in range(BITS)]
     votes = terms.groupBy("row", "text_hash").agg(
-        F.sum("weight").alias("total"), F.array(*[F.sum(bits * F.col("weight")) for bits in two_bits]).alias("sums")
-    )
-    ayes = F.concat(
-        F.transform("sums", lambda both: both.bitwiseAND((1 << _HALF) - 1)),
-        F.transform("sums", lambda both: F.shiftright(both, _HALF)),
+        n_copies.alias("n_copies"), F.sum("weight").alias("total"), F.array(*ayes).alias("ayes")
     )
     fingerprint = F.aggregate(
-        F.reverse(ayes),
+        "ayes",
         F.lit(0).cast("bigint"),
         lambda bits, aye: F.shiftleft(bits, 1).bitwiseOR(F.when(2 * aye > F.col("total"), 1).otherwise(0)),
     )
-    return unpacked(votes.withColumn("fingerprint", fingerprint), "fingerprint")
+    distinct = votes.select("row", "n_copies", fingerprint.alias("fingerprint"))
+    return unpacked(explode_range(distinct, F.lit(1), F.col("n_copies"), "copy"), "fingerprint")
 
 
 def hamming_distance(a: Column, b: Column) -> Column:

@@ -34,11 +34,17 @@ def test_fingerprints_equal_a_plain_vote(spark, natively):
     dice = random.Random(1)
     rows = ODD_DOCUMENTS + numbered(["ab cd", *(prose(dice, size) for size in range(1, 200, 9))])
     printed = natively(fingerprints(documents(spark, rows, "hash", "weight", "Fingerprint"))).collect()
-    expected = [(row[0], by_plain_vote(row[1])) for row in set(rows)]
+    expected = [(row[0], by_plain_vote(row[1])) for row in rows]
     assert_same_rows([(row.doc_id, row.fingerprint) for row in printed], expected)
     assert_carried(printed, "hash", "weight")
 
 
+def test_each_of_many_equal_rows_gets_the_fingerprint(spark):
+    texts = ["so many equal rows"] * 25_000 + [None] * 3
+    printed = fingerprints(frame(spark, "doc_id bigint, text string", [(None, text) for text in texts]))
+    assert_same_rows(printed.groupBy("fingerprint").count(), [(by_plain_vote(texts[0]), 25_000), (0, 3)])
+
+
 def test_distance_grows_with_the_share_of_words_that_differ(spark):
     dice = random.Random(2)
     originals = [prose(dice, 500) for _ in range(30)]
