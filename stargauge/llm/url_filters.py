@@ -26,6 +26,7 @@ class MiningSettings:
     A rule must be right for ``min_support`` of the labelled URLs and for ``min_urls`` of them, and for
     ``min_confidence`` of those that hold its tokens. Tokens are combined within runs of ``run_length``, and
     every run is mined: FP-growth lists all subsets of a frequent URL, which for a long one would never end.
+    What it finds is then counted on whole URLs, which is how a rule is applied.
     """
 
     min_support: float = 0.002
@@ -69,17 +70,30 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     needed = max(settings.min_urls, settings.min_support * examples.count(), 1)
     n_baskets = max(baskets.count(), 1)
     # Half a basket less keeps rounding from asking for one basket more.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0), minConfidence=settings.min_confidence)
-    found = miner.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("tokens"),
-        F.col("consequent")[0].alias("verdict"),
-        F.round(F.col("support") * n_baskets).cast("bigint").alias("n_urls"),
-        "confidence",
-    )
-    rules = materialize(found.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("n_urls") >= needed)))
+    itemsets = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0)).fit(baskets).freqItemsets
+    verdicts = F.lit([ALLOW, BLOCK])
+    with_verdict = itemsets.where(F.arrays_overlap("items", verdicts) & (F.size("items") > 1))
+    candidates = with_verdict.select(F.sort_array(F.array_except("items", verdicts)).alias("tokens")).distinct()
+    counted = _counted(materialize(candidates), examples)
+    rules = materialize(counted.where((F.col("n_urls") >= needed) & (F.col("confidence") >= settings.min_confidence)))
     return materialize(rules.join(_redundant(rules), ["tokens", "verdict"], "left_anti"))
 
 
+def _counted(candidates: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each combination of ``tokens`` with either ``verdict``, and how often that is right where they all occur."""
+    tallies = examples.groupBy("tokens").agg(
+        *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    )
+    totals = (
+        _matches(tallies, candidates)
+        .groupBy(F.col("needs").alias("tokens"))
+        .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+        .withColumn("n_holders", F.col(ALLOW) + F.col(BLOCK))
+    )
+    rules = totals.unpivot(["tokens", "n_holders"], [ALLOW, BLOCK], "verdict", "n_urls")
+    return rules.select("tokens", "verdict", "n_urls", (F.col("n_urls") / F.col("n_holders")).alias("confidence"))
+
+
 def _redundant(rules: DataFrame) -> DataFrame:
     shorter = rules.withColumn("dropped", F.explode("tokens")).withColumn(
         "shorter", F.array_except("tokens", F.array("dropped"))
@@ -129,18 +143,21 @@ def _longest_listed(places: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _most_confident(token_sets: DataFrame, mined: DataFrame) -> DataFrame:
-    """Match through an inverted index that files each rule under its rarest token, so that few URLs meet it."""
+    strength = F.struct("confidence", "verdict", -F.size("needs"), F.array_join("needs", " ").alias("rule"))
+    matches = _matches(token_sets, mined.select("tokens", "verdict", "confidence"))
+    return matches.groupBy("tokens").agg(F.max(strength).alias("mined"))
+
+
+def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each set of ``tokens`` beside every rule whose own tokens, as ``needs``, it all holds.
+
+    They meet through an inverted index that files each rule under its rarest token, so that few sets meet it.
+    """
     held = materialize(token_sets).withColumn("token", F.explode("tokens"))
-    postings = mined.select(F.col("tokens").alias("needs"), "verdict", "confidence", F.explode("tokens").alias("token"))
+    rules = rules.withColumnRenamed("tokens", "needs")
     index = (
-        lookup(postings, held.groupBy("token").count(), "token")
-        .groupBy("needs", "verdict", "confidence")
+        lookup(rules.withColumn("token", F.explode("needs")), held.groupBy("token").count(), "token")
+        .groupBy(rules.columns)
         .agg(F.min_by("token", F.coalesce("count", F.lit(0))).alias("token"))
     )
-    strength = F.struct("confidence", "verdict", -F.size("needs"), F.array_join("needs", " ").alias("rule"))
-    return (
-        lookup(held, materialize(index), "token", "inner")
-        .where(F.size(F.array_except("needs", "tokens")) == 0)
-        .groupBy("tokens")
-        .agg(F.max(strength).alias("mined"))
-    )
+    return lookup(held, materialize(index), "token", "inner").where(F.size(F.array_except("needs", "tokens")) == 0)

@@ -79,3 +79,10 @@ def test_a_long_url_that_is_labelled_often_is_mined_to_its_end(spark):
     judged = judge_urls(pages, rule_list(spark, {"good.example/": "allow"}), mined)
     expected = [("other.example", "block", "path:finale"), ("good.example", "allow", "path:finale")]
     assert_same_rows(judged.select("host", "verdict", "mined_rule"), expected)
+
+
+def test_confidence_counts_the_urls_whose_tokens_lie_far_apart(spark):
+    near, far = "http://free-bets/", "http://free/a/b/c/d/e/f?bets"
+    urls = [("http://free/?bets", True), (far, False), (near, True)]
+    mined = mine_rules(frame(spark, LABELLED, urls * 10), MiningSettings(run_length=3))
+    assert_same_rows(mined.where("verdict = 'block'"), [(["host:bets"], "block", 10, 1.0)])
