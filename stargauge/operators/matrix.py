@@ -32,16 +32,18 @@ class RatingMatrix:
     cells: DataFrame
 
     @classmethod
-    def build(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Clean, deduplicate and encode a rating log, which is read once."""
-        current = materialize(current_ratings(ratings, rating_sum=F.sum("rating")).drop("line_no"))
-        businesses = current.groupBy("business_id").agg(
-            F.sum("n_versions").alias("n_ratings"), (F.sum("rating_sum") / F.sum("n_versions")).alias("business_mean")
-        )
+    def build(cls, ratings: DataFrame, **carried: Column) -> "RatingMatrix":
+        """Clean, deduplicate and encode a rating log, which is read once.
+
+        Cells also get the aggregates ``carried`` of their rows, and with these ``n_versions`` and ``rating_sum``.
+        """
+        current = materialize(current_ratings(ratings, rating_sum=F.sum("rating"), **carried).drop("line_no"))
+        businesses = current.groupBy("business_id").agg(*business_figures())
         users, businesses = in_parallel(
             ratings.sparkSession, partial(_coded, _users(current), "user"), partial(_coded, businesses, "business")
         )
-        return cls(users, businesses, _cells(current, users, businesses))
+        more = [*carried, "n_versions", "rating_sum"] if carried else []
+        return cls(users, businesses, _cells(current, users, businesses, *more))
 
     @classmethod
     def of_users(cls, ratings: DataFrame, rows: DataFrame) -> "RatingMatrix":
@@ -82,13 +84,18 @@ def is_long(page_size: int) -> Column:
     return F.col("history_size") > page_size
 
 
+def business_figures() -> list[Column]:
+    """Aggregate pairs' ``n_versions`` and ``rating_sum`` into ``n_ratings`` and ``business_mean``."""
+    return [F.sum("n_versions").alias("n_ratings"), (F.sum("rating_sum") / F.sum("n_versions")).alias("business_mean")]
+
+
 def _users(current: DataFrame) -> DataFrame:
     return current.groupBy("user_id").agg(F.count("*").alias("history_size"), F.avg("rating").alias("user_mean"))
 
 
-def _cells(current: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+def _cells(current: DataFrame, users: DataFrame, businesses: DataFrame, *more: str) -> DataFrame:
     cells = lookup(lookup(current, users, "user_id"), businesses, "business_id")
-    return materialize(cells.select(*CODES, "rating", "history_size", "n_ratings", "business_mean"))
+    return materialize(cells.select(*CODES, "rating", "history_size", "n_ratings", "business_mean", *more))
 
 
 def _coded(entities: DataFrame, kind: str) -> DataFrame:

@@ -13,7 +13,7 @@ user who has rated the whole catalogue thus proposes no pair at all.
 own. No task meets more than about a page of one user's ratings on either side of a key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.similarity import pair_key, rating_sums, rating_terms
@@ -25,19 +25,22 @@ from stargauge.workspace import materialize
 _PAIR = ["a", "b"]
 
 
-def overlap_sums(matrix: RatingMatrix, settings: CfSettings, focus: DataFrame | None = None) -> DataFrame:
+def overlap_sums(
+    matrix: RatingMatrix, settings: CfSettings, focus: DataFrame | None = None, **apart_by: Column
+) -> DataFrame:
     """The ``SUMS`` of all pairs of business codes ``a <= b`` with at least ``min_overlap`` common raters.
 
-    With ``focus``, a table of distinct ``business`` codes, only pairs that hold one of them are computed.
+    With ``focus``, a table of distinct ``business`` codes, only pairs that hold one of them are computed. A pair's
+    sums are split by the columns ``apart_by``, which describe a rater's two cells ``x`` and ``y`` and have few values.
     """
     cells = _with_focus(matrix.cells.where(F.col("n_ratings") >= settings.min_overlap), focus)
     if matrix.longest_history <= settings.page_size:
-        sums = _summed(_terms(_paired_by_user(cells)))
+        sums = _summed(_terms(_paired_by_user(cells), **apart_by), *apart_by)
     elif settings.min_overlap == 1:
-        sums = _summed(_terms(_paired_by_tile(cells, settings.page_size)))
+        sums = _summed(_terms(_paired_by_tile(cells, settings.page_size), **apart_by), *apart_by)
     else:
-        sums = _summed_holding_back(cells, settings)
-    return sums.where(F.col("n_common") >= settings.min_overlap)
+        sums = _summed_holding_back(cells, settings, apart_by)
+    return _with_enough_raters(sums, F.lit(settings.min_overlap), bool(apart_by))
 
 
 def with_overlap_sums(pairs: DataFrame, matrix: RatingMatrix, focus: DataFrame, page_size: int) -> DataFrame:
@@ -102,33 +105,39 @@ def _in_order() -> Column:
     return F.col("x.business") <= F.col("y.business")
 
 
-def _terms(paired: DataFrame, *more: Column) -> DataFrame:
+def _terms(paired: DataFrame, **more: Column) -> DataFrame:
     """For each two cells ``x`` and ``y`` of one user, their pair and what they add to its sums."""
     rating_of_a = F.when(_in_order(), F.col("x.rating")).otherwise(F.col("y.rating"))
     rating_of_b = F.when(_in_order(), F.col("y.rating")).otherwise(F.col("x.rating"))
     columns = pair_key(F.col("x.business"), F.col("y.business")) | rating_terms(rating_of_a, rating_of_b)
-    return paired.select(*[value.alias(name) for name, value in columns.items()], *more)
+    return paired.select(*[value.alias(name) for name, value in (columns | more).items()])
 
 
 def _summed(terms: DataFrame, *more_keys: str) -> DataFrame:
     return terms.groupBy(*_PAIR, *more_keys).agg(*rating_sums())
 
 
-def _summed_holding_back(cells: DataFrame, settings: CfSettings) -> DataFrame:
+def _with_enough_raters(sums: DataFrame, needed: Column, is_split: bool) -> DataFrame:
+    n_raters = F.sum("n_common").over(Window.partitionBy(*_PAIR)) if is_split else F.col("n_common")
+    return sums.withColumn("n_raters", n_raters).where(F.col("n_raters") >= needed).drop("n_raters")
+
+
+def _summed_holding_back(cells: DataFrame, settings: CfSettings, apart_by: dict[str, Column]) -> DataFrame:
     cells = _with_held_back(cells, settings)
     proposed = _paired_by_tile(cells.where(~F.col("is_held")), settings.page_size)
 
     # Every business ranks users alike, so all uncounted common raters are held back by one of the two.
-    found = _summed(_terms(proposed, F.least("x.n_held", "y.n_held").alias("uncounted")), "uncounted")
-    found = materialize(found.where(F.col("n_common") + F.col("uncounted") >= settings.min_overlap))
+    found = _summed(_terms(proposed, uncounted=F.least("x.n_held", "y.n_held"), **apart_by), "uncounted", *apart_by)
+    found = materialize(_with_enough_raters(found, settings.min_overlap - F.col("uncounted"), bool(apart_by)))
     complete = found.where(F.col("uncounted") == 0).drop("uncounted")
     incomplete = found.where(F.col("uncounted") > 0).drop("uncounted")
+    open_pairs = incomplete.select(_PAIR).distinct() if apart_by else incomplete
 
     # A rater whom both businesses hold back is met from either end, and must count once.
     either_end = F.explode(F.array_distinct(F.array(*_PAIR)))
-    met = _probed(incomplete, either_end, cells.where("is_held"), cells.where("is_long"))
-    rest = _terms(met.where(_in_order() | ~F.col("y.is_held")))
-    return complete.unionByName(_summed(incomplete.unionByName(rest)))
+    met = _probed(open_pairs, either_end, cells.where("is_held"), cells.where("is_long"))
+    rest = _terms(met.where(_in_order() | ~F.col("y.is_held")), **apart_by)
+    return complete.unionByName(_summed(incomplete.unionByName(rest), *apart_by))
 
 
 def _with_held_back(cells: DataFrame, settings: CfSettings) -> DataFrame:
