@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from stargauge.llm.line_dedup import strip_boilerplate
 from stargauge.llm.mixing import mix
 from stargauge.llm.near_duplicates import drop_near_duplicates
+from stargauge.llm.packing import assemble_sequences, place_pieces
 from stargauge.llm.quality_rules import drop_low_quality
-from stargauge.llm.queries import MIXTURE, packing_list
+from stargauge.llm.queries import MIXTURE, checksummed_pieces
 from stargauge.llm.rows import with_own_columns
 from stargauge.llm.tables import read_corpus
 from stargauge.session import build_session
@@ -52,8 +53,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 4,096 tokens."""
-    return packing_list(docs)
+    """Tokenize the documents and give each piece, with its token ``ids``, its place in a sequence of 4,096 tokens."""
+    placed = place_pieces(checksummed_pieces(docs))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -74,12 +76,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and write one row for each training sequence."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

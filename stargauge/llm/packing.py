@@ -107,25 +107,27 @@ def plan_slots(histogram: Mapping[int, int], capacity: int = SEQUENCE_LENGTH) ->
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     """Give each row of ``doc_id, piece, length`` a ``sequence_id`` and an ``offset`` there, both gapless from 0.
 
-    Pieces of one length take their slots in the order of ``doc_id`` and ``piece``, ranked in slices so that a
-    common length is not gathered in one task. Repeated rows get a slot each, and no pieces give no rows. A length
+    Pieces of one length take their slots in the order of ``doc_id`` and ``piece``, ranked in slices so that neither
+    a common length nor a common id is gathered in one task. Other columns, such as the token ids, stay out of the
+    ranking and meet their slots in one join. Repeated rows get a slot each, and no pieces give no rows. A length
     that is null or does not fit is an error. The results replace columns of their names.
     """
-    rows = materialize(packed(pieces, doc_id=F.col("doc_id"), piece=F.col("piece"), length=F.col("length")))
+    ranked_by = {name: F.col(name) for name in ("length", "doc_id", "piece")}
+    rows = materialize(packed(pieces, **ranked_by, number=F.monotonically_increasing_id()))
     lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
     plan = plan_slots(dict(rows.groupBy(lengths).count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(SlotRun._fields)).T
     runs = pieces.sparkSession.createDataFrame(pa.table(list(columns), names=SlotRun._fields))
 
-    ranked = running_totals(rows, ["length"], ["doc_id", "piece"], {"n_so_far": F.lit(1)})
-    placed = (
+    ranked = running_totals(rows.drop("row"), ["length"], ["doc_id", "piece", "number"], {"n_so_far": F.lit(1)})
+    slots = (
         ranked.join(F.broadcast(runs), "length")
         .withColumn("turn", F.col("n_so_far") - 1 - F.col("first_rank"))
         .where("turn >= 0 and turn < n_pieces")
         .withColumn("sequence_id", F.expr("first_sequence + turn div per_sequence"))
         .withColumn("offset", F.expr("first_offset + turn % per_sequence * length"))
     )
-    return unpacked(placed, "sequence_id", "offset")
+    return unpacked(rows.select("row", "number").join(slots, "number"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -96,13 +96,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece lies."""
-    return packing_list(read_corpus(spark, data_dir))
+    return place_pieces(checksummed_pieces(read_corpus(spark, data_dir)).drop("ids"))
 
 
-def packing_list(docs: DataFrame) -> DataFrame:
-    """Each piece of some documents with its place in the packed sequences, and a checksum for its ids."""
-    pieces = cut_pieces(docs, tokenizer_file())
-    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of some documents under the default vocabulary, with the checksum ``ids_crc32`` of their ids."""
+    return cut_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _grades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from stargauge.llm.packing import tokenizer_file
 from stargauge.llm.tables import CORPUS_SCHEMAS
 from stargauge.workspace import materialize
 from tests.building import arrow_table
@@ -38,6 +41,25 @@ def test_every_stage_takes_effect(spark):
     assert sorted(row.doc_id for row in results["packing"] if row.piece == 0) == ids("mixing")
 
 
+@pytest.mark.slow
+def test_the_command_writes_sequences_that_hold_the_cleaned_texts(spark, tmp_path, monkeypatch):
+    dice = random.Random(2)
+    bodies = [prose(dice, dice.randint(50, 300)) for _ in range(40)]
+    rows = numbered(f"Home of the site\n{body}" for body in bodies)
+    pq.write_table(arrow_table(CORPUS_SCHEMAS["documents"], rows), tmp_path / "documents.parquet")
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", str(tmp_path), str(tmp_path / "sequences")])
+    corpus_pipeline.main()
+
+    tokenizer, found = Tokenizer.from_file(tokenizer_file()), []
+    for sequence in pq.read_table(tmp_path / "sequences").to_pylist():
+        ids = np.frombuffer(sequence["ids"], "<u4")
+        assert len(ids) <= 4096
+        for doc_id, piece in zip(sequence["doc_ids"], np.split(ids, sequence["offsets"][1:]), strict=True):
+            assert piece.tolist() == [*tokenizer.encode(bodies[doc_id], add_special_tokens=False).ids, 1]
+            found.append(doc_id)
+    assert 25 < len(found) == len(set(found)) < 40
+
+
 @pytest.mark.slow
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     pq.write_table(arrow_table(CORPUS_SCHEMAS["documents"], []), tmp_path / "documents.parquet")
