@@ -76,7 +76,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that ``judge_quality`` keeps, unchanged."""
     key = row_key(F.col("doc_id"), *map(F.col, rules.group_by), digest(F.col("text")))
     judged = judge_quality(docs.select(key.alias("doc_id"), "text", *rules.group_by), rules)
-    return filter_by_key(docs, key, judged.where(~F.col("kept")).select("doc_id"), "left_anti")
+    return filter_by_key(docs, key, judged.where(~F.col("kept")).select("doc_id").distinct(), "left_anti")
 
 
 def _point() -> Column:
