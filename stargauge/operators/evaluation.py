@@ -8,11 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargauge.functions.metrics import mean, root_mean, squared_error
+from stargauge.functions.metrics import mean, squared_error
 from stargauge.functions.numbers import clamp, snap
 from stargauge.operators.grids import each_setting
 from stargauge.operators.grouping import lookup, running_totals, top_k
-from stargauge.operators.matching import match_count, matches_by_rating, pooled_matches, pooled_rmse
+from stargauge.operators.matching import (
+    match_count,
+    matches_by_rating,
+    pooled_matches,
+    pooled_rmse,
+    summed_misses,
+    with_worst_miss,
+)
 from stargauge.operators.ratings import PAIR, rated_pairs, usable
 from stargauge.settings import SCORE_DECIMALS, CfSettings
 from stargauge.workspace import materialize
@@ -20,17 +27,13 @@ from stargauge.workspace import materialize
 
 def leaderboard(scores: DataFrame, truth: DataFrame) -> DataFrame:
     """Every scorer's ``rmse``, ``mae``, ``bias`` and ``place``. One that matches nothing gets no place."""
-    error, weight = F.col("error"), F.col("weight")
-    errors = (
-        matches_by_rating(scores, truth)
-        .groupBy("scorer")
-        .agg(
-            match_count(),
-            root_mean(error * error, weight).alias("rmse"),
-            mean(F.abs(error), weight).alias("mae"),
-            mean(error, weight).alias("bias"),
-        )
+    pooled = pooled_matches(scores, truth).groupBy("scorer").agg(
+        match_count(),
+        pooled_rmse(F.col("score")).alias("rmse"),
+        mean(F.col("score") - F.col("rating"), F.col("weight")).alias("bias"),
     )
+    misses = summed_misses(scores, truth).groupBy("scorer").agg(F.sum("abs_error_sum").alias("missed"))
+    errors = pooled.join(misses, "scorer").selectExpr("scorer", "n", "rmse", "missed / n as mae", "bias")
     scorers = scores.groupBy("scorer").agg(F.count("*").alias("n_scores")).join(errors, "scorer", "left")
     has_matches = F.col("n") > 0
     # By now there is one row per scorer, so a plain window will do.
@@ -41,19 +44,16 @@ def leaderboard(scores: DataFrame, truth: DataFrame) -> DataFrame:
 def worst_predictions(scores: DataFrame, truth: DataFrame, list_size: int = 100) -> DataFrame:
     """Each scorer's largest misses, numbered ``miss_rank``; earlier lines come first among equals.
 
-    The worst groups of equal matches are picked first, and only those are spelled out.
+    A list can draw only on as many scored rows as it is long: those whose own worst misses come first. They are
+    picked beforehand, and only their matches are spelled out.
     """
-    groups = (
-        matches_by_rating(scores, truth)
-        .withColumnRenamed("line_no", "score_line_no")
-        .withColumn("squared_error", squared_error(F.col("score"), F.col("rating")))
-    )
     worst_first = [F.desc("squared_error"), "score_line_no"]
-    worst_groups = top_k(groups, ["scorer"], [*worst_first, "first_line_no"], list_size).drop("rank")
-    same_truth = [*PAIR, "rating"]
-    lines = usable(truth).select(*same_truth, F.col("line_no").alias("request_line_no"))
-    first_lines = top_k(lines, same_truth, ["request_line_no"], list_size).drop("rank")
-    matches = worst_groups.join(first_lines, same_truth)
+    scored = scores.select("scorer", F.col("line_no").alias("score_line_no"), *PAIR, "score")
+    worst_rows = top_k(with_worst_miss(scored, truth), ["scorer"], worst_first, list_size).select(scored.columns)
+    lines = usable(truth).select(*PAIR, "rating", F.col("line_no").alias("request_line_no"))
+    matches = lookup(lines, worst_rows, PAIR, "inner").withColumn(
+        "squared_error", squared_error(F.col("score"), F.col("rating"))
+    )
     return top_k(matches, ["scorer"], [*worst_first, "request_line_no"], list_size, "miss_rank").select(
         "scorer", "miss_rank", "score_line_no", "request_line_no", *PAIR, "score", "rating", "squared_error"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.metrics import root_mean, squared_error
-from stargauge.operators.grouping import lookup
+from stargauge.operators.grouping import lookup, restrict, running_totals
 from stargauge.operators.ratings import PAIR, is_usable, usable
 
 
@@ -35,16 +35,47 @@ def pooled_squared_error(prediction: Column) -> Column:
     return squared_error(prediction, F.col("rating")) + F.col("rating_variance")
 
 
-def matches_by_rating(scores: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each usable scored row once per distinct true ``rating`` of its pair, with ``weight`` and ``error``.
+def summed_misses(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """``scorer`` and ``abs_error_sum``, over all its matches, for each usable scored row that has any.
 
-    ``first_line_no`` is the first labelled row with that rating.
+    That sum follows from how many of the pair's ratings lie below the score and what they add up to. Most scores
+    lie above or below all of them. The others are sorted in among the ratings, and read running totals.
     """
-    stars = (
-        usable(truth)
-        .groupBy(*PAIR, "rating")
-        .agg(F.count("*").alias("weight"), F.min("line_no").alias("first_line_no"))
+    score, rating = F.col("score"), F.col("rating")
+    ratings = usable(truth).select(*PAIR, "line_no", "rating")
+    spans = _spans(ratings, F.count("*").alias("n"), F.sum(rating).alias("total"))
+    scored = lookup(scores.where(is_usable("score")).select("scorer", "line_no", *PAIR, "score"), spans, PAIR, "inner")
+    is_above, is_below = score >= F.col("highest"), score <= F.col("lowest")
+    outside = scored.where(is_above | is_below).withColumns(
+        {
+            "n_below": F.when(is_above, F.col("n")).otherwise(0),
+            "total_below": F.when(is_above, F.col("total")).otherwise(0.0),
+        }
     )
+    inside = scored.where(~is_above & ~is_below)
+    merged = inside.unionByName(restrict(ratings, inside, PAIR), allowMissingColumns=True)
+    below = {"n_below": rating.isNotNull().cast("int"), "total_below": rating}
+    among = running_totals(merged, PAIR, [F.coalesce(score, rating), "line_no"], below).where(score.isNotNull())
+
+    too_high = score * F.col("n_below") - F.col("total_below")
+    too_low = F.col("total") - F.col("total_below") - score * (F.col("n") - F.col("n_below"))
+    return outside.union(among.select(outside.columns)).select("scorer", (too_high + too_low).alias("abs_error_sum"))
+
+
+def with_worst_miss(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each usable scored row that has matches, with the largest ``squared_error`` among them."""
+    scored = lookup(scores.where(is_usable("score")), _spans(usable(truth)), PAIR, "inner")
+    worst = F.greatest(*[squared_error(F.col("score"), F.col(end)) for end in ("lowest", "highest")])
+    return scored.select(*scores.columns, worst.alias("squared_error"))
+
+
+def _spans(ratings: DataFrame, *more: Column) -> DataFrame:
+    return ratings.groupBy(*PAIR).agg(F.min("rating").alias("lowest"), F.max("rating").alias("highest"), *more)
+
+
+def matches_by_rating(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each usable scored row once per distinct true ``rating`` of its pair, with ``weight`` and ``error``."""
+    stars = usable(truth).groupBy(*PAIR, "rating").agg(F.count("*").alias("weight"))
     matches = lookup(scores.where(is_usable("score")), stars, PAIR, "inner")
     return matches.withColumn("error", F.col("score") - F.col("rating"))
 
