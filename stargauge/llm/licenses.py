@@ -7,6 +7,7 @@ a match is certain, and a text that only mentions or amends a license does not m
 
 import re
 import unicodedata
+from collections.abc import Mapping
 from hashlib import sha256
 from itertools import groupby
 
@@ -98,6 +99,22 @@ def default_catalogue(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table(list(zip(*known_texts(), strict=True)), names=["license", "terms", "text"]))
 
 
+def read_catalogue(spark: SparkSession, folder: str, terms: Mapping[str, str]) -> DataFrame:
+    """Rows of ``license, terms, text`` from a folder with one whole license in each file, such as ``GPL-3.0.txt``.
+
+    A file's name without ``.txt`` names its license. Those that ``terms`` does not list get the terms ``unknown``.
+    """
+    # File names are percent-encoded here, but a plus sign stands for itself.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_replace(file_name, r"\.txt$", "")
+    listed = F.map_from_arrays(*[F.lit(list(side)).cast("array<string>") for side in (terms, terms.values())])
+    return spark.read.text(folder, wholetext=True).select(
+        name.alias("license"),
+        F.coalesce(F.try_element_at(listed, name), F.lit("unknown")).alias("terms"),
+        F.col("value").alias("text"),
+    )
+
+
 def find_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``doc_id, scope, first_line, last_line, license, terms`` for each part of a text that is a known text.
 

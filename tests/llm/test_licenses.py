@@ -5,7 +5,7 @@ import textwrap
 import pytest
 
 from stargauge.llm.license_texts import FULL_TEXTS, known_texts
-from stargauge.llm.licenses import canonical_lines, default_catalogue, find_licenses, scan_licenses
+from stargauge.llm.licenses import canonical_lines, default_catalogue, find_licenses, read_catalogue, scan_licenses
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, numbered
@@ -53,6 +53,20 @@ def test_entire_texts_paragraphs_and_lines_match(spark):
     assert [row.licenses for row in scanned] == [["MIT"], [], ["CC-BY-NC-4.0", "MPL-2.0"], [], [reserved]]
 
 
+def test_a_folder_of_license_files_extends_the_catalogue(spark, tmp_path):
+    # Both licenses are made up for the test.
+    long_license = "\n\n".join(textwrap.wrap(LONG_TEXT[:30_000], 500))
+    (tmp_path / "Long-2.0+.txt").write_text(long_license, encoding="utf-8")
+    (tmp_path / "Short 1.0").write_text("Do as you like.")
+    catalogue = default_catalogue(spark).union(read_catalogue(spark, str(tmp_path), {"Long-2.0+": "copyleft"}))
+    texts = [f"© Nobody\n{textwrap.fill(long_license)}", f"{long_license} But not on Sundays.", "DO AS YOU LIKE"]
+    scanned = scan_licenses(documents(spark, numbered([*texts, FULL_TEXTS["MIT"]])), catalogue)
+    assert_same_rows(
+        scanned.select("doc_id", "text_license", "terms"),
+        [(0, "Long-2.0+", ["copyleft"]), (1, None, []), (2, "Short 1.0", ["unknown"]), (3, "MIT", ["permissive"])],
+    )
+
+
 def test_odd_rows_and_an_odd_catalogue(spark):
     entries = [("blank", "none", None), ("one", "free", "Do as you like"), ("other", "free", "DO AS YOU LIKE!")] * 2
     catalogue = frame(spark, "license string, terms string, text string", entries)
