@@ -1,7 +1,8 @@
 """SimHash fingerprints (Charikar, 2002), and all pairs of them within a Hamming radius (Manku et al., 2007)."""
 
+import math
 import operator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,18 @@ class HammingSearch:
         if not 0 <= self.radius < self.n_blocks <= BITS:
             raise ValueError(f"Need 0 <= radius < n_blocks <= {BITS}.")
 
+    def sized_for(self, n_fingerprints: int) -> "HammingSearch":
+        """This search with more blocks, where the further tables cost less than the chance meetings they avoid.
+
+        With keys of a fixed length, such meetings would grow with the square of the corpus.
+        """
+
+        def work(n_blocks: int) -> float:
+            key_bits = BITS * (n_blocks - self.radius) / n_blocks
+            return math.comb(n_blocks, self.radius) * (1 + n_fingerprints / 2**key_bits)
+
+        return replace(self, n_blocks=min(range(self.n_blocks, BITS + 1), key=work))
+
     @property
     def table_masks(self) -> list[int]:
         """For each table, the bits that its permutation of the blocks puts first, as a signed number."""
@@ -95,8 +108,8 @@ def near_fingerprints(rows: DataFrame, search: HammingSearch = HammingSearch())
 
     Equal fingerprints enter the tables once, and a crowded key is shared out over tasks in pages.
     """
-    masks = search.table_masks
     distinct = materialize(rows.select("fingerprint").dropna().distinct())
+    masks = search.sized_for(distinct.count()).table_masks
     entries = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>"))).withColumn(
         "key", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     )

@@ -54,7 +54,14 @@ def test_distance_grows_with_the_share_of_words_that_differ(spark):
     assert slight < 3 < 10 < heavy < 20 < 28 < unrelated
 
 
-@pytest.mark.parametrize("search", [HammingSearch(page_size=20), HammingSearch(6, 7), HammingSearch(0, 1)])
+def test_keys_grow_with_the_corpus():
+    assert [HammingSearch().sized_for(10**power).n_blocks for power in (0, 9, 10, 12)] == [6, 6, 7, 9]
+    assert HammingSearch(10, 11).sized_for(500).n_blocks == 12
+
+
+@pytest.mark.parametrize(
+    "search", [HammingSearch(page_size=20), HammingSearch(6, 7), HammingSearch(0, 1), HammingSearch(10, 11)]
+)
 def test_the_tables_find_exactly_the_pairs_within_the_radius(spark, search, natively):
     dice = random.Random(3)
     centers = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(3))]
