@@ -9,21 +9,25 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.grouping import lookup
+from stargauge.operators.grouping import lookup, restrict
 from stargauge.operators.matrix import RatingMatrix
-from stargauge.operators.ratings import by_side, rated_pairs
+from stargauge.operators.ratings import PAIR, by_side, rated_pairs
 from stargauge.operators.similarity import correlations, of_different_businesses
 from stargauge.settings import CfSettings
 from stargauge.workspace import materialize
 
 _NODE = ["kind", "entity_id"]
 
+# Looking for chains costs about as much as this many steps of peeling, so it is done no more often.
+_STEPS_PER_CHAIN_SEARCH = 10
+
 
 def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     """The users and businesses of the largest set of ratings in which each has at least ``min_degree``.
 
     A step removes the ids that have become too weak, and lowers the ``core_degree`` of those they were linked to.
-    Whenever half of the ids have gone, their links are dropped, so later steps read less and less.
+    Whenever half of the ids have gone, their links are dropped, so later steps read less and less. Now and then,
+    chains that would unravel link by link are removed whole.
     """
     ends = by_side(materialize(rated_pairs(ratings)))
     degrees = ends.groupBy(_NODE).agg(F.count("*").alias("core_degree"), F.count("*").alias("full_degree"))
@@ -33,10 +37,13 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
         F.when(from_user, "business").otherwise("user").alias("kind"),
         F.when(from_user, F.col("business_id")).otherwise(F.col("user_id")).alias("entity_id"),
     ]
-    n_with_links = nodes.count()
+    n_with_links, n_steps = nodes.count(), 0
     while (census := nodes.select(F.count("*").alias("n"), F.count_if(is_weak).alias("n_weak")).first()).n_weak:
         if 2 * census.n <= n_with_links:
             ends, n_with_links = materialize(lookup(ends, nodes, _NODE, "left_semi")), census.n
+        n_steps += 1
+        if n_steps % _STEPS_PER_CHAIN_SEARCH == 0:
+            nodes = materialize(_with_chains_weakened(nodes, ends, min_degree))
         lost = lookup(ends, materialize(nodes.where(is_weak).select(_NODE)), _NODE, "left_semi")
         losses = lost.groupBy(far_end).agg(F.count("*").alias("n_lost"))
         remaining = nodes.where(~is_weak).join(losses, _NODE, "left").fillna({"n_lost": 0})
@@ -45,6 +52,18 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     return nodes
 
 
+def _with_chains_weakened(nodes: DataFrame, ends: DataFrame, min_degree: int) -> DataFrame:
+    """Give degree 0 to the ids that are bound to go: a weak id takes along each neighbor without a link to spare."""
+    degree = F.col("core_degree")
+    tight = materialize(nodes.where(degree <= min_degree).withColumn("node", F.monotonically_increasing_id()))
+    links = lookup(ends, tight, _NODE, "inner").groupBy(*PAIR).agg(F.min("node").alias("a"), F.max("node").alias("b"))
+    roots = component_roots(links.where("a < b").select("a", "b")).toDF("root", "node")
+    chained = lookup(tight, roots, "node").withColumn("root", F.coalesce("root", "node"))
+    doomed = restrict(chained, chained.where(degree < min_degree), "root").select(*_NODE, "root")
+    marked = nodes.join(doomed, _NODE, "left")
+    return marked.withColumn("core_degree", F.when(F.col("root").isNull(), degree).otherwise(0)).drop("root")
+
+
 def similarity_clusters(
     ratings: DataFrame, min_overlap: int = 5, min_correlation: float = 0.9, settings: CfSettings = CfSettings()
 ) -> DataFrame:

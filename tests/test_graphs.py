@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise, product
 
+from stargauge.operators import graphs
 from stargauge.operators.graphs import component_roots, dense_core
 from tests.building import frame, rating_log
 from tests.comparing import assert_same_rows
@@ -29,3 +30,21 @@ def test_a_tail_is_peeled_off_the_core_link_by_link(spark):
     tail = [("x", "t1"), ("t1", "t1"), ("t1", "t2"), ("t2", "t2"), ("t2", "t3"), ("t2", "t3")]
     core = dense_core(rating_log(spark, [(*pair, 3.0) for pair in square + tail]), min_degree=2)
     assert_same_rows(core, [("user", "x", 2, 3), ("user", "y", 2, 2), ("business", "x", 2, 2), ("business", "y", 2, 2)])
+
+
+def test_a_long_band_goes_in_few_steps_while_a_closed_one_stays(spark, monkeypatch):
+    materialize, written = graphs.materialize, []
+
+    def counting(rows):
+        written.append(rows)
+        assert len(written) < 60, "link by link, the band takes hundreds of steps"
+        return materialize(rows)
+
+    def band(name, length, n_businesses):
+        return [(f"{name}{at}", f"{name}{(at + step) % n_businesses}") for at in range(length) for step in range(5)]
+
+    monkeypatch.setattr(graphs, "materialize", counting)
+    links = [*band("open", 1000, 1004), *band("ring", 20, 20), ("ring0", "open500")]
+    core = dense_core(rating_log(spark, [(*pair, 3.0) for pair in links]))
+    ring = product(["user", "business"], range(20))
+    assert_same_rows(core, [(kind, f"ring{at}", 5, 6 if (kind, at) == ("user", 0) else 5) for kind, at in ring])
