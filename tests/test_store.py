@@ -78,15 +78,15 @@ def test_small_merges_neither_rewrite_a_large_table_nor_cost_more_as_they_pile_u
     table.replace(spark.range(50_000).selectExpr("string(id) as key", "id as line_no"))
     (snapshot,) = table.live_paths()
     monkeypatch.setattr(Location, "glob", counting_glob)
-    for step in range(12):
+    for step in range(50):
         listed.append(0)
         table.merge(entries(spark, ("0", -step), (f"new{step}", -1)), Batch("stream", step))
     assert max(listed[-3:]) <= max(listed[:3])
     assert table.live_paths()[0] == snapshot
     assert len(table.live_paths()) <= 3
-    assert_same_rows(table.read().where("line_no < 0"), [("0", -11), *((f"new{step}", -1) for step in range(12))])
-    before, after = table.differing(10, 12)
-    assert_same_rows(after.subtract(before), [("0", -11), ("new10", -1), ("new11", -1)])
+    assert_same_rows(table.read().where("line_no < 0"), [("0", -49), *((f"new{step}", -1) for step in range(50))])
+    before, after = table.differing(48, 50)
+    assert_same_rows(after.subtract(before), [("0", -49), ("new48", -1), ("new49", -1)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
