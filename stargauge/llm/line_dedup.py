@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.rows import count_at_most, packed, unpacked
+from stargauge.llm.rows import count_at_most, digest, packed, unpacked
 from stargauge.llm.text import WHITESPACE, text_or_empty
 from stargauge.operators.grouping import lookup
 from stargauge.workspace import materialize
@@ -15,10 +15,11 @@ from stargauge.workspace import materialize
 class BoilerplateSettings:
     """A line goes if more than ``max_ratio`` of its site's pages hold it, and at least ``min_pages``.
 
-    Without the second condition, every line of a site with few pages would be boilerplate.
+    The ratio is low because a site rotates its ads, menus and footers, so each stands on few of its pages. Without
+    the second condition, every line of a site with few pages would be boilerplate.
     """
 
-    max_ratio: float = 0.05
+    max_ratio: float = 0.01
     min_pages: int = 3
 
 
@@ -27,13 +28,16 @@ def boilerplate_lines(
 ) -> DataFrame:
     """``site, line_hash, n_pages, site_pages`` for each line that is boilerplate on a site.
 
+    A site's pages with equal texts count as one, in both numbers: copies do not make their content boilerplate.
     Only hashes are shuffled, after each task has counted its own, so a hot site or line costs no more than others.
     """
     lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: _trimmed(line) != "")
     # Every page also holds the null line, whose count is therefore the site's number of pages.
     held = F.array_append(F.array_distinct(F.transform(lines, _line_hash)), F.lit(None).cast("bigint"))
     counts = materialize(
-        pages.select(F.col(site).alias("site"), F.explode(held).alias("line_hash"))
+        pages.select(F.col(site).alias("site"), digest(text_or_empty()).alias("digest"), held.alias("held"))
+        .distinct()
+        .select("site", F.explode("held").alias("line_hash"))
         .groupBy("site", "line_hash")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= settings.min_pages)
@@ -50,7 +54,7 @@ def strip_boilerplate(
     """Remove each site's boilerplate from ``text``, and add ``n_lines`` (before) and ``n_dropped_lines``.
 
     Lines end at ``\\n`` and are compared without the white space around them. A page counts once for a line
-    however often it holds it, and a repeated row is another page. Blank lines stay. Every row is returned: a null
+    however often it holds it, and a site's equal texts are one page. Blank lines stay. Every row is returned: a null
     text stays null and has no lines, a page of nothing but boilerplate becomes empty, and a page without a site
     is unchanged. Texts of any length count whole, and no rows give no rows. The results replace columns of their
     names.

@@ -43,10 +43,15 @@ WITH shown AS (
             raw.replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').replace('&#39;', '''')
                 .replace('&nbsp;', ' ').replace('&copy;', '©').replace('&middot;', '·').replace('&amp;', '&') AS line
         FROM shown, unnest(string_split(text, chr(10))) WITH ORDINALITY AS parts(raw, place) WHERE raw <> '')
+), texts AS (
+    SELECT page_id, string_agg(line, chr(10) ORDER BY place) AS whole FROM lines GROUP BY page_id
+), originals AS (
+    SELECT host, min(page_id) AS page_id FROM shown LEFT JOIN texts USING (page_id) GROUP BY host, whole
 ), boilerplate AS (
     SELECT host, bare, true AS goes
-    FROM lines JOIN (SELECT host, count(*) AS total FROM shown GROUP BY host) USING (host) WHERE bare <> ''
-    GROUP BY host, bare, total HAVING count(DISTINCT page_id) >= 3 AND count(DISTINCT page_id) / total > 0.05
+    FROM lines JOIN originals USING (host, page_id)
+        JOIN (SELECT host, count(*) AS total FROM originals GROUP BY host) USING (host) WHERE bare <> ''
+    GROUP BY host, bare, total HAVING count(DISTINCT page_id) >= 3 AND count(DISTINCT page_id) / total > 0.01
 ), stripped AS (
     SELECT page_id, string_agg(line, chr(10) ORDER BY place) FILTER (goes IS NULL) AS rest,
         count(*) AS n_lines, count(goes) AS n_dropped

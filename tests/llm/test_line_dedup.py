@@ -13,8 +13,9 @@ from tests.llm.corpus import ODD_DOCUMENTS, assert_carried, documents, numbered
 
 
 def by_brute_force(rows, ratio):
-    totals = Counter(row[3] for row in rows)
-    counts = Counter((row[3], line) for row in rows for line in set(map(str.strip, (row[1] or "").split("\n"))))
+    texts = {(row[3], row[1] or "") for row in rows}
+    totals = Counter(site for site, _ in texts)
+    counts = Counter((site, line) for site, text in texts for line in set(map(str.strip, text.split("\n"))))
     common = {key for key, n in counts.items() if all(key) and n >= 3 and n / totals[key[0]] > ratio}
     for doc_id, text, _, site, _ in rows:
         lines = [] if text is None else text.split("\n")
@@ -23,23 +24,37 @@ def by_brute_force(rows, ratio):
 
 
 def test_a_line_goes_only_above_the_ratio_of_its_own_site(spark):
-    pages = [("small", "menu\n\nnews")] * 2 + [("small", " menu\r"), ("small", None), (None, "menu")]
-    pages += [("large", "menu\nmenu")] * 3 + [("large", f"story {number}") for number in range(3)]
+    pages = [("small", "menu\n\nnews"), ("small", "\nnews\nmenu"), ("small", " menu\r")]
+    pages += [("small", None), (None, "menu")]
+    pages += [("large", f"{start} {number}") for start in ("menu\nmenu\nnote", "story") for number in range(3)]
     stripped = strip_boilerplate(frame(spark, "host string, text string", pages), settings=BoilerplateSettings(0.5))
     assert_same_rows(stripped.select("host", "text"), [*[("small", "\nnews")] * 2, ("small", ""), *pages[3:]])
 
 
+def test_rotating_ads_go_from_a_large_site(spark):
+    pages = [("large", f"ad {number % 60}\nstory {number}") for number in range(300)]
+    stripped = strip_boilerplate(frame(spark, "host string, text string", pages))
+    assert_same_rows(stripped.select("text"), [(f"story {number}",) for number in range(300)])
+
+
+def test_copies_keep_their_content_and_do_not_hide_boilerplate(spark):
+    pages = [("site", "menu\nmuch copied")] * 500 + [("site", f"menu\nad\nstory {number}") for number in range(3)]
+    stripped = strip_boilerplate(frame(spark, "host string, text string", pages))
+    assert_same_rows(stripped.select("text"), [("much copied",)] * 500 + [(f"story {number}",) for number in range(3)])
+
+
 def test_random_and_odd_pages_equal_a_plain_count(spark, scattered):
     dice, rows = random.Random(1), []
     for site, size in {"site": 400, "other": 30, "tiny": 2, None: 20}.items():
         lines = [[f"line {int(dice.paretovariate(0.4))}", " "][dice.random() < 0.1] for _ in range(8 * size)]
         rows += numbered(("\n".join(lines[at::size]) for at in range(size)), source=site, first_id=len(rows))
     rows += numbered(["\n".join(map(str, range(100_000)))] * 3, source="long", first_id=len(rows)) + ODD_DOCUMENTS
+    rows += numbered(("\n".join(map(str, range(at, 100_000))) for at in range(3)), source="alike", first_id=len(rows))
 
     scattered()
     stripped = strip_boilerplate(documents(spark, rows, "site", "lines", "N_lines"), "source").collect()
     results = [(row.doc_id, row.text, row.n_lines, row.n_dropped_lines) for row in stripped]
-    assert_same_rows(results, by_brute_force(rows, 0.05))
+    assert_same_rows(results, by_brute_force(rows, 0.01))
     assert_carried(stripped, "site", "lines")
 
 

@@ -12,6 +12,7 @@ from stargauge.llm.packing import tokenizer_file
 from stargauge.llm.tables import CORPUS_SCHEMAS
 from stargauge.workspace import materialize
 from tests.building import arrow_table
+from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, assert_carried, documents, edited, numbered, prose
 
 CLASHING = ("kept", "n_lines", "domain", "row", "other_0")
@@ -41,6 +42,12 @@ def test_every_stage_takes_effect(spark):
     assert sorted(row.doc_id for row in results["packing"] if row.piece == 0) == ids("mixing")
 
 
+def test_a_much_copied_text_reaches_the_near_dedup_whole(spark):
+    dice = random.Random(3)
+    rows = numbered([prose(dice, 60)] * 30 + [prose(dice, 60) for _ in range(20)])
+    assert_same_rows(corpus_pipeline.remove_boilerplate(spark, documents(spark, rows), "unused"), rows)
+
+
 @pytest.mark.slow
 def test_the_command_writes_sequences_that_hold_the_cleaned_texts(spark, tmp_path, monkeypatch):
     dice = random.Random(2)
