@@ -4,7 +4,7 @@ The list decides first. A URL that it leaves open is judged by the most confiden
 all holds (Liu, Hsu and Ma, 1998), and is allowed if there is none.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -24,9 +24,9 @@ class MiningSettings:
     """Which token combinations become rules.
 
     A rule must be right for ``min_support`` of the labelled URLs and for ``min_urls`` of them, and for
-    ``min_confidence`` of those that hold its tokens. Tokens are combined within runs of ``run_length``, and
-    every run is mined: FP-growth lists all subsets of a frequent URL, which for a long one would never end.
-    What it finds is then counted on whole URLs, which is how a rule is applied.
+    ``min_confidence`` of those that hold its tokens. ``run_length`` changes only the work, never the rules.
+    FP-growth lists all subsets of a frequent URL, which for a long one would never end, so it gets the URLs with
+    at most that many frequent tokens. The combinations in longer ones are counted level by level.
     """
 
     min_support: float = 0.002
@@ -58,48 +58,97 @@ def mine_rules(labelled: DataFrame, settings: MiningSettings = MiningSettings())
     """Rules ``tokens, verdict, n_urls, confidence`` from all rows of ``url`` and the boolean ``blocked``.
 
     A rule is left out if it is no more confident than the same rule with a token fewer. Rows without a label or
-    without tokens are ignored, repeated rows count each time, and no labels give no rules.
+    without tokens are ignored, repeated rows count each time, and no labels give no rules. A URL of any length
+    counts whole, and its tokens combine however far apart they lie.
     """
     verdict = F.when(F.col("blocked"), BLOCK).when(~F.col("blocked"), ALLOW)
     examples = labelled.select(url_tokens(F.col("url")).alias("tokens"), verdict.alias("verdict"))
-    examples = materialize(examples.where(F.col("verdict").isNotNull() & (F.size("tokens") > 0)))
-    starts = F.sequence(F.lit(1), F.size("tokens"), F.lit(settings.run_length))
-    baskets = examples.withColumn("start", F.explode(starts)).select(
-        F.array_append(F.slice("tokens", F.col("start"), settings.run_length), F.col("verdict")).alias("items")
-    )
+    examples = examples.where(F.col("verdict").isNotNull() & (F.size("tokens") > 0))
+    examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
     needed = max(settings.min_urls, settings.min_support * examples.count(), 1)
-    n_baskets = max(baskets.count(), 1)
+    baskets = materialize(_without_rare_tokens(examples, needed))
+    tallies = materialize(
+        baskets.groupBy("tokens").agg(*[F.count_if(F.col("verdict") == name).alias(name) for name in (ALLOW, BLOCK)])
+    )
+    # A frequent combination either lies in some long basket, or has all its support among the short ones.
+    candidates = materialize(_frequent_combinations(baskets.where(F.size("tokens") <= settings.run_length), needed))
+    counted = _counted(_matches(tallies, candidates))
+    for level in _levels(tallies, needed, settings.run_length):
+        counted = counted.unionByName(level)
+    strong = counted.where((F.col("n_urls") >= needed) & (F.col("confidence") >= settings.min_confidence))
+    rules = materialize(strong.select("tokens", "verdict", "n_urls", "confidence").distinct())
+    redundant = _beside_shorter(rules, rules, "confidence").where(F.col("confidence") <= F.col("to_beat"))
+    return materialize(rules.join(redundant, ["tokens", "verdict"], "left_anti"))
+
+
+def _without_rare_tokens(examples: DataFrame, needed: float) -> DataFrame:
+    """Each example's ``verdict``, and those of its ``tokens`` that come with this or the other verdict often enough."""
+    held = examples.select("example", "verdict", F.explode("tokens").alias("token"))
+    frequent = materialize(held.groupBy("token", "verdict").count().where(F.col("count") >= needed).select("token"))
+    return (
+        lookup(held, frequent, "token", "left_semi")
+        .groupBy("example", "verdict")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .drop("example")
+    )
+
+
+def _frequent_combinations(baskets: DataFrame, needed: float) -> DataFrame:
+    """The combinations of ``tokens`` that FP-growth finds together with a verdict."""
+    items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
     # Half a basket less keeps rounding from asking for one basket more.
-    itemsets = FPGrowth(minSupport=min((needed - 0.5) / n_baskets, 1.0)).fit(baskets).freqItemsets
+    itemsets = FPGrowth(minSupport=min((needed - 0.5) / max(baskets.count(), 1), 1.0)).fit(items).freqItemsets
     verdicts = F.lit([ALLOW, BLOCK])
     with_verdict = itemsets.where(F.arrays_overlap("items", verdicts) & (F.size("items") > 1))
-    candidates = with_verdict.select(F.sort_array(F.array_except("items", verdicts)).alias("tokens")).distinct()
-    counted = _counted(materialize(candidates), examples)
-    rules = materialize(counted.where((F.col("n_urls") >= needed) & (F.col("confidence") >= settings.min_confidence)))
-    return materialize(rules.join(_redundant(rules), ["tokens", "verdict"], "left_anti"))
+    return with_verdict.select(F.sort_array(F.array_except("items", verdicts)).alias("tokens")).distinct()
 
 
-def _counted(candidates: DataFrame, examples: DataFrame) -> DataFrame:
-    """Each combination of ``tokens`` with either ``verdict``, and how often that is right where they all occur."""
-    tallies = examples.groupBy("tokens").agg(
-        *[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
-    )
+def _levels(tallies: DataFrame, needed: float, run_length: int) -> Iterator[DataFrame]:
+    """The frequent rules of one token, of two and so on that lie in a long basket, counted on all baskets.
+
+    Each token of a rule must keep out a URL on which the others alone are wrong. If one does not, then this rule and
+    all that extend it are no more confident than they are without that token, so leaving them out loses nothing.
+    """
+    if tallies.where(F.size("tokens") > run_length).isEmpty():
+        return
+    later = F.filter("tokens", lambda token: token > F.coalesce(F.array_max("needs"), F.lit("")))
+
+    def extended(matches: DataFrame) -> DataFrame:
+        longer = matches.withColumn("next", F.explode(later)).withColumn("needs", F.concat("needs", F.array("next")))
+        return _counted(longer).where((F.col("n_urls") >= needed) & (F.col("longest") > run_length))
+
+    yield (level := materialize(extended(tallies.withColumn("needs", F.array().cast("array<string>")))))
+    while not (fallible := level.where(F.col("n_wrong") > 0)).isEmpty():
+        frequent = extended(_matches(tallies, fallible.select("tokens").distinct()))
+        gains = _beside_shorter(frequent, fallible, "n_wrong").where(F.col("n_wrong") < F.col("to_beat"))
+        gaining = gains.groupBy(frequent.columns).count().where(F.col("count") == F.size("tokens"))
+        yield (level := materialize(gaining.drop("count")))
+
+
+def _counted(matches: DataFrame) -> DataFrame:
+    """Each matched combination of ``tokens`` with either ``verdict``, and how often that is right and wrong."""
     totals = (
-        _matches(tallies, candidates)
-        .groupBy(F.col("needs").alias("tokens"))
-        .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK))
+        matches.groupBy("needs")
+        .agg(F.sum(ALLOW).alias(ALLOW), F.sum(BLOCK).alias(BLOCK), F.max(F.size("tokens")).alias("longest"))
         .withColumn("n_holders", F.col(ALLOW) + F.col(BLOCK))
     )
-    rules = totals.unpivot(["tokens", "n_holders"], [ALLOW, BLOCK], "verdict", "n_urls")
-    return rules.select("tokens", "verdict", "n_urls", (F.col("n_urls") / F.col("n_holders")).alias("confidence"))
+    return totals.unpivot(["needs", "n_holders", "longest"], [ALLOW, BLOCK], "verdict", "n_urls").select(
+        F.col("needs").alias("tokens"),
+        "verdict",
+        "n_urls",
+        (F.col("n_urls") / F.col("n_holders")).alias("confidence"),
+        (F.col("n_holders") - F.col("n_urls")).alias("n_wrong"),
+        "longest",
+    )
 
 
-def _redundant(rules: DataFrame) -> DataFrame:
+def _beside_shorter(rules: DataFrame, others: DataFrame, figure: str) -> DataFrame:
+    """Each rule beside the ``figure``, as ``to_beat``, of each of the others that is the same but for a token fewer."""
     shorter = rules.withColumn("dropped", F.explode("tokens")).withColumn(
         "shorter", F.array_except("tokens", F.array("dropped"))
     )
-    general = rules.select(F.col("tokens").alias("shorter"), "verdict", F.col("confidence").alias("to_beat"))
-    return lookup(shorter, general, ["shorter", "verdict"], "inner").where(F.col("confidence") <= F.col("to_beat"))
+    general = others.select(F.col("tokens").alias("shorter"), "verdict", F.col(figure).alias("to_beat"))
+    return lookup(shorter, general, ["shorter", "verdict"], "inner")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from stargauge.llm.url_filters import MiningSettings, judge_urls, mine_rules, rule_list
@@ -86,3 +87,30 @@ def test_confidence_counts_the_urls_whose_tokens_lie_far_apart(spark):
     urls = [("http://free/?bets", True), (far, False), (near, True)]
     mined = mine_rules(frame(spark, LABELLED, urls * 10), MiningSettings(run_length=3))
     assert_same_rows(mined.where("verdict = 'block'"), [(["host:bets"], "block", 10, 1.0)])
+
+
+def test_a_rule_joins_tokens_on_both_sides_of_a_long_slug(spark):
+    slug = "-".join("abcdefghijklmnopqrstuvwxyz")
+    urls = [(f"http://free/{slug}?bets", True), (f"http://free/{slug}?news", False), (f"http://tv/{slug}?bets", False)]
+    mined = mine_rules(frame(spark, LABELLED, urls * 10))
+    assert_same_rows(mined.where("verdict = 'block'"), [(["host:free", "query:bets"], "block", 10, 1.0)])
+
+
+@pytest.mark.parametrize("run_length", [0, 4])
+def test_long_and_short_urls_give_the_rules_of_a_full_search(spark, run_length):
+    dice, rows, counts = random.Random(3), [], Counter()
+    for _ in range(300):
+        names = sorted(dice.sample("abcdefg", dice.randint(1, 7)))
+        blocked = ({"a", "d", "g"} <= set(names)) != (dice.random() < 0.05)
+        rows.append((f"http:///{'/'.join(names)}", blocked))
+        for size in range(1, len(names) + 1):
+            for subset in combinations([f"path:{name}" for name in names], size):
+                counts.update([(subset, "any"), (subset, "block" if blocked else "allow")])
+    confidences = {rule: n / counts[rule[0], "any"] for rule, n in counts.items() if rule[1] != "any" and n >= 10}
+    expected = [
+        (list(tokens), verdict, counts[tokens, verdict], confidence)
+        for (tokens, verdict), confidence in confidences.items()
+        if confidence >= 0.9
+        and all(confidences.get((fewer, verdict), 0) < confidence for fewer in combinations(tokens, len(tokens) - 1))
+    ]
+    assert_same_rows(mine_rules(frame(spark, LABELLED, rows), MiningSettings(run_length=run_length)), expected)
