@@ -1,6 +1,7 @@
-"""The texts that a license scan knows by default: short licenses, standard headers and one-line notices."""
+"""The texts that a license scan knows by default: entire licenses, standard headers and one-line notices."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # The published wording of short licenses and standard headers, without their copyright lines.
@@ -121,6 +122,9 @@ _NOTICE_PARTS = (
     ("", "a", "the", "the terms of the"),
 )
 
+# What follows this line tells how to apply a license, and copies often leave it out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def known_texts() -> Iterator[tuple[str, str, str]]:
     """``(license, terms, text)`` for each full text, with and without a title, and for each wording of a notice."""
@@ -131,4 +135,14 @@ def known_texts() -> Iterator[tuple[str, str, str]]:
         if identifier in FULL_TEXTS:
             titles = ["", *names, *[f"The {name}" for name in names]]
             texts += [title + FULL_TEXTS[identifier] for title in titles]
-        yield from ((identifier, terms, text) for text in texts)
+        yield from ((identifier, terms, text) for text in [*texts, *_published_texts(identifier)])
+
+
+def _published_texts(identifier: str) -> list[str]:
+    """A long license from its file in ``license_files``, if it has one: whole, and without its appendix."""
+    file = files(__package__) / "license_files" / f"{identifier}.txt"
+    if not file.is_file():
+        return []
+    whole = file.read_text(encoding="utf-8")
+    body, end, _ = whole.partition(_END_OF_TERMS)
+    return [whole, body + end, body] if end else [whole]

@@ -1,12 +1,16 @@
 """Licenses are found however they are laid out, but not once their wording changes. All holders are made up."""
 
 import textwrap
+from importlib.resources import files
 
+import pyarrow.parquet as pq
 import pytest
 
 from stargauge.llm.license_texts import FULL_TEXTS, known_texts
 from stargauge.llm.licenses import canonical_lines, default_catalogue, find_licenses, read_catalogue, scan_licenses
-from tests.building import frame
+from stargauge.llm.queries import document_licenses
+from stargauge.llm.tables import CORPUS_SCHEMAS
+from tests.building import arrow_table, frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, numbered
 
@@ -53,6 +57,18 @@ def test_entire_texts_paragraphs_and_lines_match(spark):
     assert [row.licenses for row in scanned] == [["MIT"], [], ["CC-BY-NC-4.0", "MPL-2.0"], [], [reserved]]
 
 
+def test_the_query_knows_entire_long_licenses(spark, tmp_path):
+    expected = {}
+    for name in ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]:
+        whole = (files("stargauge.llm") / "license_files" / f"{name}.txt").read_text(encoding="utf-8")
+        copies = [whole, textwrap.indent(whole.upper(), "# "), whole.partition("END OF TERMS AND CONDITIONS")[0]]
+        # The amendment is made up for the test.
+        expected |= dict.fromkeys(copies, name) | {f"{whole}\nBut not on Sundays.": None}
+    pq.write_table(arrow_table(CORPUS_SCHEMAS["documents"], numbered(expected)), tmp_path / "documents.parquet")
+    scanned = document_licenses(spark, str(tmp_path))
+    assert_same_rows(scanned.select("doc_id", "text_license"), enumerate(expected.values()))
+
+
 def test_a_folder_of_license_files_extends_the_catalogue(spark, tmp_path):
     # Both licenses are made up for the test.
     long_license = "\n\n".join(textwrap.wrap(LONG_TEXT[:30_000], 500))
