@@ -70,6 +70,23 @@ def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
         return _written(spark, build(), folder)
 
 
+class RollingTable:
+    """The state of an iterative job. Each step's rows take the place of the last, so at most two are ever stored."""
+
+    def __init__(self) -> None:
+        self._last: Location | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` rows, which may build on those returned last. These are gone afterwards."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        stored = _written(spark, rows, folder)
+        if self._last:
+            self._last.file_system.delete(self._last.hadoop_path, True)
+        self._last = Location(spark, folder)
+        return stored
+
+
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
