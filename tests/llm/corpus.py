@@ -1,9 +1,11 @@
-"""Texts made up for the tests: nonsense prose, and rows that are odd in every way."""
+"""Texts and vectors made up for the tests: nonsense prose, and rows that are odd in every way."""
 
+import math
 import random
 from collections.abc import Iterable
 from itertools import accumulate, product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,24 @@ def documents(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> Dat
     return frame(spark, CORPUS_SCHEMAS["documents"], rows).withColumns({name: F.lit(name) for name in clashing})
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], *clashing: str) -> DataFrame:
+    """Rows of ``embeddings``, with further columns that each hold their own name."""
+    fields = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()})
+    table = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+    return spark.createDataFrame(table).withColumns({name: F.lit(name) for name in clashing})
+
+
+def clustered(dice: random.Random, n_rows: int, n_dims: int, spread: float) -> list[tuple]:
+    """Rows of ``embeddings`` around a dozen centers, with labels that have nothing to do with these."""
+    centers = [[dice.gauss(0, 0.3) for _ in range(n_dims)] for _ in range(12)]
+    return [(at, [dice.gauss(x, spread) for x in dice.choice(centers)], dice.randrange(3)) for at in range(n_rows)]
+
+
+def is_sound(vector: list | None) -> bool:
+    """Whether a vector is there and holds only finite numbers."""
+    return vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+
+
 def assert_carried(rows: list, *names: str) -> None:
     """The further columns came through unchanged."""
     assert {tuple(row[name] for name in names) for row in rows} == {names}
@@ -61,3 +81,21 @@ ODD_DOCUMENTS = [
     (-(2**63), "x" * 300_000, "en", "site", 1),
     (2**63 - 1, LONG_TEXT, "en", "site", 1),
 ]
+
+ODD_EMBEDDINGS = [
+    (-1, None, 1),
+    (-2, [], 1),
+    (-3, [0.5, None, 0.5], 1),
+    (-4, [0.5, math.nan], 2),
+    (-5, [-math.inf], 2),
+    (-6, [0.25, -0.25], None),
+    (-7, [0.0, -0.0, 0.0], 0),
+    (-8, [0.3, 0.2, 0.1], 1),
+    (-8, [0.3, 0.2, 0.1], 1),
+    (-9, [0.3, 0.1, 0.2], 2),
+    (-9, [-0.1, 0.3], 0),
+    (None, [0.4, 0.4], 1),
+    (None, None, None),
+    (-(2**63), [0.1] * 9, 0),
+    (2**63 - 1, [0.3, 0.2, 0.1], None),
+]
