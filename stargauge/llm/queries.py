@@ -13,7 +13,9 @@ from stargauge.llm.quality_rules import judge_quality
 from stargauge.llm.sharding import record_size, write_shards
 from stargauge.llm.tables import read_corpus
 from stargauge.llm.text import text_or_empty
+from stargauge.llm.token_files import TokenFiles
 from stargauge.llm.url_filters import ALLOW, BLOCK, judge_urls, mine_rules, rule_list
+from stargauge.llm.vector_codes import compress_vectors
 from stargauge.llm.web import url_host, url_path, visible_text
 from stargauge.operators.grouping import lookup
 from stargauge.workspace import materialize, scratch_folder
@@ -99,6 +101,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(checksummed_pieces(read_corpus(spark, data_dir)).drop("ids"))
 
 
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files, and list what these files hold."""
+    folder, vocabulary = f"{scratch_folder(spark)}/tokens", tokenizer_file("byte_bpe_50k.json")
+    return TokenFiles.write(read_corpus(spark, data_dir), folder, vocabulary).documents(ids_crc32=F.crc32("ids"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, with its error, its label's total error and the codebooks' checksum."""
+    codes = compress_vectors(read_corpus(spark, data_dir, "embeddings"))
+    rows = codes.rows.withColumn("group", F.struct("label"))
+    totals = rows.groupBy("group").agg(F.sum("error").alias("label_error"))
+    return lookup(rows, totals, "group").select(
+        "vec_id",
+        F.lower(F.array_join(F.transform("code", lambda entry: F.lpad(F.hex(entry), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codes.checksum()).alias("codebooks_sha256"),
+    )
+
+
 def checksummed_pieces(docs: DataFrame) -> DataFrame:
     """The pieces of some documents under the default vocabulary, with the checksum ``ids_crc32`` of their ids."""
     return cut_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))

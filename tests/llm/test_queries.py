@@ -1,14 +1,20 @@
 """The ready-made corpus queries on the sample tables, against plain SQL and held-out labels."""
 
+import struct
 import zlib
+from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import pytest
+from tokenizers import Tokenizer
 
 from stargauge.llm import queries, queries_sql
+from stargauge.llm.packing import tokenizer_file
 from stargauge.llm.tables import CORPUS_SCHEMAS
 from stargauge.sources.tables import table_path
 from tests.comparing import assert_same_rows
+from tests.llm.test_vector_codes import plain_k_means
 
 pytestmark = pytest.mark.slow
 
@@ -30,6 +36,17 @@ def sql(sample_dir):
         yield run
 
 
+def tokenized(sql, vocabulary, end_id):
+    """Each document's id and its token ids, by ascending id."""
+    encode = Tokenizer.from_file(tokenizer_file(vocabulary)).encode
+    texts = sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id")
+    return [(doc_id, [*encode(text, add_special_tokens=False).ids, end_id]) for doc_id, text in texts]
+
+
+def checksum(ids):
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
 def test_url_verdicts(spark, sample_dir, sql):
     listed = "SELECT page_id, host, path, rule, CASE WHEN rule IS NOT NULL THEN verdict END FROM result"
     assert_same_rows(sql(listed, queries.url_verdicts(spark, sample_dir)), sql(queries_sql.LISTED_URL_VERDICTS))
@@ -81,3 +98,25 @@ def test_packed_pieces(spark, sample_dir, sql):
     [(n_docs, fill)] = sql(totals, queries.packed_pieces(spark, sample_dir))
     assert [(n_docs,)] == sql("SELECT count(*) FROM documents")
     assert 0.99 < fill <= 1
+    pieces = [
+        (doc_id, start // 4096, start, len(ids[start : start + 4096]), checksum(ids[start : start + 4096]))
+        for doc_id, ids in tokenized(sql, "word_bpe_49k.json", 1)
+        for start in range(0, len(ids), 4096)
+    ]
+    assert_same_rows(sql("SELECT doc_id, piece, start, length, ids_crc32 FROM result"), pieces)
+
+
+def test_stored_token_ids(spark, sample_dir, sql):
+    expected, start = [], 0
+    for doc_id, ids in tokenized(sql, "byte_bpe_50k.json", 0):
+        expected.append((doc_id, start, len(ids), checksum(ids)))
+        start += len(ids)
+    assert_same_rows(queries.stored_token_ids(spark, sample_dir), expected)
+
+
+def test_compressed_vectors(spark, sample_dir, sql):
+    rows, codebooks = plain_k_means(sql("SELECT vec_id, embedding, label FROM embeddings"))
+    digest = sha256(",".join(str(x) for part in codebooks for entry in part for x in entry).encode()).hexdigest()
+    totals = sum((Counter({label: error}) for _, label, _, error in rows), Counter())
+    expected = [(vec_id, bytes(code).hex(), error, totals[label], digest) for vec_id, label, code, error in rows]
+    assert_same_rows(queries.compressed_vectors(spark, sample_dir), expected)
