@@ -1,17 +1,16 @@
 """Token ids for a batch of texts, from a byte-level vocabulary file of the ``tokenizers`` library."""
 
 import codecs
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-_ID_LISTS = pa.large_list(pa.uint32())
 _PIECES_AT_ONCE = 200
 
-# So many pieces are remembered with their ids, at about 50 bytes each. Long ones hardly ever come again.
-_MAX_REMEMBERED = 1_000_000
+# So many pieces are remembered with their ids, at about 150 bytes each. Long ones hardly ever come again.
+_MAX_REMEMBERED = 600_000
 _MAX_REMEMBERED_BYTES = 64
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the other bytes as the characters from 256 on.
@@ -39,24 +38,23 @@ class ByteLevelEncoder:
         self._starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._starts_word[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._is_letter = np.array([chr(point).isalpha() for point in range(0x800)])
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts one after another, and where each text's ids end."""
         if not self.works_by_word:
-            ids = self._whole(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()[1:]
+            ids, borders = _bytes_of(pa.array(map(self._whole, texts.to_pylist()), pa.large_binary()))
+            return ids.view(np.uint32), borders[1:] // 4
         content, borders = _bytes_of(texts)
         word_starts, word_ends = self._words(content, borders)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[borders] = is_cut[word_starts] = is_cut[word_ends] = True
+        starts_word, is_cut = np.zeros((2, len(content) + 1), bool)
+        starts_word[word_starts] = is_cut[borders] = is_cut[word_starts] = is_cut[word_ends] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-        pieces = pieces.dictionary_encode()
+        pieces = _cut(content, cuts).dictionary_encode()
         is_word = np.zeros(len(pieces.dictionary), bool)
-        is_word[pieces.indices.to_numpy()[np.searchsorted(cuts, word_starts)]] = True
-        ids = self._piece_ids(pieces.dictionary, is_word).take(pieces.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, borders[1:])]
+        is_word[pieces.indices.to_numpy()[starts_word[cuts[:-1]]]] = True
+        ids, id_borders = _bytes_of(self._piece_ids(pieces.dictionary, is_word).take(pieces.indices))
+        return ids.view(np.uint32), id_borders[np.searchsorted(cuts, borders[1:])] // 4
 
     def _words(self, content: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the words start and end whose letters take one or two bytes, and that an ASCII character follows."""
@@ -69,29 +67,29 @@ class ByteLevelEncoder:
         within_a_text = np.searchsorted(borders, starts) == np.searchsorted(borders, ends)
         return starts[is_word & within_a_text] - 1, ends[is_word & within_a_text]
 
-    def _piece_ids(self, pieces: pa.Array, is_word: np.ndarray) -> pa.LargeListArray:
-        places = pc.index_in(pieces, self._known).fill_null(-1).to_numpy().copy()
-        words, others = np.flatnonzero((places < 0) & is_word), np.flatnonzero((places < 0) & ~is_word)
-        new = np.concatenate([words, others])
-        places[new] = len(self._known) + np.arange(len(new))
-        known = pa.concat_arrays([self._known, pieces.take(new)])
-        ids = pa.concat_arrays([self._known_ids, self._merged(pieces.take(words)), self._whole(pieces.take(others))])
-        kept = np.flatnonzero(pc.binary_length(known).to_numpy() <= _MAX_REMEMBERED_BYTES)[:_MAX_REMEMBERED]
-        self._known, self._known_ids = known.take(kept), ids.take(kept)
-        return ids.take(places)
-
-    def _merged(self, words: pa.Array) -> pa.LargeListArray:
+    def _piece_ids(self, distinct: pa.Array, is_word: np.ndarray) -> pa.Array:
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, pieces), object, len(pieces))
+        is_new = ~ids.astype(bool)
+        ids[is_new & is_word] = self._merged(pieces[is_new & is_word])
+        for place in np.flatnonzero(is_new & ~is_word):
+            ids[place] = self._whole(pieces[place].decode())
+        new = zip(pieces[is_new], ids[is_new], strict=True)
+        short = (entry for entry in new if len(entry[0]) <= _MAX_REMEMBERED_BYTES)
+        self._known.update(islice(short, max(_MAX_REMEMBERED - len(self._known), 0)))
+        return pa.array(ids, pa.large_binary())
+
+    def _merged(self, words: np.ndarray) -> np.ndarray:
         """Give words straight to the merges, many at a time, and part the ids again where a word starts."""
-        ids = [np.empty(0, np.uint32)]
+        ids = []
         for at in range(0, len(words), _PIECES_AT_ONCE):
-            line, _ = codecs.charmap_decode(_bytes_of(words[at : at + _PIECES_AT_ONCE])[0], "strict", _SPELLING)
-            ids.append(np.array(self._merges.encode_batch_fast([line.replace(_SPACE, f" {_SPACE}")])[0].ids, np.uint32))
-        ids = np.concatenate(ids)
-        return pa.LargeListArray.from_arrays(np.append(np.flatnonzero(self._starts_word[ids]), len(ids)), ids)
+            line, _ = codecs.charmap_decode(b"".join(words[at : at + _PIECES_AT_ONCE]), "strict", _SPELLING)
+            ids += self._merges.encode_batch_fast([line.replace(_SPACE, f" {_SPACE}")])[0].ids
+        ids = np.array(ids, np.uint32)
+        return _cut(ids, 4 * np.append(np.flatnonzero(self._starts_word[ids]), len(ids))).to_numpy(zero_copy_only=False)
 
-    def _whole(self, texts: pa.Array) -> pa.LargeListArray:
-        encode = self._tokenizer.encode
-        return pa.array([encode(text, add_special_tokens=False).ids for text in texts.to_pylist()], _ID_LISTS)
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -107,7 +105,13 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 
 def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings one after another, and the borders around each."""
-    strings = strings.cast(pa.large_string())
+    strings = strings.cast(pa.large_binary())
     _, offsets, content = strings.buffers()
     borders = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
     return np.frombuffer(content or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
+
+
+def _cut(content: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The reverse of ``_bytes_of``; nothing is copied."""
+    buffers = [None, pa.py_buffer(borders), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)

@@ -18,6 +18,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,14 +67,15 @@ class TokenFiles:
         texts = docs.select("doc_id", F.make_valid_utf8(text_or_empty()).alias("text"))
         order = ["doc_id", "text_hash"]
         in_order = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order)
-        encode = partial(_segments, Path(tokenizer_path).read_text(encoding="utf-8"), end_id, layout)
+        vocabulary = files.spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
         id_type = texts.schema["doc_id"].dataType.simpleString()
         segments = in_order.sortWithinPartitions(*order).mapInArrow(
-            encode,
+            partial(_segments, vocabulary, end_id, layout),
             f"n_tokens bigint, doc_ids array<{id_type}>, lengths array<bigint>, block_starts array<int>, blocks binary",
         )
         numbered = segments.withColumn("segment", F.monotonically_increasing_id())
         numbered.write.options(**_SEGMENT_FILES).parquet(f"{folder}/segments")
+        vocabulary.destroy()
 
         sizes = files._table("segments").select("segment", "n_tokens")
         totals_before(sizes, [], ["segment"], {"first_token": F.col("n_tokens")}).write.parquet(f"{folder}/index")
@@ -138,14 +140,20 @@ def _runs(sizes: np.ndarray, run_size: int) -> Iterator[tuple[int, int]]:
     return pairwise([*np.flatnonzero(np.diff(run_numbers, prepend=-1)), len(sizes)])
 
 
+def _encoder(vocabulary: Broadcast) -> ByteLevelEncoder:
+    """A worker keeps a broadcast from task to task, and with it the encoder and the words that this has met."""
+    kept = vocabulary.value
+    if "encoder" not in kept:
+        kept["encoder"] = ByteLevelEncoder(kept["definition"])
+    return kept["encoder"]
+
+
 def _segments(
-    definition: str, end_id: int, layout: TokenLayout, batches: Iterator[pa.RecordBatch]
+    vocabulary: Broadcast, end_id: int, layout: TokenLayout, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in batches:
-        encoder = encoder or ByteLevelEncoder(definition)
         for begin, end in _runs(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-            text_ids, text_ends = encoder.encode(batch["text"][begin:end])
+            text_ids, text_ends = _encoder(vocabulary).encode(batch["text"][begin:end])
             ids = np.insert(text_ids, text_ends, end_id)
             lengths = np.diff(text_ends, prepend=0) + 1
             borders = np.append(0, np.cumsum(lengths))
