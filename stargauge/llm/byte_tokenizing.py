@@ -1,17 +1,23 @@
 """Token ids for a batch of texts, from a byte-level vocabulary file of the ``tokenizers`` library."""
 
 import codecs
-from itertools import islice
+from array import array
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-_PIECES_AT_ONCE = 200
+_WORDS_AT_ONCE = 200
 
-# So many pieces are remembered with their ids, at about 150 bytes each. Long ones hardly ever come again.
-_MAX_REMEMBERED = 600_000
-_MAX_REMEMBERED_BYTES = 64
+# Short pieces are remembered in a table of fixed size, until their ids take this much memory.
+_SLOT_BITS = 21
+_MAX_REMEMBERED_BYTES = 32 << 20
+
+# A short piece is its own key, filled up with a byte that UTF-8 never holds; there is one filling for each length.
+_KEY_BYTES = 24
+_FILLINGS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+_MULTIPLIERS = np.random.default_rng(0).integers(2**63, size=_KEY_BYTES // 8, dtype=np.uint64) * 2 + 1
 
 # Byte-level vocabularies spell a visible Latin-1 byte as itself, and the other bytes as the characters from 256 on.
 _INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
@@ -38,22 +44,21 @@ class ByteLevelEncoder:
         self._starts_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._starts_word[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
         self._is_letter = np.array([chr(point).isalpha() for point in range(0x800)])
-        self._known: dict[bytes, bytes] = {}
+        self._slot_keys = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        self._slot_places = np.full(1 << _SLOT_BITS, -1, np.int32)
+        self._remembered = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some non-null texts one after another, and where each text's ids end."""
         if not self.works_by_word:
-            ids, borders = _bytes_of(pa.array(map(self._whole, texts.to_pylist()), pa.large_binary()))
+            ids, borders = _bytes_of(self._whole(texts))
             return ids.view(np.uint32), borders[1:] // 4
         content, borders = _bytes_of(texts)
         word_starts, word_ends = self._words(content, borders)
         starts_word, is_cut = np.zeros((2, len(content) + 1), bool)
         starts_word[word_starts] = is_cut[borders] = is_cut[word_starts] = is_cut[word_ends] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = _cut(content, cuts).dictionary_encode()
-        is_word = np.zeros(len(pieces.dictionary), bool)
-        is_word[pieces.indices.to_numpy()[starts_word[cuts[:-1]]]] = True
-        ids, id_borders = _bytes_of(self._piece_ids(pieces.dictionary, is_word).take(pieces.indices))
+        ids, id_borders = _bytes_of(self._piece_ids(content, cuts, starts_word))
         return ids.view(np.uint32), id_borders[np.searchsorted(cuts, borders[1:])] // 4
 
     def _words(self, content: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -64,32 +69,48 @@ class ByteLevelEncoder:
         is_letter[leads] = is_letter[leads + 1] = True
         starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False, append=False)).reshape(-1, 2).T
         is_word = (content[starts - 1] == 0x20) & (content.take(ends, mode="clip") < 0x80)
-        within_a_text = np.searchsorted(borders, starts) == np.searchsorted(borders, ends)
-        return starts[is_word & within_a_text] - 1, ends[is_word & within_a_text]
-
-    def _piece_ids(self, distinct: pa.Array, is_word: np.ndarray) -> pa.Array:
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, pieces), object, len(pieces))
-        is_new = ~ids.astype(bool)
-        ids[is_new & is_word] = self._merged(pieces[is_new & is_word])
-        for place in np.flatnonzero(is_new & ~is_word):
-            ids[place] = self._whole(pieces[place].decode())
-        new = zip(pieces[is_new], ids[is_new], strict=True)
-        short = (entry for entry in new if len(entry[0]) <= _MAX_REMEMBERED_BYTES)
-        self._known.update(islice(short, max(_MAX_REMEMBERED - len(self._known), 0)))
-        return pa.array(ids, pa.large_binary())
-
-    def _merged(self, words: np.ndarray) -> np.ndarray:
+        # Letters at the start of a text may follow a space, or further letters, at the end of the text before.
+        after_border = np.searchsorted(ends, borders[borders < ends.max(initial=0)], "right")
+        is_word[after_border[starts[after_border] <= borders[: len(after_border)]]] = False
+        return starts[is_word] - 1, ends[is_word]
+
+    def _piece_ids(self, content: np.ndarray, cuts: np.ndarray, starts_word: np.ndarray) -> pa.Array:
+        """The ids of the pieces between some cuts. A new piece is encoded once, and takes its slot if that is free."""
+        lengths, keys = np.diff(cuts), _leading_bytes(content, cuts[:-1])
+        keys |= _FILLINGS.take(lengths, axis=0, mode="clip")
+        slots = (keys @ _MULTIPLIERS >> (64 - _SLOT_BITS)).view(np.int64)
+        places, differences = self._slot_places[slots], self._slot_keys.take(slots, axis=0) ^ keys
+        new = np.flatnonzero((places < 0) | (reduce(np.bitwise_or, differences.T) != 0))
+
+        distinct = _cut(content, cuts).take(new).dictionary_encode()
+        examples = np.empty(len(distinct.dictionary), np.int64)
+        examples[distinct.indices.to_numpy()] = new
+        is_word = starts_word[cuts[examples]]
+        words, others = distinct.dictionary.filter(is_word), distinct.dictionary.filter(~is_word)
+        ids = pa.concat_arrays([self._remembered, self._merged(words), self._whole(others)])
+        new_places = np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) + len(self._remembered) - 1
+        places[new] = new_places[distinct.indices.to_numpy()]
+
+        if ids.nbytes <= _MAX_REMEMBERED_BYTES:
+            kept = examples[(lengths[examples] < _KEY_BYTES) & (self._slot_places[slots[examples]] < 0)]
+            kept = kept[np.unique(slots[kept], return_index=True)[1]]
+            self._slot_keys[slots[kept]], self._slot_places[slots[kept]] = keys[kept], places[kept]
+            self._remembered = ids
+        return ids.take(places)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
         """Give words straight to the merges, many at a time, and part the ids again where a word starts."""
-        ids = []
-        for at in range(0, len(words), _PIECES_AT_ONCE):
-            line, _ = codecs.charmap_decode(b"".join(words[at : at + _PIECES_AT_ONCE]), "strict", _SPELLING)
+        (content, borders), ids = _bytes_of(words), []
+        for some_words in np.split(content, borders[_WORDS_AT_ONCE::_WORDS_AT_ONCE]):
+            line, _ = codecs.charmap_decode(some_words, "strict", _SPELLING)
             ids += self._merges.encode_batch_fast([line.replace(_SPACE, f" {_SPACE}")])[0].ids
         ids = np.array(ids, np.uint32)
-        return _cut(ids, 4 * np.append(np.flatnonzero(self._starts_word[ids]), len(ids))).to_numpy(zero_copy_only=False)
+        return _cut(ids, 4 * np.append(np.flatnonzero(self._starts_word[ids]), len(ids)))
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [array("I", encode([text])[0].ids).tobytes() for text in texts.cast(pa.large_string()).to_pylist()]
+        return pa.array(ids, pa.large_binary())
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
@@ -103,6 +124,11 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     return is_usual and tokenizer.normalizer is None and not reaches
 
 
+def _leading_bytes(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    windows = np.ndarray(len(content), f"V{_KEY_BYTES}", np.pad(content, (0, _KEY_BYTES)), strides=1)
+    return windows[starts].view(np.uint64).reshape(-1, _KEY_BYTES // 8)
+
+
 def _bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of some strings one after another, and the borders around each."""
     strings = strings.cast(pa.large_binary())

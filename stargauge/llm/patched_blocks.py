@@ -51,15 +51,16 @@ def _packed(blocks: np.ndarray, rank: int) -> tuple[bytes, np.ndarray]:
     added = blocks - minimum[:, None]
     width = _bit_length(np.partition(added, rank, axis=1)[:, rank])
     high = added >> width[:, None].astype(np.uint32)
-    n_exceptions, high_bytes = np.count_nonzero(high, axis=1), (_bit_length(high.max(axis=1)) + 7) // 8
+    owners, places = np.divmod(np.flatnonzero(high > 0), BLOCK_SIZE)
+    n_exceptions, high_bytes = np.bincount(owners, minlength=len(blocks)), (_bit_length(high.max(axis=1)) + 7) // 8
     sizes = _HEADER.itemsize + _PLANE_BYTES * width + n_exceptions * (1 + high_bytes)
     starts = np.cumsum(sizes) - sizes
 
     headers = np.rec.fromarrays([minimum, width, n_exceptions, high_bytes], _HEADER)
     planes = np.zeros((len(blocks), width.max(), _PLANE_BYTES), np.uint8)
+    added_bytes = [(added >> shift).astype(np.uint8) for shift in range(0, width.max(), 8)]
     for bit in range(width.max()):
-        planes[:, bit] = np.packbits(added & np.uint32(1 << bit) != 0, axis=1, bitorder="little")
-    owners, places = np.nonzero(high)
+        planes[:, bit] = np.packbits(added_bytes[bit // 8] & (1 << bit % 8), bitorder="little").reshape(len(blocks), -1)
 
     content = np.empty(sizes.sum(), np.uint8)
     planes_at, places_at, highs_at = _sections(starts, headers)
@@ -77,9 +78,9 @@ def _unpacked(content: np.ndarray, starts: np.ndarray) -> np.ndarray:
     planes = np.zeros((len(starts), width.max(), _PLANE_BYTES), np.uint8)
     planes[_first(width, width.max())] = content[planes_at].reshape(-1, _PLANE_BYTES)
     added = np.zeros((len(starts), BLOCK_SIZE), np.uint32)
-    for bit in reversed(range(width.max())):
-        added <<= 1
-        added |= np.unpackbits(planes[:, bit], axis=1, bitorder="little")
+    for shift in range(0, width.max(), 8):
+        bits = np.unpackbits(planes[:, shift : shift + 8].swapaxes(0, 1), bitorder="little").reshape(-1, *added.shape)
+        added |= sum(plane * (1 << bit) for bit, plane in enumerate(bits)).astype(np.uint32) << shift
 
     owners = np.repeat(np.arange(len(starts)), headers["n_exceptions"])
     high = np.zeros(len(owners), "<u4")

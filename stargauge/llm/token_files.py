@@ -29,7 +29,7 @@ from stargauge.operators.grouping import lookup, restrict, totals_before
 from stargauge.workspace import materialize
 
 # A task tokenizes about this much text at a time.
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 # Spans and segments meet in stretches of the stream of this many tokens.
 _STRETCH = 1 << 16

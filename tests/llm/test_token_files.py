@@ -78,7 +78,7 @@ def test_encoding_word_by_word_changes_no_id(texts):
 
 
 def test_every_short_character_is_classed_as_the_tokenizer_does(monkeypatch):
-    monkeypatch.setattr(byte_tokenizing, "_MAX_REMEMBERED", 100)
+    monkeypatch.setattr(byte_tokenizing, "_MAX_REMEMBERED_BYTES", 100)
     text = "".join(f" {letter}, a{letter}s {letter}1" for letter in map(chr, range(0x900)))
     assert ENCODER.works_by_word
     assert ENCODER.encode(pa.array([text]))[0].tolist() == ENCODER.encode(pa.array([text]))[0].tolist() == ids_of(text)
