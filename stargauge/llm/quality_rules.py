@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.llm.robust import McdSettings, fit_mcd, squared_distance
+from stargauge.llm.robust import McdSettings, fit_mcd, shrunk, squared_distance
 from stargauge.llm.rows import digest, filter_by_key, packed, row_key, unpacked
 from stargauge.llm.text import text_or_empty
 from stargauge.llm.text_statistics import STATISTICS, with_statistics
@@ -46,8 +46,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Replace each row's ``text`` by its ``STATISTICS``, ``base_failed``, ``distance`` and ``kept``.
 
     A group's estimate comes from all its documents that pass the base rules. Those with equal statistics count
-    once, so that a mass of copies cannot become the norm. A group with too few of them is measured against the
-    whole corpus; if that has too few as well, ``distance`` is null and the base rules alone decide.
+    once, so that a mass of copies cannot become the norm. Every group's estimate is shrunk toward that of the whole
+    corpus, the less the larger the group; one without such documents has the corpus's. Only if no document at all
+    passes the base rules, or for a text without words, ``distance`` is null.
 
     Texts of any length count whole. A null text is empty and fails. A null language or source makes a group like
     any other value. Every row is judged, repeats included, and no rows give no rows. The results replace
@@ -61,7 +62,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     normal = rows.where(~F.col("base_failed") & (n_words > 0))
     points = normal.select(F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group"), "point")
-    models = fit_mcd(materialize(points.distinct()), _N_DIMS, rules.estimate)
+    estimates = fit_mcd(materialize(points.distinct()), _N_DIMS, rules.estimate)
+    models = shrunk(estimates, _WHOLE_CORPUS, _N_DIMS, rules.estimate)
 
     known = lookup(rows, models.select("group", F.col("group").alias("own")), "group")
     measured = lookup(known.withColumn("group", F.coalesce("own", F.lit(_WHOLE_CORPUS))), models, "group")

@@ -4,6 +4,9 @@ A group's estimate is the mean and covariance of its most concentrated part, so
 it. It is found by the concentration steps of Rousseeuw and Van Driessen (1999), starting from the medians. As in
 Boudt et al. (2020) the covariance is regularized, here by adding the identity: a coordinate should be measured in
 the least spread that is to count as normal, and may then be constant in a group.
+
+Every group has its own estimate, however small it is. A few points say little, though, so an estimate can be shrunk
+toward that of a wider population by a weight that falls smoothly with the group's size.
 """
 
 import math
@@ -11,49 +14,70 @@ from dataclasses import dataclass
 from itertools import product
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.operators.grouping import lookup
-from stargauge.workspace import materialize
-
-# Points are summed in shells whose squared distances grow by about 3%, so no group is ever sorted or gathered.
-_SHELLS_PER_LOG = 32
+from stargauge.operators.grouping import lookup, running_totals
+from stargauge.workspace import RollingTable, materialize, materialize_only
 
 
 @dataclass(frozen=True)
 class McdSettings:
-    """The concentrated part is the share ``support`` of a group, which needs ``min_points`` to get an estimate.
+    """The concentrated part is the share ``support`` of a group.
 
-    The steps end when no group's log-determinant falls by ``tolerance``, or after ``max_steps``.
+    A group's steps end once its log-determinant falls by less than ``tolerance``. That cannot fall below zero, so they
+    always do end. When an estimate is shrunk, one of ``half_weight_size`` points keeps half of its own weight.
     """
 
     support: float = 0.75
-    min_points: int = 50
     tolerance: float = 0.01
-    max_steps: int = 20
+    half_weight_size: float = 15
+
+    def __post_init__(self) -> None:
+        if not (0 < self.support <= 1 and self.tolerance > 0):
+            raise ValueError("The support must be above 0 and at most 1, and the tolerance positive.")
 
 
 def fit_mcd(points: DataFrame, n_dims: int, settings: McdSettings = McdSettings()) -> DataFrame:
-    """``group, center, precision, log_det`` from all rows of a non-null ``group`` and an array ``point``.
+    """``group, n_points, center, covariance, precision, log_det`` from rows of a ``group`` and an array ``point``.
 
-    ``precision`` is the inverse covariance, row by row. Each step reads the points once, so they should be stored.
+    Groups must not be null. Matrices are given row by row, and ``precision`` is the inverse covariance. Points are
+    read twice, so they should be stored. Later steps read only those of the groups that have not converged.
     """
     dims, point = range(n_dims), F.col("point")
     # Rounding leaves an exact median few distinct values to count.
     medians = F.array(*[F.median(F.round(point[i], 1)) for i in dims])
     identity = F.lit([float(i == j) for i, j in product(dims, dims)])
     starts = points.groupBy("group").agg(F.count("*").alias("n_points"), medians.alias("center"))
-    models = materialize(
-        starts.where(F.col("n_points") >= settings.min_points).withColumns(
-            {"precision": identity, "log_det": F.lit(math.inf)}
-        )
-    )
-    for _ in range(settings.max_steps):
-        models = materialize(_concentrated(points, models, n_dims, settings.support))
-        if models.where(F.col("earlier_log_det") - F.col("log_det") >= settings.tolerance).isEmpty():
-            break
-    return models.select("group", "center", "precision", "log_det")
+    start = {"covariance": identity, "precision": identity, "log_det": F.lit(math.inf), "moving": F.lit(True)}
+    models, measured = materialize(starts.withColumns(start)), RollingTable()
+
+    def step() -> DataFrame:
+        return models.where("not moving").unionByName(_concentrated(points, n_dims, settings))
+
+    while not models.where("moving").isEmpty():
+        beside = lookup(points.select("group", "point"), models.where("moving"), "group", "inner")
+        distance = squared_distance(n_dims).alias("distance")
+        points = measured.advance(beside.select("group", "n_points", "log_det", "point", distance))
+        models = materialize_only(points.sparkSession, step)
+    return models.drop("moving")
+
+
+def shrunk(models: DataFrame, toward: str, n_dims: int, settings: McdSettings = McdSettings()) -> DataFrame:
+    """``group, center, precision`` of each estimate mixed with that of the group ``toward``.
+
+    A group of ``n`` points keeps the weight ``n**3 / (n**3 + half_weight_size**3)``. So a handful of outliers cannot
+    vouch for each other, while a few dozen points that agree are their own norm.
+    """
+    wider = models.where(F.col("group") == toward).first()
+    own_weight = 1 / (1 + (settings.half_weight_size / F.col("n_points")) ** 3)
+
+    def mixed(name: str) -> Column:
+        prior = F.lit(wider[name]) if wider else F.col(name)
+        return F.zip_with(name, prior, lambda own, other: other + own_weight * (own - other))
+
+    precision = _inverted(mixed("covariance"), n_dims)["matrix"]
+    return materialize(models.select("group", mixed("center").alias("center"), precision.alias("precision")))
 
 
 def squared_distance(n_dims: int) -> Column:
@@ -63,35 +87,34 @@ def squared_distance(n_dims: int) -> Column:
     return F.abs(F.expr(" + ".join(f"{gap} * ({row})" for gap, row in zip(gaps, rows, strict=True))))
 
 
-def _concentrated(points: DataFrame, models: DataFrame, n_dims: int, support: float) -> DataFrame:
-    """Estimate each group anew from its points nearest to the old estimate; the outermost shell counts in part."""
+def _concentrated(points: DataFrame, n_dims: int, settings: McdSettings) -> DataFrame:
+    """Estimate each group anew from the points of least ``distance``, with any that tie with the last of these.
+
+    Distances are ranked in even slices and moments are summed in each task, so no group is gathered in one place.
+    """
+    ranked = running_totals(points.select("group", "n_points", "distance"), ["group"], ["distance"], {"rank": F.lit(1)})
+    borders = ranked.where(F.col("rank") == F.ceil(settings.support * F.col("n_points")))
+    nearest = lookup(points, borders.selectExpr("group", "distance as border"), "group").where("distance <= border")
+
     dims = range(n_dims)
-    moments = {f"m{i}": f"point[{i}]" for i in dims}
-    moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in product(dims, dims) if i <= j}
-    group = ["group", "n_points", "log_det"]
-    shells = (
-        lookup(points, models, "group", "inner")
-        .groupBy(*group, F.floor(_SHELLS_PER_LOG * F.log1p(squared_distance(n_dims))).alias("shell"))
-        .agg(F.count("*").alias("count"), *[F.expr(f"avg({moment}) as {name}") for name, moment in moments.items()])
-    )
-    nearer = F.sum("count").over(Window.partitionBy(*group).orderBy("shell")) - F.col("count")
-    means = (
-        shells.withColumn("taken", F.least("count", F.ceil(support * F.col("n_points")) - nearer))
-        .where(F.col("taken") > 0)
-        .groupBy(*group)
-        .agg(*[F.expr(f"sum(taken * {name}) / sum(taken) as {name}") for name in moments])
-    )
-    factor = _consistency_factor(n_dims, support)
-    covariance = [
-        f"{factor}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {int(i == j)}" for i, j in product(dims, dims)
-    ]
-    return means.withColumn("inverse", _inverted(F.expr(f"array({', '.join(covariance)})"), n_dims)).select(
-        "group",
-        "n_points",
-        F.col("log_det").alias("earlier_log_det"),
-        F.array(*[f"m{i}" for i in dims]).alias("center"),
-        F.col("inverse.matrix").alias("precision"),
-        "inverse.log_det",
+    moments = [f"avg(point[{i}]) as m{i}" for i in dims]
+    moments += [f"avg(point[{i}] * point[{j}]) as m{i}_{j}" for i, j in product(dims, dims) if i <= j]
+    factor = _consistency_factor(n_dims, settings.support)
+    entries = [f"{factor}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {int(i == j)}" for i, j in product(dims, dims)]
+    return (
+        nearest.groupBy("group", "n_points", "log_det")
+        .agg(*map(F.expr, moments))
+        .withColumn("covariance", F.expr(f"array({', '.join(entries)})"))
+        .withColumn("inverse", _inverted(F.col("covariance"), n_dims))
+        .select(
+            "group",
+            "n_points",
+            F.array(*[f"m{i}" for i in dims]).alias("center"),
+            "covariance",
+            F.col("inverse.matrix").alias("precision"),
+            "inverse.log_det",
+            (F.col("log_det") - F.col("inverse.log_det") >= settings.tolerance).alias("moving"),
+        )
     )
 
 
