@@ -1,8 +1,8 @@
 """Finding licenses by the digests of canonical texts.
 
 The canonical form ignores what the SPDX matching guidelines call insignificant: case, white space, punctuation,
-comment signs, list markers, copyright lines and variant spellings. Any other difference is a different license, so
-a match is certain, and a text that only mentions or amends a license does not match.
+comment signs, list markers, copyright statements and variant spellings. Any other difference is a different license,
+so a match is certain, and a text that only mentions or amends a license does not match.
 """
 
 import re
@@ -59,38 +59,64 @@ _SPELLINGS = {
 
 _TERM = re.compile(r"[^\W\d_]+|\d+|&")
 _LIST_MARKER = re.compile(r"\W*+(?:\d{1,2}|[a-h])[.)]\s+(?=\S)")
-# A wrapped line of a license may begin with the word copyright too, but not with a sign or a year after it.
-_COPYRIGHT_LINE = re.compile(r"[^\w©(]*+(?:copyright[\s:]*+(?:\(c\)|©|[<\[]?(?:\d{4}|year|yyyy))|©|\(c\)\s*+\d{4})")
+
+# Words that go on with a holder's name after a full stop, and words of license terms, which no such name holds.
+_IN_NAMES = "and|co|com|corp|et|gmbh|inc|jr|llc|ltd"
+_IN_TERMS = (
+    "all rights|are|available|distributed under|everyone|forbidden|is|licen[cs]ed?|may not|must|not|only|permission"
+    "|prohibited|redistribution|released|spdx|this|use"
+)
+# A license uses the word copyright too, but not with a sign or a year after it. The statement ends with the holder's
+# name: at the end of a sentence, which an initial or a title is not, where terms begin, or else with the line.
+_COPYRIGHT_STATEMENT = re.compile(
+    r"(?:copyright[\s:]*+(?:\(c\)|©|[<\[]?(?:\d{4}|year|yyyy))|©|\(c\)\s*+\d{4})[\W\d]*+.*?"
+    rf"(?=(?<!\b\w)(?<!\b[dm]r)[.;!]\s++(?!(?:{_IN_NAMES})\b)\w|(?<![\w@./-])(?:{_IN_TERMS})\b|$)"
+)
 _RESERVATION = b"all rights reserved "
 
 _UNITS = "array<struct<scope: string, first_line: int, last_line: int, digest: binary>>"
 
 
 def canonical_lines(text: bytes) -> list[bytes]:
-    """The canonical form of each line of a text. Joined, they are that of the whole, however it was wrapped."""
-    forms, follows_copyright = [], False
-    for line in unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold().split("\n"):
-        is_copyright = bool(_COPYRIGHT_LINE.match(line))
-        marker = _LIST_MARKER.match(line)
-        terms = [] if is_copyright else _TERM.findall(line, marker.end() if marker else 0)
-        form = " ".join([*map(_SPELLINGS.get, terms, terms), ""]).encode()
-        forms.append(b"" if follows_copyright and form == _RESERVATION else form)
-        follows_copyright = is_copyright or (follows_copyright and not form)
-    return forms
+    """The canonical form of each line of a text. Joined, they are that of the whole, however its terms are wrapped."""
+    return _canonical(text)[0]
+
+
+def _canonical(text: bytes) -> tuple[list[bytes], list[int]]:
+    """The lines' forms, and the lines whose reservation of all rights was taken as part of a copyright statement."""
+    forms, reserving, follows_copyright = [], [], False
+    for number, line in enumerate(unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold().split("\n")):
+        marker, whole = _LIST_MARKER.match(line), []
+        may_state = "copyright" in line or "©" in line or "(c)" in line
+        for place, part in enumerate(_COPYRIGHT_STATEMENT.split(line) if may_state else [line]):
+            terms = _TERM.findall(part, marker.end() if marker and not place else 0)
+            form = " ".join([*map(_SPELLINGS.get, terms, terms), ""]).encode()
+            if (place or follows_copyright) and form.startswith(_RESERVATION):
+                form = form.removeprefix(_RESERVATION)
+                reserving.append(number)
+            follows_copyright = (place > 0 or follows_copyright) and not form
+            whole.append(form)
+        forms.append(b"".join(whole))
+    return forms, reserving
+
+
+def _digest(form: bytes) -> bytes:
+    return sha256(form).digest()[:16]
 
 
 def _units(text: bytes) -> list[tuple[str, int, int, bytes]]:
-    """The whole text, and then those of its paragraphs and lines that are less than what encloses them."""
-    forms = canonical_lines(text)
+    """The whole text, those of its paragraphs and lines that are less than what encloses them, and its reservations."""
+    forms, reserving = _canonical(text)
 
     def unit(scope: str, first: int, last: int) -> tuple[str, int, int, bytes]:
-        return scope, first + 1, last + 1, sha256(b"".join(forms[first : last + 1])).digest()[:16]
+        return scope, first + 1, last + 1, _digest(b"".join(forms[first : last + 1]))
 
     paragraphs = [list(lines) for filled, lines in groupby(range(len(forms)), lambda at: bool(forms[at])) if filled]
     return [
         unit("text", 0, len(forms) - 1),
         *[unit("paragraph", lines[0], lines[-1]) for lines in paragraphs if len(paragraphs) > 1],
         *[unit("line", at, at) for lines in paragraphs if len(lines) > 1 for at in lines],
+        *[("statement", at + 1, at + 1, _digest(_RESERVATION)) for at in reserving],
     ]
 
 
@@ -118,11 +144,16 @@ def read_catalogue(spark: SparkSession, folder: str, terms: Mapping[str, str]) -
 def find_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``doc_id, scope, first_line, last_line, license, terms`` for each part of a text that is a known text.
 
-    The ``scope`` is the entire ``text``, an entire ``paragraph`` or an entire ``line``; lines count from 1. Null and
-    empty texts match nothing. Each row of ``doc_id, text`` is scanned whole and on its own, repeats included, and
-    other columns are ignored. A text that the catalogue gives to several licenses matches each. No rows give no rows.
+    The ``scope`` is the entire ``text``, an entire ``paragraph`` or an entire ``line``; lines count from 1. A copyright
+    ``statement`` that reserves all rights is a finding only in a text that has no other, since it heads many a license.
+
+    Null and empty texts match nothing. Each row of ``doc_id, text`` is scanned whole, repeats included, and other
+    columns are ignored. A text that the catalogue gives to several licenses matches each. No rows give no rows.
     """
     found = _looked_up(docs, catalogue).where(F.col("license").isNotNull())
+    found = materialize(found.withColumn("document", F.struct("doc_id", "text_digest")))
+    proper, reservations = found.where("scope != 'statement'"), found.where("scope = 'statement'")
+    found = proper.union(lookup(reservations, proper.select("document").distinct(), "document", "left_anti"))
     return found.select("doc_id", "scope", "first_line", "last_line", "license", "terms")
 
 
@@ -132,14 +163,19 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     ``canonical_digest`` and ``text_license`` describe the entire text. ``licenses`` and ``terms`` list what was found
     in any scope. Rows that are equal in id, which may be null, and in canonical text give one row.
     """
+
+    def listed(name: str) -> Column:
+        proper = F.collect_set(F.when(F.col("scope") != "statement", F.col(name)))
+        return F.sort_array(F.when(F.size(proper) > 0, proper).otherwise(F.collect_set(name)))
+
     return (
         _looked_up(docs, catalogue)
         .where(F.col("license").isNotNull() | (F.col("scope") == "text"))
         .groupBy("doc_id", F.lower(F.hex("text_digest")).alias("canonical_digest"))
         .agg(
             F.min(F.when(F.col("scope") == "text", F.col("license"))).alias("text_license"),
-            F.sort_array(F.collect_set("license")).alias("licenses"),
-            F.sort_array(F.collect_set("terms")).alias("terms"),
+            listed("license").alias("licenses"),
+            listed("terms").alias("terms"),
         )
     )
 

@@ -57,6 +57,26 @@ def test_entire_texts_paragraphs_and_lines_match(spark):
     assert [row.licenses for row in scanned] == [["MIT"], [], ["CC-BY-NC-4.0", "MPL-2.0"], [], [reserved]]
 
 
+def test_only_the_copyright_statement_of_a_line_is_ignored(spark):
+    mit, reserved = FULL_TEXTS["MIT"], "LicenseRef-All-Rights-Reserved"
+    one_line = " ".join(mit.split())
+    expected = {
+        f"Copyright (c) 2020 Nobody. {one_line}": ["MIT"],
+        f"MIT License Copyright (c) 2020 Nobody {one_line}": ["MIT"],
+        f"Copyright 2020. Dr. J. Doe <j@doe.is>, Acme Co. Ltd. and others. All rights reserved.\n{mit}": ["MIT"],
+        f"Copyright 2020 Nobody. Commercial use is forbidden.\n{mit}": [],
+        f"Copyright 2020 Nobody, not for resale\n{mit}": [],
+        "Copyright 2020 Nobody. Licensed under CC-BY-NC 4.0": ["CC-BY-NC-4.0"],
+        "Copyright 2020 Nobody\nAll rights reserved.": [reserved],
+        "Some prose.\n© Nobody. All rights reserved.\nMore prose.": [reserved],
+        "Copyright 2020 Nobody": [],
+    }
+    docs, catalogue = documents(spark, numbered(expected)), default_catalogue(spark)
+    assert_same_rows(scan_licenses(docs, catalogue).select("doc_id", "licenses"), enumerate(expected.values()))
+    findings = [(doc_id, name) for doc_id, names in enumerate(expected.values()) for name in names]
+    assert_same_rows(find_licenses(docs, catalogue).select("doc_id", "license"), findings)
+
+
 def test_the_query_knows_entire_long_licenses(spark, tmp_path):
     expected = {}
     for name in ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]:

@@ -1,5 +1,6 @@
 """The ready-made corpus queries on the sample tables, against plain SQL and held-out labels."""
 
+import re
 import struct
 import zlib
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from stargauge.llm import queries, queries_sql
+from stargauge.llm.license_texts import known_texts
 from stargauge.llm.packing import tokenizer_file
 from stargauge.llm.tables import CORPUS_SCHEMAS
 from stargauge.sources.tables import table_path
@@ -92,6 +94,17 @@ def test_document_licenses(spark, sample_dir, sql):
     found = sql("SELECT doc_id, len(licenses) > 0 FROM result", queries.document_licenses(spark, sample_dir))
     assert_same_rows(found, sql("SELECT doc_id, regexp_matches(text, '(?i)license|rights reserved') FROM documents"))
 
+    def letters(text):
+        stated = re.sub(r"(?im)^copyright (\(c\) )?\d{4} [^.]*\.?", "", text)
+        return "".join(filter(str.isalnum, stated.lower()))
+
+    known = {letters(text): name for name, _, text in known_texts()}
+    scanned = [
+        (doc_id, sorted({known.get(letters(part)) for part in [text, *text.split("\n\n"), *text.split("\n")]} - {None}))
+        for doc_id, text in sql("SELECT doc_id, coalesce(text, '') FROM documents")
+    ]
+    assert_same_rows(sql("SELECT doc_id, licenses FROM result"), scanned)
+
 
 def test_packed_pieces(spark, sample_dir, sql):
     totals = "SELECT count(DISTINCT doc_id), sum(length) / (4096 * count(DISTINCT sequence_id)) FROM result"
