@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stargauge.llm.rows import packed, unpacked
 from stargauge.llm.text import text_or_empty, words
 from stargauge.operators.graphs import component_roots
-from stargauge.operators.grouping import explode_range, lookup, paged, spread
+from stargauge.operators.grouping import lookup, paged, spread
 from stargauge.workspace import materialize
 
 BITS = 64
@@ -61,7 +61,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     Each distinct word, in lower case, votes for the set bits of its hash and against the others. Its weight grows
     with the logarithm of its count, and with its length, which stands in for rarity without a pass over the corpus.
     A tied bit is 0, so null and blank texts get 0. Every row is returned, repeats included, and no rows give none.
-    The result replaces a column of its name.
+    Votes are counted by a 128-bit hash of the text and joined back, so other columns may have any type, and ``docs``
+    is read twice. The result replaces a column of its name.
     """
     text = text_or_empty()
     ordered, starts = F.col("ordered"), F.col("starts")
@@ -73,24 +74,23 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         hashed = F.xxhash64(ordered[start])
         return F.struct(hashed.alias("hash"), weight.cast("bigint").alias("weight"), run.alias("place"))
 
+    key = {"text_hash": F.xxhash64(text), "other_hash": F.xxhash64(F.lit(1), text)}
     terms = (
-        packed(docs, without=["text"], text_hash=F.xxhash64(text), ordered=F.sort_array(words(F.lower(text))))
+        docs.select(*key.values(), F.sort_array(words(F.lower(text))))
+        .toDF(*key, "ordered")
         .withColumn("starts", F.array_compact(run_starts))
-        .select("row", "text_hash", F.inline_outer(F.transform(starts, term)))
+        .select(*key, F.inline_outer(F.transform(starts, term)))
     )
-    # Equal rows vote together, which changes no majority. Each has one first term, or none at all.
-    n_copies = F.count_if(F.coalesce("place", F.lit(0)) == 0)
+    # Equal texts vote together, which changes no majority.
     ayes = [F.sum(F.shiftright(F.shiftleft("hash", bit), BITS - 1).bitwiseAND(F.col("weight"))) for bit in range(BITS)]
-    votes = terms.groupBy("row", "text_hash").agg(
-        n_copies.alias("n_copies"), F.sum("weight").alias("total"), F.array(*ayes).alias("ayes")
-    )
+    votes = terms.groupBy(*key).agg(F.sum("weight").alias("total"), F.array(*ayes).alias("ayes"))
     fingerprint = F.aggregate(
         "ayes",
         F.lit(0).cast("bigint"),
         lambda bits, aye: F.shiftleft(bits, 1).bitwiseOR(F.when(2 * aye > F.col("total"), 1).otherwise(0)),
     )
-    distinct = votes.select("row", "n_copies", fingerprint.alias("fingerprint"))
-    return unpacked(explode_range(distinct, F.lit(1), F.col("n_copies"), "copy"), "fingerprint")
+    by_text = votes.select(*key, fingerprint.alias("fingerprint"))
+    return unpacked(lookup(packed(docs, without=["text"], **key), by_text, list(key)), "fingerprint")
 
 
 def hamming_distance(a: Column, b: Column) -> Column:
@@ -133,7 +133,8 @@ def near_classes(rows: DataFrame, search: HammingSearch = HammingSearch()) -> Da
     """Add ``n_links`` and ``class_id`` to each row of ``doc_id, fingerprint``, replacing columns of these names.
 
     ``n_links`` counts the other rows within the radius, and ``class_id`` is the smallest id that a chain of such
-    links leads to. A row without a fingerprint has no links and is a class of its own.
+    links leads to. A row without a fingerprint has no links and is a class of its own. Repeated rows are linked
+    with each other, and no rows give no rows.
     """
     values = materialize(
         rows.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min("doc_id").alias("first_id"))

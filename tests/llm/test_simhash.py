@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stargauge.llm.simhash import HammingSearch, fingerprints, near_classes, near_fingerprints
@@ -81,5 +82,15 @@ def test_classes_follow_chains_and_links_count_copies(spark):
     assert_same_rows(near_classes(printed), rows)
 
 
+def test_other_columns_of_any_name_and_type_pass_through(spark):
+    clashing = ("root", "first_id", "n_rows", "text_hash", "row")
+    docs = documents(spark, numbered(["a b", "a b", "c d e"]), *clashing, "Class_ID")
+    docs = docs.withColumns({"extra": F.expr("parse_json(string(doc_id))"), "tags": F.create_map("lang", "source")})
+    classes = near_classes(fingerprints(docs))
+    expected = [(0, 0, "site", 0), (1, 1, "site", 0), (2, 2, "site", 2)]
+    assert_same_rows(classes.selectExpr("doc_id", "int(extra)", "tags.en", "class_id"), expected)
+    assert_carried(classes.collect(), *clashing)
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_classes(fingerprints(documents(spark, []))).collect() == []
