@@ -3,6 +3,7 @@
 An example's score is the sum of its features' weights, and ``P(level > k) = sigmoid(score - thresholds[k])``.
 """
 
+import warnings
 from collections import deque
 from collections.abc import Callable
 
@@ -58,7 +59,7 @@ def fit_ordinal(
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, max_steps: int
 ) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking line search."""
+    """Limited-memory BFGS with a backtracking line search. It warns if it has to stop before it has converged."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
     loss, gradient = objective(at)
     scale = 1 / max(np.abs(gradient).sum(), 1)
@@ -75,8 +76,9 @@ def _minimize(
         gain, turn = loss - trial[0], trial[1] - gradient
         at, (loss, gradient) = at + step, trial
         if gain <= 1e-7 * loss:
-            break
+            return at
         if step @ turn > 0:
             history.append((step, turn))
             scale = step @ turn / (turn @ turn)
+    warnings.warn(f"The fit had not converged after {max_steps} steps.", RuntimeWarning, stacklevel=2)
     return at

@@ -31,12 +31,13 @@ class ClassifierSettings:
     """Features are hashed to ``2**hash_bits`` weights, which ``penalty`` pulls towards 0.
 
     The fit runs in one process, on a seeded sample of the rated documents: at most ``max_examples`` of them, with
-    at most ``max_entries`` features in all. Their texts count whole.
+    at most ``max_entries`` features in all. Their texts count whole. The fit runs until it converges, and warns if
+    ``max_steps`` end it earlier.
     """
 
     hash_bits: int = 20
     penalty: float = 0.1
-    max_steps: int = 150
+    max_steps: int = 5000
     max_examples: int = 20_000
     max_entries: int = 4_000_000
     seed: int = 42
@@ -79,7 +80,8 @@ class GradeModel:
         """Learn from rows of ``doc_id, text`` and ratings ``doc_id, grade``, where a higher grade is better.
 
         Ratings without a grade or a document are ignored. A document with several grades is an example of each,
-        and repeated rows count once. Only features that pass a chi-squared test get a weight.
+        and repeated rows count once. A null text is an example of an empty one, and other columns are ignored. Without
+        documents or ratings the model knows no grade. Only features that pass a chi-squared test get a weight.
         """
         sample = _training_sample(docs, ratings, settings).toArrow()
         grades, levels = np.unique(sample["grade"].to_numpy(), return_inverse=True)

@@ -9,7 +9,7 @@ import pytest
 
 from stargauge.llm import quality_classifier
 from stargauge.llm.ordinal import fit_ordinal
-from stargauge.llm.quality_classifier import ClassifierSettings, GradeModel
+from stargauge.llm.quality_classifier import ClassifierSettings, GradeModel, hashed_features
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_DOCUMENTS, assert_carried, documents, numbered, prose
@@ -32,6 +32,8 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     levels = np.searchsorted(thresholds, held @ weights + dice.logistic(size=len(held)))
     fitted = fit_ordinal(*np.nonzero(held), levels, penalty=0.0, max_steps=100)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.06)
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        fit_ordinal(*np.nonzero(held), levels, penalty=0.0, max_steps=2)
 
 
 def test_held_out_documents_get_their_grades(spark):
@@ -46,6 +48,13 @@ def test_held_out_documents_get_their_grades(spark):
     assert np.mean([abs(row.expected_grade - grade) < 0.5 for row, grade in zip(rows, truth, strict=True)]) > 0.97
     assert [row.kept for row in rows] == [grade >= 3 for grade in truth]
 
+    weights = dict(zip(model.features, model.weights, strict=True))
+    for row in rows:
+        score = sum(weights.get(feature, 0) for feature in hashed_features(row.text.encode(), model.hash_bits))
+        chances = -np.diff([1, *(1 / (1 + np.exp(np.array(model.thresholds) - score))), 0])
+        plain = chances @ model.grades, chances @ (np.array(model.grades) >= 3)
+        assert (row.expected_grade, row.tail_probability) == pytest.approx(plain, abs=1e-9)
+
     odd = model.grade(documents(spark, ODD_DOCUMENTS, "score", "Kept"), min_grade=3).collect()
     assert_same_rows([row[:5] for row in odd], ODD_DOCUMENTS)
     assert all(1 <= row.expected_grade <= 5 and row.kept == (row.tail_probability >= 0.5) for row in odd)
@@ -70,3 +79,9 @@ def test_too_few_ratings_give_a_model_that_treats_all_alike(spark, ratings, expe
     model = GradeModel.fit(docs, frame(spark, RATINGS, ratings))
     assert_same_rows(model.grade(docs, min_grade=2).drop(*docs.columns), [expected] * 2)
     assert model.grade(documents(spark, []), min_grade=2).collect() == []
+
+
+def test_null_texts_are_examples_and_no_documents_teach_nothing(spark):
+    ratings = frame(spark, RATINGS, [(0, 1.0), (1, 2.0)])
+    assert GradeModel.fit(documents(spark, numbered([None, "some text"])), ratings).grades == [1, 2]
+    assert GradeModel.fit(documents(spark, []), ratings).grades == []
