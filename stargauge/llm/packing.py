@@ -52,8 +52,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity:
 
     A document is its text's ids and then ``end_id``. Only one that is longer than ``capacity`` is cut, into pieces
     of that length and a rest. ``ids`` holds little-endian unsigned 32-bit numbers. A null or empty text is the end
-    id alone. Every row is a document, whether its id is null or repeated. The vocabulary is read once, here, and
-    sent to the executors.
+    id alone. Every row is a document, whether its id is null or repeated, and no rows give no rows. The vocabulary is
+    read once, here, and sent to the executors.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     end = np.array([end_id], "<u4")
@@ -131,7 +131,10 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFram
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into ``sequence_id, ids, doc_ids, offsets``, the last two for masking attention."""
+    """Join placed pieces into ``sequence_id, ids, doc_ids, offsets``, the last two for masking attention.
+
+    No pieces give no sequences.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return placed.groupBy("sequence_id").agg(pieces.alias("pieces")).select(
         "sequence_id",

@@ -67,6 +67,19 @@ def test_each_leaf_reads_whole_epochs_and_then_a_prefix(spark, scattered, native
     assert set(mix(docs.repartition(4), Mixture(total_tokens=1700)).collect()) > set(chosen)
 
 
+def test_a_leaf_takes_the_shortest_prefix_that_meets_its_budget(spark):
+    dice = random.Random(2)
+    docs = documents(spark, numbered(prose(dice, dice.choice([1, 7, 40, 300])) for _ in range(60)) * 3)
+    drawn = docs.selectExpr("xxhash64(xxhash64(42, doc_id, text), 0)", "doc_id", "text").distinct().collect()
+    expected, n_words = [], 0
+    for _, doc_id, text in sorted(drawn)[:25]:
+        expected += [doc_id] * 3
+        budget, n_words = n_words + 1, n_words + 3 * len(text.split())
+    # The last document is needed for one word, or for all: either way it is taken whole, and with its repeats.
+    for total in (budget, n_words):
+        assert_same_rows(mix(docs, Mixture(total_tokens=total)).select("doc_id"), zip(expected))
+
+
 def test_an_ample_budget_takes_every_row_with_words_in_every_epoch(spark):
     rows = mix(documents(spark, ODD_DOCUMENTS, "leaf", "tokens", "Epoch"), Mixture(corpus_share=9, max_epochs=2))
     rows, worded = rows.collect(), [row for row in ODD_DOCUMENTS if (row[1] or "").strip()]

@@ -81,3 +81,23 @@ def test_odd_rows_each_get_a_slot(spark, n_shards):
 
 def test_no_documents_give_no_shards(spark, tmp_path):
     assert write_shards(documents(spark, []), str(tmp_path / "shards")).select("shard", "slot").collect() == []
+
+
+def test_the_order_is_that_of_a_plain_scatter_and_shuffle(spark):
+    docs = documents(spark, ROWS[900:1500]).select("doc_id", "text")
+    draws = dict(docs.selectExpr("doc_id", "xxhash64(42, 0, doc_id, 1, text)").collect())
+    n_buckets, expected = len(draws) // 250 + 1, []
+    for bucket in range(n_buckets):
+        members = sorted((doc_id for doc_id in draws if draws[doc_id] % n_buckets == bucket), key=draws.get)
+        # Spark seeds a Mersenne twister with a long; the inside-out form of Fisher-Yates draws from it.
+        dice = spark.sparkContext._jvm.org.apache.commons.math3.random.MersenneTwister()
+        halves = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.int, 2)
+        halves[1] = 42 + bucket
+        dice.setSeed(halves)
+        places = list(range(len(members)))
+        for last in range(len(members)):
+            other = dice.nextInt(last + 1)
+            places[last], places[other] = places[other], last
+        expected += [doc_id for _, doc_id in sorted(zip(places, members, strict=True))]
+    shuffled = shuffle_into_shards(docs, ShardSettings(bucket_rows=250)).select("shard", "slot", "doc_id")
+    assert [row.doc_id for row in sorted(shuffled.collect())] == expected

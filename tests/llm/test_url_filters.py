@@ -114,3 +114,21 @@ def test_long_and_short_urls_give_the_rules_of_a_full_search(spark, run_length):
         and all(confidences.get((fewer, verdict), 0) < confidence for fewer in combinations(tokens, len(tokens) - 1))
     ]
     assert_same_rows(mine_rules(frame(spark, LABELLED, rows), MiningSettings(run_length=run_length)), expected)
+
+
+def test_of_all_matching_rules_the_most_confident_decides(spark):
+    dice = random.Random(4)
+    needs = dice.sample([names for size in (1, 2, 3) for names in combinations("abcdefgh", size)], 30)
+    rules = [(" ".join(f"path:{name}" for name in names), dice.choice(["allow", "block"])) for names in needs]
+    rules = [(*rule, dice.choice([0.9, 0.95, 1.0])) for rule in rules]
+    mined = frame(spark, "tokens string, verdict string, confidence double", rules)
+
+    expected = []
+    for names in (names for size in range(6) for names in combinations("abcdefgh", size)):
+        matching = [rule for rule in rules if set(rule[0].split()) <= {f"path:{name}" for name in names}]
+        # Ties go to blocking, and then to the shorter rule.
+        best = max(matching, key=lambda rule: (rule[2], rule[1] == "block", -len(rule[0]), rule[0]), default=None)
+        expected.append((f"http://site/{'/'.join(names)}", *(best or (None, "allow", None))))
+    pages = frame(spark, "url string", [row[:1] for row in expected])
+    judged = judge_urls(pages, rule_list(spark, {}), mined.withColumn("tokens", F.split("tokens", " ")))
+    assert_same_rows(judged.select("url", "mined_rule", "verdict", "confidence"), expected)
