@@ -49,7 +49,10 @@ def boilerplate_lines(
 
 
 def strip_boilerplate(
-    pages: DataFrame, site: str = "host", settings: BoilerplateSettings = BoilerplateSettings()
+    pages: DataFrame,
+    site: str = "host",
+    settings: BoilerplateSettings = BoilerplateSettings(),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Remove each site's boilerplate from ``text``, and add ``n_lines`` (before) and ``n_dropped_lines``.
 
@@ -58,9 +61,12 @@ def strip_boilerplate(
     text stays null and has no lines, a page of nothing but boilerplate becomes empty, and a page without a site
     is unchanged. Texts of any length count whole, and no rows give no rows. The results replace columns of their
     names.
+
+    Near copies count apart, so enough of them make their own content boilerplate. Where there may be any, give one page
+    of each group as the pages to be ``counted``.
     """
     # However many pages a site has, its list is shorter than its mean number of lines a page over the ratio.
-    lists = boilerplate_lines(pages, site, settings).groupBy("site").agg(
+    lists = boilerplate_lines(pages if counted is None else counted, site, settings).groupBy("site").agg(
         F.sort_array(F.collect_list("line_hash")).alias("boilerplate")
     )
 
