@@ -4,9 +4,11 @@ Each stage takes the session, what the stage before it kept, and the corpus fold
 columns of ``documents``. A stage's result is written to the shared folder before the next one reads it, so a lost
 executor costs part of one stage at most.
 
-Null, blank and very short texts go in the first stage, and rows without an id or with a repeated id and text in the
-third. A null language or source is a group of its own. Texts of any length count whole, other columns are carried
-through to the packing whatever their names, and no documents give no rows.
+Null, blank and very short texts go in the first stage, what stripping cuts down to a stub in the second, and rows
+without an id or with a repeated id and text in the third. A later stage that is given a null or blank text on its own
+passes it on, except that the mixing never chooses it. A null language or source is a group of its own. Texts of any
+length count whole, other columns are carried through to the packing whatever their names, and no documents give no
+rows.
 """
 
 import argparse
@@ -17,19 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargauge.llm.line_dedup import strip_boilerplate
-from stargauge.llm.mixing import mix
+from stargauge.llm.mixing import Mixture, mix
 from stargauge.llm.near_duplicates import drop_near_duplicates
 from stargauge.llm.packing import assemble_sequences, place_pieces
-from stargauge.llm.quality_rules import drop_low_quality
+from stargauge.llm.quality_rules import QualityRules, drop_low_quality
 from stargauge.llm.queries import MIXTURE, checksummed_pieces
 from stargauge.llm.rows import with_own_columns
 from stargauge.llm.tables import read_corpus
+from stargauge.llm.text import words
 from stargauge.session import build_session
 from stargauge.workspace import materialize_only
 
-# Repeats would undo the deduplication, so the weights are reached by leaving out a fifth of the words.
-SINGLE_EPOCH_MIXTURE = replace(MIXTURE, corpus_share=0.8, max_epochs=1)
-
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or are outliers in their language and source."""
@@ -37,8 +37,19 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are common in a source, which stands for the site, and count ``n_chars`` anew."""
-    stripped = with_own_columns(docs, ["source", "text"], lambda rows: strip_boilerplate(rows, site="source"))
+    """Remove the lines that are common in a source, which stands for the site, and count ``n_chars`` anew.
+
+    A group of near duplicates counts as one page, or an article would be stripped from all its copies. A document
+    that loses lines and is then too short for the quality rules is dropped.
+    """
+
+    def strip(rows: DataFrame) -> DataFrame:
+        stripped = strip_boilerplate(rows, site="source", counted=drop_near_duplicates(rows))
+        stays = (F.col("n_dropped_lines") == 0) | (F.size(words(F.col("text"))) >= QualityRules.min_words)
+        # Spark would push a plain filter beneath the stripping, and repeat that for every line.
+        return stripped.withColumn("stays", F.explode(F.when(stays, F.lit([True]))))
+
+    stripped = with_own_columns(docs, ["doc_id", "source", "text"], strip)
     return stripped.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -47,15 +58,21 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources come as near to their weights as one epoch allows."""
-    return with_own_columns(docs, ["doc_id", "text", "lang", "source"], lambda rows: mix(rows, SINGLE_EPOCH_MIXTURE))
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, mixture: Mixture = MIXTURE) -> DataFrame:
+    """Draw documents at the weights of a recipe, by default as many words as there are. A row is one use."""
+    return with_own_columns(docs, ["doc_id", "text", "lang", "source"], lambda rows: mix(rows, mixture))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece, with its token ``ids``, its place in a sequence of 4,096 tokens."""
-    placed = place_pieces(checksummed_pieces(docs))
-    return placed.select(*placed.drop("ids").columns, "ids")
+    """Tokenize the documents and give each piece, with its token ``ids``, its place in a sequence of 4,096 tokens.
+
+    A document that is used several times is tokenized once and packed once for each ``epoch``, counted from 0. Pieces
+    take their places epoch by epoch, which keeps a document's repeats apart.
+    """
+    uses = docs.groupBy("doc_id", "text").count().select(F.struct("doc_id", "count").alias("doc_id"), "text")
+    pieces = checksummed_pieces(uses).withColumn("epoch", F.expr("explode(sequence(0, int(doc_id.count) - 1))"))
+    placed = place_pieces(pieces.withColumn("doc_id", F.struct("epoch", "doc_id.doc_id")))
+    return placed.select("doc_id.doc_id", *placed.drop("doc_id", "epoch", "ids").columns, "epoch", "ids")
 
 
 STAGES = [
@@ -67,11 +84,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, mixture: Mixture = MIXTURE) -> DataFrame:
     """Apply all stages to a folder's documents, and return the packed pieces."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
+        recipe = {"mixture": mixture} if stage is mix_sources else {}
+        docs = materialize_only(spark, partial(stage, spark, docs, sf_dir, **recipe))
     return docs
 
 
@@ -80,8 +98,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    parser.add_argument("--words", type=int, help="how many words to draw; by default as many as the cleaning leaves")
     arguments = parser.parse_args()
-    assemble_sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
+    pieces = run(build_session(), arguments.data_dir, replace(MIXTURE, total_tokens=arguments.words))
+    assemble_sequences(pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
