@@ -38,14 +38,29 @@ def test_every_stage_takes_effect(spark):
     assert ids("quality_rules") == ids("line_dedup") == [-6, -6, -5, -5, -4, *range(152), 2**63 - 1]
     assert {(body, len(body)) for body in bodies} < {(row.text, row.n_chars) for row in results["line_dedup"]}
     assert sorted(row.doc_id for row in results["near_dedup"]) == [-6, -6, -5, -4, *range(150), 2**63 - 1]
-    assert set(results["mixing"]) < set(results["near_dedup"])
+    assert set(results["mixing"]) <= set(results["near_dedup"])
+    # The only document without a language is scarce, so it is used in all four epochs.
+    assert sorted(row.epoch for row in results["packing"] if row.doc_id == -4) == [0, 1, 2, 3]
     assert sorted(row.doc_id for row in results["packing"] if row.piece == 0) == ids("mixing")
 
 
-def test_a_much_copied_text_reaches_the_near_dedup_whole(spark):
+def test_a_copied_article_stays_once_and_whole_while_ads_and_stubs_go(spark):
     dice = random.Random(3)
-    rows = numbered([prose(dice, 60)] * 30 + [prose(dice, 60) for _ in range(20)])
-    assert_same_rows(corpus_pipeline.remove_boilerplate(spark, documents(spark, rows), "unused"), rows)
+    article, copied = "\n".join(prose(dice, 60) for _ in range(5)), prose(dice, 60)
+    ads, bodies = [prose(dice, 8) for _ in range(20)], [prose(dice, 80) for _ in range(400)]
+    bylines = [f"By writer {number}\n{article}" for number in range(12)]
+    advertised = [f"{text}\n{ads[at % 20]}" for at, text in enumerate([article, *bylines, *bodies, "Nothing here"])]
+    docs = documents(spark, numbered(advertised + [copied] * 30))
+    stripped = materialize(corpus_pipeline.remove_boilerplate(spark, docs, "unused"))
+    assert_same_rows(stripped.select("text"), zip([article, *bylines, *bodies] + [copied] * 30))
+    distinct = corpus_pipeline.remove_near_duplicates(spark, stripped, "unused")
+    assert_same_rows(distinct.select("text"), zip([article, *bodies, copied]))
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "mixing", "packing"])
+def test_later_stages_take_null_and_blank_texts(spark, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, ODD_DOCUMENTS[:4]), "unused")
+    assert sorted(row.doc_id for row in result.collect()) == ([-4] if name == "mixing" else [-4, -3, -2, -1])
 
 
 @pytest.mark.slow
@@ -64,7 +79,7 @@ def test_the_command_writes_sequences_that_hold_the_cleaned_texts(spark, tmp_pat
         for doc_id, piece in zip(sequence["doc_ids"], np.split(ids, sequence["offsets"][1:]), strict=True):
             assert piece.tolist() == [*tokenizer.encode(bodies[doc_id], add_special_tokens=False).ids, 1]
             found.append(doc_id)
-    assert 25 < len(found) == len(set(found)) < 40
+    assert sorted(found) == list(range(40))
 
 
 @pytest.mark.slow
