@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stargauge.settings import HIGHEST_STARS, LOWEST_STARS, SCORE_DECIMALS
 
 # From here on a double has no fractional part.
-_WHOLE_DOUBLES = 2.0**52
+WHOLE_DOUBLES = 2.0**52
 
 
 def is_finite(value: Column) -> Column:
@@ -29,7 +29,7 @@ def snap(value: Column, decimals: int) -> Column:
     scale = 10.0**decimals
     size = F.abs(value) * scale
     steps = F.signum(value).try_cast("long") * F.floor(size + 0.5)
-    return F.when(size < _WHOLE_DOUBLES, steps / scale).otherwise(value)
+    return F.when(size < WHOLE_DOUBLES, steps / scale).otherwise(value)
 
 
 def whole_stars(score: Column) -> Column:

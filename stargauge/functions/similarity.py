@@ -9,7 +9,7 @@ from stargauge.settings import SIMILARITY_DECIMALS
 SUMS = ("n_common", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 
 # A bound on the relative error that each term adds to a difference of floating-point sums.
-_NOISE_PER_TERM = 2.0**-51
+NOISE_PER_TERM = 2.0**-51
 
 
 def pair_key(one: Column, other: Column) -> dict[str, Column]:
@@ -37,7 +37,7 @@ def pearson() -> Column:
     n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = map(F.col, SUMS)
     spread_x = n * sum_xx - sum_x * sum_x
     spread_y = n * sum_yy - sum_y * sum_y
-    noise = n * _NOISE_PER_TERM * n
+    noise = n * NOISE_PER_TERM * n
     both_vary = (spread_x > noise * sum_xx) & (spread_y > noise * sum_yy)
     correlation = F.try_divide(n * sum_xy - sum_x * sum_y, F.sqrt(spread_x * spread_y))
     defined = F.nanvl(F.coalesce(F.when(both_vary, correlation), F.lit(0.0)), F.lit(0.0))

@@ -9,22 +9,33 @@ have a correlation with the target, and those nearest to it by mean rating, sinc
 that gap alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.functions.similarity import gap_similarity
 from stargauge.operators.grouping import explode_range, lookup, paged, restrict, running_totals, spread
 from stargauge.operators.matrix import RatingMatrix, is_long
 from stargauge.operators.similarity import both_ways
 from stargauge.settings import SIMILARITY_DECIMALS, CfSettings
 from stargauge.workspace import materialize
 
-_REQUEST = ("user", "business", "business_mean")
-_RATED = ("neighbor", "neighbor_mean", "rating")
+REQUEST = ("user", "business", "business_mean")
+RATED = ("neighbor", "neighbor_mean", "rating")
+
+
+def gap(settings: CfSettings) -> Column:
+    """A candidate's similarity by mean ratings alone, as ``gap``."""
+    return gap_similarity(F.col("business_mean"), F.col("neighbor_mean"), settings.gap_scale).alias("gap")
+
+
+def best_first() -> list[Column | str]:
+    """The order of a request's candidates: by ``similarity``, and the higher rating wins a tie."""
+    return [F.desc("similarity"), F.desc("rating"), "neighbor"]
 
 
 def whole_histories(requests: DataFrame, matrix: RatingMatrix, page_size: int) -> DataFrame:
     """Pair each request with all that its user rated. A user's requests and history are both paged if long."""
-    history, keys = _histories(matrix), ["user"]
+    history, keys = histories(matrix), ["user"]
     busy = requests.groupBy("user").agg(F.count("*").alias("n_requests")).where(F.col("n_requests") > page_size)
     if not busy.isEmpty():
         busy = materialize(busy)
@@ -34,7 +45,7 @@ def whole_histories(requests: DataFrame, matrix: RatingMatrix, page_size: int) -
     if matrix.longest_history > page_size:
         history, requests = paged(history, requests, "neighbor", F.col("history_size"), page_size, "history_page")
         keys.append("history_page")
-    return spread(requests, *keys).join(spread(history, *keys).hint("merge"), keys).select(*_REQUEST, *_RATED)
+    return spread(requests, *keys).join(spread(history, *keys).hint("merge"), keys).select(*REQUEST, *RATED)
 
 
 def neighbor_candidates(
@@ -49,28 +60,30 @@ def neighbor_candidates(
     cheaper = F.col("history_size") > F.greatest(F.lit(settings.page_size), "n_links")
     requests = materialize(lookup(requests, n_links, "business").withColumn("shortlisted", cheaper))
     compared = whole_histories(requests.where(~F.col("shortlisted")), matrix, settings.page_size)
-    shortlisted = requests.where("shortlisted").select(*_REQUEST)
+    shortlisted = requests.where("shortlisted").select(*REQUEST)
     if shortlisted.isEmpty():
         return compared
-    history = restrict(_histories(matrix).where(is_long(settings.page_size)), shortlisted, "user")
-    return compared.unionByName(_shortlists(shortlisted, history.select("user", *_RATED), links, settings))
+    history = restrict(histories(matrix).where(is_long(settings.page_size)), shortlisted, "user")
+    return compared.unionByName(shortlists(shortlisted, history.select("user", *RATED), links, settings))
 
 
-def _histories(matrix: RatingMatrix) -> DataFrame:
+def histories(matrix: RatingMatrix) -> DataFrame:
+    """All current ratings, with the rated business as ``neighbor``."""
     cells = matrix.cells.withColumnsRenamed({"business": "neighbor", "business_mean": "neighbor_mean"})
-    return cells.select("user", "history_size", *_RATED)
+    return cells.select("user", "history_size", *RATED)
 
 
-def _shortlists(requests: DataFrame, history: DataFrame, links: DataFrame, settings: CfSettings) -> DataFrame:
+def shortlists(requests: DataFrame, history: DataFrame, links: DataFrame, settings: CfSettings) -> DataFrame:
+    """Each request's shortlist. ``links`` must lead from its ``business`` to every ``neighbor`` it correlates with."""
     linked = lookup(requests, links, "business", "inner")
-    linked = materialize(lookup(linked, history, ["user", "neighbor"], "inner").select(*_REQUEST, *_RATED))
+    linked = materialize(lookup(linked, history, ["user", "neighbor"], "inner").select(*REQUEST, *RATED))
 
     # Walking away from the target's mean, a winner can only be preceded by other winners, by linked
     # businesses (which are not ranked by their mean) and by businesses that it nearly ties with.
     n_linked = linked.groupBy("user", "business").agg(F.count("*").alias("n_linked"))
     sized = lookup(requests.join(n_linked, ["user", "business"], "left"), _near_ties(history, settings), "user")
     reach = settings.neighbors + F.coalesce("n_linked", F.lit(0)) + F.coalesce("n_tied", F.lit(0))
-    nearest = _nearest_by_mean(sized.select(*_REQUEST, reach.alias("reach")), history)
+    nearest = _nearest_by_mean(sized.select(*REQUEST, reach.alias("reach")), history)
     return linked.unionByName(nearest).distinct()
 
 
@@ -105,7 +118,7 @@ def _nearest_by_mean(requests: DataFrame, history: DataFrame) -> DataFrame:
     counted = running_totals(line, ["user", "direction"], order, {"passed": (~is_request).cast("long")})
     counted = materialize(counted)
 
-    starts = counted.where(is_request).select(*_REQUEST, "direction", "passed", "reach")
+    starts = counted.where(is_request).select(*REQUEST, "direction", "passed", "reach")
     probes = explode_range(starts, F.col("passed") + 1, F.col("passed") + F.col("reach"), "position")
-    rated = counted.where(~is_request).select("user", "direction", F.col("passed").alias("position"), *_RATED)
-    return lookup(probes, rated, ["user", "direction", "position"], "inner").select(*_REQUEST, *_RATED)
+    rated = counted.where(~is_request).select("user", "direction", F.col("passed").alias("position"), *RATED)
+    return lookup(probes, rated, ["user", "direction", "position"], "inner").select(*REQUEST, *RATED)

@@ -1,5 +1,6 @@
 """Item-based collaborative filtering: a user will rate a business as they rated businesses like it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import snap
 from stargauge.functions.scoring import cf_prediction, fallback_score
-from stargauge.functions.similarity import gap_similarity, pair_key, pearson
-from stargauge.operators.candidates import neighbor_candidates, whole_histories
+from stargauge.functions.similarity import pair_key, pearson
+from stargauge.operators.candidates import best_first, gap, neighbor_candidates, whole_histories
 from stargauge.operators.grouping import lookup, restrict, top_k
-from stargauge.operators.matrix import CODES, RatingMatrix, is_long
+from stargauge.operators.matrix import CODES, RatingMatrix
 from stargauge.operators.overlaps import with_overlap_sums
 from stargauge.operators.ratings import PAIR
 from stargauge.operators.similarity import BUSINESS_PAIR, correlations
+from stargauge.operators.winners import winning_candidates
 from stargauge.session import in_parallel
 from stargauge.settings import SCORE_DECIMALS, CfSettings
-from stargauge.workspace import materialize
+from stargauge.workspace import materialize, materialize_only
 
 
 @dataclass(frozen=True)
@@ -32,20 +34,38 @@ class ItemCf:
         matrix: The training ratings.
         correlations: ``n_common`` and ``correlation`` of the code pairs ``a <= b`` that have one.
         settings: What it was fitted with.
+        winners: Each request's best candidates, if these were picked while fitting. Only their pairs then have
+            ``correlations``.
     """
 
     matrix: RatingMatrix
     correlations: DataFrame
     settings: CfSettings
+    winners: DataFrame | None = None
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, settings: CfSettings = CfSettings(), only_for: DataFrame | None = None
+        cls,
+        ratings: DataFrame,
+        settings: CfSettings = CfSettings(),
+        only_for: DataFrame | None = None,
+        stricter_overlaps: Sequence[int] = (),
     ) -> "ItemCf":
-        """Fit on a rating log. With ``only_for``, the result can answer only those requests."""
+        """Fit on a rating log.
+
+        With ``only_for``, the result can answer only those requests, and what it stores does not grow with their users'
+        histories. Its ``candidates`` then serve fewer ``neighbors`` too, and the ``stricter_overlaps`` that are named.
+        """
         matrix = RatingMatrix.build(ratings)
-        pairs = correlations(matrix, settings) if only_for is None else _needed_correlations(matrix, only_for, settings)
-        return cls(matrix, materialize(pairs), settings)
+        if only_for is None or matrix.longest_history <= settings.page_size:
+            focus = None if only_for is None else matrix.business_codes(only_for)
+            return cls(matrix, materialize(correlations(matrix, settings, focus)), settings)
+        asked = _warm(_encoded_pairs(matrix, only_for))
+        pick = partial(winning_candidates, asked, matrix, settings, stricter_overlaps)
+        winners = materialize_only(ratings.sparkSession, pick)
+        pairs = winners.withColumns(pair_key(F.col("business"), F.col("neighbor"))).dropna(subset="correlation")
+        correlated = pairs.select("a", "b", "n_common", "correlation").dropDuplicates(["a", "b"])
+        return cls(matrix, correlated, settings, winners)
 
     def for_batch(self, requests: DataFrame) -> "ItemCf":
         """The part of the predictor that scoring a few requests needs, so the rest is scanned but not shuffled."""
@@ -59,7 +79,7 @@ class ItemCf:
             pairs = lookup(pairs, businesses.select("business", F.lit(True)).toDF(end, f"{end}_asked"), end)
         pairs = pairs.where(F.col("a_asked") | F.col("b_asked")).select(self.correlations.columns)
         cells = restrict(self.matrix.cells, users, "user")
-        return ItemCf(RatingMatrix(users, businesses, cells), pairs, self.settings)
+        return replace(self, matrix=RatingMatrix(users, businesses, cells), correlations=pairs)
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``branch``, ``n_neighbors``, the unrounded ``score`` and the whole-star ``prediction``.
@@ -98,8 +118,10 @@ class ItemCf:
 
     def candidates(self, encoded: DataFrame) -> DataFrame:
         """Each distinct encoded request's possible neighbors with their ``gap`` and, if any, ``correlation``."""
+        if self.winners is not None:
+            return restrict(self.winners, encoded, CODES)
         found = neighbor_candidates(_warm(encoded), self.matrix, self.correlations, self.settings)
-        keyed = found.select(*CODES, "neighbor", "rating", _gap(self.settings))
+        keyed = found.select(*CODES, "neighbor", "rating", gap(self.settings))
         keyed = keyed.withColumns(pair_key(F.col("business"), F.col("neighbor")))
         return lookup(keyed, self.correlations, ["a", "b"]).drop("a", "b")
 
@@ -117,8 +139,7 @@ class ItemCf:
 def best_neighbors(scored: DataFrame, keys: tuple[str, ...], settings: CfSettings) -> DataFrame:
     """Keep each request's most similar candidates, as ``neighbor_rank``; the higher rating wins a tie."""
     similar = scored.where(F.col("similarity") > settings.min_similarity)
-    best_first = [F.desc("similarity"), F.desc("rating"), "neighbor"]
-    return top_k(similar, keys, best_first, settings.neighbors, "neighbor_rank")
+    return top_k(similar, keys, best_first(), settings.neighbors, "neighbor_rank")
 
 
 def score_requests(ratings: DataFrame, requests: DataFrame, settings: CfSettings = CfSettings()) -> DataFrame:
@@ -150,7 +171,7 @@ def requested_similarities(
     matrix = RatingMatrix.build(ratings)
     compared = whole_histories(_warm(_encoded_pairs(matrix, requests)), matrix, settings.page_size)
     needed = compared.withColumns(pair_key(F.col("business"), F.col("neighbor")))
-    needed = needed.select("a", "b", _gap(settings)).groupBy("a", "b").agg(F.max("gap").alias("gap"))
+    needed = needed.select("a", "b", gap(settings)).groupBy("a", "b").agg(F.max("gap").alias("gap"))
     pairs = with_overlap_sums(needed, matrix, matrix.business_codes(requests), settings.page_size)
     enough = F.col("n_common") >= settings.min_overlap
     return matrix.with_business_ids(pairs, business_a="a", business_b="b").select(
@@ -161,33 +182,6 @@ def requested_similarities(
     )
 
 
-def _needed_correlations(matrix: RatingMatrix, requests: DataFrame, settings: CfSettings) -> DataFrame:
-    """The correlations that scoring some requests can ask for. No long history proposes a pair that they cannot.
-
-    A request needs the pairs of its business with its user's history. These are listed, and long histories are only
-    looked up for them. Listing would be quadratic for a user with both a long history and many requests. Among such
-    users' businesses the correlated pairs are searched for instead, and their requests get shortlists.
-    """
-    page_size = settings.page_size
-    if matrix.longest_history <= page_size:
-        return correlations(matrix, settings, matrix.business_codes(requests))
-    asked = _warm(matrix.encode(requests.select(*PAIR)))
-    counted = lookup(asked, asked.groupBy("user").count(), "user")
-    asked = materialize(counted.withColumn("is_heavy", is_long(page_size) & (F.col("count") > page_size)))
-    light, heavy = asked.where(~F.col("is_heavy")), asked.where("is_heavy")
-
-    listed = whole_histories(light, matrix, page_size).withColumns(pair_key(F.col("business"), F.col("neighbor")))
-    sums = with_overlap_sums(listed.select("a", "b").distinct(), matrix, light.select("business").distinct(), page_size)
-    enough = sums.where(F.col("n_common") >= settings.min_overlap)
-    needed = enough.select("a", "b", "n_common", pearson().alias("correlation"))
-    if heavy.isEmpty():
-        return needed
-    targets = heavy.select("business").distinct()
-    involved = targets.union(restrict(matrix.cells, heavy, "user").select("business"))
-    nearby = replace(matrix, cells=materialize(restrict(matrix.cells, involved, "business")))
-    return needed.union(correlations(nearby, settings, targets)).dropDuplicates(["a", "b"])
-
-
 def _encoded_pairs(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     return materialize(matrix.encode(requests.select(*PAIR)))
 
@@ -196,7 +190,3 @@ def _warm(encoded: DataFrame) -> DataFrame:
     """The distinct encoded requests whose user and business both have ratings."""
     known = encoded.where(F.col("user").isNotNull() & F.col("business").isNotNull())
     return known.select(*CODES, "history_size", "business_mean").distinct()
-
-
-def _gap(settings: CfSettings) -> Column:
-    return gap_similarity(F.col("business_mean"), F.col("neighbor_mean"), settings.gap_scale).alias("gap")

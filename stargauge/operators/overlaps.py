@@ -1,24 +1,29 @@
 """Finding the businesses that share raters, and summing those raters' ratings.
 
 A user with ``d`` ratings takes part in ``d * d / 2`` pairs of businesses, so long histories decide the cost.
-Two exact measures contain them.
+Three exact measures contain them.
 
-*Holding back.* Rank users by the length of their history. If two businesses share ``m`` raters, the
-lowest-ranked of these is not among the top ``m - 1`` raters of either. So each business can hold back its
-top ``m - 1`` long-history raters and every pair is still found through someone else; the held-back ratings
-are then looked up for those pairs only. This is prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A
-user who has rated the whole catalogue thus proposes no pair at all.
+*Packing.* Each business packs its long-history raters into one short vector, the heaviest first. What these add to a
+pair is read from the two packs inside a task, so a pair costs one row however many of them share it. A pack holds a
+page of raters at most. All other ratings stay *loose*, and are paired through their users.
+
+*Holding back.* If two businesses have ``m`` packed raters in common, the ``m``-th of these is not among the first
+``m - 1`` of either pack. That rater alone proposes the pair. This is prefix filtering (Chaudhuri, Ganti and Kaushik,
+2006). Up to ``m - 1`` users who have rated the whole catalogue thus propose no pair at all.
 
 *Tiling.* What is left of a long history is cut into pages, and each pair of pages is a join key of its
 own. No task meets more than about a page of one user's ratings on either side of a key.
 """
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.functions.similarity import pair_key, rating_sums, rating_terms
 from stargauge.operators.grouping import lookup, paged, restrict, spread, top_k
-from stargauge.operators.matrix import RatingMatrix, is_long
+from stargauge.operators.matrix import CODES, RatingMatrix, is_long
 from stargauge.settings import CfSettings
 from stargauge.workspace import materialize
 
@@ -33,53 +38,143 @@ def overlap_sums(
     With ``focus``, a table of distinct ``business`` codes, only pairs that hold one of them are computed. A pair's
     sums are split by the columns ``apart_by``, which describe a rater's two cells ``x`` and ``y`` and have few values.
     """
-    cells = _with_focus(matrix.cells.where(F.col("n_ratings") >= settings.min_overlap), focus)
     if matrix.longest_history <= settings.page_size:
-        sums = _summed(_terms(_paired_by_user(cells), **apart_by), *apart_by)
-    elif settings.min_overlap == 1:
-        sums = _summed(_terms(_paired_by_tile(cells, settings.page_size), **apart_by), *apart_by)
+        terms = _terms(_paired_by_user(_eligible_cells(matrix, settings, focus)), **apart_by)
     else:
-        sums = _summed_holding_back(cells, settings, apart_by)
-    return _with_enough_raters(sums, F.lit(settings.min_overlap), bool(apart_by))
+        terms = PackedRaters.of(matrix, settings, focus).all_terms(**apart_by)
+    return _with_enough_raters(_summed(terms, *apart_by), F.lit(settings.min_overlap), bool(apart_by))
 
 
 def with_overlap_sums(pairs: DataFrame, matrix: RatingMatrix, focus: DataFrame, page_size: int) -> DataFrame:
     """Add the ``SUMS`` to distinct pairs ``a <= b``, however thin their overlap; null if there is none.
 
-    Every pair must hold a business in ``focus``. Long histories propose no pairs here: they are looked up
-    for the given ones, from whichever business has fewer such raters.
+    Every pair must hold a business in ``focus``. Packed raters propose no pairs here.
     """
-    terms = _terms(_paired_by_user(_with_focus(matrix.cells.where(~is_long(page_size)), focus)))
-    if matrix.longest_history > page_size:
-        pairs = materialize(pairs)
-        terms = terms.unionByName(probed_sums(pairs, matrix.cells.where(is_long(page_size))))
-    return pairs.join(_summed(terms), _PAIR, "left")
+    settings = CfSettings(min_overlap=1, page_size=page_size)
+    if matrix.longest_history <= page_size:
+        return pairs.join(overlap_sums(matrix, settings, focus), _PAIR, "left")
+    packed = PackedRaters.of(matrix, settings, focus)
+    return pairs.join(packed.completed(packed.loose_sums(), pairs), _PAIR, "left")
 
 
 def probed_sums(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """The ``SUMS`` over some cells of those given pairs that overlap there, from the raters of the rarer business."""
-    sized, counts = pairs, materialize(cells.groupBy("business").count())
-    for end in _PAIR:
-        sized = lookup(sized, counts.toDF(end, f"n_{end}"), end, "inner")
-    rarer = F.when(F.col("n_a") <= F.col("n_b"), F.col("a")).otherwise(F.col("b"))
-    sized = materialize(sized.select(*_PAIR, rarer.alias("business")))
-    near_cells = materialize(restrict(cells, sized, "business").select("user", "business", "rating"))
-    return _summed(_terms(_probed(sized, F.col("business"), near_cells, restrict(cells, near_cells, "user"))))
-
+    sized = materialize(_near_and_far(pairs, materialize(cells.groupBy("business").count())))
+    near_cells = materialize(restrict(cells, sized.selectExpr("near as business"), "business").select(*CODES, "rating"))
+    far_cells = restrict(cells, near_cells, "user")
+    near = lookup(sized, near_cells.select(*CODES, F.struct("*")).toDF("user", "near", "x"), "near", "inner")
+    both = lookup(near, far_cells.select(*CODES, F.struct("*")).toDF("user", "far", "y"), ["user", "far"], "inner")
+    return _summed(_terms(both))
+
+
+@dataclass(frozen=True)
+class PackedRaters:
+    """The ratings of the businesses that may have enough raters, with the long histories among them packed.
+
+    Attributes:
+        cells: The matrix's cells, with ``in_focus``, ``is_packed`` and their business's ``n_packed``.
+        packs: Each ``business``'s ``in_focus``, ``n_packed`` and ``pack``, a map from its heaviest raters to cells.
+        settings: What they were packed with.
+    """
 
-def _with_focus(cells: DataFrame, focus: DataFrame | None) -> DataFrame:
+    cells: DataFrame
+    packs: DataFrame
+    settings: CfSettings
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, settings: CfSettings, focus: DataFrame | None = None) -> "PackedRaters":
+        """Pack a matrix's long histories, for the pairs that hold a business in ``focus``."""
+        cells, page_size = _eligible_cells(matrix, settings, focus), settings.page_size
+        place = F.struct((-F.col("history_size")).alias("lightness"), "user")
+        cell = F.struct(matrix.cells.drop(*CODES, "history_size", "n_ratings", "business_mean").columns)
+        heaviest = top_k(cells.where(is_long(page_size)), ["business"], [F.desc("history_size"), "user"], page_size)
+        ranked = F.sort_array(F.collect_list(F.struct("rank", "user", cell.alias("cell"))))
+        packs = materialize(
+            heaviest.groupBy("business", "in_focus").agg(
+                F.count("*").alias("n_packed"),
+                F.max(place).alias("last_place"),
+                F.map_from_arrays(ranked["user"], ranked["cell"]).alias("pack"),
+            )
+        )
+        marked = lookup(cells, packs.select("business", "n_packed", "last_place"), "business").fillna({"n_packed": 0})
+        marked = marked.withColumn("is_packed", F.coalesce(place <= F.col("last_place"), F.lit(False)))
+        return cls(materialize(marked.drop("last_place", "n_ratings", "business_mean")), packs, settings)
+
+    def loose_sums(self, **apart_by: Column) -> DataFrame:
+        """Each pair's ``SUMS`` over the common raters that are not in both packs, if these could make up the rest."""
+        page_size, is_packed = self.settings.page_size, F.col("is_packed")
+        paired = [_paired_by_user(self.cells.where(~is_long(page_size)))]
+        if not self.packs.where(F.col("n_packed") == page_size).isEmpty():
+            long_cells = self.cells.where(is_long(page_size))
+            n_loose = long_cells.where(~is_packed).groupBy("user").agg(F.count("*").alias("n_loose"))
+            cells = materialize(lookup(long_cells, n_loose, "user", "inner"))
+            paired.append(_paired_by_tile(cells.where(~is_packed), "n_loose", cells, "history_size", page_size))
+            paired.append(
+                _paired_by_tile(cells.where(is_packed), "history_size", cells.where(~is_packed), "n_loose", page_size)
+            )
+        uncounted = F.least("x.n_packed", "y.n_packed")
+        terms = reduce(DataFrame.union, [_terms(pairs, uncounted=uncounted, **apart_by) for pairs in paired])
+        sums, needed = _summed(terms, "uncounted", *apart_by), self.settings.min_overlap - F.col("uncounted")
+        return _with_enough_raters(sums, needed, bool(apart_by)).drop("uncounted")
+
+    def completed(self, loose_sums: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``SUMS`` that are whole for some distinct pairs. Any other rows lack their packed raters."""
+        return _summed(loose_sums.unionByName(_packed_terms(self._with_packs(pairs))))
+
+    def all_terms(self, **apart_by: Column) -> DataFrame:
+        """Terms that add up to the ``SUMS`` of every pair with enough common raters."""
+        min_overlap, loose = self.settings.min_overlap, self.loose_sums(**apart_by)
+        terms = _packed_terms(self._proposed(), **apart_by)
+        if min_overlap > 1:
+            loose = materialize(loose)
+            pairs = self._with_packs(loose.select(_PAIR).distinct() if apart_by else loose)
+            terms = terms.union(_packed_terms(pairs.where(F.size(_common_raters()) < min_overlap), **apart_by))
+        return loose.unionByName(terms)
+
+    def _with_packs(self, pairs: DataFrame) -> DataFrame:
+        """The packs ``x`` and ``y`` of the pairs that have two. Only the shorter one travels with its pair."""
+        pairs = _near_and_far(pairs, self.packs.select("business", "n_packed"))
+        packs = self.packs.select("business", F.struct("business", "pack"))
+        return lookup(lookup(pairs, packs.toDF("near", "x"), "near", "inner"), packs.toDF("far", "y"), "far", "inner")
+
+    def _proposed(self) -> DataFrame:
+        """The packs ``x`` and ``y`` of each pair that has enough common raters in these alone."""
+        min_overlap, raters = self.settings.min_overlap, F.map_keys("pack")
+        cells = self.packs.where(F.col("n_packed") >= min_overlap).select(
+            "business",
+            "in_focus",
+            "pack",
+            F.slice(raters, 1, min_overlap).alias("leaders"),
+            F.posexplode(F.slice(raters, min_overlap, self.settings.page_size)).alias("turn", "user"),
+        )
+        cells = lookup(cells, cells.groupBy("user").count(), "user")
+        paired = _paired_by_tile(cells, "count", cells, "count", self.settings.page_size)
+        # Packs that begin alike are proposed by the last of these raters, which spares the others the intersection.
+        may_propose = (F.col("x.turn") == 0) | (F.col("x.leaders") != F.col("y.leaders"))
+        return paired.where(F.when(may_propose, F.get(_common_raters(), min_overlap - 1) == F.col("x.user")))
+
+
+def _eligible_cells(matrix: RatingMatrix, settings: CfSettings, focus: DataFrame | None) -> DataFrame:
+    cells = matrix.cells.where(F.col("n_ratings") >= settings.min_overlap)
     if focus is None:
         return cells.withColumn("in_focus", F.lit(True))
     return lookup(cells, focus.withColumn("in_focus", F.lit(True)), "business").fillna({"in_focus": False})
 
 
+def _near_and_far(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``near`` end, which is the smaller, and the ``far`` one of the pairs whose businesses both have a size."""
+    for end in _PAIR:
+        pairs = lookup(pairs, sizes.toDF(end, f"n_{end}"), end, "inner")
+    return pairs.selectExpr("if(n_a <= n_b, a, b) as near", "if(n_a <= n_b, b, a) as far")
+
+
 def _paired_by_user(cells: DataFrame) -> DataFrame:
     return _paired(cells, cells, ["user"])
 
 
-def _paired_by_tile(cells: DataFrame, page_size: int) -> DataFrame:
-    left, right = paged(cells, cells, "business", F.col("history_size"), page_size, "row")
-    right, left = paged(right, left, "business", F.col("history_size"), page_size, "column")
+def _paired_by_tile(left: DataFrame, left_size: str, right: DataFrame, right_size: str, page_size: int) -> DataFrame:
+    left, right = paged(left, right, "business", F.col(left_size), page_size, "row")
+    right, left = paged(right, left, "business", F.col(right_size), page_size, "column")
     return _paired(left, right, ["user", "row", "column"])
 
 
@@ -90,19 +185,20 @@ def _paired(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return x.join(spread(right, *keys).alias("y").hint("merge"), [*same_keys, _in_order() | ~F.col("y.in_focus")])
 
 
-def _probed(pairs: DataFrame, near_end: Column, near_cells: DataFrame, far_cells: DataFrame) -> DataFrame:
-    """Cells ``x`` of one end of each pair, beside the same users' cells ``y`` of its other end."""
+def _in_order() -> Column:
+    return F.col("x.business") <= F.col("y.business")
 
-    def keyed(cells: DataFrame, name: str) -> DataFrame:
-        return cells.select("user", "business", F.struct("*").alias(name))
 
-    far_end = F.when(F.col("business") == F.col("a"), F.col("b")).otherwise(F.col("a"))
-    near = lookup(pairs.select(*_PAIR, near_end.alias("business")), keyed(near_cells, "x"), "business", "inner")
-    return lookup(near.withColumn("business", far_end), keyed(far_cells, "y"), ["user", "business"], "inner")
+def _common_raters() -> Column:
+    """The raters of both packs ``x`` and ``y``, the heaviest first."""
+    return F.array_intersect(F.map_keys("x.pack"), F.map_keys("y.pack"))
 
 
-def _in_order() -> Column:
-    return F.col("x.business") <= F.col("y.business")
+def _packed_terms(packs: DataFrame, **more: Column) -> DataFrame:
+    """The terms of two packs' common raters. They follow each other, so a task sums them before any shuffle."""
+    raters = packs.withColumn("rater", F.explode(_common_raters()))
+    cells = [F.col(f"{end}.pack")[F.col("rater")].withField("business", F.col(f"{end}.business")) for end in "xy"]
+    return _terms(raters.select(cells).toDF("x", "y"), **more)
 
 
 def _terms(paired: DataFrame, **more: Column) -> DataFrame:
@@ -120,35 +216,3 @@ def _summed(terms: DataFrame, *more_keys: str) -> DataFrame:
 def _with_enough_raters(sums: DataFrame, needed: Column, is_split: bool) -> DataFrame:
     n_raters = F.sum("n_common").over(Window.partitionBy(*_PAIR)) if is_split else F.col("n_common")
     return sums.withColumn("n_raters", n_raters).where(F.col("n_raters") >= needed).drop("n_raters")
-
-
-def _summed_holding_back(cells: DataFrame, settings: CfSettings, apart_by: dict[str, Column]) -> DataFrame:
-    cells = _with_held_back(cells, settings)
-    proposed = _paired_by_tile(cells.where(~F.col("is_held")), settings.page_size)
-
-    # Every business ranks users alike, so all uncounted common raters are held back by one of the two.
-    found = _summed(_terms(proposed, uncounted=F.least("x.n_held", "y.n_held"), **apart_by), "uncounted", *apart_by)
-    found = materialize(_with_enough_raters(found, settings.min_overlap - F.col("uncounted"), bool(apart_by)))
-    complete = found.where(F.col("uncounted") == 0).drop("uncounted")
-    incomplete = found.where(F.col("uncounted") > 0).drop("uncounted")
-    open_pairs = incomplete.select(_PAIR).distinct() if apart_by else incomplete
-
-    # A rater whom both businesses hold back is met from either end, and must count once.
-    either_end = F.explode(F.array_distinct(F.array(*_PAIR)))
-    met = _probed(open_pairs, either_end, cells.where("is_held"), cells.where("is_long"))
-    rest = _terms(met.where(_in_order() | ~F.col("y.is_held")), **apart_by)
-    return complete.unionByName(_summed(incomplete.unionByName(rest), *apart_by))
-
-
-def _with_held_back(cells: DataFrame, settings: CfSettings) -> DataFrame:
-    """Add ``is_long``, ``is_held`` and the business's ``n_held``; ``history_size`` becomes what is not held."""
-    cells = cells.withColumn("is_long", is_long(settings.page_size))
-    held = top_k(cells.where("is_long"), ["business"], [F.desc("history_size"), "user"], settings.min_overlap - 1)
-    held = materialize(held.groupBy("business").agg(F.collect_list("user").alias("held_users")))
-    held_users = F.coalesce("held_users", F.array())
-    marked = lookup(cells, held, "business").withColumns(
-        {"is_held": F.array_contains(held_users, F.col("user")), "n_held": F.size(held_users)}
-    )
-    remaining = marked.where(F.col("is_long") & ~F.col("is_held")).groupBy("user").count()
-    resized = lookup(marked, remaining, "user").withColumn("history_size", F.coalesce("count", "history_size"))
-    return materialize(resized.drop("held_users", "count", "n_ratings", "business_mean"))

@@ -43,7 +43,7 @@ def tune_item_cf(
     """
     loosest = replace(settings, neighbors=max(neighbor_counts), min_overlap=min(min_overlaps))
     asked = labelled(requests).select(*PAIR, "rating")
-    cf = ItemCf.fit(ratings, loosest, only_for=asked)
+    cf = ItemCf.fit(ratings, loosest, only_for=asked, stricter_overlaps=min_overlaps)
     encoded = materialize(cf.matrix.encode(asked))
 
     similarity = F.when(F.col("n_common") >= F.col("min_overlap"), F.col("correlation")).otherwise(F.col("gap"))

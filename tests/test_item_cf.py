@@ -207,7 +207,7 @@ def test_whole_catalogue_users_add_only_the_pairs_that_requests_need(spark, tmp_
     # Every two businesses have a correlation here: 32 million pairs in the larger catalogue.
     for size in (8000, 200):
         cf, requests = fitted(size)
-        assert 0.9 * size <= cf.correlations.count() / (1 + n_heavy * heavy_users_ask) <= size
+        assert 0.9 * size <= cf.correlations.count() <= size + 18 * n_heavy * heavy_users_ask
     scored = cf.score(requests.select("line_no", "user_id", "business_id"))
     assert_matches_sql(scored, collaborative_sql.ITEM_CF_SCORES, str(tmp_path / "200"))
 
