@@ -10,19 +10,11 @@ from pyspark.sql import functions as F
 
 from stargauge.functions.metrics import mean, squared_error
 from stargauge.functions.numbers import clamp, snap
-from stargauge.operators.grids import each_setting
-from stargauge.operators.grouping import lookup, running_totals, top_k
-from stargauge.operators.matching import (
-    match_count,
-    matches_by_rating,
-    pooled_matches,
-    pooled_rmse,
-    summed_misses,
-    with_worst_miss,
-)
+from stargauge.operators.grouping import lookup, top_k
+from stargauge.operators.matching import match_count, pooled_matches, pooled_rmse, summed_misses, with_worst_miss
+from stargauge.operators.misses import Misses, RankingSettings
 from stargauge.operators.ratings import PAIR, rated_pairs, usable
 from stargauge.settings import SCORE_DECIMALS, CfSettings
-from stargauge.workspace import materialize
 
 
 def leaderboard(scores: DataFrame, truth: DataFrame) -> DataFrame:
@@ -59,12 +51,14 @@ def worst_predictions(scores: DataFrame, truth: DataFrame, list_size: int = 100)
     )
 
 
-def error_bands(scores: DataFrame, truth: DataFrame, last_band: int = 4) -> DataFrame:
+def error_bands(
+    scores: DataFrame, truth: DataFrame, last_band: int = 4, ranking: RankingSettings = RankingSettings()
+) -> DataFrame:
     """Per scorer, the count and share of misses in each whole-star ``band``; the last is open-ended."""
-    band = F.floor(F.least(F.abs("error"), F.lit(last_band)))
-    counts = [F.sum(F.when(band == each, F.col("weight")).otherwise(0)) for each in range(last_band + 1)]
+    counts = [F.sum(F.when(F.col("band") == each, F.col("weight")).otherwise(0)) for each in range(last_band + 1)]
     return (
-        matches_by_rating(scores, truth)
+        Misses.of(scores, truth, ranking)
+        .by_band(last_band)
         .groupBy("scorer")
         .agg(F.array(*counts).alias("counts"), F.sum("weight").alias("total"))
         .select("scorer", "total", F.posexplode("counts").alias("band", "n"))
@@ -112,22 +106,15 @@ def calibration(scores: DataFrame, truth: DataFrame, bin_width: float = 0.5) ->
     )
 
 
-def error_quantiles(scores: DataFrame, truth: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def error_quantiles(
+    scores: DataFrame,
+    truth: DataFrame,
+    percentiles: Sequence[int] = (50, 90, 99),
+    ranking: RankingSettings = RankingSettings(),
+) -> DataFrame:
     """Per scorer and ``percentile``, the smallest ``abs_error`` that this share of matches stays within.
 
-    Spark's quantile sketches take no weights, so the distinct misses are ranked across tasks instead,
-    which also makes the answer exact.
+    Spark's quantile sketches take no weights, so the misses are ranked across tasks instead, which also makes the
+    answer exact.
     """
-    misses = materialize(
-        matches_by_rating(scores, truth)
-        .groupBy("scorer", F.abs("error").alias("abs_error"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    ranked = running_totals(misses, ["scorer"], ["abs_error"], {"n_up_to": F.col("weight")})
-    position = F.ceil(F.col("n").cast("decimal(19, 0)") * F.col("percentile") / 100)
-    return (
-        lookup(ranked, misses.groupBy("scorer").agg(match_count()), "scorer")
-        .select("*", each_setting(percentile=percentiles))
-        .where(position.between(F.col("n_up_to") - F.col("weight") + 1, F.col("n_up_to")))
-        .select("scorer", "percentile", "n", "abs_error")
-    )
+    return Misses.of(scores, truth, ranking).quantiles(percentiles)

@@ -74,7 +74,10 @@ def _spans(ratings: DataFrame, *more: Column) -> DataFrame:
 
 
 def matches_by_rating(scores: DataFrame, truth: DataFrame) -> DataFrame:
-    """Each usable scored row once per distinct true ``rating`` of its pair, with ``weight`` and ``error``."""
+    """Each usable scored row once per distinct true ``rating`` of its pair, with ``weight`` and ``error``.
+
+    Stars take few values. Where a pair's true ratings may take many, count its ``Misses`` instead.
+    """
     stars = usable(truth).groupBy(*PAIR, "rating").agg(F.count("*").alias("weight"))
     matches = lookup(scores.where(is_usable("score")), stars, PAIR, "inner")
     return matches.withColumn("error", F.col("score") - F.col("rating"))

@@ -1,11 +1,17 @@
 """Reports on one pair whose scores and true ratings all differ, so that no two matches can be counted together."""
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stargauge.operators.evaluation import leaderboard, worst_predictions
+from stargauge.operators.evaluation import error_bands, error_quantiles, leaderboard, worst_predictions
+from stargauge.operators.misses import RankingSettings
+from stargauge.plans.evaluation_sql import ERROR_BANDS, ERROR_QUANTILES
+from stargauge.sources.tables import read_tables
+from tests.awkward import write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 # Ten billion matches: far too many to spell out.
 SIZE = 100_000
@@ -30,3 +36,42 @@ def test_the_worst_misses_pair_the_two_ends(scores_and_truth):
     expected = sorted((-abs(score - rating), score, rating) for score in ends for rating in ends)[:100]
     worst = sorted(worst_predictions(*scores_and_truth).collect())
     assert [(row.score_line_no, row.request_line_no) for row in worst] == [match[1:] for match in expected]
+
+
+def n_within(miss):
+    """How many matches are off by no more than a whole number."""
+    return SIZE**2 - (SIZE - miss) * (SIZE - miss - 1)
+
+
+def test_the_bands_equal_their_closed_form(scores_and_truth):
+    counts = [SIZE, 2 * (SIZE - 1), 2 * (SIZE - 2), 2 * (SIZE - 3), SIZE**2 - n_within(3)]
+    assert_same_rows(error_bands(*scores_and_truth), [("s", band, n, n / SIZE**2) for band, n in enumerate(counts)])
+
+
+def test_the_quantiles_equal_their_closed_form(scores_and_truth):
+    expected = [
+        ("s", percent, SIZE**2, float(next(miss for miss in range(SIZE) if 100 * n_within(miss) >= percent * SIZE**2)))
+        for percent in (50, 90, 99)
+    ]
+    assert_same_rows(error_quantiles(*scores_and_truth), expected)
+
+
+def test_ranked_and_listed_pairs_together_equal_all_matches_spelled_out(spark, tmp_path):
+    dice = random.Random(5)
+
+    def value():
+        """Tenths miss each other by whole stars give or take a rounding error, which decides their band."""
+        return dice.choice([dice.randrange(60) / 10] * 3 + [dice.uniform(0, 6), 3.0, 1e-17, -0.0, None, math.nan])
+
+    def user():
+        return dice.choice(["hot", "hot", "warm", f"u{dice.randrange(80)}", None])
+
+    truth = [(at, user(), "b", value(), None) for at in range(400)] + [(-1, "hot", "b", -1.7e308, None)]
+    scores = [(at, dice.choice("xy"), user(), "b", value(), None) for at in range(200)]
+    scores += [(-1, "x", "hot", "b", 1.7e308, None), (-2, "ranked only", "warm", "b", 3.0, None)]
+    scores += [(-3 - at, "listed only", f"u{at}", "b", 2.0, None) for at in range(80)]
+    folder = write_tables(tmp_path, outside_scores=scores, requests=truth)
+    tables = read_tables(spark, folder, "outside_scores", "requests")
+    small = RankingSettings(max_listed=4, node_bits=3, n_probes=400)
+    assert_matches_sql(error_bands(*tables, ranking=small), ERROR_BANDS, folder)
+    assert_matches_sql(error_quantiles(*tables, ranking=small), ERROR_QUANTILES, folder)
