@@ -2,9 +2,13 @@
 
 import re
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
+# No path holds this.
+_SEPARATOR = "\0"
+
 
 class Location:
     """A path on the file system that Spark itself would use for it."""
@@ -16,6 +20,12 @@ class Location:
         self.hadoop_path = self._hadoop.Path(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def at(self, path: str) -> "Location":
+        """Another path on the same file system, which need not be looked up again."""
+        other = copy(self)
+        other.path, other.hadoop_path = path, self._hadoop.Path(path)
+        return other
+
     def is_file(self) -> bool:
         """Whether a plain file lies here."""
         return self.file_system.isFile(self.hadoop_path)
@@ -52,5 +62,11 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern; none if the folder is missing."""
         literal = re.sub(r"([*?\[\]{}])", r"\\\1", self.path)
-        wanted = self._hadoop.Path(f"{literal}/{pattern}")
-        return sorted(status.getPath().toString() for status in self.file_system.globStatus(wanted) or ())
+        found = self.file_system.globStatus(self._hadoop.Path(f"{literal}/{pattern}"))
+        if not found:
+            return []
+        # The paths leave the JVM in one call, however many they are.
+        join = self._gateway.jvm.org.apache.commons.lang3.StringUtils.join
+        paths = self._gateway.new_array(self._gateway.jvm.java.lang.Object, len(found))
+        self._gateway.jvm.System.arraycopy(self._hadoop.FileUtil.stat2Paths(found), 0, paths, 0, len(found))
+        return sorted(join(paths, _SEPARATOR).split(_SEPARATOR))

@@ -2,65 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stargauge.files import Location
 from stargauge.sources.layouts import ACCEPTED, PREDICTIONS_CSV
-from stargauge.sources.lines import PROGRESS_NOTE, read_text
-from stargauge.workspace import scratch_folder, scratch_scope
+from stargauge.sources.lines import read_text
+from stargauge.sources.text_output import TextOutput, replace_outputs
 
-# Ids go out exactly as they came in: not quoted, escaped or trimmed, even if empty. The writer would
-# also quote an id that starts with the comment mark, so that is set to something no id can start with.
-_VERBATIM = {
-    "quote": "",
-    "comment": "\n",
-    "escapeQuotes": False,
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_HEADER = ",".join(PREDICTIONS_CSV.schema.names)
-_PART = "part-*.csv"
+_COLUMNS = tuple(PREDICTIONS_CSV.schema.names)
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Write a folder of CSV parts over an earlier one. In name order they follow ``line_no``.
-
-    Each part has the header, which all readers here skip, so the parts can simply be concatenated.
-
-    Spark's overwrite mode would delete the folder before it writes. Here the earlier parts stay until all new
-    ones are ready, and are then overwritten; any that the new output does not need are left empty. Until the last
-    is in place, a note in the folder makes the readers here refuse it.
-    """
-    spark = predictions.sparkSession
-    require_replaceable(spark, path)
-    in_order = predictions.orderBy("line_no").select(PREDICTIONS_CSV.schema.names)
-    note = Location(spark, f"{path}/{PROGRESS_NOTE}")
-    with scratch_scope():
-        staging = scratch_folder(spark, hidden_in=path)
-        in_order.write.options(**_VERBATIM).csv(staging, mode="append", header=True)
-        # Spark's part numbers outgrow their padding, so shorter names come first.
-        parts = sorted(Location(spark, staging).glob(_PART), key=len)
-        note.write_text("The parts in this folder are being replaced.\n")
-        for number, part in enumerate(parts):
-            Location(spark, part).publish_as(f"{path}/{_part_name(number)}")
-    for unneeded in Location(spark, path).glob(_PART)[len(parts) :]:
-        Location(spark, unneeded).write_empty()
-    note.write_empty()
+    """Write a folder of CSV parts over an earlier one. In name order they follow ``line_no``."""
+    replace_outputs({TextOutput(predictions.sparkSession, path, _COLUMNS): predictions.select("line_no", *_COLUMNS)})
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a prediction file that this library wrote, in no particular order."""
     parsed = PREDICTIONS_CSV.parse(read_text(spark, path))
-    return parsed.where(parsed["verdict"] == ACCEPTED).select(PREDICTIONS_CSV.schema.names)
+    return parsed.where(parsed["verdict"] == ACCEPTED).select(*_COLUMNS)
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but earlier predictions, such as input named by mistake."""
-    target = Location(spark, path)
-    visible = target.glob("[!_.]*")
-    only_parts = all(entry.endswith(f"/{_part_name(number)}") for number, entry in enumerate(visible))
-    if target.is_file() or not only_parts or (visible and spark.read.text(visible[0]).first() != (_HEADER,)):
-        raise FileExistsError(f"{path} holds something other than an earlier prediction output.")
-
-
-def _part_name(number: int) -> str:
-    return f"part-{number:07d}.csv"
+    TextOutput(spark, path, _COLUMNS).require_replaceable()

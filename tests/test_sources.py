@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from pathlib import Path
 
 import pytest
@@ -188,6 +189,19 @@ def test_a_stop_between_two_parts_is_noticed_by_every_reader(spark, tmp_path, co
     assert_same_rows(read_predictions(spark, str(tmp_path)), new.drop("line_no"))
 
 
+def test_parts_are_published_side_by_side(spark, tmp_path, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    publish, all_under_way = Location.publish_as, threading.Barrier(8, timeout=30)
+
+    def publish_together(part, path):
+        all_under_way.wait()
+        publish(part, path)
+
+    monkeypatch.setattr(Location, "publish_as", publish_together)
+    write_predictions(frame(spark, PREDICTIONS, [(at, f"u{at}", "b", 1.0) for at in range(80)]), str(tmp_path))
+    assert [line for line in written_lines(tmp_path) if "user_id" not in line] == [f"u{at},b,1.0" for at in range(80)]
+
+
 @pytest.mark.parametrize(
     ("name", "target"), [("train.csv", "."), ("train.csv", "train.csv"), ("part-0.csv", "."), ("part-0000000.csv", ".")]
 )
