@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs import predict
+from stargauge.jobs.export import ExportNames
 from stargauge.jobs.load import load_folder
 from stargauge.jobs.options import JobOptions
 from stargauge.plans import (
@@ -53,6 +54,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="stargauge", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     _add_file_commands(commands.add_parser)
+    _add_export_command(commands.add_parser)
     _add_query_command(commands.add_parser)
     arguments = parser.parse_args(argv)
     try:
@@ -86,19 +88,38 @@ def _add_file_commands(add_parser: Callable[..., argparse.ArgumentParser]) -> No
         command.add_argument("--strict", action="store_true", help="fail if any line is rejected")
         command.add_argument("--quarantine", metavar="PATH", help="where to keep rejected lines")
         for kind, ending in map(_GROUPS.get, groups):
-            for field in fields(kind):
-                flag, hint = f"--{field.name.replace('_', '-')}{ending}", f"default: {field.default}"
-                command.add_argument(flag, dest=field.name, type=field.type, default=field.default, help=hint)
+            _add_flags(command, kind, ending)
+
+
+def _add_flags(command: argparse.ArgumentParser, kind: type, ending: str) -> None:
+    for field in fields(kind):
+        flag, hint = f"--{field.name.replace('_', '-')}{ending}", f"default: {field.default}"
+        command.add_argument(flag, dest=field.name, type=field.type, default=field.default, help=hint)
+
+
+def _filled(kind: type, arguments: argparse.Namespace) -> object:
+    return kind(**{field.name: getattr(arguments, field.name) for field in fields(kind)})
 
 
 def _file_job(run: Callable, paths: Sequence[str], groups: Sequence[str], arguments: argparse.Namespace) -> Job:
-    given = vars(arguments)
-    settings = {}
-    for group in groups:
-        kind, _ = _GROUPS[group]
-        settings[group] = kind(**{field.name: given[field.name] for field in fields(kind)})
+    settings = {group: _filled(_GROUPS[group][0], arguments) for group in groups}
     options = JobOptions(strict=arguments.strict, quarantine=arguments.quarantine, **settings)
-    return partial(run, options=options, **{path: given[path] for path in paths})
+    return partial(run, options=options, **{path: getattr(arguments, path) for path in paths})
+
+
+def _add_export_command(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    purpose = "write a folder of tables as a data folder and a test file"
+    command = add_parser("export", help=purpose, description=purpose)
+    command.set_defaults(make_job=_export_job)
+    command.add_argument("data_dir")
+    command.add_argument("output")
+    _add_flags(command, ExportNames, "-name")
+
+
+def _export_job(arguments: argparse.Namespace) -> Job:
+    names = _filled(ExportNames, arguments)
+    export = partial(delivery.export_data_folder, data_dir=arguments.data_dir, output=arguments.output, names=names)
+    return lambda spark: _print(export(spark).groupBy("file_name").count().orderBy("file_name"))
 
 
 def _add_query_command(add_parser: Callable[..., argparse.ArgumentParser]) -> None:

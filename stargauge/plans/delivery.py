@@ -6,12 +6,13 @@ Queries that write take an optional ``output``; without one they write to a new
 from pyspark.sql import DataFrame, SparkSession
 
 from stargauge.jobs import predict
+from stargauge.jobs.export import ExportNames, export_folder
 from stargauge.jobs.load import load_folder
 from stargauge.jobs.options import JobOptions
 from stargauge.operators.profiles import BUSINESSES, USERS
 from stargauge.sources.delivery import FileNames, take_in
 from stargauge.sources.store import Table
-from stargauge.sources.tables import table_file, table_path
+from stargauge.sources.tables import read_tables, table_file, table_path
 from stargauge.workspace import new_folder
 
 _OPTIONS = JobOptions(names=FileNames(*map(table_file, ["train_lines", "user_lines", "business_lines"])))
@@ -53,6 +54,14 @@ def load_data_folder(spark: SparkSession, data_dir: str, output: str | None = No
     return load_folder(spark, data_dir, _file(data_dir, "test"), output, _OPTIONS)
 
 
+def export_data_folder(
+    spark: SparkSession, data_dir: str, output: str | None = None, names: ExportNames = ExportNames()
+) -> DataFrame:
+    """Write the stored ratings and profiles as a data folder, with each user's latest rating in a test file."""
+    tables = read_tables(spark, data_dir, "ratings", "user_profiles", "business_profiles")
+    return export_folder(*tables, output or new_folder(spark, "export"), names)
+
+
 def read_ratings_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The accepted lines of the training file as typed ratings; rejected lines are set aside."""
     return _accepted(spark, data_dir, "train", output)

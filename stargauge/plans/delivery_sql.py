@@ -1,6 +1,6 @@
 """What the file jobs return, in DuckDB SQL."""
 
-from stargauge.plans.common_sql import item_cf, last_per
+from stargauge.plans.common_sql import item_cf, last_per, usable
 
 # DuckDB's parser lets these through, although JSON has no such values.
 _HAS_BARE_NAN_OR_INFINITY = r"""regexp_matches(regexp_replace(line, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')"""
@@ -80,3 +80,21 @@ CF_PREDICTIONS = item_cf(
 PREDICTION_ERROR = f"""
     SELECT count(*) AS n, coalesce(sqrt(avg((prediction - rating) ** 2)), 0) AS rmse
     FROM {DELIVERED_PREDICTIONS} JOIN {TEST_PAIRS} USING (user_id, business_id) WHERE rating IS NOT NULL"""
+
+EXPORTED_ROWS = f"""
+    WITH marked AS (
+        SELECT *, regexp_matches(user_id || business_id, '[,\\r\\n]') OR starts_with(user_id, 'user_id') AS rejected
+        FROM {last_per("user_id, business_id", usable("ratings"))}),
+    users AS (
+        FROM user_profiles
+        WHERE user_id IS NOT NULL AND isfinite(average_stars) AND isfinite(review_count) AND isfinite(fans)),
+    businesses AS (FROM business_profiles WHERE business_id IS NOT NULL AND isfinite(stars) AND isfinite(review_count))
+    SELECT CASE WHEN rejected THEN 'rejected'
+                WHEN row_number() OVER latest_first = 1 AND lead(line_no) OVER latest_first IS NOT NULL THEN 'test'
+                ELSE 'train' END AS file_name,
+           line_no, user_id, business_id, rating AS stars, NULL::DOUBLE AS review_count, NULL::DOUBLE AS fans
+    FROM marked WINDOW latest_first AS (PARTITION BY user_id, rejected ORDER BY rated_at DESC NULLS LAST, line_no DESC)
+    UNION ALL SELECT 'user', line_no, user_id, NULL, average_stars, review_count, fans
+        FROM {last_per("user_id", "users")}
+    UNION ALL SELECT 'business', line_no, NULL, business_id, stars, review_count, NULL
+        FROM {last_per("business_id", "businesses")}"""
