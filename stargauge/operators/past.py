@@ -1,6 +1,10 @@
 """Features of each rating as they stood just before it, so that no later rating can leak into a model."""
 
-from pyspark.sql import DataFrame
+import math
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.numbers import ratio
@@ -8,32 +12,54 @@ from stargauge.operators.grouping import lookup, maxima_before, totals_before
 from stargauge.operators.ratings import PAIR, usable
 from stargauge.workspace import materialize
 
+# Ratings are summed as digits of this many bits, which leaves room in a long for a hundred billion of them.
+_DIGIT_BITS = 26
+
+# The worth of each digit that a double can have, from its lowest bit on.
+_UNITS = [math.ldexp(1, exponent) for exponent in range(-1074, 1024, _DIGIT_BITS)]
+
 
 def point_in_time_features(ratings: DataFrame) -> DataFrame:
     """Every usable, timed rating with its user's and its business's count and mean at strictly earlier times.
 
     A business counts all its earlier ratings. A user counts each business once, by the pair's earlier rating with
     the highest ``line_no``. A mean of nothing is 0. No rating is paired with its past: each instant adds a signed
-    step to running sums.
+    step to running sums. These are kept digit by digit in whole numbers, so a replaced rating leaves no trace,
+    however large it was.
     """
-    timed = usable(ratings).where(F.col("rated_at").isNotNull())
+    timed, rating = usable(ratings).where(F.col("rated_at").isNotNull()), F.col("rating")
+    units = _units_in_use(timed)
     instants = materialize(
         timed.groupBy(*PAIR, "rated_at").agg(
-            F.count("*").alias("n"), F.sum("rating").alias("total"), F.max(F.struct("line_no", "rating")).alias("last")
+            F.count("*").alias("n"),
+            F.max(F.struct("line_no", "rating")).alias("last"),
+            *[F.sum(_digit(rating, unit)).alias(name) for name, unit in units.items()],
         )
     )
-    current = F.greatest("last", "standing")["rating"]
+    current, replaced = F.greatest("last", "standing")["rating"], F.coalesce("standing.rating", F.lit(0.0))
     user_steps = maxima_before(instants, PAIR, ["rated_at"], {"standing": F.col("last")}).withColumns(
-        {"n": F.col("standing").isNull().cast("long"), "total": current - F.coalesce("standing.rating", F.lit(0.0))}
+        {"n": F.col("standing").isNull().cast("long")}
+        | {name: _digit(current, unit) - _digit(replaced, unit) for name, unit in units.items()}
     )
     for side, steps in {"user": user_steps, "business": instants}.items():
-        timed = lookup(timed, _before_each_instant(steps, side), [f"{side}_id", "rated_at"])
+        timed = lookup(timed, _before_each_instant(steps, side, units), [f"{side}_id", "rated_at"])
     return timed.select("line_no", *PAIR, "user_n", "user_mean", "business_n", "business_mean", "rating")
 
 
-def _before_each_instant(steps: DataFrame, side: str) -> DataFrame:
-    key = f"{side}_id"
-    steps = steps.groupBy(key, "rated_at").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    summed = totals_before(steps, [key], ["rated_at"], {f"{side}_n": F.col("n"), "so_far": F.col("total")})
-    mean = ratio(F.col("so_far"), F.col(f"{side}_n"))
-    return summed.select(key, "rated_at", f"{side}_n", mean.alias(f"{side}_mean"))
+def _digit(value: Column, unit: float | Column) -> Column:
+    return (value % (unit * 2.0**_DIGIT_BITS) / unit).cast("long")
+
+
+def _units_in_use(ratings: DataFrame) -> dict[str, float]:
+    """Name the digits that some rating has, the highest first. Whole and half stars have a single one."""
+    used = F.filter(F.lit(_UNITS), lambda unit: _digit(F.col("rating"), unit) != 0)
+    units = ratings.select("rating").distinct().select(F.explode(used)).distinct().collect()
+    return {f"digit_{place}": unit for place, (unit,) in enumerate(sorted(units, reverse=True))}
+
+
+def _before_each_instant(steps: DataFrame, side: str, units: dict[str, float]) -> DataFrame:
+    key, amounts = f"{side}_id", ["n", *units]
+    steps = steps.groupBy(key, "rated_at").agg(*[F.sum(name).alias(name) for name in amounts])
+    summed = totals_before(steps, [key], ["rated_at"], {f"{side}_{name}": F.col(name) for name in amounts})
+    total = reduce(add, [F.col(f"{side}_{name}") * unit for name, unit in units.items()], F.lit(0.0))
+    return summed.select(key, "rated_at", f"{side}_n", ratio(total, F.col(f"{side}_n")).alias(f"{side}_mean"))
