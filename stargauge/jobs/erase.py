@@ -23,6 +23,14 @@ from stargauge.workspace import materialize, scratch_scope
 _SENDER = "erasure"
 
 
+class IncompleteErasureError(OSError):
+    """All tables are up to date, but the ``leftovers`` of the ``erasure`` may still hold erased rows."""
+
+    def __init__(self, erasure: "Erasure") -> None:
+        super().__init__(f"Erased rows may remain. Remove these folders and run again: {', '.join(erasure.leftovers)}")
+        self.erasure = erasure
+
+
 class Erasure(NamedTuple):
     """What an erasure did, and what it had to leave to its caller.
 
@@ -36,6 +44,12 @@ class Erasure(NamedTuple):
     touched: DataFrame
     leftovers: list[str]
 
+    def require_whole(self) -> DataFrame:
+        """The ``touched`` figures if nothing is left over; otherwise raise ``IncompleteErasureError``."""
+        if self.leftovers:
+            raise IncompleteErasureError(self)
+        return self.touched
+
 
 class RatingArchive:
     """A stored rating ``log``, its business ``means``, and the ``sums`` behind its correlations."""
@@ -49,6 +63,10 @@ class RatingArchive:
         self._tables = {"log": self.log, "means": self.means, "sums": self.sums}
         self._plans = Parts(spark, f"{folder}/erasures")
 
+    def exists(self) -> bool:
+        """Whether all three tables have been stored."""
+        return all(table.exists() for table in self._tables.values())
+
     def store(self, ratings: DataFrame) -> None:
         """Make a rating log, with all its rows, the content of the three tables."""
         with scratch_scope():
