@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stargauge.workspace import materialize
 
 _RANGE_CHUNK = 10_000
+_MAX_PUSHED_KEYS = 1000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -35,6 +36,12 @@ def restrict(table: DataFrame, rows: DataFrame, keys: str | Sequence[str]) -> Da
     return lookup(table, rows.select(*keys).distinct(), keys, "left_semi")
 
 
+def pick(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``restrict`` a stored table by one key. A few values go into the scan, which then skips files and pages."""
+    values = [value for (value,) in rows.select(key).distinct().limit(_MAX_PUSHED_KEYS + 1).collect()]
+    return stored.where(F.col(key).isin(values)) if len(values) <= _MAX_PUSHED_KEYS else restrict(stored, rows, key)
+
+
 def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     """Hash rows over the shuffle partitions, or if these are not set over all cores, before multiplying them.
 

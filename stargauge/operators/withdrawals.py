@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stargauge.functions.similarity import pearson
 from stargauge.operators.grouping import lookup, restrict
 from stargauge.operators.ratings import business_means, current_ratings, usable
-from stargauge.operators.updates import changed_cells, updated_sums
+from stargauge.operators.updates import compared_cells, updated_sums
 from stargauge.settings import CfSettings
 from stargauge.workspace import materialize
 
@@ -35,6 +35,6 @@ def withdrawn_sums(sums: DataFrame, gone: DataFrame, remaining: DataFrame, setti
         sums = restrict(sums, withdrawn.select("business_id").toDF(end), end)
     sums = materialize(sums)
     current = materialize(current_ratings(restrict(remaining, withdrawn, "business_id")))
-    after = updated_sums(sums, current, changed_cells(withdrawn, withdrawn.limit(0)), settings)
+    after = updated_sums(sums, compared_cells(withdrawn, withdrawn.limit(0)), current, settings)
     before = sums.select("a", "b", F.col("n_common").alias("old_n"), pearson().alias("old_value"))
     return before.join(after, ["a", "b"]).where(F.col("n_common") < F.col("old_n"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stargauge.files import Location
-from stargauge.operators.grouping import latest, restrict
+from stargauge.operators.grouping import latest, pick, restrict
+from stargauge.workspace import materialize
 
 _MARKER = "_COMPLETE"
 _MANIFEST = "_manifest.json"
@@ -25,6 +26,9 @@ _VERSION = "_version"
 # A snapshot is written anew once the changes laid over it have grown to this share of its size.
 _REWRITE_SHARE = 0.25
 
+# A page is the least that a scan can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+
 
 class TableMismatchError(ValueError):
     """A table was opened with other keys, or given other columns, than it was written with."""
@@ -121,7 +125,8 @@ class Table:
     the next one joins them into one, or into a new snapshot if they have grown large.
 
     The first write fixes keys and order, and with keys also the columns. A table that is opened without keys
-    takes the stored ones.
+    takes the stored ones. A ``clustered`` writer deals a snapshot to files by its first key and sorts each by its last,
+    so that a few values of either are found without reading the rest.
     """
 
     def __init__(
@@ -131,12 +136,14 @@ class Table:
         keys: Sequence[str] = (),
         order: str | None = None,
         max_pending: int = 16,
+        clustered: bool = False,
     ) -> None:
         self.spark = spark
         self._parts = Parts(spark, folder)
         self.keys = list(keys)
         self._order = order
         self._max_pending = max_pending
+        self._clustered = clustered
         self._newest_seen = -1
 
     def version(self) -> int:
@@ -191,14 +198,22 @@ class Table:
         """The table as it is now, or was at some version; later writes do not change the returned rows."""
         return self._rows(self._manifest(version))
 
-    def differing(self, one: int, other: int) -> list[DataFrame]:
-        """The rows of two versions. If they rest on one snapshot, only those whose keys were merged in between."""
+    def read_for(self, rows: DataFrame, key: str, version: int | None = None) -> DataFrame:
+        """The part of the table that shares one of its keys with some rows. The snapshot is scanned once, now."""
+        return self._parts_for(rows, key, self._manifest(version))[0]
+
+    def differing(self, one: int, other: int, key: str | None = None) -> list[DataFrame]:
+        """The rows of two versions. If they rest on one snapshot, only those whose keys were merged in between.
+
+        With a ``key``, it is enough for a row to share that one with a merged row.
+        """
         first, second = self._manifest(one), self._manifest(other)
-        versions = [self._rows(first), self._rows(second)]
         if first.parts[0] != second.parts[0]:
-            return versions
+            return [self._rows(first), self._rows(second)]
         merged = self._changes(first, sorted(set(first.parts) ^ set(second.parts)))
-        return [restrict(rows, merged, first.keys) for rows in versions]
+        if key:
+            return self._parts_for(merged, key, first, second)
+        return [restrict(self._rows(stored), merged, stored.keys) for stored in (first, second)]
 
     def live_paths(self, version: int | None = None) -> list[str]:
         """The folders that a version, by default the last, is read from. Those of no wanted version may go."""
@@ -239,6 +254,15 @@ class Table:
         snapshot, pending = self._snapshot(stored), stored.parts[1:]
         return _overlay(snapshot, self._changes(stored, pending), stored) if pending else snapshot
 
+    def _parts_for(self, rows: DataFrame, key: str, *versions: _Manifest) -> list[DataFrame]:
+        picked = materialize(pick(self._snapshot(versions[0]), rows, key))
+
+        def part(stored: _Manifest) -> DataFrame:
+            pending = stored.parts[1:]
+            return _overlay(picked, restrict(self._changes(stored, pending), rows, key), stored) if pending else picked
+
+        return list(map(part, versions))
+
     def _snapshot(self, stored: _Manifest) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(stored.schema)).parquet(*self._paths(stored.parts[:1]))
 
@@ -258,7 +282,11 @@ class Table:
 
     def _commit(self, base: _Manifest, rows: DataFrame, beneath: list[str], batch: Batch | None) -> _Manifest:
         """Write the next version as some rows laid over the parts ``beneath``."""
-        folder = self._parts.stage(numbered(base.version + 1, "version"), rows.write.parquet)
+        writer = rows.write
+        if self._clustered and not beneath:
+            in_order = rows.repartitionByRange(*base.keys).sortWithinPartitions(base.keys[-1])
+            writer = in_order.write.options(**_SMALL_PAGES)
+        folder = self._parts.stage(numbered(base.version + 1, "version"), writer.parquet)
         schema, parts = rows.drop(_VERSION).schema, [*beneath, folder.removeprefix(f"{self._parts.folder}/")]
         last_batches = base.last_batches | dict([batch] if batch else [])
         manifest = _Manifest(base.version + 1, schema.jsonValue(), base.keys, base.order, parts, last_batches)
