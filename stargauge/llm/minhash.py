@@ -18,7 +18,7 @@ class MinHashSettings:
 
     Two sets of Jaccard similarity ``j`` share no band with probability ``(1 - j**band_size) ** n_bands``: by
     default one in four million at the threshold, and less above it. Signatures are drawn from permutations of
-    ``2**universe_bits`` places. ``page_size`` only shares out work.
+    ``2**universe_bits`` places. ``page_size`` and ``tile_size`` only share out work.
     """
 
     shingle_words: int = 5
@@ -28,6 +28,7 @@ class MinHashSettings:
     universe_bits: int = 22
     seed: int = 42
     page_size: int = 64
+    tile_size: int = 512
 
 
 class CirculantMinHash:

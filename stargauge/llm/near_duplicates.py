@@ -7,28 +7,39 @@ Only the connected groups are wanted, so most pairs that share a bucket never ne
    lies in the middle of its near copies, so they are joined by a few comparisons each.
 3. Where a bucket still holds several groups, its members are filed anew under their rarest shingles, of which
    similar sets must share one (Xiao et al., 2008). That rules out those that merely hold a common passage.
-4. Whatever pairs between groups remain are compared, in pages.
+4. Where that leaves few outsiders in a bucket, they are compared with its other members.
+5. Pages from one template have no rare shingles. They meet in tiles of their MinHash buckets, as small bitmaps that
+   rule out nearly all pairs inside the task (see ``parities``).
 
-No step loses a link that would have joined two groups, so all that comparing all pairs in all buckets finds is found.
+Full sets are fetched only for pairs that the bitmaps leave possible. No step loses a link that would have joined two
+groups, so all that comparing all pairs in all buckets finds is found.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargauge.llm.batches import per_text
 from stargauge.llm.minhash import CirculantMinHash, MinHashSettings
+from stargauge.llm.parities import least_difference, least_differences, parities
 from stargauge.llm.rows import broadcast_if_few, digest, filter_by_key, row_key
 from stargauge.llm.text import text_or_empty
 from stargauge.operators.graphs import component_roots
 from stargauge.operators.grouping import lookup, paged, spread
 from stargauge.workspace import materialize, materialize_only
 
-# While more pairs than this remain for each member of a bucket, step 2 is repeated for as long as it joins groups.
+# While more pairs than this remain for each member of a bucket, step 2 is repeated for as long as it halves them.
+# A bucket with more outsiders than this is left to step 5.
 _PAIRS_PER_MEMBER = 8
 
+_PAIR = ("x", "x_group", "y", "y_group")
+
 
 def duplicate_groups(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``doc_id, text``; other columns are ignored.
@@ -96,26 +107,49 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, settings: MinHashSettings)
     """Shingle some nodes' texts again, which costs far less than storing the sets of all."""
     key = _key(F.col("digest")).alias("key")
     found = texts.select(key, "text").join(broadcast_if_few(nodes.select(key, "node")), "key")
-    shingles = per_text(F.col("text"), CirculantMinHash(settings).shingles, "array<bigint>")
-    return found.dropDuplicates(["node"]).select("node", shingles.alias("shingles"))
+    minhash = CirculantMinHash(settings)
+
+    def with_parities(text: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+        shingles = minhash.shingles(text)
+        return len(shingles), shingles, parities(shingles)
+
+    described = per_text(F.col("text"), with_parities, "size bigint, shingles array<bigint>, parities array<bigint>")
+    return found.dropDuplicates(["node"]).select("node", described.alias("set")).select("node", "set.*")
 
 
-def _mergers(members: DataFrame, sets: DataFrame, settings: MinHashSettings) -> Iterator[DataFrame]:
+def _mergers(banded: DataFrame, sets: DataFrame, settings: MinHashSettings) -> Iterator[DataFrame]:
     """Tables, to be applied in turn, that each let groups ``b`` become part of groups ``a``."""
-    others = _beside_pivots(members.withColumn("group", F.col("node")))
-    yield (merger := component_roots(_links(_pairs_with_pivots(others, settings), sets, settings)))
+    others = _beside_pivots(banded.withColumn("group", F.col("node")))
+    yield (merger := _merger(_pairs_with_pivots(others, settings), sets, settings))
 
     others = materialize(_regrouped(others.select("bucket", "node", "group"), merger))
     mixed = others.groupBy("bucket").agg(_is_mixed()).where("is_mixed")
     sets = materialize(sets.join(lookup(others, mixed, "bucket", "left_semi").drop("bucket").distinct(), "node"))
     members = _under_rarest_shingles(sets, settings)
-    while _is_crowded(buckets := materialize(_census(members))):
+    buckets, earlier_excess = materialize(_census(members)), math.inf
+    while 0 < (excess := _excess_pairs(buckets)) < earlier_excess / 2:
         others = _beside_pivots(_with_centrality(lookup(members, buckets, "bucket", "left_semi")))
-        yield (merger := component_roots(_links(_pairs_with_pivots(others, settings), sets, settings)))
-        if merger.isEmpty():
-            break
+        yield (merger := _merger(_pairs_with_pivots(others, settings), sets, settings))
         members = materialize(_regrouped(members, merger))
-    yield component_roots(_links(_pairs_between_groups(members, buckets, settings), sets, settings))
+        buckets, earlier_excess = materialize(_census(members)), excess
+
+    is_small = F.col("n_outsiders") <= _PAIRS_PER_MEMBER
+    pairs = _pairs_between_groups(members, buckets.where(is_small), settings)
+    if not buckets.where(~is_small).isEmpty():
+        alike = lookup(members, buckets.where(~is_small), "bucket", "left_semi").select("node", "group").distinct()
+        pairs = pairs.union(_pairs_in_tiles(materialize(banded.drop("centrality").join(alike, "node")), sets, settings))
+    yield _merger(pairs, sets, settings)
+
+
+def _merger(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """What pairs of nodes with their groups join, judged first by their bitmaps and then by their full sets."""
+    pairs = pairs.toDF(*_PAIR).distinct()
+    for end in ("x", "y"):
+        bitmaps = sets.select("node", "size", "parities").toDF(end, f"{end}_size", f"{end}_bits")
+        pairs = lookup(pairs, bitmaps, end, "inner")
+    sizes, difference = (F.col("x_size"), F.col("y_size")), least_difference(F.col("x_bits"), F.col("y_bits"))
+    possible = pairs.where(_similar((sizes[0] + sizes[1] - difference) / 2, *sizes, settings))
+    return component_roots(_links(possible.select(*_PAIR), sets, settings))
 
 
 def _regrouped(rows: DataFrame, merger: DataFrame) -> DataFrame:
@@ -146,7 +180,6 @@ def _pairs_with_pivots(others: DataFrame, settings: MinHashSettings) -> DataFram
 
 def _links(pairs: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """From pairs of nodes with their groups, the distinct groups ``a < b`` of those whose full sets are similar."""
-    pairs = materialize(pairs.toDF("x", "x_group", "y", "y_group").distinct())
     for end in ("x", "y"):
         pairs = lookup(pairs, sets.select("node", "shingles").toDF(end, f"{end}_set"), end, "inner")
     overlap, *sizes = (F.size(one).cast("bigint") for one in (F.array_intersect("x_set", "y_set"), "x_set", "y_set"))
@@ -159,8 +192,7 @@ def _under_rarest_shingles(sets: DataFrame, settings: MinHashSettings) -> DataFr
 
     Their overlap is then at most its ``reach``: its shingles from this one on that other groups hold too.
     """
-    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
-    held = sized.select("node", "group", "size", F.explode("shingles").alias("bucket"))
+    held = sets.select("node", "group", "size", F.explode("shingles").alias("bucket"))
     shared = held.groupBy("bucket").agg(F.count("*").alias("n_holders"), _is_mixed()).where("is_mixed")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n_holders"), "bucket")
     ranked = lookup(held, shared, "bucket", "inner").select(
@@ -178,13 +210,13 @@ def _census(members: DataFrame) -> DataFrame:
     buckets = groups.groupBy("bucket").agg(
         F.sum("count").alias("n_members"),
         (F.sum("count") - F.max("count")).alias("n_outsiders"),
-        F.max_by("group", "count").alias("largest"),
+        F.max_by("group", F.struct("count", "group")).alias("largest"),
     )
     return buckets.where(F.col("n_outsiders") > 0)
 
 
-def _is_crowded(buckets: DataFrame) -> bool:
-    return bool(buckets.selectExpr(f"sum(double(n_members) * (n_outsiders - {_PAIRS_PER_MEMBER})) > 0").first()[0])
+def _excess_pairs(buckets: DataFrame) -> float:
+    return buckets.selectExpr(f"sum(double(n_members) * (n_outsiders - {_PAIRS_PER_MEMBER}))").first()[0] or 0
 
 
 def _pairs_between_groups(members: DataFrame, buckets: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -196,3 +228,26 @@ def _pairs_between_groups(members: DataFrame, buckets: DataFrame, settings: MinH
     once = (F.col("x.group") == F.col("x.largest")) | (F.col("x.group") < F.col("y.group"))
     may_fit = _similar(F.least("x.reach", "y.reach"), F.col("x.size"), F.col("y.size"), settings)
     return meeting.where(once & may_fit).select("x.node", "x.group", "y.node", "y.group")
+
+
+def _pairs_in_tiles(banded: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The pairs between groups that share a MinHash bucket and whose bitmaps are close. Both sides are paged."""
+    members = lookup(banded, _census(banded), "bucket", "inner")
+    members = materialize(lookup(members, sets.select("node", "parities"), "node"))
+    outsiders, size = members.where(F.col("group") != F.col("largest")), settings.tile_size
+    outsiders, members = paged(outsiders, members, "node", F.col("n_outsiders"), size, "row")
+    members, outsiders = paged(members, outsiders, "node", F.col("n_members"), size, "column")
+    both = outsiders.withColumn("is_left", F.lit(True)).unionByName(members.withColumn("is_left", F.lit(False)))
+
+    def possible_pairs(tile: pa.Table) -> pa.Table:
+        x, y = (
+            {name: tile[name].filter(side).to_numpy() for name in ("node", "group", "largest", "size", "parities")}
+            for side in (tile["is_left"], pc.invert(tile["is_left"]))
+        )
+        overlap = (x["size"][:, None] + y["size"] - least_differences(x["parities"], y["parities"])) / 2
+        once = (y["group"] == y["largest"]) | (x["group"][:, None] < y["group"])
+        left, right = np.nonzero(once & _similar(overlap, x["size"][:, None], y["size"], settings))
+        return pa.table([x["node"][left], x["group"][left], y["node"][right], y["group"][right]], names=_PAIR)
+
+    tiles = spread(both, "bucket", "row", "column").groupBy("bucket", "row", "column")
+    return tiles.applyInArrow(possible_pairs, ", ".join(f"{name} bigint" for name in _PAIR))

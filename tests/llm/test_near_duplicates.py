@@ -1,16 +1,22 @@
 """Circulant MinHash, and near-duplicate groups against a comparison of all pairs."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stargauge.llm import near_duplicates
 from stargauge.llm.minhash import CirculantMinHash, MinHashSettings
 from stargauge.llm.near_duplicates import drop_near_duplicates, duplicate_groups
+from stargauge.llm.parities import least_difference, least_differences, parities
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, assert_carried, documents, edited, numbered, prose
+from tests.metering import metered
+
+SMALL_PAGES = MinHashSettings(page_size=7, tile_size=9)
 
 
 def shingles(text):
@@ -50,8 +56,19 @@ def test_signatures_agree_as_often_as_their_sets_overlap():
     assert np.std(misses) < 0.04
 
 
-def test_groups_equal_a_comparison_of_all_pairs(spark, scattered, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_PAIRS_PER_MEMBER", 0)
+def test_bitmaps_never_overstate_a_difference(spark):
+    members = np.random.default_rng(1).integers(-(2**63), 2**63, 900)
+    sets = [members[start : start + size] for start in (0, 3, 100) for size in (1, 16, 17, 200, 800)]
+    bitmaps = np.array(list(map(parities, sets)), object)
+    bounds = least_differences(bitmaps, bitmaps)
+    assert (bounds <= [[len(np.setxor1d(one, other)) for other in sets] for one in sets]).all()
+    pairs = spark.createDataFrame(pa.table(list(zip(*product(bitmaps, repeat=2), strict=True)), names=["x", "y"]))
+    assert [row[0] for row in pairs.select(least_difference(F.col("x"), F.col("y"))).collect()] == list(bounds.flat)
+
+
+@pytest.mark.parametrize("pairs_per_member", [0, 3], ids=["in tiles", "listed and in tiles"])
+def test_groups_equal_a_comparison_of_all_pairs(spark, scattered, monkeypatch, pairs_per_member):
+    monkeypatch.setattr(near_duplicates, "_PAIRS_PER_MEMBER", pairs_per_member)
     dice = random.Random(3)
     base, passage, chain = prose(dice, 100), prose(dice, 60), [prose(dice, 80)]
     for _ in range(25):
@@ -63,11 +80,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, scattered, monkeypatch):
     rows = numbered([*texts, f"{prose(dice, 9000)} {LONG_TEXT}"]) + ODD_DOCUMENTS
 
     scattered()
-    groups = duplicate_groups(documents(spark, rows, "size", "digest", "kept"), MinHashSettings(page_size=7))
+    groups = duplicate_groups(documents(spark, rows, "size", "digest", "kept"), SMALL_PAGES)
     assert_same_rows(groups, by_brute_force(rows))
 
 
-def test_masses_of_copies_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs of full sets each step has compared."""
     links, compared = near_duplicates._links, []
 
     def counting(pairs, *others):
@@ -75,6 +94,33 @@ def test_masses_of_copies_and_a_common_passage_cost_few_comparisons(spark, monke
         return links(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
+    return compared
+
+
+def test_pages_from_one_template_cost_few_comparisons_and_linear_shuffles(spark, tmp_path, scattered, compared):
+    dice, costs = random.Random(5), {}
+    slots = [(prose(dice, 6), [f"a{slot}", f"b{slot}"]) for slot in range(60)]
+    scattered()
+    for size in (1200, 300):
+        texts = [" ".join(f"{fixed} {dice.choice(words)}" for fixed, words in slots) for _ in range(size)]
+        rows = numbered(texts + [edited(dice, text, 8) for text in texts[:10]])
+        with metered(spark, tmp_path) as costs[size]:
+            groups = duplicate_groups(documents(spark, rows)).collect()
+    assert_same_rows(groups, by_brute_force(rows))
+    # The larger corpus has sixteen times as many pairs, 720,000.
+    assert sum(compared) < 100
+    assert costs[1200].shuffled_bytes < 5 * costs[300].shuffled_bytes
+
+
+def test_tiles_pair_every_two_groups_of_equal_size_and_no_group_with_itself(spark, scattered):
+    scattered()
+    nodes = spark.range(24).selectExpr("id as node", "id % 6 as group", "1L as size", "array(0L) as parities")
+    banded = nodes.drop("parities").withColumn("bucket", F.explode(F.lit(list(range(20)))))
+    pairs = near_duplicates._pairs_in_tiles(banded, nodes, SMALL_PAGES).selectExpr("least(x, y)", "greatest(x, y)")
+    assert_same_rows(pairs, [(x, y) for x, y in combinations(range(24), 2) if (x - y) % 6] * 20)
+
+
+def test_masses_of_copies_and_a_common_passage_cost_few_comparisons(spark, compared):
     dice = random.Random(4)
     copied, base, passage = (prose(dice, 100) for _ in range(3))
     texts = [copied] * 2000 + [base, base[:300]] + [edited(dice, base, 2) for _ in range(2000)]
