@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargauge.workspace import materialize
@@ -47,9 +47,12 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
 
     Adaptive execution sizes tasks by their input and would merge these partitions, but for the fixed count.
     """
-    spark = rows.sparkSession
-    count = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
-    return rows.repartition(int(count), *keys)
+    return rows.repartition(spread_count(rows.sparkSession), *keys)
+
+
+def spread_count(spark: SparkSession) -> int:
+    """Over how many tasks rows are ``spread``."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def paged(
