@@ -31,13 +31,16 @@ from stargauge.llm.parities import least_difference, least_differences, parities
 from stargauge.llm.rows import broadcast_if_few, digest, filter_by_key, row_key
 from stargauge.llm.text import text_or_empty
 from stargauge.operators.graphs import component_roots
-from stargauge.operators.grouping import lookup, paged, spread
+from stargauge.operators.grouping import lookup, paged, spread, spread_count
 from stargauge.workspace import materialize, materialize_only
 
 # While more pairs than this remain for each member of a bucket, step 2 is repeated for as long as it halves them.
 # A bucket with more outsiders than this is left to step 5.
 _PAIRS_PER_MEMBER = 8
 
+# Tiles are made smaller than the settings allow until there are this many for each task.
+_TILES_PER_TASK = 4
+
 _PAIR = ("x", "x_group", "y", "y_group")
 
 
@@ -137,7 +140,8 @@ def _mergers(banded: DataFrame, sets: DataFrame, settings: MinHashSettings) -> I
     pairs = _pairs_between_groups(members, buckets.where(is_small), settings)
     if not buckets.where(~is_small).isEmpty():
         alike = lookup(members, buckets.where(~is_small), "bucket", "left_semi").select("node", "group").distinct()
-        pairs = pairs.union(_pairs_in_tiles(materialize(banded.drop("centrality").join(alike, "node")), sets, settings))
+        in_tiles = _pairs_in_tiles(materialize(banded.drop("centrality").join(alike, "node")), sets, settings)
+        pairs = pairs.union(materialize(in_tiles))
     yield _merger(pairs, sets, settings)
 
 
@@ -234,7 +238,9 @@ def _pairs_in_tiles(banded: DataFrame, sets: DataFrame, settings: MinHashSetting
     """The pairs between groups that share a MinHash bucket and whose bitmaps are close. Both sides are paged."""
     members = lookup(banded, _census(banded), "bucket", "inner")
     members = materialize(lookup(members, sets.select("node", "parities"), "node"))
-    outsiders, size = members.where(F.col("group") != F.col("largest")), settings.tile_size
+    outsiders = members.where(F.col("group") != F.col("largest"))
+    pairs_per_task = (outsiders.select(F.sum("n_members")).first()[0] or 0) // spread_count(sets.sparkSession)
+    size = min(max(math.isqrt(pairs_per_task // _TILES_PER_TASK), settings.page_size), settings.tile_size)
     outsiders, members = paged(outsiders, members, "node", F.col("n_outsiders"), size, "row")
     members, outsiders = paged(members, outsiders, "node", F.col("n_members"), size, "column")
     both = outsiders.withColumn("is_left", F.lit(True)).unionByName(members.withColumn("is_left", F.lit(False)))
