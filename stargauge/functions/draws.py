@@ -18,6 +18,14 @@ def uniform(*sources: str | Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*sources), 12) + 0.5) / 2.0**52
 
 
+def log_normal(variance: Column, *sources: str | Column) -> Column:
+    """A positive draw with mean 1 and the given variance. It is nearly normal if that is small."""
+    radius, angle = (uniform(*sources, F.lit(name)) for name in ("radius", "angle"))
+    normal = F.sqrt(-2 * F.ln(radius)) * F.cos(2 * math.pi * angle)
+    log_variance = F.log1p(variance)
+    return F.exp(F.sqrt(log_variance) * normal - log_variance / 2)
+
+
 def poisson(mean: Column, *sources: str | Column) -> Column:
     """A draw from the Poisson distribution with a whole mean of at least 1, at a cost that does not grow with it.
 

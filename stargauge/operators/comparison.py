@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.draws import poisson
+from stargauge.functions.draws import log_normal, poisson
 from stargauge.functions.metrics import root_mean, squared_error
 from stargauge.functions.numbers import clamp
 from stargauge.operators.grids import each_setting
 from stargauge.operators.grouping import spread, top_k
-from stargauge.operators.matching import matches_by_rating
+from stargauge.operators.matching import squared_error_pools
 from stargauge.operators.ratings import PAIR, last_per_pair
 
 # Differences in squared error below this are noise.
@@ -69,21 +69,24 @@ def rmse_interval(
 
     A Poisson bootstrap needs one pass: every match enters each resample a Poisson number of times. Draws are
     hashes of the data, so they depend neither on partitioning nor on retries.
+
+    A pair with very many different scores and true ratings is resampled as a whole. How many of its matches enter is
+    drawn as for all others. Their mean squared error, an average of thousands, is then one nearly normal draw with
+    exactly the mean and variance that drawing them one by one would give. ``n`` and ``rmse`` are always exact.
     """
-    weight, resample = F.col("weight"), F.col("resample")
-    groups = (
-        matches_by_rating(scores, truth)
-        .groupBy("scorer", squared_error(F.col("score"), F.col("rating")).alias("squares"))
-        .agg(F.sum(weight).alias("weight"))
-    )
-    # Equal matches are drawn together, since Poisson draws add up to one. Resample 0 is the data as it is.
+    weight, resample, times, squares, dispersion = map(F.col, ["weight", "resample", "times", "squares", "dispersion"])
+    # A whole pair is known by its ids, since the last digits of its mean depend on the order of summing.
+    pool = F.xxhash64(F.lit(seed), "scorer", F.when(F.col("user_id").isNull(), squares), *PAIR)
+    # A pool's matches are drawn together, since Poisson draws add up to one. Resample 0 is the data as it is.
     drawn = (
-        spread(groups.withColumn("group", F.xxhash64(F.lit(seed), "scorer", "squares")), "group")
+        spread(squared_error_pools(scores, truth).withColumn("pool", pool).drop(*PAIR), "pool")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
-        .withColumn("times", F.when(resample == 0, weight).otherwise(poisson(weight, "group", "resample")))
+        .withColumn("times", F.when(resample == 0, weight).otherwise(poisson(weight, "pool", "resample")))
     )
+    varies = (resample > 0) & (dispersion > 0) & (times > 0)
+    drawn_squares = F.when(varies, squares * log_normal(dispersion / times, "pool", "resample")).otherwise(squares)
     errors = drawn.groupBy("scorer", "resample").agg(
-        F.sum("times").alias("n"), root_mean(F.col("squares"), F.col("times")).alias("rmse")
+        F.sum(times).alias("n"), root_mean(drawn_squares, times).alias("rmse")
     )
     resampled = F.when((resample > 0) & (F.col("n") > 0), F.col("rmse"))
     observed = F.min_by("rmse", resample)

@@ -5,12 +5,16 @@ multiply. Spelling matches out would be quadratic for a pair that is repeated ve
 is grouped first, and a result row stands for ``weight`` matches.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargauge.functions.metrics import root_mean, squared_error
+from stargauge.functions.numbers import is_finite
 from stargauge.operators.grouping import lookup, restrict, running_totals
 from stargauge.operators.ratings import PAIR, is_usable, usable
+from stargauge.workspace import materialize
 
 
 def pooled_matches(scores: DataFrame, truth: DataFrame, score: str = "score") -> DataFrame:
@@ -83,6 +87,51 @@ def matches_by_rating(scores: DataFrame, truth: DataFrame) -> DataFrame:
     return matches.withColumn("error", F.col("score") - F.col("rating"))
 
 
+def squared_error_pools(scores: DataFrame, truth: DataFrame, max_listed: int = 64) -> DataFrame:
+    """Each ``scorer``'s matches in pools of ``weight`` matches, with their mean squared error as ``squares``.
+
+    Most pools hold the matches of one squared error, and have null ids. But where a scorer's scores of a pair and its
+    true ratings both take more than ``max_listed`` values, all their matches form one pool with the pair's ids. Its
+    ``dispersion``, the variance of the squared errors over the square of their mean, follows from the cumulants of
+    the two sides. So a scorer and pair never cost more than ``max_listed`` rows for each of their own.
+    """
+    keys, many = ["scorer", *PAIR], F.col("count") > max_listed
+    scores, truth = scores.where(is_usable("score")), usable(truth)
+    scored = scores.groupBy(*keys, "score").agg(F.count("*").alias("n_scores"))
+    varied = materialize(truth.select(*PAIR, "rating").distinct().groupBy(*PAIR).count().where(many))
+    crowded = materialize(restrict(scored, varied, PAIR).groupBy(keys).count().where(many))
+
+    listed = (
+        matches_by_rating(lookup(scored, crowded, keys, "left_anti"), truth)
+        .groupBy("scorer", squared_error(F.col("score"), F.col("rating")).alias("squares"))
+        .agg(F.sum(F.col("n_scores") * F.col("weight")).alias("weight"))
+    )
+    of_scores = restrict(scores, crowded, keys).groupBy(keys).agg(_cumulants("score"))
+    of_ratings = restrict(truth, crowded, PAIR).groupBy(*PAIR).agg(_cumulants("rating"))
+    whole = lookup(of_scores, of_ratings, PAIR, "inner").select(*keys, *_pool_of(F.col("score"), F.col("rating")))
+    return whole.unionByName(listed.withColumn("dispersion", F.lit(0.0)), allowMissingColumns=True)
+
+
+def _cumulants(name: str) -> Column:
+    """Aggregate a column, under its own name, into its count ``n`` and its first four cumulants."""
+    variance = F.var_pop(name)
+    cumulants = [F.avg(name), variance, F.skewness(name) * variance**1.5, F.kurtosis(name) * variance**2]
+    named = [cumulant.alias(f"k{order}") for order, cumulant in enumerate(cumulants, 1)]
+    return F.struct(F.count("*").alias("n"), *named).alias(name)
+
+
+def _pool_of(score: Column, rating: Column) -> list[Column]:
+    """Every score meets every rating, so the two are independent and their ``_cumulants`` add up to the error's."""
+    k1, k2, k3, k4 = (score[f"k{order}"] + (-1) ** order * rating[f"k{order}"] for order in range(1, 5))
+    squares = F.nanvl(k1**2 + k2, F.lit(math.inf))
+    dispersion = F.try_divide(4 * k1**2 * k2 + 4 * k1 * k3 + 2 * k2**2 + k4, squares**2)
+    return [
+        (score["n"] * rating["n"]).alias("weight"),
+        squares.alias("squares"),
+        F.when(is_finite(dispersion), dispersion).otherwise(0.0).alias("dispersion"),
+    ]
+
+
 def match_count() -> Column:
     """Aggregate weighted rows into ``n``, the number of matches."""
     return F.coalesce(F.sum("weight"), F.lit(0)).alias("n")

@@ -3,15 +3,20 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stargauge.operators.comparison import rmse_interval
 from stargauge.operators.evaluation import error_bands, error_quantiles, leaderboard, worst_predictions
+from stargauge.operators.matching import squared_error_pools
 from stargauge.operators.misses import RankingSettings
 from stargauge.plans.evaluation_sql import ERROR_BANDS, ERROR_QUANTILES
 from stargauge.sources.tables import read_tables
 from tests.awkward import write_tables
+from tests.building import rating_log
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.metering import metered
 
 # Ten billion matches: far too many to spell out.
 SIZE = 100_000
@@ -75,3 +80,43 @@ def test_ranked_and_listed_pairs_together_equal_all_matches_spelled_out(spark, t
     small = RankingSettings(max_listed=4, node_bits=3, n_probes=400)
     assert_matches_sql(error_bands(*tables, ranking=small), ERROR_BANDS, folder)
     assert_matches_sql(error_quantiles(*tables, ranking=small), ERROR_QUANTILES, folder)
+
+
+def one_pair(spark, scores, ratings):
+    scored, truth = (rating_log(spark, [("u", "b", value) for value in values]) for values in (scores, ratings))
+    return scored.withColumnRenamed("rating", "score").withColumn("scorer", F.lit("s")), truth
+
+
+def test_the_interval_equals_its_closed_form_and_shuffles_few_rows(spark, scores_and_truth, tmp_path):
+    with metered(spark, tmp_path) as traffic:
+        (row,) = rmse_interval(*scores_and_truth).collect()
+    mean_square, mean_fourth = (SIZE**2 - 1) / 6, (SIZE**2 - 1) * (2 * SIZE**2 - 3) / 30
+    half_width = 0.98 * math.sqrt((mean_fourth - mean_square**2) / mean_square) / SIZE
+    assert (row.n, row.rmse) == (SIZE**2, pytest.approx(math.sqrt(mean_square), rel=1e-11))
+    assert [row.rmse - row.rmse_low, row.rmse_high - row.rmse] == pytest.approx([half_width] * 2, rel=0.3)
+    assert traffic.shuffled_rows < 10 * SIZE
+
+
+@pytest.mark.parametrize(("n_scores", "n_ratings", "n_pools"), [(5, 5, 1), (4, 30, 120), (30, 4, 120)])
+def test_pools_have_the_moments_of_all_matches_spelled_out(spark, n_scores, n_ratings, n_pools):
+    dice = np.random.default_rng(3)
+    scores, ratings = (1 + dice.exponential(size=n).repeat(dice.integers(1, 4, n)) for n in (n_scores, n_ratings))
+    squares = np.subtract.outer(scores, ratings) ** 2
+    tables = one_pair(spark, [*scores, None, math.inf], [*ratings, math.nan])
+    pools = squared_error_pools(*tables, max_listed=4).selectExpr(
+        "count(*)", "sum(weight)", "sum(weight * squares)", "sum(weight * squares * squares * (1 + dispersion))"
+    )
+    assert pools.first() == pytest.approx((n_pools, squares.size, squares.sum(), (squares**2).sum()), rel=1e-10)
+
+
+def test_a_pair_resampled_whole_agrees_with_drawing_every_match_despite_an_outlier(spark):
+    dice = np.random.default_rng(4)
+    scores, ratings = dice.normal(3, 1, 70), [*dice.uniform(1, 5, 69), 1000.0]
+    squares = np.subtract.outer(scores, ratings).ravel() ** 2
+    times = dice.poisson(size=(3000, squares.size))
+    expected = np.percentile(np.sqrt(times @ squares / times.sum(axis=1)), [2.5, 97.5]) - math.sqrt(squares.mean())
+
+    scored, truth = one_pair(spark, scores, ratings)
+    (row,) = rmse_interval(scored, truth, n_resamples=3000).collect()
+    assert [row.rmse_low - row.rmse, row.rmse_high - row.rmse] == pytest.approx(list(expected), rel=0.15)
+    assert_same_rows(rmse_interval(scored.repartition(5), truth.repartition(3), n_resamples=3000), [row])
