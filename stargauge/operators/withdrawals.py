@@ -35,6 +35,6 @@ def withdrawn_sums(sums: DataFrame, gone: DataFrame, remaining: DataFrame, setti
         sums = restrict(sums, withdrawn.select("business_id").toDF(end), end)
     sums = materialize(sums)
     current = materialize(current_ratings(restrict(remaining, withdrawn, "business_id")))
-    after = updated_sums(sums, compared_cells(withdrawn, withdrawn.limit(0)), current, settings)
+    after = updated_sums(sums, compared_cells(withdrawn, withdrawn.limit(0)), current, settings).drop("old")
     before = sums.select("a", "b", F.col("n_common").alias("old_n"), pearson().alias("old_value"))
     return before.join(after, ["a", "b"]).where(F.col("n_common") < F.col("old_n"))

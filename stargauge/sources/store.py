@@ -199,21 +199,37 @@ class Table:
         return self._rows(self._manifest(version))
 
     def read_for(self, rows: DataFrame, key: str, version: int | None = None) -> DataFrame:
-        """The part of the table that shares one of its keys with some rows. The snapshot is scanned once, now."""
-        return self._parts_for(rows, key, self._manifest(version))[0]
-
-    def differing(self, one: int, other: int, key: str | None = None) -> list[DataFrame]:
-        """The rows of two versions. If they rest on one snapshot, only those whose keys were merged in between.
-
-        With a ``key``, it is enough for a row to share that one with a merged row.
+        """The part of the table that shares one of its keys with some rows, from one scan."""
+        stored = self._manifest(version)
+        layers = pick(self._layers(stored, stored.parts), rows, key)
+        return (latest(layers, stored.keys, stored.order or _VERSION) if stored.parts[1:] else layers).drop(_VERSION)
+
+    def count_stored(self, version: int | None = None) -> int:
+        """How many rows a version's files hold, overridden ones too. Only their footers are read."""
+        stored = self._manifest(version)
+        return self._layers(stored, stored.parts).count()
+
+    def differing(self, one: int, other: int) -> list[DataFrame]:
+        """The rows of two versions. If they rest on one snapshot, only those whose keys were merged in between."""
+        versions = self._manifest(one), self._manifest(other)
+        if (merged := self._merged_between(*versions)) is None:
+            return list(map(self._rows, versions))
+        return [restrict(self._rows(stored), merged, stored.keys) for stored in versions]
+
+    def compared(self, old: int, new: int, key: str, column: str) -> DataFrame:
+        """The keys with a column's ``old`` and ``new`` value, which is null where that version lacks the row.
+
+        If both rest on one snapshot, one scan fetches just the rows that share ``key`` with one merged in between.
         """
-        first, second = self._manifest(one), self._manifest(other)
-        if first.parts[0] != second.parts[0]:
-            return [self._rows(first), self._rows(second)]
-        merged = self._changes(first, sorted(set(first.parts) ^ set(second.parts)))
-        if key:
-            return self._parts_for(merged, key, first, second)
-        return [restrict(self._rows(stored), merged, stored.keys) for stored in (first, second)]
+        first, second = self._manifest(old), self._manifest(new)
+        if (merged := self._merged_between(first, second)) is None:
+            before, after = (self._rows(stored).select(*stored.keys, column) for stored in (first, second))
+            both = before.join(after, first.keys, "full")
+        else:
+            layers = pick(self._layers(first, sorted({*first.parts, *second.parts})), merged, key)
+            orders = [F.when(F.col(_VERSION) <= version, F.col(first.order or _VERSION)) for version in (old, new)]
+            both = layers.groupBy(first.keys).agg(*[F.max_by(column, order) for order in orders])
+        return both.toDF(*first.keys, "old", "new")
 
     def live_paths(self, version: int | None = None) -> list[str]:
         """The folders that a version, by default the last, is read from. Those of no wanted version may go."""
@@ -254,14 +270,15 @@ class Table:
         snapshot, pending = self._snapshot(stored), stored.parts[1:]
         return _overlay(snapshot, self._changes(stored, pending), stored) if pending else snapshot
 
-    def _parts_for(self, rows: DataFrame, key: str, *versions: _Manifest) -> list[DataFrame]:
-        picked = materialize(pick(self._snapshot(versions[0]), rows, key))
-
-        def part(stored: _Manifest) -> DataFrame:
-            pending = stored.parts[1:]
-            return _overlay(picked, restrict(self._changes(stored, pending), rows, key), stored) if pending else picked
+    def _merged_between(self, first: _Manifest, second: _Manifest) -> DataFrame | None:
+        """The changes that only one of two versions has, or None if they rest on different snapshots."""
+        if first.parts[0] != second.parts[0]:
+            return None
+        return self._changes(first, sorted(set(first.parts) ^ set(second.parts)))
 
-        return list(map(part, versions))
+    def _layers(self, stored: _Manifest, parts: list[str]) -> DataFrame:
+        """A snapshot and changes as one scan, in which the snapshot's rows are older than every version."""
+        return self._changes(stored, parts).fillna({_VERSION: -1})
 
     def _snapshot(self, stored: _Manifest) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(stored.schema)).parquet(*self._paths(stored.parts[:1]))

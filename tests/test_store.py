@@ -89,6 +89,29 @@ def test_small_merges_neither_rewrite_a_large_table_nor_cost_more_as_they_pile_u
     assert_same_rows(after.subtract(before), [("0", -49), ("new48", -1), ("new49", -1)])
 
 
+@pytest.mark.parametrize(("order", "late_value"), [(None, 3), ("line_no", 1)], ids=["last merge", "highest order"])
+def test_parts_and_comparisons_of_versions_hold_across_joined_merges(spark, tmp_path, order, late_value):
+    def cells(*rows):
+        return frame(spark, "owner bigint, item bigint, line_no bigint, value bigint", rows)
+
+    table = Table(spark, str(tmp_path), ["owner", "item"], order, max_pending=2)
+    table.replace(spark.range(50_000).selectExpr("id div 2 as owner", "id % 2 as item", "0L as line_no", "id as value"))
+    for changes in [[(5, 0, 9, 1), (6, 0, 1, 1)], [(7, 2, 1, 2)], [(5, 0, 2, 3)]]:
+        table.merge(cells(*changes))
+    assert (len(table.live_paths()), table.count_stored(), table.count_stored(0)) == (2, 50_003, 50_000)
+
+    owner = cells((5, 0, 0, 0))
+    for version, value in [(0, 10), (2, 1), (3, late_value)]:
+        assert_same_rows(table.read_for(owner, "owner", version).drop("line_no"), [(5, 0, value), (5, 1, 11)])
+    seventh = [(7, 0, 14, 14), (7, 1, 15, 15), (7, 2, None, 2)]
+    assert_same_rows(table.compared(1, 2, "owner", "value"), seventh)
+    across = table.compared(1, 3, "owner", "value").where("owner != 6 or old != new")
+    assert_same_rows(across, [(5, 0, 1, late_value), (5, 1, 11, 11), *seventh])
+    table.replace(owner)
+    replaced = table.compared(3, 4, "owner", "value").where("owner = 5")
+    assert_same_rows(replaced, [(5, 0, late_value, 0), (5, 1, 11, None)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), ["key"])
     before = table.replace(entries(spark, ("a", 1)))
