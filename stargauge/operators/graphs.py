@@ -5,14 +5,16 @@ so plans stay short and a lost executor costs one step at most.
 """
 
 from dataclasses import replace
+from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stargauge.functions.peeling import doomed_nodes
 from stargauge.operators.grouping import lookup, restrict
 from stargauge.operators.matrix import RatingMatrix
 from stargauge.operators.ratings import PAIR, by_side, rated_pairs
-from stargauge.operators.similarity import correlations, of_different_businesses
+from stargauge.operators.similarity import both_ways, correlations, of_different_businesses
 from stargauge.settings import CfSettings
 from stargauge.workspace import materialize
 
@@ -21,6 +23,12 @@ _NODE = ["kind", "entity_id"]
 # Looking for chains costs about as much as this many steps of peeling, so it is done no more often.
 _STEPS_PER_CHAIN_SEARCH = 10
 
+# The searches take turns at how many links a chain's ids may have to spare. More finds longer chains, but merges them.
+_SPARE_LINKS = (0, 4, 32)
+
+# One task peels a chain with up to so many ends of links. Larger ones are left to the ordinary steps.
+_MAX_ENDS_PER_TASK = 1_000_000
+
 
 def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     """The users and businesses of the largest set of ratings in which each has at least ``min_degree``.
@@ -37,13 +45,13 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
         F.when(from_user, "business").otherwise("user").alias("kind"),
         F.when(from_user, F.col("business_id")).otherwise(F.col("user_id")).alias("entity_id"),
     ]
-    n_with_links, n_steps = nodes.count(), 0
+    n_with_links, n_steps, spares = nodes.count(), 0, cycle(_SPARE_LINKS)
     while (census := nodes.select(F.count("*").alias("n"), F.count_if(is_weak).alias("n_weak")).first()).n_weak:
         if 2 * census.n <= n_with_links:
             ends, n_with_links = materialize(lookup(ends, nodes, _NODE, "left_semi")), census.n
         n_steps += 1
         if n_steps % _STEPS_PER_CHAIN_SEARCH == 0:
-            nodes = materialize(_with_chains_weakened(nodes, ends, min_degree))
+            nodes = materialize(_with_chains_weakened(nodes, ends, min_degree, next(spares)))
         lost = lookup(ends, materialize(nodes.where(is_weak).select(_NODE)), _NODE, "left_semi")
         losses = lost.groupBy(far_end).agg(F.count("*").alias("n_lost"))
         remaining = nodes.where(~is_weak).join(losses, _NODE, "left").fillna({"n_lost": 0})
@@ -52,18 +60,34 @@ def dense_core(ratings: DataFrame, min_degree: int = 5) -> DataFrame:
     return nodes
 
 
-def _with_chains_weakened(nodes: DataFrame, ends: DataFrame, min_degree: int) -> DataFrame:
-    """Give degree 0 to the ids that are bound to go: a weak id takes along each neighbor without a link to spare."""
-    degree = F.col("core_degree")
-    tight = materialize(nodes.where(degree <= min_degree).withColumn("node", F.monotonically_increasing_id()))
-    links = lookup(ends, tight, _NODE, "inner").groupBy(*PAIR).agg(F.min("node").alias("a"), F.max("node").alias("b"))
-    roots = component_roots(links.where("a < b").select("a", "b")).toDF("root", "node")
-    chained = lookup(tight, roots, "node").withColumn("root", F.coalesce("root", "node"))
-    doomed = restrict(chained, chained.where(degree < min_degree), "root").select(*_NODE, "root")
-    marked = nodes.join(doomed, _NODE, "left")
+def _with_chains_weakened(nodes: DataFrame, ends: DataFrame, min_degree: int, max_spare: int) -> DataFrame:
+    """Give degree 0 to the ids that are bound to go, in the chains of ids with up to ``max_spare`` links to spare.
+
+    Without any to spare, a weak id takes along its whole chain, however large.
+    """
+    degree, spare = F.col("core_degree"), F.col("spare")
+    brittle = nodes.withColumn("spare", degree - min_degree).where(spare <= max_spare)
+    brittle = materialize(brittle.withColumn("node", F.monotonically_increasing_id()))
+    links = lookup(ends, brittle, _NODE, "inner").groupBy(*PAIR).agg(F.min("node").alias("a"), F.max("node").alias("b"))
+    links = links.where("a < b").select("a", "b")
+    roots = component_roots(links).toDF("root", "node")
+    chained = lookup(brittle, roots, "node").withColumn("root", F.coalesce("root", "node"))
+    doomed = restrict(chained, chained.where(spare < 0), "root")
+    if max_spare:
+        doomed = _peeled_in_tasks(materialize(doomed), links)
+    marked = nodes.join(doomed.select(*_NODE, "root"), _NODE, "left")
     return marked.withColumn("core_degree", F.when(F.col("root").isNull(), degree).otherwise(0)).drop("root")
 
 
+def _peeled_in_tasks(chained: DataFrame, links: DataFrame) -> DataFrame:
+    """Those ids of the chains that fit a task which go even if everything outside their chain stays."""
+    sizes = chained.groupBy("root").agg(F.sum("core_degree").alias("n_ends"))
+    fitting = restrict(chained, sizes.where(F.col("n_ends") <= _MAX_ENDS_PER_TASK), "root")
+    lists = both_ways(links).toDF("node", "neighbor").groupBy("node").agg(F.collect_list("neighbor").alias("neighbors"))
+    pieces = fitting.select("root", "node", "spare").join(lists, "node").groupBy("root")
+    return restrict(chained, pieces.applyInArrow(doomed_nodes, "node long"), "node")
+
+
 def similarity_clusters(
     ratings: DataFrame, min_overlap: int = 5, min_correlation: float = 0.9, settings: CfSettings = CfSettings()
 ) -> DataFrame:

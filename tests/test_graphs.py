@@ -1,8 +1,11 @@
 """The graph algorithms on shapes that need many steps."""
 
 import random
+from collections import Counter
 from itertools import pairwise, product
 
+import pytest
+
 from stargauge.operators import graphs
 from stargauge.operators.graphs import component_roots, dense_core
 from tests.building import frame, rating_log
@@ -48,3 +51,46 @@ def test_a_long_band_goes_in_few_steps_while_a_closed_one_stays(spark, monkeypat
     core = dense_core(rating_log(spark, [(*pair, 3.0) for pair in links]))
     ring = product(["user", "business"], range(20))
     assert_same_rows(core, [(kind, f"ring{at}", 5, 6 if (kind, at) == ("user", 0) else 5) for kind, at in ring])
+
+
+def layered_chain(name, n_layers):
+    """Layers of four users and of four businesses in turn, each fully linked to the next: three links to spare."""
+    layers = [[f"{name}{layer}-{at}" for at in range(4)] for layer in range(n_layers)]
+    sides = [(near, far) if at % 2 == 0 else (far, near) for at, (near, far) in enumerate(pairwise(layers))]
+    return [link for users, businesses in sides for link in product(users, businesses)]
+
+
+def plain_core(links, min_degree=5):
+    def degrees(pairs):
+        return Counter(node for pair in pairs for node in zip(["user", "business"], pair, strict=True))
+
+    core, before = set(links), None
+    while core != before:
+        degree, before = degrees(core), core
+        core = {link for link in core if min(degree["user", link[0]], degree["business", link[1]]) >= min_degree}
+    full = degrees(set(links))
+    return [(*node, n_links, full[node]) for node, n_links in degree.items()]
+
+
+@pytest.mark.parametrize(
+    ("n_layers", "max_ends", "expected_searches"),
+    [(20, 10**6, 2), (400, 10**6, 2), (10, 50, 3)],
+    ids=["short", "long", "too large for a task"],
+)
+def test_a_chain_with_spare_links_is_peeled_up_to_the_core(spark, monkeypatch, n_layers, max_ends, expected_searches):
+    weaken, searches = graphs._with_chains_weakened, []
+
+    def counting(*arguments):
+        searches.append(arguments)
+        assert len(searches) <= expected_searches
+        return weaken(*arguments)
+
+    monkeypatch.setattr(graphs, "_with_chains_weakened", counting)
+    monkeypatch.setattr(graphs, "_STEPS_PER_CHAIN_SEARCH", 2)
+    monkeypatch.setattr(graphs, "_MAX_ENDS_PER_TASK", max_ends)
+    # The block holds up the first three layers, which lie in the same chain as those that go.
+    block = list(product([f"k{at}" for at in range(6)], repeat=2))
+    props = [(f"c{layer}-{at}", "k0") for layer in (0, 2) for at in range(4)]
+    links = [*block, *props, *layered_chain("c", n_layers)]
+    assert_same_rows(dense_core(rating_log(spark, [(*pair, 3.0) for pair in links])), plain_core(links))
+    assert (len(plain_core(links)), len(searches)) == (24, expected_searches)
