@@ -15,6 +15,9 @@ _CHARACTER_CLASSES = {
     "n_digits": r"\p{Nd}",
 }
 
+# Most of any prose, and of none of these kinds; one pass removes it before the kinds are counted.
+_PLAIN = "[a-z ]+"
+
 STATISTICS = ("n_words", "word_chars", *_CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words", "n_stutters")
 
 
@@ -27,12 +30,16 @@ def with_statistics(rows: DataFrame) -> DataFrame:
     """
     text, all_words, lines = F.col("text"), F.col("words"), F.col("lines")
     split = rows.withColumns(
-        {"words": words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))}
+        {
+            "words": words(text),
+            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+            "marks": F.regexp_replace(text, _PLAIN, ""),
+        }
     )
     counts = {
         "n_words": F.size(all_words),
         "word_chars": F.length(F.concat_ws("", all_words)),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
+        **{name: F.regexp_count("marks", F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _covered_words(F.col("repeat_starts")),
@@ -43,26 +50,28 @@ def with_statistics(rows: DataFrame) -> DataFrame:
 
 
 def _with_repeat_starts(rows: DataFrame) -> DataFrame:
-    """Add the ascending places of the windows that occur more than once; null if there are none.
+    """Add the ascending places of the windows that occur more than once; null or empty if there are none.
 
-    Each array is a column of its own, since an expression inside a lambda is computed anew for every element.
+    Windows are spelled out and compared only in texts where two of them have the same hash. The sorted array is a
+    column of its own, since an expression inside a lambda is computed anew for every element.
     """
-    all_words, windows, ordered = F.col("words"), F.col("windows"), F.col("ordered")
-    places = F.when(F.size(all_words) > WINDOW_WORDS, F.sequence(F.lit(0), F.size(all_words) - WINDOW_WORDS))
+    all_words, ordered = F.col("words"), F.col("ordered")
+    n_windows = F.size(all_words) - WINDOW_WORDS + 1
+    places = F.when(n_windows > 1, F.sequence(F.lit(0), n_windows - 1))
+
+    def window_at(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(WINDOW_WORDS)]
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[all_words[start + step] for step in range(WINDOW_WORDS)])
+    def entry_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("window"), start.alias("start"))
 
     def has_twin(entry: Column, at: Column) -> Column:
         return entry["window"].isin(F.get(ordered, at - 1)["window"], F.get(ordered, at + 1)["window"])
 
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    entries = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-    return (
-        rows.withColumn("windows", F.transform(places, window_at))
-        .withColumn("ordered", F.when(has_repeats, F.sort_array(entries)))
-        .withColumn("repeat_starts", F.sort_array(F.filter(ordered, has_twin)["start"]))
-    )
+    hashes = F.transform(places, lambda start: F.hash(*window_at(start)))
+    may_repeat = F.size(F.array_distinct(hashes)) < n_windows
+    sorted_rows = rows.withColumn("ordered", F.when(may_repeat, F.sort_array(F.transform(places, entry_at))))
+    return sorted_rows.withColumn("repeat_starts", F.sort_array(F.filter(ordered, has_twin)["start"]))
 
 
 def _covered_words(starts: Column) -> Column:
