@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from stargauge.functions.peeling import doomed_nodes
 from stargauge.operators.grouping import lookup, restrict
 from stargauge.operators.matrix import RatingMatrix
+from stargauge.operators.overlaps import both_ways
 from stargauge.operators.ratings import PAIR, by_side, rated_pairs
-from stargauge.operators.similarity import both_ways, correlations, of_different_businesses
+from stargauge.operators.similarity import correlations, of_different_businesses
 from stargauge.settings import CfSettings
 from stargauge.workspace import materialize
 
