@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stargauge.operators import similarity
+from stargauge.operators import item_cf, similarity
 from stargauge.plans import collaborative_sql
 from stargauge.settings import CfSettings
 from stargauge.sources.tables import read_tables
@@ -37,3 +37,10 @@ def test_corated_pairs_are_listed_where_they_are_made(spark, heavy_dir, tmp_path
         listed = similarity.corating_stats(*read_tables(spark, heavy_dir, "ratings"), PAGED)
         assert_matches_sql(listed, collaborative_sql.CORATING_SUMS, heavy_dir)
     assert_moves_few_of(collaborative_sql.CORATING_SUMS, heavy_dir, traffic)
+
+
+def test_requested_pairs_are_listed_where_they_are_made(spark, heavy_dir, tmp_path):
+    with metered(spark, tmp_path) as traffic:
+        listed = item_cf.requested_similarities(*read_tables(spark, heavy_dir, "ratings", "requests"), PAGED)
+        assert_matches_sql(listed, collaborative_sql.REQUESTED_SIMILARITIES, heavy_dir)
+    assert_moves_few_of(collaborative_sql.REQUESTED_SIMILARITIES, heavy_dir, traffic)
