@@ -1,13 +1,13 @@
 """What taking some users' ratings away does to stored business means and correlations.
 
-Only the businesses that these users rated are looked at. Both results hold the stored figures as ``old_n`` and
-``old_value``, beside the columns of the stored table with their new values.
+Only the figures that these users' ratings entered are returned. Both results hold the stored figures as ``old_n``
+and ``old_value``, beside the columns of the stored table with their new values.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stargauge.functions.similarity import pearson
+from stargauge.functions.similarity import SUMS, pearson
 from stargauge.operators.grouping import lookup, restrict
 from stargauge.operators.ratings import business_means, current_ratings, usable
 from stargauge.operators.updates import compared_cells, updated_sums
@@ -31,10 +31,8 @@ def withdrawn_means(means: DataFrame, gone: DataFrame, remaining: DataFrame) ->
 def withdrawn_sums(sums: DataFrame, gone: DataFrame, remaining: DataFrame, settings: CfSettings) -> DataFrame:
     """The stored sums that lose a common rater, however few are left. ``gone`` must hold whole histories."""
     withdrawn = materialize(current_ratings(gone))
-    for end in "ab":
-        sums = restrict(sums, withdrawn.select("business_id").toDF(end), end)
-    sums = materialize(sums)
-    current = materialize(current_ratings(restrict(remaining, withdrawn, "business_id")))
-    after = updated_sums(sums, compared_cells(withdrawn, withdrawn.limit(0)), current, settings).drop("old")
-    before = sums.select("a", "b", F.col("n_common").alias("old_n"), pearson().alias("old_value"))
-    return before.join(after, ["a", "b"]).where(F.col("n_common") < F.col("old_n"))
+    histories = compared_cells(withdrawn, withdrawn.limit(0))
+    after = updated_sums(sums, histories, current_ratings(remaining), settings, count_ratings=remaining.count)
+    lost = after.where(F.col("n_common") < F.col("old.n_common"))
+    before = lost.select("a", "b", "old.*", F.struct(*SUMS).alias("new"))
+    return before.select("a", "b", F.col("n_common").alias("old_n"), pearson().alias("old_value"), "new.*")
