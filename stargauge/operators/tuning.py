@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,18 +44,21 @@ def tune_item_cf(
     loosest = replace(settings, neighbors=max(neighbor_counts), min_overlap=min(min_overlaps))
     asked = labelled(requests).select(*PAIR, "rating")
     cf = ItemCf.fit(ratings, loosest, only_for=asked, stricter_overlaps=min_overlaps)
-    encoded = materialize(cf.matrix.encode(asked))
+    encoded = materialize(cf.matrix.encode(asked).drop(*PAIR))
 
     similarity = F.when(F.col("n_common") >= F.col("min_overlap"), F.col("correlation")).otherwise(F.col("gap"))
-    scored = cf.candidates(encoded).select("*", each_setting(min_overlap=min_overlaps))
     keys = (*CODES, "min_overlap")
-    nearest = best_neighbors(scored.withColumn("similarity", similarity), keys, loosest)
 
     def vote(k: int) -> Column:
         weight = F.when(F.col("neighbor_rank") <= k, F.col("similarity"))
         return F.sum(weight * F.col("rating")) / F.sum(weight)
 
-    votes = nearest.groupBy(*keys).agg(F.array(*map(vote, neighbor_counts)).alias("votes"))
+    def votes_of(candidates: DataFrame) -> DataFrame:
+        scored = candidates.select("*", each_setting(min_overlap=min_overlaps)).withColumn("similarity", similarity)
+        nearest = best_neighbors(scored, keys, loosest)
+        return nearest.groupBy(*keys).agg(F.array(*map(vote, neighbor_counts)).alias("votes"))
+
+    votes = reduce(DataFrame.union, map(votes_of, cf.candidate_tables(encoded)))
     rows = lookup(encoded.select("*", each_setting(min_overlap=min_overlaps)), votes, keys)
     rows = rows.select("*", F.posexplode(F.lit(list(neighbor_counts))).alias("position", "k"))
     prediction = cf_prediction(F.get("votes", "position"), cf.fallback(), settings)
