@@ -27,6 +27,9 @@ _TIERS_PER_DOUBLING = 4
 _LENGTH_STEPS = 16
 _BOUND_SLACK = 1e-9
 
+# A rating with its vector is several times smaller than its equations, so up to this many are gathered and then summed.
+_MAX_GATHERED = 10_000
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -54,11 +57,16 @@ class FactorModel:
         """
         matrix = RatingMatrix.build(ratings)
         offsets = Offsets.fit(matrix, settings.offset_sweeps)
-        residuals = materialize(offsets.attach(matrix.cells).selectExpr(*CODES, "rating - baseline as residual"))
+        is_hot = f"history_size > {_MAX_GATHERED} as is_hot_user", f"n_ratings > {_MAX_GATHERED} as is_hot_business"
+        cells = offsets.attach(matrix.cells.selectExpr(*CODES, "rating", *is_hot))
+        residuals = cells.selectExpr(*CODES, "rating - baseline as residual", "is_hot_user", "is_hot_business")
+        residuals = materialize(residuals)
 
         def refit(side: str, other: str, other_vectors: DataFrame) -> DataFrame:
-            rows = lookup(residuals, other_vectors, other, "inner")
-            solved = ridge_solutions(rows, side, f"{other}_vector", "residual", settings.rank, settings.regularization)
+            rows, vector = lookup(residuals, other_vectors, other, "inner"), f"{other}_vector"
+            hot, others = rows.where(f"is_hot_{side}"), rows.where(f"not is_hot_{side}")
+            gathered = spread(others, side, n_rows=matrix.n_cells)
+            solved = ridge_solutions(hot, side, vector, "residual", settings.rank, settings.regularization, gathered)
             return materialize(solved.toDF(side, f"{side}_vector"))
 
         start = [uniform(F.lit(settings.seed), "business_id", F.lit(axis)) - 0.5 for axis in range(settings.rank)]

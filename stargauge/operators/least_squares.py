@@ -1,19 +1,24 @@
 """One small ridge regression for each of very many keys."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ridge_solutions(rows: DataFrame, key: str, vector: str, target: str, length: int, penalty: float) -> DataFrame:
+def ridge_solutions(
+    rows: DataFrame, key: str, vector: str, target: str, length: int, penalty: float, *more_rows: DataFrame
+) -> DataFrame:
     """Per key, the ``solution`` whose dot products with the rows' vectors come closest to their targets.
 
     Its squared length costs ``penalty`` for each row. Every task sums the normal equations of its own rows, so a
     key with very many rows is shared out like any other, and gets the same solution however that is done.
+    Tables of ``more_rows`` must hold other keys. Each is summed apart, without a shuffle if it is dealt by its key.
     """
     terms = [*(f"{vector}[{axis}]" for axis in range(length)), target]
     upper = [(i, j) for i in range(length) for j in range(i, length + 1)]
     sums = [f"sum({terms[i]} * {terms[j]} + {float(penalty) * (i == j)}D) as a{i}_{j}" for i, j in upper]
-    system = rows.groupBy(key).agg(*map(F.expr, sums))
+    system = reduce(DataFrame.union, [table.groupBy(key).agg(*map(F.expr, sums)) for table in (rows, *more_rows)])
 
     # The equations are symmetric and positive definite, so Gaussian elimination needs no pivoting.
     for k in range(length - 1):

@@ -18,6 +18,7 @@ from stargauge.settings import FactorSettings
 from stargauge.sources.tables import read_tables
 from tests.awkward import write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.metering import metered
 from tests.tastes import tasteful_tables
 
 # Weak regularization gives long vectors.
@@ -55,6 +56,18 @@ def test_the_model_is_the_same_however_the_work_is_split(spark, two_tastes_dir,
     assert_same_rows(FactorModel.fit(ratings.repartition(7), settings).predict(requests.drop("rating")), in_one_task)
 
 
+def test_a_sweep_shuffles_vectors_and_not_their_equations(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    size, settings = 20_000, FactorSettings(n_sweeps=1, offset_sweeps=1)
+    log = spark.range(size).selectExpr(
+        "id as line_no", "id div 3 as user_id", "hash(id) % 3000 as business_id", "xxhash64(id) % 3 + 3d as rating"
+    )
+    with metered(spark, tmp_path) as traffic:
+        FactorModel.fit(log, settings)
+    equation_bytes = 8 * settings.rank * (settings.rank + 3) / 2
+    assert traffic.shuffled_bytes < 2 * size * equation_bytes
+
+
 def test_cold_requests_get_the_default_and_others_beat_the_mean(spark, tasteful_dir):
     rows = collaborative.factor_model_scores(spark, tasteful_dir).collect()
     cold = f"SELECT line_no, NOT (user_known AND business_known) FROM ({ratings_sql.COLD_START_FLAGS})"
