@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from stargauge.workspace import materialize
 _FIRST_PASS_PER_PLACE = 3
 _PASS_GROWTH = 16
 
+# A pass over up to so many businesses is sent to every task, so that users and their scores need no shuffle.
+_MAX_BROADCAST = 125_000
+
 # Blocks divide each doubling of the rank, and the range of vector lengths, into so many parts.
 _TIERS_PER_DOUBLING = 4
 _LENGTH_STEPS = 16
@@ -98,22 +101,38 @@ class FactorModel:
         catalogue = materialize(self._in_blocks())
         n_businesses, rank = catalogue.count(), F.col("rank")
         users, depth = self.users.withColumn("bar", F.lit(None).cast("double")), _FIRST_PASS_PER_PLACE * list_size
-        lists = self._best_unrated(self._contenders(users, catalogue.where(rank <= depth)), list_size)
+        lists = self._search(users, catalogue.where(rank <= depth), depth, list_size)
         while depth < n_businesses:
             lists = materialize(lists)
             bars = lists.where(F.col("list_rank") == list_size).select("user", F.col("score").alias("bar"))
             further = catalogue.where(rank.between(depth + 1, depth * _PASS_GROWTH))
-            contenders = self._contenders(self.users.join(bars, "user", "left"), further)
-            lists = self._best_unrated(lists.select(contenders.columns).union(contenders), list_size)
+            n_further = min(depth * _PASS_GROWTH, n_businesses) - depth
+            found = self._search(self.users.join(bars, "user", "left"), further, n_further, list_size)
+            lists = _best(spread(lists.union(found), "user", n_rows=self._n_users * list_size), list_size)
             depth *= _PASS_GROWTH
         named = self.matrix.with_business_ids(self.matrix.with_user_id(lists), business_id="business")
         return named.select("user_id", "list_rank", "business_id", "score")
 
-    def _contenders(self, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-        scored = self._visits(users, catalogue).withColumn("score", self._score())
-        return scored.where(F.col("bar").isNull() | (F.col("score") >= F.col("bar"))).select(*CODES, "score")
-
-    def _visits(self, users: DataFrame, catalogue: DataFrame) -> DataFrame:
+    @cached_property
+    def _n_users(self) -> int:
+        return self.users.count()
+
+    def _search(self, users: DataFrame, catalogue: DataFrame, n_businesses: int, list_size: int) -> DataFrame:
+        """Each user's best unrated businesses in a part of the catalogue, as far as they reach the user's ``bar``."""
+        n_rows, rated = self._n_users * _FIRST_PASS_PER_PLACE * list_size, self.matrix.cells.select(*CODES)
+        users = spread(users, "user", n_rows=n_rows)
+        if n_businesses > _MAX_BROADCAST:
+            return _best(self._contenders(users, catalogue).join(rated, list(CODES), "left_anti"), list_size)
+        rated = rated.join(F.broadcast(catalogue.select("business")), "business", "left_semi")
+        rated = spread(rated, "user", n_rows=n_rows).groupBy("user").agg(F.collect_list("business").alias("rated"))
+        scored = self._contenders(users.join(rated.hint("merge"), "user", "left"), catalogue, is_small=True)
+        return _best(scored.where(F.col("rated").isNull() | ~F.array_contains("rated", F.col("business"))), list_size)
+
+    def _contenders(self, users: DataFrame, catalogue: DataFrame, is_small: bool = False) -> DataFrame:
+        scored = self._visits(users, catalogue, is_small).withColumn("score", self._score())
+        return scored.where(F.col("bar").isNull() | (F.col("score") >= F.col("bar")))
+
+    def _visits(self, users: DataFrame, catalogue: DataFrame, is_small: bool) -> DataFrame:
         """Pair users with the businesses of those blocks that could reach their ``bar``.
 
         No business can score above its block's top offset plus the product of the vector lengths.
@@ -127,11 +146,11 @@ class FactorModel:
             return F.col("bar").isNull() | (ceiling + _BOUND_SLACK >= F.col("bar"))
 
         visits = (
-            spread(users.withColumn("user_length", self._length("user_vector")), "user")
+            users.withColumn("user_length", self._length("user_vector"))
             .withColumn("blocks", _as_array(blocks))
-            .select(*self.users.columns, "bar", F.explode(F.filter("blocks", within_reach)["block"]).alias("block"))
+            .select(*users.columns, F.explode(F.filter("blocks", within_reach)["block"]).alias("block"))
         )
-        return lookup(visits, catalogue, "block", "inner")
+        return visits.join(F.broadcast(catalogue), "block") if is_small else lookup(visits, catalogue, "block", "inner")
 
     def _in_blocks(self) -> DataFrame:
         """Businesses with their ``rank`` by offset. A ``block`` is small beside its rank, whatever the catalogue."""
@@ -142,10 +161,6 @@ class FactorModel:
         step = F.floor(_LENGTH_STEPS * ratio(F.col("length"), longest))
         return ranked.withColumn("block", tier * (_LENGTH_STEPS + 1) + step)
 
-    def _best_unrated(self, scored: DataFrame, list_size: int) -> DataFrame:
-        unrated = scored.select(*CODES, "score").join(self.matrix.cells.select(*CODES), list(CODES), "left_anti")
-        return top_k(unrated, ["user"], [F.desc("score"), "business"], list_size, "list_rank")
-
     def _score(self) -> Column:
         offsets = F.col("user_offset") + F.col("business_offset")
         return self.mean + offsets + self._dot("user_vector", "business_vector")
@@ -157,6 +172,10 @@ class FactorModel:
         return sum(F.col(one)[axis] * F.col(other)[axis] for axis in range(self.rank))
 
 
+def _best(scored: DataFrame, list_size: int) -> DataFrame:
+    return top_k(scored.select(*CODES, "score"), ["user"], [F.desc("score"), "business"], list_size, "list_rank")
+
+
 def _as_array(rows: DataFrame) -> Column:
     """A table whose size is bounded by a constant, as one array value."""
     return rows.agg(F.collect_list(F.struct(*rows.columns))).scalar()

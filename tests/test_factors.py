@@ -130,3 +130,11 @@ def test_every_user_gets_a_full_list_of_unrated_businesses(spark, awkward_dir):
 
 def test_without_ratings_nothing_is_recommended(spark, empty_dir):
     assert recommendations.factor_model_recommendations(spark, empty_dir).collect() == []
+
+
+def test_passes_too_large_to_broadcast_find_the_same_lists(spark, two_tastes_dir, monkeypatch):
+    settings = FactorSettings(rank=3, n_sweeps=1, regularization=0.05, offset_sweeps=1)
+    model = FactorModel.fit(*read_tables(spark, two_tastes_dir, "ratings"), settings)
+    broadcast = model.recommend(list_size=3).collect()
+    monkeypatch.setattr("stargauge.operators.factors._MAX_BROADCAST", 9)
+    assert_same_rows(model.recommend(list_size=3), broadcast)
