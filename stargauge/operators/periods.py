@@ -5,6 +5,7 @@ and is carried forward from there. A history is looked at again only for the per
 Periods are numbered from 0 as ``turn``, and all that changes over time is a list of its states, the newest first.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,11 +25,14 @@ from stargauge.workspace import materialize
 _CHEAP_COPIES = 2
 
 
-def score_from_earlier(ratings: DataFrame, period: str, settings: CfSettings = CfSettings()) -> DataFrame:
+def score_from_earlier(
+    ratings: DataFrame, period: str, settings: CfSettings = CfSettings(), keep: Sequence[str] = ("*",)
+) -> DataFrame:
     """``ItemCf.score`` each usable row of a rating log from the rows with a lower ``period``.
 
     That column holds integers with few different values, and rows where it is null take no part. Among a pair's
-    earlier rows the highest ``line_no`` is current, whatever its period.
+    earlier rows the highest ``line_no`` is current, whatever its period. The log's columns to ``keep`` are returned
+    beside the scores.
 
     In two cases the periods are fitted apart, with the same result: if there are only a handful, and if several very
     long histories would correlate most of the catalogue, since that way stores only each row's best neighbors.
@@ -36,7 +40,7 @@ def score_from_earlier(ratings: DataFrame, period: str, settings: CfSettings = C
     dated, turn = usable(ratings).where(F.col(period).isNotNull()), F.col("turn")
     sizes = dict(sorted(dated.groupBy(period).count().collect()))
     place = F.array_position(F.lit(list(sizes)).cast("array<bigint>"), F.col(period)).cast("int") - 1
-    rows = dated.select("line_no", *PAIR, "rating", place.alias("turn"), F.struct("*").alias("row"))
+    rows = dated.select("line_no", *PAIR, "rating", place.alias("turn"), F.struct(*keep).alias("row"))
     n_turns = len(sizes)
     training = rows.where(turn < n_turns - 1).drop("row")
 
