@@ -76,7 +76,8 @@ def saved_item_cf(folder: str, ratings: DataFrame, settings: CfSettings = CfSett
             cf = ItemCf.fit(ratings, settings)
             tables = (cf.matrix.users, cf.matrix.businesses, cf.matrix.cells, cf.correlations)
             named = zip(_CF_TABLES, tables, strict=True)
-            in_parallel(spark, *[partial(rows.write.parquet, f"{path}/{name}") for name, rows in named])
+            writers = {name: rows.write.option("compression", "zstd") for name, rows in named}
+            in_parallel(spark, *[partial(writer.parquet, f"{path}/{name}") for name, writer in writers.items()])
 
     path = Parts(spark, folder).ensure(f"item-cf-overlap-{settings.min_overlap}", fit_into)
     *matrix, correlated = (spark.read.parquet(f"{path}/{name}") for name in _CF_TABLES)
