@@ -18,6 +18,7 @@ class Traffic:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     stored_rows: int = 0
+    stored_bytes: int = 0
     most_rows_of_a_task: int = 0
 
 
@@ -45,4 +46,5 @@ def metered(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
             traffic.shuffled_rows += shuffle["Shuffle Records Written"]
             traffic.shuffled_bytes += shuffle["Shuffle Bytes Written"]
             traffic.stored_rows += stored
+            traffic.stored_bytes += task["Output Metrics"]["Bytes Written"]
             traffic.most_rows_of_a_task = max(traffic.most_rows_of_a_task, shuffle["Shuffle Records Written"], stored)
