@@ -22,7 +22,12 @@ def pooled_matches(scores: DataFrame, truth: DataFrame, score: str = "score") ->
 
     That is all that sums of errors and of squared errors need; see ``pooled_squared_error``.
     """
-    pools = (
+    return with_pools(scores, rating_pools(truth), score)
+
+
+def rating_pools(truth: DataFrame) -> DataFrame:
+    """Each labelled pair once, with its ``weight``, mean ``rating`` and ``rating_variance``."""
+    return (
         usable(truth)
         .groupBy(*PAIR)
         .agg(
@@ -31,6 +36,10 @@ def pooled_matches(scores: DataFrame, truth: DataFrame, score: str = "score") ->
             F.var_pop("rating").alias("rating_variance"),
         )
     )
+
+
+def with_pools(scores: DataFrame, pools: DataFrame, score: str = "score") -> DataFrame:
+    """Each usable scored row whose pair is among the ``rating_pools``, with all columns of that pool."""
     return lookup(scores.where(is_usable(score)), pools, PAIR, "inner")
 
 

@@ -14,9 +14,16 @@ from stargauge.operators.features import FEATURES, ProfileFeatures
 from stargauge.operators.grids import each_setting, error_by_setting, grid, mark_best
 from stargauge.operators.grouping import lookup
 from stargauge.operators.item_cf import ItemCf, best_neighbors, score_requests
-from stargauge.operators.matching import match_count, pooled_matches, pooled_rmse, pooled_squared_error
+from stargauge.operators.matching import (
+    match_count,
+    pooled_matches,
+    pooled_rmse,
+    pooled_squared_error,
+    rating_pools,
+    with_pools,
+)
 from stargauge.operators.matrix import CODES
-from stargauge.operators.ratings import PAIR, labelled, rated_pairs
+from stargauge.operators.ratings import PAIR, labelled
 from stargauge.operators.trees import TrainingCells
 from stargauge.session import in_parallel
 from stargauge.settings import (
@@ -107,9 +114,10 @@ def fit_blend_weight(
     """
     n_neighbors, stars, score = F.col("n_neighbors"), F.col("prediction"), F.col("score")
     evidence = F.when(n_neighbors == 0, "none").when(n_neighbors < cf.neighbors, "some").otherwise("full")
-    predicted = score_requests(ratings, rated_pairs(truth), cf).select(*PAIR, stars, evidence.alias("evidence"))
+    pools = rating_pools(truth)
+    predicted = score_requests(ratings, pools, cf).select(*pools.columns, stars, evidence.alias("evidence"))
     groups = ["scorer", "evidence"]
-    matches = lookup(pooled_matches(scores, truth), predicted, PAIR)
+    matches = with_pools(scores, predicted)
     matches = materialize(matches.select(*groups, stars, score, "rating", "rating_variance", "weight"))
 
     pull = F.col("weight") * (stars - score)

@@ -5,9 +5,10 @@ from string import ascii_letters
 
 import pytest
 
+from stargauge.operators import tuning
 from stargauge.operators.hybrid import Hybrid
 from stargauge.operators.ratings import PAIR
-from stargauge.plans import collaborative_sql
+from stargauge.plans import collaborative_sql, tuning_sql
 from stargauge.plans.common import profile_features
 from stargauge.settings import CfSettings, TreeSettings
 from stargauge.sources.tables import read_tables
@@ -43,9 +44,25 @@ def tables(spark, busy_dir):
     return read_tables(spark, busy_dir, "ratings", "requests")
 
 
+@pytest.fixture
+def no_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def bytes_per_request(traffic):
+    return (traffic.shuffled_bytes + traffic.stored_bytes) / N_REQUESTS
+
+
 def test_the_hybrid_stores_no_row_for_each_neighbor(spark, busy_dir, tables, tmp_path):
     (ratings, requests), stump = tables, TreeSettings(n_trees=1, max_depth=1)
     with metered(spark, tmp_path) as traffic:
         hybrid = Hybrid.fit(ratings, profile_features(spark, busy_dir), PAGED, stump, only_for=requests)
     assert_matches_sql(hybrid.cf.predict(requests.select("line_no", *PAIR)), PREDICTIONS, busy_dir)
     assert traffic.stored_rows < 10 * N_REQUESTS
+
+
+def test_blend_weights_pool_the_truth_once(spark, busy_dir, tmp_path, no_broadcasts):
+    inputs = read_tables(spark, busy_dir, "outside_scores", "requests", "ratings")
+    with metered(spark, tmp_path) as traffic:
+        assert_matches_sql(tuning.fit_blend_weight(*inputs, PAGED), tuning_sql.FITTED_BLEND_WEIGHTS, busy_dir)
+    assert bytes_per_request(traffic) < 750
