@@ -7,6 +7,7 @@ import pytest
 
 from stargauge.operators import tuning
 from stargauge.operators.hybrid import Hybrid
+from stargauge.operators.item_cf import score_requests
 from stargauge.operators.ratings import PAIR
 from stargauge.plans import collaborative_sql, tuning_sql
 from stargauge.plans.common import profile_features
@@ -66,3 +67,12 @@ def test_blend_weights_pool_the_truth_once(spark, busy_dir, tmp_path, no_broadca
     with metered(spark, tmp_path) as traffic:
         assert_matches_sql(tuning.fit_blend_weight(*inputs, PAGED), tuning_sql.FITTED_BLEND_WEIGHTS, busy_dir)
     assert bytes_per_request(traffic) < 750
+
+
+def test_requests_are_encoded_once(spark, busy_dir, tables, tmp_path, no_broadcasts):
+    ratings, requests = tables
+    with metered(spark, tmp_path) as traffic:
+        scored = score_requests(ratings, requests.select("line_no", *PAIR), PAGED)
+        assert_matches_sql(scored, collaborative_sql.ITEM_CF_SCORES, busy_dir)
+    assert bytes_per_request(traffic) < 560
+    assert not set(requests.inputFiles()) & set(scored.inputFiles())
