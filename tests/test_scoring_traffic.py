@@ -5,16 +5,17 @@ from string import ascii_letters
 
 import pytest
 
-from stargauge.operators import tuning
+from stargauge.operators import overlaps, tuning
 from stargauge.operators.hybrid import Hybrid
 from stargauge.operators.item_cf import score_requests
+from stargauge.operators.matrix import RatingMatrix
 from stargauge.operators.ratings import PAIR
 from stargauge.plans import collaborative_sql, tuning_sql
 from stargauge.plans.common import profile_features
 from stargauge.settings import CfSettings, TreeSettings
 from stargauge.sources.tables import read_tables
 from tests.awkward import write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.metering import metered
 
 N_USERS, N_BUSINESSES, HISTORY_SIZE, N_ASKED = 500, 600, 12, 30
@@ -76,3 +77,12 @@ def test_requests_are_encoded_once(spark, busy_dir, tables, tmp_path, no_broadca
         assert_matches_sql(scored, collaborative_sql.ITEM_CF_SCORES, busy_dir)
     assert bytes_per_request(traffic) < 560
     assert not set(requests.inputFiles()) & set(scored.inputFiles())
+
+
+def test_pairs_with_few_heavy_raters_are_completed_without_regrouping(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(overlaps, "_SMALL_PACK", 1)
+    matrix = RatingMatrix.build(tables[0])
+    with metered(spark, tmp_path) as traffic:
+        sums = overlaps.overlap_sums(matrix, PAGED).collect()
+    assert_same_rows(overlaps.overlap_sums(matrix, CfSettings()), list(map(tuple, sums)))
+    assert traffic.shuffled_rows < 3 * matrix.n_cells
