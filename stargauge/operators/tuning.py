@@ -82,11 +82,10 @@ def tune_fallbacks(
     settings: CfSettings = CfSettings(),
 ) -> DataFrame:
     """The error of each cold-start policy, default and user weight on requests that no neighbor answers."""
-    asked = labelled(requests).select(*PAIR, "rating")
-    cf = ItemCf.fit(ratings, settings, only_for=asked)
-    unanswered = cf.matrix.encode(cf.score(asked).where(F.col("n_neighbors") == 0))
+    asked, means = labelled(requests).select(*PAIR, "rating"), ["user_mean", "business_mean"]
+    unanswered = score_requests(ratings, asked, settings, keep=["rating", *means]).where(F.col("n_neighbors") == 0)
     axes = {"policy": COLD_START_POLICIES, "default_rating": default_ratings, "user_weight": user_weights}
-    prediction = whole_stars(fallback_score(*map(F.col, ["user_mean", "business_mean", *axes])))
+    prediction = whole_stars(fallback_score(*map(F.col, [*means, *axes])))
     rows = unanswered.select("*", each_setting(**axes))
     return error_by_setting(rows, grid(ratings.sparkSession, **axes), squared_error(prediction, F.col("rating")))
 

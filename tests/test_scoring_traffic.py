@@ -86,3 +86,9 @@ def test_pairs_with_few_heavy_raters_are_completed_without_regrouping(spark, tab
         sums = overlaps.overlap_sums(matrix, PAGED).collect()
     assert_same_rows(overlaps.overlap_sums(matrix, CfSettings()), list(map(tuple, sums)))
     assert traffic.shuffled_rows < 3 * matrix.n_cells
+
+
+def test_fallbacks_are_tuned_without_looking_ids_up_again(spark, busy_dir, tables, tmp_path, no_broadcasts):
+    with metered(spark, tmp_path) as traffic:
+        assert_matches_sql(tuning.tune_fallbacks(*tables, settings=PAGED), tuning_sql.FALLBACK_ERRORS, busy_dir)
+    assert bytes_per_request(traffic) < 500
