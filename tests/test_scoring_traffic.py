@@ -5,7 +5,7 @@ from string import ascii_letters
 
 import pytest
 
-from stargauge.operators import overlaps, tuning
+from stargauge.operators import overlaps, tuning, validation
 from stargauge.operators.hybrid import Hybrid
 from stargauge.operators.item_cf import score_requests
 from stargauge.operators.matrix import RatingMatrix
@@ -92,3 +92,9 @@ def test_fallbacks_are_tuned_without_looking_ids_up_again(spark, busy_dir, table
     with metered(spark, tmp_path) as traffic:
         assert_matches_sql(tuning.tune_fallbacks(*tables, settings=PAGED), tuning_sql.FALLBACK_ERRORS, busy_dir)
     assert bytes_per_request(traffic) < 500
+
+
+def test_the_confusion_table_leaves_ids_behind(spark, busy_dir, tables, tmp_path, no_broadcasts):
+    with metered(spark, tmp_path) as traffic:
+        assert_matches_sql(validation.cf_confusion(*tables, PAGED), tuning_sql.CF_CONFUSION, busy_dir)
+    assert bytes_per_request(traffic) < 500
