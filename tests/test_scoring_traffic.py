@@ -7,7 +7,7 @@ import pytest
 
 from stargauge.operators import overlaps, tuning, validation
 from stargauge.operators.hybrid import Hybrid
-from stargauge.operators.item_cf import score_requests
+from stargauge.operators.item_cf import ItemCf, score_requests
 from stargauge.operators.matrix import RatingMatrix
 from stargauge.operators.ratings import PAIR
 from stargauge.plans import collaborative_sql, tuning_sql
@@ -98,3 +98,12 @@ def test_the_confusion_table_leaves_ids_behind(spark, busy_dir, tables, tmp_path
     with metered(spark, tmp_path) as traffic:
         assert_matches_sql(validation.cf_confusion(*tables, PAGED), tuning_sql.CF_CONFUSION, busy_dir)
     assert bytes_per_request(traffic) < 500
+
+
+def test_only_a_small_batch_gets_its_own_copy_of_the_ids(spark, busy_dir, tables, tmp_path, no_broadcasts):
+    cf, requests = ItemCf.fit(tables[0], PAGED), tables[1].select("line_no", *PAIR)
+    with metered(spark, tmp_path) as traffic:
+        for_all = cf.for_batch(requests)
+    assert traffic.stored_rows == 0
+    assert_matches_sql(for_all.predict(requests), PREDICTIONS, busy_dir)
+    assert cf.for_batch(requests.where("line_no = 0")).matrix.users.count() == 1
